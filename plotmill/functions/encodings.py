@@ -1,0 +1,61 @@
+"""Checking and decoding the two encodings that field crews' software writes."""
+
+from __future__ import annotations
+
+from plotmill.functions.text import literal
+from plotmill.model import UTF_8, WINDOWS_1252
+
+# The five bytes that Windows-1252 leaves unassigned.
+UNASSIGNED_BYTES = bytes.fromhex("81 8D 8F 90 9D")
+
+# Spark has no Windows-1252 decoder, but the code page differs from Latin-1 in these bytes only.
+_REASSIGNED_BYTES = bytes(byte for byte in range(0x80, 0xA0) if byte not in UNASSIGNED_BYTES)
+
+
+def _as_latin_1(content: str) -> str:
+    return f"decode({content}, 'ISO-8859-1')"
+
+
+def is_utf_8(content: str) -> str:
+    return f"is_valid_utf8(CAST({content} AS string))"
+
+
+def is_windows_1252(content: str) -> str:
+    found = " OR ".join(f"contains({content}, X'{byte:02X}')" for byte in UNASSIGNED_BYTES)
+    return f"NOT ({found})"
+
+
+def is_valid(content: str, encoding: str) -> str:
+    return f"IF({encoding} = '{UTF_8}', {is_utf_8(content)}, {is_windows_1252(content)})"
+
+
+def without_bom(content: str) -> str:
+    """The bytes after a leading UTF-8 byte-order mark."""
+    return f"IF(startswith({content}, X'EFBBBF'), substring({content}, 4), {content})"
+
+
+def decode(content: str, encoding: str) -> str:
+    """Bytes as text. Invalid bytes become placeholders instead of stopping the job."""
+    latin = _as_latin_1(content)
+    before = literal(_REASSIGNED_BYTES.decode("latin-1"))
+    after = literal(_REASSIGNED_BYTES.decode(WINDOWS_1252))
+    return rf"""CASE
+        WHEN {encoding} = '{UTF_8}' THEN make_valid_utf8(CAST({without_bom(content)} AS string))
+        WHEN {latin} RLIKE r'\A[^\x80-\x9F]*+\z' THEN {latin}
+        ELSE translate({latin}, {before}, {after})
+    END"""
+
+
+def count_high_bytes(content: str) -> str:
+    """How many bytes lie outside ASCII."""
+    return rf"bigint(length(regexp_replace({_as_latin_1(content)}, r'\p{{ASCII}}++', '')))"
+
+
+def detect(content: str, n_high_bytes: str) -> str:
+    """The narrowest encoding that the bytes are valid in."""
+    return f"""CASE
+        WHEN {n_high_bytes} = 0 THEN 'ascii'
+        WHEN {is_utf_8(content)} THEN '{UTF_8}'
+        WHEN {is_windows_1252(content)} THEN '{WINDOWS_1252}'
+        ELSE 'unknown'
+    END"""
