@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plotmill.functions import cells
 from plotmill.functions.text import one_of, quoted, strip_control
 from plotmill.model import LOAD_TIME, Field
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized
 
 
 def raw_column(field: Field) -> str:
@@ -68,7 +68,7 @@ def type_cells(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def type_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Type raw rows, reading check boxes by the vocabulary of each row's own packet."""
     if bits := bit_columns(fields):
-        rows = lookup(rows, bit_vocabulary(rows, bits), ["packet_id"])
+        rows = lookup(rows, sized(bit_vocabulary(rows, bits)), ["packet_id"])
     return type_cells(rows, fields)
 
 

@@ -1,4 +1,4 @@
-"""Joins and unions shared by the other operators."""
+"""Joins, unions and partitioning shared by the other operators."""
 
 from __future__ import annotations
 
@@ -9,6 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotmill.functions.text import quoted
+from plotmill.storage import checkpoint
+
+BROADCAST_BYTES = 64 * 2**20
+
+
+def sized(summary: DataFrame) -> DataFrame:
+    """Have a flat summary of a large table broadcast in joins, if it measures small enough.
+
+    Spark takes an aggregate to be about as large as its input, and by the time that adaptive
+    execution knows better, the other side of the join has been shuffled for nothing. So unless
+    Spark would broadcast the summary anyway, it is computed and measured first.
+    """
+    limit = summary.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit < 0 or summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return summary
+    summary = checkpoint(summary)
+    widths = (
+        f"8 + coalesce(octet_length({quoted(name)}), 0)" if data_type == "string" else "8"
+        for name, data_type in summary.dtypes
+    )
+    n_bytes = summary.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    return F.broadcast(summary) if n_bytes <= BROADCAST_BYTES else summary
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share rows among all tasks before a step that expands them far beyond their stored size."""
+    spark = rows.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *key)
 
 
 def lookup(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized
 
 
 def _parents(header: DataFrame, key: str) -> DataFrame:
-    return header.select("packet_id", key).distinct()
+    return sized(header.select("packet_id", key).distinct())
 
 
 def drop_orphans(rows: DataFrame, header: DataFrame, key: str = "primarykey") -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, spread
 
 # Beyond this many pixels from the origin there is no tile, and arithmetic could overflow.
 _FARTHEST_PIXEL = 2**52
@@ -64,7 +64,8 @@ class Raster:
         """The centre ``x``, ``y`` and the ``class_value`` of every pixel that has a class."""
         size, scale = self.tile_size, f"{self.pixels_per_degree!r}D"
         return (
-            self.tiles.selectExpr("tile_x", "tile_y", "posexplode(pixels) AS (i, value)")
+            spread(self.tiles, "tile_x", "tile_y")
+            .selectExpr("tile_x", "tile_y", "posexplode(pixels) AS (i, value)")
             .where(f"i < {size * size}")
             .selectExpr(
                 f"{self.west!r}D + (tile_x * {size}L + i % {size} + 0.5D) / {scale} AS x",

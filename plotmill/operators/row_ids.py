@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plotmill.storage import checkpoint
 
-# A serial has the task's partition number above these bits and a row counter within them.
-_COUNTER_BITS = 33
+# A serial counts rows in its lower 33 bits and has the partition's number above them.
+_PARTITION = "int(shiftright(serial, 33))"
 
 
 def with_serial(rows: DataFrame) -> DataFrame:
@@ -18,21 +18,27 @@ def with_serial(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "monotonically_increasing_id() AS serial")
 
 
-def ids_from_serials(stored: DataFrame, after: int) -> DataFrame:
+def serial_runs(stored: DataFrame, *group: str) -> list[Row]:
+    """Per ``group`` and partition, the ``first_serial`` and ``n_rows``: one row per task, not per record."""
+    return (
+        stored.groupBy(*group, F.expr(f"{_PARTITION} AS partition"))
+        .agg(F.expr("min(serial) AS first_serial"), F.expr("count(*) AS n_rows"))
+        .collect()
+    )
+
+
+def ids_from_serials(stored: DataFrame, after: int, runs: Iterable[Row] | None = None) -> DataFrame:
     """Turn ``serial`` into a leading ``rid`` that runs from ``after + 1`` without gaps.
 
-    The serials of each partition must be consecutive. Only one count per partition is collected,
-    and since the rows are stored, a retried task hands out the same ids again.
+    The serials of each partition must be consecutive. Since the rows are stored, a retried task
+    hands out the same ids again.
     """
-    partition = f"int(shiftright(serial, {_COUNTER_BITS}))"
-    runs = stored.groupBy(F.expr(partition)).agg(F.expr("min(serial)"), F.expr("count(*)"))
     shifts, next_id = {0: 0}, after + 1
-    for number, first_serial, n_rows in sorted(runs.collect()):
-        shifts[number] = next_id - first_serial
-        next_id += n_rows
+    for run in sorted(serial_runs(stored) if runs is None else runs, key=lambda run: run.partition):
+        shifts[run.partition] = next_id - run.first_serial
+        next_id += run.n_rows
     by_partition = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts) + 1))
-    rid = f"serial + array({by_partition})[{partition}]"
-    return stored.selectExpr(f"{rid} AS rid", "*").drop("serial")
+    return stored.selectExpr(f"serial + array({by_partition})[{_PARTITION}] AS rid", "*").drop("serial")
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotmill.functions.text import quoted
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized
 
 KEY = "primarykey"
 HAS_KEY = f"{KEY} IS NOT NULL"
@@ -29,7 +29,7 @@ def latest_packets(rows: DataFrame) -> DataFrame:
 
 def from_latest_packet(rows: DataFrame) -> DataFrame:
     """Each key's rows from the highest packet that has it, repeats included."""
-    return lookup(rows, latest_packets(rows), [KEY, "packet_id"], "left_semi")
+    return lookup(rows, sized(latest_packets(rows)), [KEY, "packet_id"], "left_semi")
 
 
 def latest_row(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from plotmill.functions import wkb
 from plotmill.functions.text import literal, one_of, quoted
 from plotmill.model import GEOMETRY, LATITUDE, LONGITUDE, PROJECT_KEY, Field, Table
 from plotmill.operators import cleaning
-from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.operators.keys import flag_orphans
 from plotmill.operators.row_ids import with_serial
 from plotmill.session import run_together
@@ -173,27 +173,22 @@ def assemble(
     if skip is not None:
         blocks = lookup(blocks, skip, FILE, "left_anti")
 
-    def judged(group: Sequence[Table]) -> DataFrame:
-        records = _distinct_records(blocks, group, templates)
-        children = [table for table in group if table.rules.is_child]
-        if header is None or not children:
-            return records
-        return _mark_orphans(records, _sound_keys(all_blocks, header), children)
+    records = _distinct_records(blocks, tables, templates)
+    if header and (children := [table for table in tables if table.rules.is_child]):
+        records = _mark_orphans(records, _sound_keys(all_blocks, header), children)
+    records = _store_records(records, scratch)
+    if unique_keys and (keyed := [table for table in tables if table.rules.is_unique]):
+        contested = _mark_conflicts(records.where(_is_one_of(keyed)).drop("serial"), taken_keys)
+        records = records.where(f"NOT {_is_one_of(keyed)}").unionByName(_store_records(contested, scratch))
 
-    keyed = [table for table in tables if unique_keys and table.rules.is_unique]
-    others = [table for table in tables if table not in keyed]
-    parts = [judged(others)] if others else []
-    if keyed:
-        parts.append(_mark_conflicts(checkpoint(judged(keyed)), taken_keys))
+    listing = blocks.where("block_no = 0").select(*FILE, "file_name", "problem")
+    return Assembly({table.name: table for table in tables}, listing, records, templates)
 
+
+def _store_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     # Sorted like this, the accepted records of a table have consecutive serials in each task.
-    ordered = union_all(parts).sortWithinPartitions("table_name", "fate", "packet_id", "record_no")
-    return Assembly(
-        {table.name: table for table in tables},
-        blocks.where("block_no = 0").select(*FILE, "file_name", "problem"),
-        scratch.keep(with_serial(ordered), "table_name"),
-        templates,
-    )
+    ordered = records.sortWithinPartitions("table_name", "fate", "packet_id", "record_no")
+    return scratch.keep(with_serial(ordered), "table_name")
 
 
 def _store_blocks(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
@@ -224,11 +219,11 @@ def _typed_records(blocks: DataFrame, tables: Sequence[Table], *per_packet: Data
     slots = _slot_fields(tables)
     informed = blocks
     for facts in per_packet:
-        informed = lookup(informed, facts, ["packet_id"])
+        informed = lookup(informed, sized(facts), ["packet_id"])
     if bits := cleaning.bit_columns(slots):
         with_bits = [table for table in tables if cleaning.bit_columns(table.required)]
         vocabulary = cleaning.bit_vocabulary(_raw_records(blocks, with_bits), bits, FILE)
-        informed = lookup(informed, vocabulary, FILE)
+        informed = lookup(informed, sized(vocabulary), FILE)
     return cleaning.type_cells(_raw_records(informed, tables), slots)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plotmill.functions import cells, csv_text, encodings
 from plotmill.functions.text import ascii_lower, literal
 from plotmill.model import WINDOWS_1252, Table
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, spread
 from plotmill.operators.ordered import MEDIAN, with_middle_values
 from plotmill.plans.assemble import FILE, Assembly
 from plotmill.sinks.exports import read_json_lines, write_json_lines
@@ -133,7 +133,7 @@ def audit_encodings(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def infer_types(files: DataFrame, table: Table) -> DataFrame:
     """The type that each column of each readable file would get from its content alone."""
-    blocks = csv_files.spread(csv_files.readable_blocks(files, [table]))
+    blocks = spread(csv_files.readable_blocks(files, [table]), "packet_id", "block_no")
     # The first line stays in, as record 0, so that a file without records still has its columns.
     columns = csv_files.to_records(blocks, with_first_line=True).selectExpr(
         "packet_id", "record_no", "cells", "posexplode(column_names) AS (position, column_name)"
@@ -168,7 +168,8 @@ def gate_on_width(files: DataFrame, file_name: str, json_folder: str) -> DataFra
     as record 0, so that a file without records keeps its columns.
     """
     chosen = files.where(f"file_name = {literal(file_name)}")
-    blocks = csv_files.spread(csv_files.to_blocks(csv_files.with_text(chosen, literal(WINDOWS_1252))))
+    decoded = csv_files.with_text(chosen, literal(WINDOWS_1252))
+    blocks = spread(csv_files.to_blocks(decoded), "packet_id", "block_no")
     cell = cells.as_text(csv_text.unquote("get(cells, i)"))
     records = csv_files.to_records(blocks, with_first_line=True).selectExpr(
         "packet_id",

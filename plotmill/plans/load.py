@@ -12,14 +12,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from plotmill.functions.text import literal, one_of, quoted
 from plotmill.model import CORE_TABLES, HEADER, PROJECT_KEY, PROJECTS, Table
 from plotmill.operators.cleaning import sanitize_text, timestamp_of, utc_now
-from plotmill.operators.joins import lookup, union_all
-from plotmill.operators.row_ids import highest_id, ids_from_serials
+from plotmill.operators.joins import lookup, sized, union_all
+from plotmill.operators.row_ids import highest_id, ids_from_serials, serial_runs
 from plotmill.plans.assemble import FILE, Assembly, assemble
 from plotmill.plans.setup import table_schema
 from plotmill.session import run_together
@@ -89,7 +89,7 @@ def load_packets(
         else:
             listed = ledger.select(*FILE)
             pending = checkpoint(pending.join(listed, FILE, "left_anti"))
-            files = lookup(files, pending.select("packet_id"), ["packet_id"], "left_semi")
+            files = lookup(files, sized(pending.select("packet_id").distinct()), ["packet_id"], "left_semi")
         if pending.isEmpty():
             return warehouse.read(LEDGER)
 
@@ -136,14 +136,15 @@ class _Run:
 
     def store(self, assembly: Assembly) -> None:
         """Write the header, then the other tables, and only then the ledger."""
-        spark = self.warehouse.spark
+        runs = serial_runs(assembly.records.where("fate = 'accepted'"), "table_name")
         writes = {
-            name: partial(self._store_table, assembly, table)
+            name: partial(self._store_table, assembly, table, [run for run in runs if run.table_name == name])
             for name, table in assembly.tables.items()
         }
-        first = [lambda: self._put(QUARANTINE, assembly.rejects(), self.pending)]
-        run_together(spark, [*first, writes.pop(HEADER if HEADER in writes else next(iter(writes)))])
-        run_together(spark, writes.values())
+        if HEADER in writes:
+            writes.pop(HEADER)()
+        quarantine = partial(self._put, QUARANTINE, assembly.rejects(), self.pending)
+        run_together(self.warehouse.spark, [quarantine, *writes.values()])
         entries = (
             assembly.counts()
             .join(assembly.templates.select("packet_id", "projectkey"), "packet_id", "left")
@@ -151,16 +152,17 @@ class _Run:
         )
         self._put(LEDGER, entries, self.pending)
 
-    def _store_table(self, assembly: Assembly, table: Table) -> None:
+    def _store_table(self, assembly: Assembly, table: Table, runs: Sequence[Row]) -> None:
         schema = table_schema(table).add("packet_id", "long")
-        if not self.warehouse.create(table.name, schema):
+        is_new = self.warehouse.create(table.name, schema)
+        if not is_new:
             self.warehouse.add_columns(table.name, schema)
-        rows = assembly.rows(table.name, self.load_time, "serial")
-        if not self._unsettled(table.name) and rows.isEmpty():
+        if not runs and not self._unsettled(table.name):
             return
+        rows = assembly.rows(table.name, self.load_time, "serial")
         if table.rules.is_child:
-            rows = ids_from_serials(rows, after=highest_id(self.warehouse.read(table.name)))
-        rows = sanitize_text(rows.drop("serial"), [PROJECT_KEY] if table.name == PROJECTS else [])
+            rows = ids_from_serials(rows, 0 if is_new else highest_id(self.warehouse.read(table.name)), runs)
+        rows = sanitize_text(rows.drop("serial"), keep=[PROJECT_KEY] if table.name == PROJECTS else [])
         self._put(table.name, rows, self._packets(table))
 
     def _put(self, name: str, rows: DataFrame, stale: DataFrame) -> None:

@@ -17,10 +17,11 @@ from plotmill.functions.text import literal, quoted
 from plotmill.model import Field
 from plotmill.operators import cleaning
 from plotmill.operators.cleaning import has_bad_cell, raw_column
-from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.joins import union_all
 from plotmill.operators.keys import drop_orphans, flag_orphans, only_orphans
 from plotmill.operators.near_keys import near_matches
 from plotmill.operators.visits import HAS_KEY, KEY
+from plotmill.session import metadata_frame
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dictionary import Dictionary
 from plotmill.sources.staged import Staged, project_keys
@@ -274,65 +275,60 @@ def date_spellings(tables: Sequence[Staged]) -> DataFrame:
 
 
 def profile_columns(tables: Sequence[Staged]) -> DataFrame:
-    """Per column, its missing and bad cells, exact distinct values, numeric range and width."""
-    values = union_all(map(_value_counts, tables))
-    column = ["table_name", "column_name"]
-    is_missing = cells.is_missing("cell")
-    per_value = values.groupBy(*column, "text", "number").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr(f"sum(IF({is_missing}, n, 0)) AS n_missing"),
-        F.expr(f"max(IF({is_missing}, NULL, length(cell))) AS max_length"),
+    """Per column, its missing and bad cells, exact distinct values, numeric range and width.
+
+    Cells are counted before they are typed, since most spellings recur very often. Only check
+    boxes, which depend on their packet, are typed first.
+    """
+    columns = [(staged.table.name, field.name, field.kind) for staged in tables for field in staged.table.fields]
+
+    def all_cells(staged: Staged) -> DataFrame:
+        bits = cleaning.bit_columns(staged.table.fields)
+        stacked = [
+            f"{columns.index((staged.table.name, field.name, field.kind))}, "
+            + (f"{raw_column(field)}, {quoted(field.name)}" if field.name in bits else f"{quoted(field.name)}, int(NULL)")
+            for field in staged.table.fields
+        ]
+        rows = staged.judged(*bits) if bits else staged.raw
+        return rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_no, cell, bit)")
+
+    listed = metadata_frame(
+        tables[0].raw.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "column_no int, table_name string, column_name string, kind string",
+    )
+    numbers = " ".join(f"WHEN '{kind}' THEN {cells.as_value('cell', kind)}" for kind in cells.NUMERIC_KINDS)
+    exact = " ".join(
+        f"WHEN '{kind}' THEN string({cells.as_value('cell', kind)})" for kind in ("text", "bigint", "date", "timestamp")
+    )
+    per_value = (
+        union_all(map(all_cells, tables))
+        .groupBy("column_no", "cell", "bit")
+        .agg(F.expr("count(*) AS n"))
+        .join(listed, "column_no")
+        .groupBy(
+            "column_no",
+            F.expr(f"CASE kind {numbers} ELSE bit END AS number"),
+            F.expr(f"CASE kind {exact} END AS text"),
+        )
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr(f"sum(IF({cells.is_missing('cell')}, n, 0)) AS n_missing"),
+            F.expr(f"max(length({cells.as_text('cell')})) AS max_length"),
+        )
     )
-    return per_value.groupBy(*column).agg(
+    has_value = "number IS NOT NULL OR text IS NOT NULL"
+    profiles = per_value.groupBy("column_no").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_missing) AS n_missing"),
-        F.expr("sum(IF(text IS NULL, n_rows - n_missing, 0)) AS n_bad"),
-        F.expr("count(text) AS n_distinct"),
+        F.expr(f"sum(IF({has_value}, 0, n_rows - n_missing)) AS n_bad"),
+        F.expr(f"count_if({has_value}) AS n_distinct"),
         F.expr("min(number) AS min_value"),
         F.expr("max(number) AS max_value"),
         F.expr("max(max_length) AS max_length"),
     )
-
-
-def _value_counts(staged: Staged) -> DataFrame:
-    """A table's distinct cells with their typed value as ``text`` and, if numeric, as ``number``.
-
-    Cells are counted before they are typed, since most spellings recur very often.
-    """
-    fields = staged.table.fields
-    # A check box means something only within its packet. The row of weight 0 keeps the columns
-    # of an empty table in the profile.
-    stacked = ", ".join(
-        f"{number}, {'packet_id' if field.kind == 'bit' else '0L'}, {quoted(field.name)}"
-        for number, field in enumerate(fields)
-    )
-    blank = staged.raw.sparkSession.sql("SELECT 0L AS packet_id, 0L AS weight")
-    counted = (
-        union_all([staged.raw.selectExpr("*", "1L AS weight"), blank])
-        .selectExpr("weight", f"stack({len(fields)}, {stacked}) AS (column_no, packet_id, cell)")
-        .groupBy("column_no", "packet_id", "cell")
-        .agg(F.expr("sum(weight) AS n"))
+    return (
+        listed.join(profiles, "column_no", "left")
+        .drop("column_no", "kind")
+        .fillna(0, ["n_rows", "n_missing", "n_bad", "n_distinct"])
     )
-    bit_numbers = [str(number) for number, field in enumerate(fields) if field.kind == "bit"]
-    if bit_numbers:
-        vocabulary = cleaning.bit_vocabulary(staged.raw, cleaning.bit_columns(fields))
-        counted = lookup(counted, vocabulary, ["packet_id"])
-
-    def value(field: Field) -> str:
-        if field.kind == "bit":
-            return cells.as_bit("cell", **cleaning.vocabulary_flags(field.name))
-        # Adding zero makes the two zeros one value.
-        return cells.as_value("cell", field.kind) + (" + 0D" if field.kind == "number" else "")
-
-    def by_column(choice) -> str:
-        cases = " ".join(f"WHEN {number} THEN {choice(field)}" for number, field in enumerate(fields))
-        return f"CASE column_no {cases} END"
-
-    return counted.selectExpr(
-        staged.name_column,
-        f"{by_column(lambda field: literal(field.name))} AS column_name",
-        "cell",
-        "n",
-        f"{by_column(lambda field: f'string({value(field)})')} AS text",
-        f"{by_column(lambda field: field.kind not in ('text', 'date', 'timestamp'))} AS is_numeric",
-    ).selectExpr("*", "IF(is_numeric, double(text), NULL) AS number")

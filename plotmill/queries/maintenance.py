@@ -71,7 +71,7 @@ def refresh_region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdraw_project(spark: SparkSession, data_dir: str, project: str | None = None) -> DataFrame:
     """Store the five tables, remove a project (by default the busiest), and count what went."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    run_together(spark, [partial(warehouse.append, staged.table.name, staged.typed()) for staged in data.all_staged()])
+    run_together(spark, [partial(warehouse.append, staged.table.name, staged.raw) for staged in data.all_staged()])
     project = project or projects.busiest_project(data.project_keys())
     children = [table.name for table in CHILD_TABLES]
     return maintenance.withdraw_project(warehouse, data.project_keys(), project, children)

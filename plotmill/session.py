@@ -16,8 +16,9 @@ Result = TypeVar("Result")
 
 # These affect speed only; no result depends on them.
 DEFAULT_SETTINGS = {
-    # Field data compresses to a few bytes per row, so even a small file is worth splitting.
+    # Field data compresses to a few bytes per row, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
     # Split the hot key of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and typing a wide table easily generates one.

@@ -86,11 +86,6 @@ def readable_blocks(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return to_blocks(inspect_files(files, tables), "IF(problem IS NULL, text, NULL)")
 
 
-def spread(blocks: DataFrame) -> DataFrame:
-    """Share blocks that are not going to be stored among tasks, also those of a single file."""
-    return blocks.repartition("packet_id", "block_no")
-
-
 def to_records(blocks: DataFrame, with_first_line: bool = False) -> DataFrame:
     """One row per ``record``, with its split ``cells``. The first line has ``record_no`` 0."""
     return (

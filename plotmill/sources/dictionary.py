@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,11 @@ from plotmill.functions.text import clean_name, one_of
 from plotmill.model import DATA_TYPES, Field, Table
 
 # The dictionary becomes column lists in query plans, so it has to fit in memory.
-MAX_FIELDS = 200_000
+MAX_ROWS = 100_000
 
 
-def resolve_fields(rows: DataFrame) -> DataFrame:
-    """Clean the hand-edited rows and reduce them to one per edition, table and field.
-
-    A field listed twice keeps its first place, as ``row_no``, and its last type and length.
-    """
-    cleaned = rows.selectExpr(
+def _cleaned(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
         "edition",
         "row_no",
         f"{clean_name('table_name')} AS table_name",
@@ -28,10 +24,21 @@ def resolve_fields(rows: DataFrame) -> DataFrame:
         f"lower({clean_name('data_type')}) AS data_type",
         "field_length",
     )
-    return cleaned.groupBy("edition", "table_name", "field_name").agg(
-        F.expr("min(row_no) AS row_no"),
-        F.expr("max_by(data_type, row_no) AS data_type"),
-        F.expr("max_by(field_length, row_no) AS field_length"),
+
+
+def resolve_fields(rows: DataFrame) -> DataFrame:
+    """Clean the hand-edited rows and reduce them to one per edition, table and field.
+
+    A field listed twice keeps its first place, as ``row_no``, and its last type and length.
+    """
+    return (
+        _cleaned(rows)
+        .groupBy("edition", "table_name", "field_name")
+        .agg(
+            F.expr("min(row_no) AS row_no"),
+            F.expr("max_by(data_type, row_no) AS data_type"),
+            F.expr("max_by(field_length, row_no) AS field_length"),
+        )
     )
 
 
@@ -58,20 +65,16 @@ class Dictionary(dict[str, Table]):
     @classmethod
     def from_rows(cls, rows: DataFrame, edition: int | None = None) -> Dictionary:
         """Read one edition, by default the highest, from dictionary rows."""
-        entries = resolve_fields(rows).take(MAX_FIELDS + 1)
-        if len(entries) > MAX_FIELDS:
-            raise ValueError(f"The dictionary lists more than {MAX_FIELDS} fields.")
-        if edition is None:
-            edition = max((entry.edition for entry in entries), default=None)
-        chosen = sorted(
-            (entry for entry in entries if entry.edition == edition),
-            key=lambda entry: (entry.table_name, entry.row_no),
-        )
-        tables = cls()
-        for name, listed in groupby(chosen, key=lambda entry: entry.table_name):
-            fields = (Field(row.field_name, row.data_type, row.field_length) for row in listed)
-            tables[name] = Table.standard(name, *fields)
-        return tables
+        entries = _cleaned(rows).orderBy("edition", "row_no").take(MAX_ROWS + 1)
+        if len(entries) > MAX_ROWS:
+            raise ValueError(f"The dictionary has more than {MAX_ROWS} rows.")
+        wanted = entries[-1].edition if entries and edition is None else edition
+        fields: dict[str, dict[str, Field]] = defaultdict(dict)
+        for entry in entries:
+            if entry.edition == wanted:
+                field = Field(entry.field_name, entry.data_type, entry.field_length)
+                fields[entry.table_name][field.name] = field
+        return cls.of(*(Table.standard(name, *listed.values()) for name, listed in fields.items()))
 
     def usable(self, names: Iterable[str]) -> list[Table]:
         """The named tables. Fails, before any data is read, if one of them cannot be loaded."""

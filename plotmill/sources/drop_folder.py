@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotmill.functions.text import one_of
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized
 from plotmill.session import metadata_frame
 
 FILE_SCHEMA = "packet_id bigint, file_name string, landed_at timestamp_ntz, file_bytes binary"
@@ -79,7 +79,7 @@ def table_files(files: DataFrame, table_names: Iterable[str]) -> DataFrame:
 def flag_repeated_stems(files: DataFrame, stem: str) -> DataFrame:
     """Add ``stem_repeated``: another file of the packet has the same value in column ``stem``."""
     repeated = files.groupBy("packet_id", stem).agg(F.expr("count(*) > 1 AS stem_repeated"))
-    flagged = lookup(files, repeated.where("stem_repeated"), ["packet_id", stem])
+    flagged = lookup(files, sized(repeated.where("stem_repeated")), ["packet_id", stem])
     return flagged.fillna({"stem_repeated": False})
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, union_all
 from plotmill.sinks.warehouse import LOAD_ID, Warehouse
 
 
@@ -61,8 +61,13 @@ def store_unseen(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: in
     """Append, and return, the distinct rows that no earlier batch has stored. Nulls are equal."""
     warehouse.create(table, rows.schema)
     seen = earlier_rows(warehouse, table, rows, batch_id)
-    unseen = lookup(rows.distinct(), seen, rows.columns, "left_anti", nulls_match=True)
-    return store_batch(warehouse, table, unseen, batch_id)
+    unseen = (
+        union_all([rows.selectExpr("*", "true AS is_new"), seen.selectExpr("*", "false AS is_new")])
+        .groupBy(*rows.columns)
+        .agg(F.expr("every(is_new) AS is_new"))
+        .where("is_new")
+    )
+    return store_batch(warehouse, table, unseen.drop("is_new"), batch_id)
 
 
 def fold(
