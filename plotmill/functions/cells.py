@@ -36,17 +36,17 @@ BIT_SPELLINGS = {"has_true_false": ("TRUE", "FALSE"), "has_y_n": ("Y", "N"), "ha
 
 NUMERIC_KINDS = ("smallint", "int", "bigint", "number")
 
-DIGITS = r"[+-]?\d++"
-INTEGER = rf"{DIGITS}(?:\.0*+)?"
-NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-SHORT_DECIMAL = r"-?\d{1,18}+(?:\.\d++)?"
+DIGITS = r"[+-]?\d+"
+INTEGER = rf"{DIGITS}(?:\.0*)?"
+NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+SHORT_DECIMAL = r"-?\d{1,18}(?:\.\d+)?"
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 MONTH_FIRST_DATE = r"\d\d?/\d\d?/(?!0000)\d{4}"
 
 
 def has_form(cell: str, pattern: str) -> str:
     """Whether the whole cell, outer spaces aside, matches ``pattern``."""
-    return rf"{cell} RLIKE r'\A *+{pattern} *+\z'"
+    return rf"{cell} RLIKE r'\A *{pattern} *\z'"
 
 
 def is_missing(cell: str) -> str:

@@ -1,15 +1,15 @@
 """Cutting CSV text into blocks, records and cells.
 
 A quote opens a quoted cell only at the start of a cell, and an unclosed one runs to the end of
-the file. All quantifiers are possessive, so matching takes linear time and constant stack however
-long a cell is.
+the file. Every repeated group is possessive, so matching takes linear time and constant stack
+however long a cell is.
 """
 
 from __future__ import annotations
 
-_QUOTED = r'"(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}"?|"|\r(?!\n|\z))++'
-_CELL = rf',({_QUOTED}(?:"[^,]++)?|[^,]*+)"?'
+_QUOTED = r'"(?:[^"]+|"")*+'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|\r(?!\n|\z))++'
+_CELL = rf',({_QUOTED}(?:"[^,]+)?|[^,]*)"?'
 
 
 def first_record(text: str) -> str:

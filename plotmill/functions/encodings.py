@@ -36,19 +36,19 @@ def without_bom(content: str) -> str:
 
 def decode(content: str, encoding: str) -> str:
     """Bytes as text. Invalid bytes become placeholders instead of stopping the job."""
-    latin = _as_latin_1(content)
     before = literal(_REASSIGNED_BYTES.decode("latin-1"))
     after = literal(_REASSIGNED_BYTES.decode(WINDOWS_1252))
-    return rf"""CASE
-        WHEN {encoding} = '{UTF_8}' THEN make_valid_utf8(CAST({without_bom(content)} AS string))
-        WHEN {latin} RLIKE r'\A[^\x80-\x9F]*+\z' THEN {latin}
-        ELSE translate({latin}, {before}, {after})
-    END"""
+    # translate is slow per character, so the long runs between reassigned bytes go around it.
+    runs = rf"regexp_extract_all({_as_latin_1(content)}, r'[^\x80-\x9F]+|[\x80-\x9F]', 0)"
+    translated = f"IF(octet_length(run) > 2, run, translate(run, {before}, {after}))"
+    return f"""IF({encoding} = '{UTF_8}',
+        make_valid_utf8(CAST({without_bom(content)} AS string)),
+        concat_ws('', transform({runs}, run -> {translated})))"""
 
 
 def count_high_bytes(content: str) -> str:
     """How many bytes lie outside ASCII."""
-    return rf"bigint(length(regexp_replace({_as_latin_1(content)}, r'\p{{ASCII}}++', '')))"
+    return rf"bigint(length(regexp_replace({_as_latin_1(content)}, r'\p{{ASCII}}+', '')))"
 
 
 def detect(content: str, n_high_bytes: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 # Characters with a meaning in bulk-load text: backslash, line feed, carriage return and tab.
-CONTROL_CHARACTERS = "\\\n\r\t"
+CONTROL_CHARACTERS = r"\\\n\r\t"
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = ASCII_UPPER.lower()
@@ -30,9 +30,8 @@ def one_of(text: str, values: Iterable[str]) -> str:
 
 def strip_control(text: str) -> str:
     """Delete, rather than escape, the characters that would break a line of bulk-load text."""
-    for character in CONTROL_CHARACTERS:
-        text = f"replace({text}, chr({ord(character)}))"
-    return text
+    is_clean = rf"{text} RLIKE r'\A(?>[^{CONTROL_CHARACTERS}]*)\z'"
+    return f"IF({is_clean}, {text}, regexp_replace({text}, r'[{CONTROL_CHARACTERS}]', ''))"
 
 
 def trim_whitespace(text: str) -> str:

@@ -18,8 +18,10 @@ _N_HASHES = _HASH_GROUPS * _HASHES_PER_GROUP
 
 def signatures(rows: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
     """One ``signature`` per ``id``. Minima ignore repeats and are taken before the shuffle."""
+    # A hash skips nulls, so without the flags a value could pass for its neighbour's.
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in members)
+    hashed = rows.selectExpr(f"{key} AS id", f"xxhash64({parts}) AS member")
     # Hashes are taken in groups, as Spark generates no code for an aggregate of hundreds of columns.
-    hashed = rows.selectExpr(f"{key} AS id", f"xxhash64(to_json(struct({', '.join(members)}))) AS member")
     seeds = ", ".join(f"xxhash64({group}, member)" for group in range(_HASH_GROUPS))
     minima = ", ".join(f"min(xxhash64({number}, seed))" for number in range(_HASHES_PER_GROUP))
     return (

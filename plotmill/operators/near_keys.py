@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotmill.functions.text import ascii_upper
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, spread
 
 MAX_EDITS = 2
 
@@ -29,13 +29,14 @@ def near_matches(typos: DataFrame, candidates: DataFrame, direct_limit: int = DI
 
     def signed(keys: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
         folded = keys.selectExpr("packet_id", column, f"{ascii_upper(f'trim({column})')} AS folded")
-        rows = _with_signatures(lookup(folded, sizes, ["packet_id"], "inner"), growths)
+        rows = _with_signatures(spread(lookup(folded, sizes, ["packet_id"], "inner"), column), growths)
         return rows.selectExpr("packet_id", "signature", column, f"folded AS folded_{column}")
 
     distance = f"levenshtein(folded_typo, folded_candidate, {MAX_EDITS})"
     return (
         signed(typos, "typo", growths)
-        .join(signed(candidates, "candidate", [(0, 0)]), ["packet_id", "signature"])
+        # Spark's size estimate overlooks the signatures, and might have them broadcast.
+        .join(signed(candidates, "candidate", [(0, 0)]).hint("merge"), ["signature", "packet_id"])
         .selectExpr("packet_id", "typo", "candidate", f"{distance} AS distance")
         .where("distance >= 0")
         .distinct()

@@ -17,13 +17,6 @@ from pyspark.sql import functions as F
 from plotmill.operators.joins import lookup
 from plotmill.storage import checkpoint
 
-# How to combine an aggregate over a row's own slice with that over other slices; either may be null.
-_COMBINE = {
-    "sum": "coalesce({0} + {1}, {0}, {1}, 0)",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
-
 
 @dataclass(frozen=True)
 class Running:
@@ -40,6 +33,14 @@ class Running:
             window += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"{self.function}({value}) OVER ({window})"
 
+    def combine(self, own: str, carried: str) -> str:
+        """The result from the aggregate in the row's own slice and that over the slices' summaries."""
+        if self.direction is None:
+            return f"coalesce({carried}, {own})"
+        if self.function == "sum":
+            return f"coalesce({own}, 0) + coalesce({carried}, 0)"
+        return f"{'least' if self.function == 'min' else 'greatest'}({own}, {carried})"
+
 
 def before(function: str, value: str) -> Running:
     """The aggregate over the group's earlier rows. Without any, a sum is 0 and the others null."""
@@ -93,10 +94,7 @@ class OrderedGroups:
         )
         # Only a slice's first and last group can straddle a border: two rows per slice at most.
         straddling = F.broadcast(carried.where("_n_slices > 1").drop("_n_slices"))
-        combined = (
-            _COMBINE[run.function].format(f"_own_{name}", f"_carried_{name}") + f" AS {name}"
-            for name, run in columns.items()
-        )
+        combined = (f"{run.combine(f'_own_{name}', f'_carried_{name}')} AS {name}" for name, run in columns.items())
         own = self.sliced.selectExpr(
             "*",
             *(f"{run.over(run.value, part, self.order)} AS _own_{name}" for name, run in columns.items()),

@@ -32,17 +32,14 @@ def with_stored_point(rows: DataFrame, column: str = GEOMETRY) -> DataFrame:
     signed_srid = f"int(shiftright(shiftleft({bits(11, 4)}, 32), 32))"
     decoded = (
         rows.selectExpr("*", f"IF({wkb.is_point(column)}, {column}, NULL) AS _point")
-        .selectExpr(
-            "*",
-            f"{bits(-32, 8)} AS _x_bits",
-            f"{bits(-16, 8)} AS _y_bits",
-            f"IF(length(_point) = 50, {signed_srid}, NULL) AS srid",
-        )
-        .selectExpr(
-            "*", f"{wkb.bits_to_double('_x_bits')} AS _x", f"{wkb.bits_to_double('_y_bits')} AS _y"
-        )
+        .selectExpr("*", f"{bits(-32, 8)} AS _x_bits", f"{bits(-16, 8)} AS _y_bits")
+        .selectExpr("*", f"{wkb.bits_to_double('_x_bits')} AS _x", f"{wkb.bits_to_double('_y_bits')} AS _y")
+    )
+    return (
+        _with_pair(decoded, "_x", "_y")
+        .selectExpr("*", f"IF(x IS NOT NULL AND length(_point) = 50, {signed_srid}, NULL) AS srid")
+        .drop("_point", "_x_bits", "_y_bits", "_x", "_y")
     )
-    return _with_pair(decoded, "_x", "_y").drop("_point", "_x_bits", "_y_bits", "_x", "_y")
 
 
 def with_plain_geometry(header: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ def assemble(
         files: The drop folder.
         tables: The tables to assemble.
         scratch: Where the result is kept; it is valid for as long as that folder is.
-        header: The parent table. Without it, no record is an orphan.
+        header: The parent table. Without it, orphans and records without a key are accepted.
         unique_keys: Whether tables that allow a key once are checked for conflicts.
         taken_keys: ``table_name`` and ``record_key`` of keys that earlier loads have stored.
         skip: ``packet_id`` and ``table_name`` of files to leave out. A skipped header file still
@@ -176,6 +176,8 @@ def assemble(
     records = _distinct_records(blocks, tables, templates)
     if header and (children := [table for table in tables if table.rules.is_child]):
         records = _mark_orphans(records, _sound_keys(all_blocks, header), children)
+    if header:
+        records = _reject(records, "record_key IS NULL", "conflict")
     records = _store_records(records, scratch)
     if unique_keys and (keyed := [table for table in tables if table.rules.is_unique]):
         contested = _mark_conflicts(records.where(_is_one_of(keyed)).drop("serial"), taken_keys)

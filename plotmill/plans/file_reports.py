@@ -85,6 +85,15 @@ def nonempty_tables(files: DataFrame, assembly: Assembly) -> DataFrame:
     )
 
 
+def rejections_by_project(assembly: Assembly) -> DataFrame:
+    """Per project, table, reason and bad fields: the packets affected and the records they lose."""
+    return (
+        lookup(assembly.rejects(), assembly.templates, ["packet_id"])
+        .groupBy("projectkey", "table_name", "reason", F.expr("IF(reason = 'bad', detail, NULL) AS bad_fields"))
+        .agg(F.expr("count(DISTINCT packet_id) AS n_packets"), F.expr("coalesce(sum(n_copies), 0) AS n_records"))
+    )
+
+
 def column_drift(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Names in a file's first line that are ``extra`` or in the wrong ``case``, and ``absent`` ones."""
 

@@ -63,6 +63,11 @@ def create_ledger(warehouse: Warehouse) -> None:
     warehouse.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA))
 
 
+def is_loaded(warehouse: Warehouse, table: Table) -> bool:
+    """Whether a load has been to the table; one that was only set up has no ``packet_id`` yet."""
+    return warehouse.exists(table.name) and "packet_id" in warehouse.schema(table.name).names
+
+
 def load_packets(
     files: DataFrame,
     dictionary: Dictionary,
@@ -76,7 +81,7 @@ def load_packets(
     """
     options = options or LoadOptions()
     tables = dictionary.usable(options.tables)
-    needs_header = options.drop_orphans and any(table.rules.is_child for table in tables)
+    needs_header = options.drop_orphans and any(table.name != PROJECTS for table in tables)
     header = dictionary.usable([HEADER])[0] if needs_header else None
 
     pending = table_files(files, options.tables).select(*FILE).distinct()
@@ -130,7 +135,7 @@ class _Run:
                 f"{literal(table.name)} AS table_name", f"{quoted(table.rules.key)} AS record_key"
             )
             for table in tables
-            if table.rules.is_unique and self._has_packets(table)
+            if table.rules.is_unique and is_loaded(self.warehouse, table)
         ]
         return union_all(taken) if taken else None
 
@@ -173,7 +178,3 @@ class _Run:
 
     def _packets(self, table: Table) -> DataFrame:
         return self.pending.where(one_of("table_name", [table.name])).select("packet_id")
-
-    def _has_packets(self, table: Table) -> bool:
-        warehouse = self.warehouse
-        return warehouse.exists(table.name) and "packet_id" in warehouse.schema(table.name).names

@@ -284,11 +284,13 @@ def profile_columns(tables: Sequence[Staged]) -> DataFrame:
 
     def all_cells(staged: Staged) -> DataFrame:
         bits = cleaning.bit_columns(staged.table.fields)
-        stacked = [
-            f"{columns.index((staged.table.name, field.name, field.kind))}, "
-            + (f"{raw_column(field)}, {quoted(field.name)}" if field.name in bits else f"{quoted(field.name)}, int(NULL)")
-            for field in staged.table.fields
-        ]
+        stacked = []
+        for field in staged.table.fields:
+            column_no = columns.index((staged.table.name, field.name, field.kind))
+            if field.name in bits:
+                stacked.append(f"{column_no}, {raw_column(field)}, {quoted(field.name)}")
+            else:
+                stacked.append(f"{column_no}, {quoted(field.name)}, int(NULL)")
         rows = staged.judged(*bits) if bits else staged.raw
         return rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_no, cell, bit)")
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from plotmill.model import CORE_TABLES, HEADER, INDICATORS, LOAD_TIME, PROJECT_KEY, PROJECTS
 from plotmill.operators.cleaning import lower_case_names
 from plotmill.operators.points import with_plain_geometry
-from plotmill.plans import enrich, file_reports, load, projects, setup, staging, vegetation
+from plotmill.plans import enrich, file_reports, load, projects, replicate, setup, staging, vegetation
 from plotmill.plans.assemble import Assembly, assemble
 from plotmill.queries import RUN_TIME
+from plotmill.sinks.jdbc import Database
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dataset import Dataset
 from plotmill.sources.staged import MEASURES
@@ -71,6 +72,16 @@ def assemble_horizontal_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_table(spark, data_dir, "dataHorizontalFlux")
 
 
+def assemble_species_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species that crews listed when searching each plot, with their density."""
+    return assemble_table(spark, data_dir, "dataSpeciesInventory")
+
+
+def assemble_species_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders' own cover estimate for each species, and whether it is noxious."""
+    return assemble_table(spark, data_dir, "geoSpecies")
+
+
 def load_lpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point observations: typed, without repeats or orphans, sanitized and numbered."""
     return load_table(spark, data_dir, "dataLPI")
@@ -98,6 +109,22 @@ def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return lower_case_names(warehouse.read(INDICATORS).select(*columns))
 
 
+def load_into_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Load headers and gaps, copy them to a database that enforces their keys, and read the gaps back."""
+    data, database = Dataset(spark, data_dir), Database.configured(spark, url)
+    names = [HEADER, "dataGap"]
+    replicate.copy_to_database(_loaded(data, *names), database, data.dictionary().usable(names))
+    return lower_case_names(database.read("dataGap"))
+
+
+def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the full load: per project and table, what would be set aside and why."""
+    data = Dataset(spark, data_dir)
+    tables = data.dictionary().usable(CORE_TABLES)
+    assembly = assemble(data.read("drop_files"), tables, Scratch(spark), header=tables[0], unique_keys=True)
+    return file_reports.rejections_by_project(assembly)
+
+
 def nonempty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: for every packet, which core tables assemble to at least one row."""
     data = Dataset(spark, data_dir)

@@ -19,7 +19,9 @@ DEFAULT_SETTINGS = {
     # Field data compresses to a few bytes per row, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
-    # Split the hot key of a join even where that costs a further shuffle.
+    # Split a key that has a third of a join's rows even with few partitions, where it stands out
+    # less than Spark's usual fivefold, and even if that costs a further shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and typing a wide table easily generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -38,6 +40,7 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     if master:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from plotmill import storage
 from plotmill.operators.cleaning import sanitize_text
@@ -19,7 +19,7 @@ from plotmill.sinks.exports import CHUNK_ROWS
 
 URL_SETTING = "spark.plotmill.jdbc.url"
 
-# Column types in standard SQL. Text has no portable type, so each database names its own.
+# Column types in standard SQL. Only text that must be indexed has a portable type.
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
     "smallint": "SMALLINT",
@@ -30,19 +30,33 @@ _COLUMN_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
+_KEY_TEXT_TYPE = "VARCHAR(1000)"
 
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def with_rid(schema: StructType) -> StructType:
+    """The columns of a table that ``Database.append`` fills with rows of this schema."""
+    return StructType([StructField("rid", LongType()), *schema])
+
+
+@dataclass(frozen=True)
+class Link:
+    """A foreign key: ``column`` holds primary keys of ``table``."""
+
+    column: str
+    table: str
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that every executor can reach at ``url``, over ``connections`` at a time."""
 
     spark: SparkSession
     url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_type: str = "TEXT"
 
@@ -59,66 +73,82 @@ class Database:
         # Without this, Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return cls(spark, url, text_type="CLOB")
-
-    def create_table(self, table: str, schema: StructType) -> bool:
-        """Create the table, keyed by a leading ``rid``, unless it exists. Say whether it was."""
-        types = _COLUMN_TYPES | {"string": self.text_type}
-        columns = ['"rid" BIGINT PRIMARY KEY'] + [
-            f"{_identifier(column.name)} {types[column.dataType.simpleString()]}" for column in schema
-        ]
-        properties = self.spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        return cls(spark, url, connections=4)
+
+    def create_table(self, table: str, schema: StructType, key: str = "rid", parent: Link | None = None) -> bool:
+        """Create the table, with ``key`` as its primary key, unless it exists. Say whether it was."""
+        text_type = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        indexed = [key, parent.column] if parent else [key]
+
+        def definition(column: StructField) -> str:
+            types = _COLUMN_TYPES | {"string": _KEY_TEXT_TYPE if column.name in indexed else text_type}
+            return f"{_identifier(column.name)} {types[column.dataType.simpleString()]}"
+
+        parts = [*map(definition, schema), f"PRIMARY KEY ({_identifier(key)})"]
+        if parent:
+            parts.append(f"FOREIGN KEY ({_identifier(parent.column)}) REFERENCES {_identifier(parent.table)}")
+        with closing(self._connect()) as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
             while found.next():
                 if found.getString("TABLE_NAME") == table:
                     return False
-            statement = f"CREATE TABLE {_identifier(table)} ({', '.join(columns)})"
-            connection.createStatement().executeUpdate(statement)
-            return True
-        finally:
-            connection.close()
+            connection.createStatement().executeUpdate(f"CREATE TABLE {_identifier(table)} ({', '.join(parts)})")
+        return True
+
+    def append(self, table: str, rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> None:
+        """Append sanitized rows under new ``rid`` values, creating the table if it is absent."""
+        self.create_table(table, with_rid(rows.schema))
+        stored = storage.checkpoint(with_serial(sanitize_text(rows)))
+        self.send(table, ids_from_serials(stored, self._highest_id(table)), chunk_rows=chunk_rows)
 
-    def append(self, table: str, rows: DataFrame, chunk_rows: int = CHUNK_ROWS, attempts: int = 3) -> None:
-        """Append sanitized rows by column name, sending ``chunk_rows`` at a time.
+    def send(
+        self, table: str, rows: DataFrame, key: str = "rid", chunk_rows: int = CHUNK_ROWS, attempts: int = 3
+    ) -> None:
+        """Insert rows that have their primary ``key`` by column name, ``chunk_rows`` at a time.
 
         Each task commits its chunks together or not at all. A task that is lost just after its
-        commit would store them again, so the rows get fixed ids first: the primary key refuses
-        the repeat, and a further attempt sends only what is still absent. A failure that
-        outlasts all ``attempts`` is raised.
+        commit runs again and is refused by the primary key; the next attempt then sends only what
+        is still absent. A failure that outlasts all ``attempts`` is raised.
         """
-        self.create_table(table, rows.schema)
-        stored_before = self._highest_id(table)
-        numbered = ids_from_serials(storage.checkpoint(with_serial(sanitize_text(rows))), stored_before)
-        unsent = numbered
         for attempts_left in reversed(range(attempts)):
-            chunks = unsent.repartition(self.connections, F.expr(f"rid div {chunk_rows}"))
-            writer = chunks.write.option("batchsize", chunk_rows)
+            writer = rows.repartition(self.connections, key).sortWithinPartitions(key).write
             try:
-                return writer.jdbc(self.url, _identifier(table), "append", dict(self.properties))
+                writer.option("batchsize", chunk_rows).jdbc(self.url, _identifier(table), "append", self.properties)
+                return
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
-                sent = self.read(table).where(f"rid > {stored_before}")
-                unsent = storage.checkpoint(numbered.join(sent, "rid", "left_anti"))
-
-    def read(self, table: str) -> DataFrame:
-        """The whole table, read in parallel by ranges of ``rid``."""
+                rows = self.absent(table, rows, key)
+
+    def absent(self, table: str, rows: DataFrame, key: str = "rid") -> DataFrame:
+        """Those of the rows whose key the table does not hold at this moment."""
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        keys = self.read(table, by_rid=key == "rid").select(key)
+        if key == "rid":
+            keys = keys.where(F.col(key).between(low, high))
+        return storage.checkpoint(rows.join(keys, key, "left_anti"))
+
+    def read(self, table: str, by_rid: bool = True) -> DataFrame:
+        """The whole table, read in parallel by ranges of ``rid`` unless it has no such column."""
+        if not by_rid:
+            return self._reader(dbtable=_identifier(table))
         return self._reader(
             dbtable=_identifier(table),
             partitionColumn="rid",
             lowerBound=0,
             upperBound=max(self._highest_id(table), self.connections),
             numPartitions=self.connections,
-            fetchsize=CHUNK_ROWS,
         )
 
+    def _connect(self):
+        properties = self.spark._jvm.java.util.Properties()
+        properties.putAll(self.properties)
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
     def _highest_id(self, table: str) -> int:
         query = f'SELECT max("rid") AS "rid" FROM {_identifier(table)}'
         return self._reader(query=query).first().rid or 0
 
     def _reader(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self.properties)
-        return reader.load(url=self.url, preferTimestampNTZ=True, **options)
+        return reader.load(url=self.url, preferTimestampNTZ=True, fetchsize=CHUNK_ROWS, **options)

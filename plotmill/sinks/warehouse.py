@@ -14,6 +14,7 @@ may remove. One job at a time may write to a table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,9 +37,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        placed = f"LOCATION {literal(str(location))}" if location else ""
+        location = location and storage.absolute(spark, location)
+        placed = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placed}")
-        self.location = str(location or spark.catalog.getDatabase(database).locationUri).rstrip("/")
+        self.location = location or unquote(spark.catalog.getDatabase(database).locationUri)
         self._attached: set[str] = set()
 
     @classmethod
@@ -61,9 +63,8 @@ class Warehouse:
             last = max((_number(path, "write_no") for path in loads.values()), default=0)
             pending = {load: path for load, path in loads.items() if _number(path, "write_no") == last}
             self._publish(table, pending, moved=pending)
-        elif stored := storage.list_paths(self.spark, f"{self._folder(table)}/*/*/part-00000*"):
-            schema = self.spark.read.option("mergeSchema", True).parquet(*stored).schema
-            self._register(table, schema)
+        elif any(storage.list_paths(self.spark, f"{path}/*.parquet") for path in loads.values()):
+            self._register(table, self.spark.read.parquet(*loads.values(), mergeSchema=True).schema)
             self._publish(table, loads)
         else:
             return False

@@ -17,7 +17,7 @@ from plotmill.functions.text import literal, quoted
 from plotmill.model import Table
 from plotmill.sources.drop_folder import flag_repeated_stems, table_files
 
-RECORDS_PER_BLOCK = 2_000
+RECORDS_PER_BLOCK = 250
 
 # Stored blocks are shared out among tasks by row group, and they are costly to parse.
 ROW_GROUP_BYTES = 2**20

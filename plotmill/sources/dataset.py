@@ -11,7 +11,7 @@ from plotmill.operators.raster import Raster
 from plotmill.session import apply_defaults
 from plotmill.sources import staged
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import FILE_SCHEMA
+from plotmill.sources.drop_folder import FILE_SCHEMA, file_stream
 from plotmill.sources.staged import Staged
 
 STAGED_FILES = {
@@ -56,7 +56,7 @@ class Dataset:
         """The table as a stream of its files."""
         # A stream needs a folder or a glob; this glob matches a single file as well.
         path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
+        return file_stream(self.spark, SCHEMAS[name]).parquet(path)
 
     def staged(self, table: Table) -> Staged:
         return Staged(table, self.read(STAGED_FILES[table]))

@@ -5,15 +5,21 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotmill.functions.cells import as_integer
 from plotmill.functions.text import clean_name, one_of
 from plotmill.model import DATA_TYPES, Field, Table
+from plotmill.sources import workbooks
+from plotmill.storage import list_paths
 
 # The dictionary becomes column lists in query plans, so it has to fit in memory.
 MAX_ROWS = 100_000
 
+# The dictionary's columns, and their headings in a workbook.
+HEADINGS = {"table_name": "Table", "field_name": "Field", "data_type": "DataType", "field_length": "Length"}
+
 
 def _cleaned(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
@@ -91,3 +97,28 @@ class Dictionary(dict[str, Table]):
                 raise ValueError(f"Table {name!r} needs the text field {key!r} as its key.")
             tables.append(table)
         return tables
+
+
+def read_dictionary(spark: SparkSession, path: str, which: int = 0) -> Dictionary:
+    """The dictionary in a workbook, in a folder of ``*Schema*.xlsx`` workbooks or in Parquet rows.
+
+    Among a folder's workbooks, ``which`` picks one by its place in the order of their names.
+    """
+    books = [path] if path.endswith(".xlsx") else list_paths(spark, f"{path}/*Schema*.xlsx")
+    books = sorted(book for book in books if not book.rpartition("/")[2].startswith("~$"))
+    if not books:
+        return Dictionary.from_rows(spark.read.parquet(path))
+    file = spark.read.load(books[which], "binaryFile").selectExpr(
+        "0L AS packet_id", "path AS file_name", "content AS file_bytes"
+    )
+    names = ["table_name", "field_name", "data_type"]
+    rows = workbooks.sheet_rows(workbooks.cells_of(workbooks.scan_workbooks(file)), HEADINGS).selectExpr(
+        "1 AS edition",
+        "row_no",
+        *(f"{name}.cell_text AS {name}" for name in names),
+        f"{as_integer('field_length.cell_text')} AS field_length",
+    )
+    dictionary = Dictionary.from_rows(rows.dropna(subset=names[:2]).fillna({"data_type": ""}))
+    if not dictionary:
+        raise ValueError(f"{books[which]} does not open as a dictionary workbook.")
+    return dictionary

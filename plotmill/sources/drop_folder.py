@@ -10,10 +10,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from plotmill.functions.text import one_of
 from plotmill.operators.joins import lookup, sized
-from plotmill.session import metadata_frame
 
 FILE_SCHEMA = "packet_id bigint, file_name string, landed_at timestamp_ntz, file_bytes binary"
 
@@ -36,28 +36,36 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 
 def _as_files(listing: DataFrame) -> DataFrame:
-    folder_name = "substring_index(substring_index(path, '/', -2), '/', 1)"
+    # A filter on what comes from _metadata is applied to the listing, so other files stay unread.
+    folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
     since_epoch = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
     return listing.selectExpr(
         f"try_cast({folder_name} AS bigint) AS packet_id",
-        "substring_index(path, '/', -1) AS file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS landed_at",
         "content AS file_bytes",
     ).where("packet_id IS NOT NULL")
 
 
 def read_folders(spark: SparkSession, path: str) -> DataFrame:
-    """The files of every ``<path>/<packet id>/`` folder. Other folders are ignored."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return _as_files(listing)
+    """The files of every ``<path>/<packet id>/`` folder. Other folders are ignored.
+
+    Spark's file source shows no file that is empty or whose name starts with ``_`` or ``.``, and
+    it fails on one of more than 2 GB.
+    """
+    return _as_files(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
+
+
+def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
+    """A stream reader that, unlike the default one, also takes files dated over a week back."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def stream_folders(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The files of packet folders as they land, at most ``max_files`` per batch."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _as_files(reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(path))
+    reader = file_stream(spark, _LISTING_SCHEMA, max_files)
+    return _as_files(reader.load(path, "binaryFile", recursiveFileLookup=True))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -65,6 +73,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMA).parquet(path)
 
 
+def stream_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """An archive as its Parquet files are added, at most ``max_files`` of them per batch."""
+    return file_stream(spark, FILE_SCHEMA, max_files).parquet(path)
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """Files that may hold a table, whatever their extension, each with its ``stem``."""
     return files.where(IS_DATA_FILE).selectExpr("*", f"{STEM} AS stem")

@@ -8,6 +8,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ _OPEN_ERRORS = (
     RuntimeError,
     ValueError,
 )
+_BATCH_ROWS = 10_000
 _MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -98,19 +100,21 @@ def sheet_cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
                     yield row_no, column_no, text, kind == "n"
 
 
+def file_rows(packet_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
+    """One row without a position that says whether the file opened, then its cells below row 1."""
+    try:
+        cells, problem = list(sheet_cells(content)), None
+    except _OPEN_ERRORS as error:
+        cells, problem = [], f"{type(error).__name__}: {error}"
+    yield packet_id, file_name, None, None, None, None, None, problem
+    headings = {column: text for row, column, text, _ in cells if row == 1}
+    for row, column, text, is_number in cells:
+        if row > 1:
+            yield packet_id, file_name, row, column, headings.get(column), text, is_number, None
+
+
 def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per file, one row without a position that says whether it opened, then its cells."""
-    for batch in batches:
-        for packet_id, file_name, content in zip(*batch.columns, strict=True):
-            file = (packet_id.as_py(), file_name.as_py())
-            try:
-                cells, problem = list(sheet_cells(content.as_py())), None
-            except _OPEN_ERRORS as error:
-                cells, problem = [], f"{type(error).__name__}: {error}"
-            headings = {column: text for row, column, text, _ in cells if row == 1}
-            rows = [(*file, None, None, None, None, None, problem)] + [
-                (*file, row, column, headings.get(column), text, is_number, None)
-                for row, column, text, is_number in cells
-                if row > 1
-            ]
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=CELL_SCHEMA)
+    """Turn batches of ``packet_id``, ``file_name`` and content into batches of ``CELL_SCHEMA``."""
+    files = ([value.as_py() for value in file] for batch in batches for file in zip(*batch.columns))
+    for rows in batched((row for file in files for row in file_rows(*file)), _BATCH_ROWS):
+        yield pa.record_batch(list(zip(*rows)), schema=CELL_SCHEMA)

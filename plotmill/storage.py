@@ -15,6 +15,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same everywhere."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can reach."""
     file_system, location = _resolve(spark, pattern)

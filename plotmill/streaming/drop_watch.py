@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,7 @@ def watch_drop_folder(
     warehouse: Warehouse,
     load_time: datetime | None = None,
     interval: str | None = None,
+    tables: Sequence[str] = WATCHED_TABLES,
 ) -> StreamingQuery:
     """Load each packet in a stream of files when its ready marker arrives.
 
@@ -54,7 +56,7 @@ def watch_drop_folder(
     side table and never loaded. If a file that landed in time is *delivered* after the marker,
     its packet is loaded afresh, so the order of the stream makes no difference.
     """
-    dictionary.usable(WATCHED_TABLES)
+    dictionary.usable(tables)
     warehouse.create(INBOX, files.schema)
     create_ledger(warehouse)
 
@@ -73,7 +75,7 @@ def watch_drop_folder(
             return on_time.select(*files.columns)
 
         def load() -> None:
-            options = LoadOptions(WATCHED_TABLES, load_time or utc_now(), unique_keys=False)
+            options = LoadOptions(tables, load_time or utc_now(), unique_keys=False)
             for (was_ready,) in due.selectExpr(f"ready_batch < {batch_id}").distinct().collect():
                 packets = due.where(f"(ready_batch < {batch_id}) = {was_ready}")
                 load_packets(files_of(packets), dictionary, warehouse, options, reload=was_ready)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.model import Field, Table
 from plotmill.session import metadata_frame
+from plotmill.sources.dataset import SCHEMAS
 from plotmill.sources.dictionary import Dictionary
 from plotmill.sources.drop_folder import FILE_SCHEMA
 from plotmill.sources.staged import Staged
@@ -51,6 +52,17 @@ def staged(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> Staged
     return Staged(table, frame(spark, ddl, cells))
 
 
+def box(west: float, south: float, east: float, north: float) -> list[tuple]:
+    """A closed, anticlockwise ring."""
+    return [(west, south), (east, south), (east, north), (west, north), (west, south)]
+
+
+def polygon_frame(spark: SparkSession, polygons: Iterable[tuple]) -> DataFrame:
+    """Map polygons from their id, their layer, one text for all their labels, and their rings."""
+    rows = [(number, layer, *[label] * 7, rings) for number, layer, label, rings in polygons]
+    return frame(spark, SCHEMAS["gis_polygons"], rows)
+
+
 def as_bytes(content: str | bytes) -> bytes:
     return content.encode("cp1252") if isinstance(content, str) else content
 

@@ -12,6 +12,8 @@ from plotmill.queries import RUN_TIME, dictionary, files, loading, streams
 from tests import plain
 from tests.support import assert_rows
 
+KEYED_TABLES = ("dataHeader", "geoIndicators", "tblProject")
+
 
 @pytest.fixture(scope="module")
 def folder(data_dir) -> plain.PlainFolder:
@@ -30,7 +32,7 @@ def test_load_packets(spark, data_dir, folder):
             records, distinct = folder.records(table).get(packet, []), folder.distinct(table, packet)
             kept = distinct if table in ("dataHeader", "tblProject") else folder.with_parent(table, packet)
             n_loaded = len(kept)
-            if table in ("dataHeader", "geoIndicators", "tblProject"):
+            if table in KEYED_TABLES:
                 n_loaded = len({row[0] for row in kept} - taken)
                 taken.update(row[0] for row in kept)
             n_bad = records.count(None)
@@ -54,6 +56,8 @@ def test_assemble_header(spark, data_dir, folder):
         ("dataHeight", loading.assemble_height),
         ("dataSoilStability", loading.assemble_soil_stability),
         ("dataHorizontalFlux", loading.assemble_horizontal_flux),
+        ("dataSpeciesInventory", loading.assemble_species_inventory),
+        ("geoSpecies", loading.assemble_species_indicators),
     ],
 )
 def test_assemble_child_table(spark, data_dir, folder, table, query):
@@ -113,6 +117,36 @@ def test_load_and_enrich(spark, data_dir, folder):
     assert_rows(loading.load_and_enrich(spark, data_dir), expected)
 
 
+def test_load_into_database(spark, data_dir, folder):
+    expected = [
+        plain.sanitized((*row, folder.template_key(packet), RUN_TIME, packet))
+        for packet in folder.records("dataGap")
+        for row in folder.with_parent("dataGap", packet)
+    ]
+    stored = loading.load_into_database(spark, data_dir)
+    assert_rows(stored.drop("rid"), expected)
+    assert_numbered_from_one(stored)
+
+
+def test_rejection_report(spark, data_dir, folder):
+    expected = Counter()
+    for table in CORE_TABLES:
+        winners = {None: None}
+        for packet in sorted({packet for packet, _ in folder.table_files(table)}):
+            group, with_parent = (folder.template_key(packet), table), set(folder.with_parent(table, packet))
+            if packet not in folder.records(table):
+                expected[*group, "unreadable"] = 0
+            for row in folder.records(table).get(packet, []):
+                if row is None:
+                    expected[*group, "bad"] += 1
+                elif table not in ("dataHeader", "tblProject") and row not in with_parent:
+                    expected[*group, "orphan"] += 1
+                elif table in KEYED_TABLES and winners.setdefault(row[0], (packet, row)) != (packet, row):
+                    expected[*group, "conflict"] += 1
+    totals = loading.rejection_report(spark, data_dir).groupBy("projectkey", "table_name", "reason").sum("n_records")
+    assert_rows(totals, [(*group, n_records) for group, n_records in expected.items()])
+
+
 def test_nonempty_report(spark, data_dir, folder):
     expected = []
     for table in CORE_TABLES:
@@ -190,9 +224,9 @@ def test_watch_drop_folder(spark, data_dir):
         if packet in ready and row["landed_at"] <= ready[packet]
     }
     expected = [
-        (packet, table, folder.template_key(packet), ready[packet], len(records), len(folder.with_parent(table, packet)))
+        (packet, table, folder.template_key(packet), ready[packet], len(read), len(folder.with_parent(table, packet)))
         for table in set(CORE_TABLES) - {"tblProject"}
-        for packet, records in folder.records(table).items()
+        for packet, read in folder.records(table).items()
     ]
     assert_rows(streams.watch_drop_folder(spark, data_dir), expected)
 
