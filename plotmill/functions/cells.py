@@ -34,8 +34,6 @@ MISSING_TOKENS = (
 # The cells whose presence in a check-box column decides how its other cells are read.
 BIT_SPELLINGS = {"has_true_false": ("TRUE", "FALSE"), "has_y_n": ("Y", "N"), "has_zero": ("0",)}
 
-NUMERIC_KINDS = ("smallint", "int", "bigint", "number")
-
 DIGITS = r"[+-]?\d+"
 INTEGER = rf"{DIGITS}(?:\.0*)?"
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"

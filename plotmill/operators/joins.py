@@ -12,24 +12,35 @@ from plotmill.functions.text import quoted
 from plotmill.storage import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
+_HASH_ENTRY_BYTES = 48
 
 
-def sized(summary: DataFrame) -> DataFrame:
-    """Have a flat summary of a large table broadcast in joins, if it measures small enough.
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def sized(summary: DataFrame, row_bytes: str | None = None) -> DataFrame:
+    """Have a summary of a large table broadcast in joins, if it measures small enough.
 
     Spark takes an aggregate to be about as large as its input, and by the time that adaptive
     execution knows better, the other side of the join has been shuffled for nothing. So unless
-    Spark would broadcast the summary anyway, it is computed and measured first.
+    Spark would broadcast the summary anyway, it is computed and measured first. A summary with
+    nested columns needs ``row_bytes``, SQL for the size of one row.
     """
-    limit = summary.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0 or summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if _broadcast_limit(summary) < 0 or looks_small(summary):
         return summary
     summary = checkpoint(summary)
-    widths = (
+    row_bytes = row_bytes or " + ".join(
         f"8 + coalesce(octet_length({quoted(name)}), 0)" if data_type == "string" else "8"
         for name, data_type in summary.dtypes
     )
-    n_bytes = summary.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    n_bytes = summary.selectExpr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes}), 0)").first()[0]
     return F.broadcast(summary) if n_bytes <= BROADCAST_BYTES else summary
 
 
@@ -47,7 +58,7 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a frame with one row per key, in a way that survives a hot key.
+    """Join ``rows`` to a frame with few rows per key, in a way that survives a hot key.
 
     Spark broadcasts ``other`` only if it is under the session's size limit. Beyond that the join
     shuffles, and adaptive execution splits oversized partitions, provided that both sides come

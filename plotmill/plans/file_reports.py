@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from plotmill.functions import cells, csv_text, encodings
 from plotmill.functions.text import ascii_lower, literal
 from plotmill.model import WINDOWS_1252, Table
-from plotmill.operators.joins import lookup, spread
-from plotmill.operators.ordered import MEDIAN, with_middle_values
+from plotmill.operators.joins import lookup, spread, union_all
+from plotmill.operators.ordered import MEDIAN, OrderedGroups, after, with_middle_values
 from plotmill.plans.assemble import FILE, Assembly
 from plotmill.sinks.exports import read_json_lines, write_json_lines
 from plotmill.sources import csv_files
@@ -22,10 +22,6 @@ from plotmill.sources.drop_folder import table_files
 NARROW_HEADER_COLUMNS = 8
 
 
-def _loads(log: DataFrame) -> DataFrame:
-    return log.where("status = 'loaded'").select(*FILE, "logged_at")
-
-
 def files_to_load(files: DataFrame, table_names: Iterable[str], log: DataFrame) -> DataFrame:
     """Table files that are ``new``, ``unfinished`` or ``changed`` since their last load."""
     attempts = log.groupBy(*FILE).agg(
@@ -47,13 +43,15 @@ def files_to_load(files: DataFrame, table_names: Iterable[str], log: DataFrame)
 def load_latency(files: DataFrame, table_names: Iterable[str], log: DataFrame) -> DataFrame:
     """Per table and month of landing, how many files were loaded since, and after how long."""
     group = ["table_name", "landed_month"]
-    first_load = "min(IF(logged_at >= landed_at, logged_at, NULL))"
+    landings = table_files(files, table_names).selectExpr(*FILE, "landed_at AS moment", "false AS is_load", "file_name")
+    loads = log.where("status = 'loaded'").selectExpr(*FILE, "logged_at AS moment", "true AS is_load").distinct()
+    # Landings and loads share a timeline, which spares pairing every file with every log entry.
     waits = (
-        table_files(files, table_names)
-        .join(_loads(log), FILE, "left")
-        .groupBy(*FILE, "file_name", "landed_at")
-        .agg(F.expr(f"bigint({first_load} - landed_at) AS wait"))
-        .groupBy("table_name", F.expr("trunc(date(landed_at), 'month') AS landed_month"), "wait")
+        OrderedGroups.of(union_all([landings, loads]), FILE, ["moment", "is_load", "file_name"])
+        .with_running(next_load=after("min", "IF(is_load, moment, NULL)"))
+        .rows.where("NOT is_load")
+        .selectExpr("*", "trunc(date(moment), 'month') AS landed_month", "bigint(next_load - moment) AS wait")
+        .groupBy(*group, "wait")
         .agg(F.expr("count(*) AS n_files"), F.expr("count(wait) AS n_loaded"))
     )
     return (

@@ -1,18 +1,17 @@
-"""Constraint checks and profiles of staged tables.
+"""Constraint checks on staged tables, to run before they are loaded.
 
 Parquet enforces no keys, types or widths, so each constraint is a job that lists its violations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotmill.functions import cells
 from plotmill.functions.text import literal, quoted
 from plotmill.model import Field
 from plotmill.operators import cleaning
@@ -21,7 +20,6 @@ from plotmill.operators.joins import union_all
 from plotmill.operators.keys import drop_orphans, flag_orphans, only_orphans
 from plotmill.operators.near_keys import near_matches
 from plotmill.operators.visits import HAS_KEY, KEY
-from plotmill.session import metadata_frame
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dictionary import Dictionary
 from plotmill.sources.staged import Staged, project_keys
@@ -222,115 +220,3 @@ def record_fates(
         entries = entries.join(warehouse.read(INGEST_LEDGER), _TABLE_PACKET, "left_anti")
     warehouse.append(INGEST_LEDGER, entries)
     return warehouse.read(INGEST_LEDGER)
-
-
-def key_coverage(tables: Mapping[str, Staged]) -> DataFrame:
-    """Per key, its rows in each of ``column name: table``, and whether every table has some."""
-    counts = (
-        F.expr(f"sum(IF(table_name = {literal(staged.table.name)}, n_rows, 0)) AS {name}")
-        for name, staged in tables.items()
-    )
-    keys = union_all(staged.keys() for staged in tables.values()).selectExpr("*", "1L AS n_rows")
-    return (
-        keys.where(HAS_KEY)
-        .groupBy(KEY)
-        .agg(*counts, F.expr("count(DISTINCT packet_id) AS n_packets"))
-        .selectExpr("*", f"{' AND '.join(f'{name} > 0' for name in tables)} AS is_complete")
-    )
-
-
-def bit_spellings(tables: Sequence[Staged]) -> DataFrame:
-    """Per packet and check-box column, the spellings found and the ``tokens`` that they select."""
-
-    def spellings(staged: Staged, columns: Sequence[str]) -> DataFrame:
-        rows = ", ".join(
-            ", ".join([literal(column), *cleaning.vocabulary_flags(column).values()]) for column in columns
-        )
-        stacked = f"stack({len(columns)}, {rows}) AS (column_name, {', '.join(cells.BIT_SPELLINGS)})"
-        return cleaning.bit_vocabulary(staged.raw, columns).selectExpr("packet_id", staged.name_column, stacked)
-
-    tokens = "CASE WHEN has_true_false THEN 'TRUE/FALSE' WHEN has_y_n THEN 'Y/N' ELSE 'none' END"
-    return union_all(
-        spellings(staged, columns)
-        for staged in tables
-        if (columns := cleaning.bit_columns(staged.table.fields))
-    ).selectExpr("*", f"{tokens} AS tokens")
-
-
-def date_spellings(tables: Sequence[Staged]) -> DataFrame:
-    """Every distinct cell of the date columns, parsed once, with its outcome and number of rows."""
-    raw = union_all(
-        staged.raw.selectExpr(staged.name_column, f"{quoted(field.name)} AS raw_cell")
-        for staged in tables
-        for field in staged.table.fields
-        if field.kind == "date"
-    )
-    outcome = f"IF({cells.is_missing('raw_cell')}, 'missing', nvl2(parsed, 'ok', 'bad'))"
-    return (
-        raw.groupBy("table_name", "raw_cell")
-        .agg(F.expr("count(*) AS n_rows"))
-        .selectExpr("*", f"{cells.as_date('raw_cell')} AS parsed")
-        .selectExpr("table_name", "raw_cell", "parsed", f"{outcome} AS outcome", "n_rows")
-    )
-
-
-def profile_columns(tables: Sequence[Staged]) -> DataFrame:
-    """Per column, its missing and bad cells, exact distinct values, numeric range and width.
-
-    Cells are counted before they are typed, since most spellings recur very often. Only check
-    boxes, which depend on their packet, are typed first.
-    """
-    columns = [(staged.table.name, field.name, field.kind) for staged in tables for field in staged.table.fields]
-
-    def all_cells(staged: Staged) -> DataFrame:
-        bits = cleaning.bit_columns(staged.table.fields)
-        stacked = []
-        for field in staged.table.fields:
-            column_no = columns.index((staged.table.name, field.name, field.kind))
-            if field.name in bits:
-                stacked.append(f"{column_no}, {raw_column(field)}, {quoted(field.name)}")
-            else:
-                stacked.append(f"{column_no}, {quoted(field.name)}, int(NULL)")
-        rows = staged.judged(*bits) if bits else staged.raw
-        return rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_no, cell, bit)")
-
-    listed = metadata_frame(
-        tables[0].raw.sparkSession,
-        [(number, *column) for number, column in enumerate(columns)],
-        "column_no int, table_name string, column_name string, kind string",
-    )
-    numbers = " ".join(f"WHEN '{kind}' THEN {cells.as_value('cell', kind)}" for kind in cells.NUMERIC_KINDS)
-    exact = " ".join(
-        f"WHEN '{kind}' THEN string({cells.as_value('cell', kind)})" for kind in ("text", "bigint", "date", "timestamp")
-    )
-    per_value = (
-        union_all(map(all_cells, tables))
-        .groupBy("column_no", "cell", "bit")
-        .agg(F.expr("count(*) AS n"))
-        .join(listed, "column_no")
-        .groupBy(
-            "column_no",
-            F.expr(f"CASE kind {numbers} ELSE bit END AS number"),
-            F.expr(f"CASE kind {exact} END AS text"),
-        )
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr(f"sum(IF({cells.is_missing('cell')}, n, 0)) AS n_missing"),
-            F.expr(f"max(length({cells.as_text('cell')})) AS max_length"),
-        )
-    )
-    has_value = "number IS NOT NULL OR text IS NOT NULL"
-    profiles = per_value.groupBy("column_no").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(n_missing) AS n_missing"),
-        F.expr(f"sum(IF({has_value}, 0, n_rows - n_missing)) AS n_bad"),
-        F.expr(f"count_if({has_value}) AS n_distinct"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
-        F.expr("max(max_length) AS max_length"),
-    )
-    return (
-        listed.join(profiles, "column_no", "left")
-        .drop("column_no", "kind")
-        .fillna(0, ["n_rows", "n_missing", "n_bad", "n_distinct"])
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.operators import cleaning
 from plotmill.operators.joins import update_from
-from plotmill.plans import quality
+from plotmill.plans import profiles, quality
 from plotmill.queries import RUN_TIME
 from plotmill.sources.dataset import Dataset
 from plotmill.sources.staged import GAP, HEIGHT, LPI
@@ -25,7 +25,7 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each packet spells true and false in each check-box column."""
-    return quality.bit_spellings(Dataset(spark, data_dir).children())
+    return profiles.bit_spellings(Dataset(spark, data_dir).children())
 
 
 def normalize_bits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def normalize_bits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date cell of the staged tables, with its date or the reason it has none."""
-    return quality.date_spellings(Dataset(spark, data_dir).all_staged())
+    return profiles.date_spellings(Dataset(spark, data_dir).all_staged())
 
 
 def stamp_project_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plotmill.model import CORE_TABLES, HEADER, INDICATORS, LOAD_TIME, PROJECT_KEY, PROJECTS
 from plotmill.operators.cleaning import lower_case_names
 from plotmill.operators.points import with_plain_geometry
-from plotmill.plans import enrich, file_reports, load, projects, replicate, setup, staging, vegetation
+from plotmill.plans import audit, enrich, file_reports, load, projects, replicate, setup, staging, vegetation
 from plotmill.plans.assemble import Assembly, assemble
 from plotmill.queries import RUN_TIME
 from plotmill.sinks.jdbc import Database
@@ -125,6 +125,12 @@ def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_reports.rejections_by_project(assembly)
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every packet, then count the stored rows that break each key, null or length rule."""
+    data = Dataset(spark, data_dir)
+    return audit.audit_constraints(_loaded(data, *CORE_TABLES), data.dictionary())
+
+
 def nonempty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: for every packet, which core tables assemble to at least one row."""
     data = Dataset(spark, data_dir)

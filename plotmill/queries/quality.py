@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.model import Table
-from plotmill.plans import quality, vegetation
+from plotmill.plans import profiles, quality, vegetation
 from plotmill.queries import RUN_TIME
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dataset import Dataset
@@ -67,14 +67,14 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and bad cells, distinct values, range and width of every staged column."""
-    return quality.profile_columns(Dataset(spark, data_dir).all_staged())
+    return profiles.profile_columns(Dataset(spark, data_dir).all_staged())
 
 
 def plot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit key, with its number of rows in each of the five tables."""
     data = Dataset(spark, data_dir)
     counted = {"n_header": HEADER, "n_lpi": LPI, "n_height": HEIGHT, "n_gap": GAP, "n_indicators": INDICATORS}
-    return quality.key_coverage({name: data.staged(table) for name, table in counted.items()})
+    return profiles.key_coverage({name: data.staged(table) for name, table in counted.items()})
 
 
 def gap_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,8 @@ class Database:
         """Append sanitized rows under new ``rid`` values, creating the table if it is absent."""
         self.create_table(table, with_rid(rows.schema))
         stored = storage.checkpoint(with_serial(sanitize_text(rows)))
-        self.send(table, ids_from_serials(stored, self._highest_id(table)), chunk_rows=chunk_rows)
+        _, last_id = self._bounds(table, "rid")
+        self.send(table, ids_from_serials(stored, last_id), chunk_rows=chunk_rows)
 
     def send(
         self, table: str, rows: DataFrame, key: str = "rid", chunk_rows: int = CHUNK_ROWS, attempts: int = 3
@@ -122,21 +123,20 @@ class Database:
 
     def absent(self, table: str, rows: DataFrame, key: str = "rid") -> DataFrame:
         """Those of the rows whose key the table does not hold at this moment."""
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        keys = self.read(table, by_rid=key == "rid").select(key)
         if key == "rid":
-            keys = keys.where(F.col(key).between(low, high))
-        return storage.checkpoint(rows.join(keys, key, "left_anti"))
-
-    def read(self, table: str, by_rid: bool = True) -> DataFrame:
-        """The whole table, read in parallel by ranges of ``rid`` unless it has no such column."""
-        if not by_rid:
-            return self._reader(dbtable=_identifier(table))
+            stored = self.read(table).where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        else:
+            stored = self.read(table, split_by="packet_id")
+        return storage.checkpoint(rows.join(stored.select(key), key, "left_anti"))
+
+    def read(self, table: str, split_by: str = "rid") -> DataFrame:
+        """The whole table, read in parallel by ranges of an integer column."""
+        low, high = self._bounds(table, split_by)
         return self._reader(
             dbtable=_identifier(table),
-            partitionColumn="rid",
-            lowerBound=0,
-            upperBound=max(self._highest_id(table), self.connections),
+            partitionColumn=split_by,
+            lowerBound=low,
+            upperBound=high,
             numPartitions=self.connections,
         )
 
@@ -145,9 +145,11 @@ class Database:
         properties.putAll(self.properties)
         return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
-    def _highest_id(self, table: str) -> int:
-        query = f'SELECT max("rid") AS "rid" FROM {_identifier(table)}'
-        return self._reader(query=query).first().rid or 0
+    def _bounds(self, table: str, column: str) -> tuple[int, int]:
+        name = _identifier(column)
+        query = f"SELECT min({name}) AS low, max({name}) AS high FROM {_identifier(table)}"
+        low, high = self._reader(query=query).first()
+        return low or 0, high or 0
 
     def _reader(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self.properties)

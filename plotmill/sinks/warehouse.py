@@ -76,7 +76,6 @@ class Warehouse:
         if self.exists(table):
             return False
         self._register(table, schema)
-        self._attached.add(table)
         return True
 
     def schema(self, table: str) -> StructType:
@@ -131,7 +130,6 @@ class Warehouse:
 
         Repeating a ``load_id`` replaces that load, which makes a retried append harmless.
         """
-        self.create(table, rows.schema)
         load_id = self.next_load_id() if load_id is None else load_id
         self.rewrite(table, rows.selectExpr("*", f"{load_id}L AS {LOAD_ID}"), [load_id])
 
@@ -143,7 +141,6 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if it is absent."""
-        self.create(table, rows.schema)
         load_ids = sorted(self.loads(table)) or [self.next_load_id()]
         self.rewrite(table, rows.selectExpr("*", f"{load_ids[-1]}L AS {LOAD_ID}"), load_ids)
 
@@ -160,7 +157,6 @@ class Warehouse:
         The columns of ``stale`` are the key. Only loads that hold such a key are rewritten, and
         ``search`` can narrow down which loads are examined for one.
         """
-        self.create(table, rows.schema)
         load_id = self.next_load_id() if load_id is None else load_id
         parts = [rows.selectExpr("*", f"{load_id}L AS {LOAD_ID}")]
         candidates = self.loads(table).keys() - {load_id}
@@ -177,7 +173,8 @@ class Warehouse:
 
     def rewrite(self, table: str, rows: DataFrame, load_ids: Sequence[int]) -> None:
         """Make ``rows``, which carry their ``load_id``, the content of the listed loads."""
-        conformed = _conform(rows, self.schema(table).add(LOAD_ID, "long"))
+        schema = self.schema(table) if self.exists(table) else rows.drop(LOAD_ID).schema
+        conformed = _conform(rows, StructType([*schema]).add(LOAD_ID, "long"))
         earlier = self.loads(table)
         taken = storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*")
         write_no = 1 + max((_number(path, "write_no") for path in taken), default=0)
@@ -188,6 +185,8 @@ class Warehouse:
             storage.make_folder(self.spark, path)
         writer = conformed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="append", partitionBy=LOAD_ID)
+        if table not in self._attached:
+            self._register(table, schema)
         self._publish(table, written, moved=earlier.keys() & written.keys())
 
     def columns(self) -> DataFrame:
@@ -222,6 +221,7 @@ class Warehouse:
             USING parquet PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder(table))}
             TBLPROPERTIES ('plotmill.name' = {literal(table)})"""
         )
+        self._attached.add(table)
 
     def _publish(self, table: str, loads: Mapping[int, str], moved: Iterable[int] = ()) -> None:
         if not loads:
@@ -244,13 +244,12 @@ def load_ids_of(rows: DataFrame) -> list[int]:
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put columns in the table's order and types. Absent ones are null; unknown ones fail."""
-    given = {name.lower() for name in rows.columns}
-    if unknown := given - {name.lower() for name in schema.names}:
+    given = {name.lower(): quoted(name) for name in rows.columns}
+    if unknown := given.keys() - {name.lower() for name in schema.names}:
         raise ValueError(f"The table has no column named {', '.join(sorted(unknown))}.")
     return rows.selectExpr(
         *(
-            f"CAST({quoted(field.name) if field.name.lower() in given else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            f"CAST({given.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in schema
         )
     )

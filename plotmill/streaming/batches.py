@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.sinks.warehouse import LOAD_ID, Warehouse
 
 
@@ -52,10 +52,13 @@ def packet_range(rows: DataFrame) -> str:
 
 
 def earlier_rows(warehouse: Warehouse, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What earlier batches stored for the packets in the range of this batch's."""
+    """What earlier batches stored for the packets that occur in this one."""
     earlier = [load for load in warehouse.loads(table) if load < batch_id]
     rows = warehouse.read_loads(table, earlier).drop(LOAD_ID)
-    return rows.where(packet_range(batch)) if earlier else rows
+    if not earlier:
+        return rows
+    packets = sized(batch.select("packet_id").distinct())
+    return lookup(rows.where(packet_range(packets)), packets, ["packet_id"], "left_semi")
 
 
 def store_unseen(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plotmill.functions.text import one_of
 from plotmill.model import CORE_TABLES, PROJECTS
 from plotmill.operators.cleaning import utc_now
 from plotmill.operators.joins import lookup
@@ -17,7 +18,7 @@ from plotmill.session import run_together
 from plotmill.sinks.warehouse import LOAD_ID, Warehouse, load_ids_of
 from plotmill.sources import workbooks
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import READY_MARKER
+from plotmill.sources.drop_folder import READY_MARKER, STEM
 from plotmill.storage import checkpoint
 from plotmill.streaming import batches
 
@@ -57,6 +58,8 @@ def watch_drop_folder(
     its packet is loaded afresh, so the order of the stream makes no difference.
     """
     dictionary.usable(tables)
+    is_needed = f"file_name = '{workbooks.TEMPLATE_FILE}' OR {one_of(STEM, tables)}"
+    files = files.withColumn("file_bytes", F.expr(f"IF({is_needed}, file_bytes, NULL)"))
     warehouse.create(INBOX, files.schema)
     create_ledger(warehouse)
 

@@ -14,7 +14,7 @@ from plotmill.operators.points import with_header_point
 from plotmill.operators.polygons import PolygonGrid
 from plotmill.operators.raster import Raster
 from plotmill.operators.visits import HAS_KEY, KEY
-from plotmill.session import run_together
+from plotmill.session import metadata_frame, run_together
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.staged import Staged
 from plotmill.storage import Scratch
@@ -126,5 +126,5 @@ def label_plots(
     def handle(batch: DataFrame, batch_id: int) -> None:
         warehouse.append(LABELLED_PLOTS, labelled(batch), batch_id)
 
-    warehouse.create(LABELLED_PLOTS, labelled(typed).schema)
+    warehouse.create(LABELLED_PLOTS, labelled(metadata_frame(warehouse.spark, [], typed.schema.toDDL())).schema)
     return batches.start(typed, handle, warehouse, "label_plots", interval)

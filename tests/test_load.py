@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from plotmill.plans import dictionary_history, load, setup, staging
+from plotmill.model import Field, Table
+from plotmill.plans import audit, dictionary_history, load, setup, staging
 from plotmill.plans.replicate import copy_to_database
 from plotmill.sinks.jdbc import Database
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dictionary import Dictionary
-from tests.support import GAP_LINE, HEADER_LINE, NOON, SMALL_DICTIONARY, assert_rows, drop, template, workbook
+from tests.support import GAP_LINE, HEADER_LINE, NOON, SMALL_DICTIONARY, assert_rows, drop, frame, template, workbook
 
 OPTIONS = load.LoadOptions(["dataHeader", "dataGap"], NOON)
 
@@ -133,6 +134,30 @@ def test_a_strict_load_stores_nothing_if_a_cell_is_bad(warehouse):
     assert warehouse.loads("dataHeader") == warehouse.loads(load.LEDGER) == {}
 
 
+def test_audit_counts_the_rows_that_break_each_constraint(spark, warehouse):
+    dictionary = Dictionary.of(*SMALL_DICTIONARY.values(), Table.standard("notes", Field("PrimaryKey", "text", 2)))
+    setup.create_tables(warehouse, dictionary)
+    header = [("a", "P"), ("a", "P"), ("🌱🌱", None), (None, "P"), (None, "P")]
+    warehouse.append("dataHeader", frame(spark, "PrimaryKey string, ProjectKey string", header))
+    notes = [(1, "🌱🌱"), (2, "lost"), (2, "lost"), (3, None)]
+    warehouse.append("notes", frame(spark, "rid bigint, PrimaryKey string", notes))
+    warehouse.append("tblProject", frame(spark, "ProjectKey string", ["P", "Q"]))
+    warehouse.append("users", frame(spark, "country string", [("US",)]))
+    broken = audit.audit_constraints(warehouse, dictionary).where("n_violations > 0")
+    assert_rows(
+        broken,
+        [
+            ("dataHeader", "PrimaryKey", "not null", 5, 2),
+            ("dataHeader", "PrimaryKey", "unique", 5, 1),
+            ("notes", "rid", "unique", 4, 1),
+            ("notes", "PrimaryKey", "in header", 4, 2),
+            ("notes", "PrimaryKey", "length", 4, 2),
+            ("tblProject", "ProjectKey", "in header", 2, 1),
+            *(("users", name, "not null", 1, 1) for name in setup.USER_COLUMNS if name != "country"),
+        ],
+    )
+
+
 def test_drift_compares_names_with_their_case(spark, warehouse):
     setup.create_tables(warehouse, Dictionary.of(SMALL_DICTIONARY["dataGap"]))
     warehouse.create("tblProject", spark.sql("SELECT '' AS ProjectKey, '' AS projectname").schema)

@@ -147,6 +147,17 @@ def test_rejection_report(spark, data_dir, folder):
     assert_rows(totals, [(*group, n_records) for group, n_records in expected.items()])
 
 
+def test_audit_warehouse(spark, data_dir, folder):
+    report = {row[:3]: row[3:] for row in loading.audit_warehouse(spark, data_dir).collect()}
+    enforced = [rule for rule in report if rule[2] != "length" and rule != ("tblProject", "ProjectKey", "in header")]
+    assert {rule[0] for rule in enforced} == set(CORE_TABLES)
+    assert all(report[rule][1] == 0 for rule in enforced)
+
+    heights = [row for packet in folder.records("dataHeight") for row in folder.with_parent("dataHeight", packet)]
+    forms = [plain.sanitized(row)[list(folder.required("dataHeight")).index("GrowthForm")] for row in heights]
+    assert report["dataHeight", "GrowthForm", "length"] == (len(forms), sum(len(form or "") > 10 for form in forms))
+
+
 def test_nonempty_report(spark, data_dir, folder):
     expected = []
     for table in CORE_TABLES:

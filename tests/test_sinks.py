@@ -70,6 +70,8 @@ def test_an_empty_catalog_finds_the_tables_with_their_added_columns(spark, wareh
 
 
 def test_saving_a_new_table_never_touches_an_existing_one(spark, warehouse):
+    with pytest.raises(Exception, match="lost"):
+        warehouse.save_new("t", spark.range(1).selectExpr("int(raise_error('lost')) AS n"))
     warehouse.save_new("t", pairs(spark, ("a", 1)))
     with pytest.raises(FileExistsError):
         warehouse.save_new("t", pairs(spark, ("b", 2)))
