@@ -1,4 +1,4 @@
-"""Matching child rows to the header rows of their own packet."""
+"""Selecting rows by packet, and matching child rows to the header rows of their own packet."""
 
 from __future__ import annotations
 
@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame
 from plotmill.operators.joins import lookup, sized
 
 
+def in_packets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the packets that occur in ``wanted``.
+
+    Ids grow over time, so their range, given as a filter, lets the scan skip most older files.
+    """
+    packets = sized(wanted.select("packet_id").distinct())
+    low, high = packets.selectExpr("min(packet_id)", "max(packet_id)").first()
+    return lookup(rows.where(rows.packet_id.between(low, high)), packets, ["packet_id"], "left_semi")
+
+
 def _parents(header: DataFrame, key: str) -> DataFrame:
     return sized(header.select("packet_id", key).distinct())
 

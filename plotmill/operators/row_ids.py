@@ -43,11 +43,7 @@ def ids_from_serials(stored: DataFrame, after: int, runs: Iterable[Row] | None =
 
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
     """Add a leading ``rid`` that runs from ``after + 1`` and increases with ``order``."""
-    # The serial breaks ties, so that any number of equal rows can be spread over several ranges.
-    ranged = with_serial(rows).repartitionByRange(*order, "serial").drop("serial")
-    return ids_from_serials(checkpoint(with_serial(ranged.sortWithinPartitions(*order))), after)
-
-
-def highest_id(stored: DataFrame) -> int:
-    """The highest ``rid`` in use, or 0."""
-    return stored.selectExpr("coalesce(max(rid), 0)").first()[0]
+    # Breaking ties by source partition spreads equal rows over several ranges, and unlike a random
+    # salt it sends each row to the same range again when a lost task is rerun.
+    ranged = rows.selectExpr("*", "spark_partition_id() AS _source").repartitionByRange(*order, "_source")
+    return ids_from_serials(checkpoint(with_serial(ranged.drop("_source").sortWithinPartitions(*order))), after)

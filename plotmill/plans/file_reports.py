@@ -154,7 +154,7 @@ def infer_types(files: DataFrame, table: Table) -> DataFrame:
             WHEN record_no = 0 THEN NULL
             WHEN {cells.is_missing("cell")} THEN 'missing'
             WHEN {is_whole} THEN 'whole'
-            WHEN {cells.has_form("cell", cells.NUMBER)} THEN 'number'
+            WHEN {cells.as_number("cell")} IS NOT NULL THEN 'number'
             ELSE 'text'
         END AS form""",
     )

@@ -13,17 +13,20 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plotmill.functions.text import literal, one_of, quoted
+from plotmill.functions.text import literal, quoted
 from plotmill.model import CORE_TABLES, HEADER, PROJECT_KEY, PROJECTS, Table
 from plotmill.operators.cleaning import sanitize_text, timestamp_of, utc_now
-from plotmill.operators.joins import lookup, sized, union_all
-from plotmill.operators.row_ids import highest_id, ids_from_serials, serial_runs
+from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.keys import in_packets
+from plotmill.operators.row_ids import ids_from_serials, serial_runs
 from plotmill.plans.assemble import FILE, Assembly, assemble
 from plotmill.plans.setup import table_schema
 from plotmill.session import run_together
 from plotmill.sinks.warehouse import Warehouse, load_ids_of
+from plotmill.sources.csv_files import per_table
 from plotmill.sources.dictionary import Dictionary
 from plotmill.sources.drop_folder import table_files
 from plotmill.storage import Scratch, checkpoint
@@ -33,7 +36,7 @@ QUARANTINE = "quarantine"
 
 _LEDGER_SCHEMA = """packet_id bigint, table_name string, readable boolean, rows_read bigint,
     rows_bad bigint, rows_duplicate bigint, rows_orphan bigint, rows_conflict bigint,
-    rows_loaded bigint, projectkey string, loaded_at timestamp_ntz"""
+    rows_loaded bigint, projectkey string, loaded_at timestamp_ntz, last_rid bigint"""
 
 
 class RejectedData(Exception):
@@ -47,7 +50,7 @@ class LoadOptions:
     Attributes:
         tables: Names of dictionary tables.
         load_time: Stamped on every stored row and ledger entry.
-        drop_orphans: Set aside child records that have no header record in their packet.
+        drop_orphans: Set aside records whose key is on no sound header record of their packet.
         unique_keys: Store a key once in the header, the indicators and the projects.
         strict: Store nothing, and fail, if a file is unreadable or a record is bad.
     """
@@ -84,21 +87,21 @@ def load_packets(
     needs_header = options.drop_orphans and any(table.name != PROJECTS for table in tables)
     header = dictionary.usable([HEADER])[0] if needs_header else None
 
-    pending = table_files(files, options.tables).select(*FILE).distinct()
     create_ledger(warehouse)
-    listed, settled_loads = None, set(warehouse.loads(LEDGER))
-    if settled_loads:
+    pending = table_files(files, options.tables).select(*FILE).distinct()
+    listed, closed_loads = None, set(warehouse.loads(LEDGER))
+    if closed_loads:
         ledger = warehouse.read_loads(LEDGER)
         if reload:
-            settled_loads -= set(load_ids_of(ledger.join(pending, FILE, "left_semi")))
+            closed_loads -= set(load_ids_of(ledger.join(pending, FILE, "left_semi")))
         else:
             listed = ledger.select(*FILE)
             pending = checkpoint(pending.join(listed, FILE, "left_anti"))
-            files = lookup(files, sized(pending.select("packet_id").distinct()), ["packet_id"], "left_semi")
-        if pending.isEmpty():
-            return warehouse.read(LEDGER)
+            if pending.isEmpty():
+                return warehouse.read(LEDGER)
+            files = in_packets(files, pending)
 
-    run = _Run(warehouse, warehouse.next_load_id(), options.load_time, pending, settled_loads)
+    run = _Run(warehouse, warehouse.next_load_id(), options.load_time, pending, closed_loads)
     taken_keys = run.stored_keys(tables) if options.unique_keys else None
     with Scratch(warehouse.spark) as scratch:
         assembly = assemble(files, tables, scratch, header, options.unique_keys, taken_keys, listed)
@@ -109,29 +112,24 @@ def load_packets(
 
 
 def _fail_on_bad_data(assembly: Assembly) -> None:
-    fault = assembly.rejects().where("reason IN ('unreadable', 'bad')").first()
-    if fault:
-        raise RejectedData(
-            f"Packet {fault.packet_id}, table {fault.table_name}, {fault.reason}: {fault.detail}"
-        )
+    if fault := assembly.rejects().where("reason IN ('unreadable', 'bad')").first():
+        raise RejectedData(f"Packet {fault.packet_id}, table {fault.table_name}, {fault.reason}: {fault.detail}")
 
 
 @dataclass(frozen=True)
 class _Run:
-    """One load of the ``pending`` files. ``settled_loads`` are known to hold none of their rows."""
+    """One load of the ``pending`` files. The ``closed_loads`` are known to hold none of their rows."""
 
     warehouse: Warehouse
     load_id: int
     load_time: datetime
     pending: DataFrame
-    settled_loads: set[int]
+    closed_loads: set[int]
 
     def stored_keys(self, tables: Sequence[Table]) -> DataFrame | None:
         """The keys that other packets hold in the tables that allow a key once."""
         taken = [
-            lookup(
-                self.warehouse.read(table.name), self._packets(table), ["packet_id"], "left_anti"
-            ).selectExpr(
+            lookup(self.warehouse.read(table.name), self._packets(table), ["packet_id"], "left_anti").selectExpr(
                 f"{literal(table.name)} AS table_name", f"{quoted(table.rules.key)} AS record_key"
             )
             for table in tables
@@ -142,10 +140,14 @@ class _Run:
     def store(self, assembly: Assembly) -> None:
         """Write the header, then the other tables, and only then the ledger."""
         runs = serial_runs(assembly.records.where("fate = 'accepted'"), "table_name")
-        writes = {
-            name: partial(self._store_table, assembly, table, [run for run in runs if run.table_name == name])
-            for name, table in assembly.tables.items()
-        }
+        issued = self._issued_ids()
+        writes, last_rids = {}, {}
+        for name, table in assembly.tables.items():
+            own_runs = [run for run in runs if run.table_name == name]
+            after = max(issued.get(name, 0), self.warehouse.last_rid(name)) if table.rules.is_child else None
+            last_rids[name] = "0L" if after is None else f"{after + sum(run.n_rows for run in own_runs)}L"
+            writes[name] = partial(self._store_table, assembly, table, own_runs, after)
+
         if HEADER in writes:
             writes.pop(HEADER)()
         quarantine = partial(self._put, QUARANTINE, assembly.rejects(), self.pending)
@@ -153,28 +155,34 @@ class _Run:
         entries = (
             assembly.counts()
             .join(assembly.templates.select("packet_id", "projectkey"), "packet_id", "left")
-            .withColumn("loaded_at", timestamp_of(self.load_time))
+            .withColumns({"loaded_at": timestamp_of(self.load_time), "last_rid": F.expr(per_table(last_rids))})
         )
         self._put(LEDGER, entries, self.pending)
 
-    def _store_table(self, assembly: Assembly, table: Table, runs: Sequence[Row]) -> None:
+    def _issued_ids(self) -> dict[str, int]:
+        """Per table, the last ``rid`` that a load gave out. Its row may have been deleted since."""
+        if not self.warehouse.loads(LEDGER):
+            return {}
+        per_table_name = self.warehouse.read(LEDGER).groupBy("table_name")
+        return dict(per_table_name.agg(F.expr("coalesce(max(last_rid), 0)")).collect())
+
+    def _store_table(self, assembly: Assembly, table: Table, runs: Sequence[Row], after: int | None) -> None:
         schema = table_schema(table).add("packet_id", "long")
-        is_new = self.warehouse.create(table.name, schema)
-        if not is_new:
+        if not self.warehouse.create(table.name, schema):
             self.warehouse.add_columns(table.name, schema)
-        if not runs and not self._unsettled(table.name):
+        if not runs and not self._open_loads(table.name):
             return
         rows = assembly.rows(table.name, self.load_time, "serial")
-        if table.rules.is_child:
-            rows = ids_from_serials(rows, 0 if is_new else highest_id(self.warehouse.read(table.name)), runs)
-        rows = sanitize_text(rows.drop("serial"), keep=[PROJECT_KEY] if table.name == PROJECTS else [])
+        rows = rows.drop("serial") if after is None else ids_from_serials(rows, after, runs)
+        # Projects are told apart by their exact key, so cleaning it could make two of them one.
+        rows = sanitize_text(rows, keep=[PROJECT_KEY] if table.name == PROJECTS else [])
         self._put(table.name, rows, self._packets(table))
 
     def _put(self, name: str, rows: DataFrame, stale: DataFrame) -> None:
-        self.warehouse.merge(name, rows, stale, self.load_id, search=self._unsettled(name))
+        self.warehouse.merge(name, rows, stale, self.load_id, search=self._open_loads(name))
 
-    def _unsettled(self, name: str) -> set[int]:
-        return self.warehouse.loads(name).keys() - self.settled_loads
+    def _open_loads(self, name: str) -> set[int]:
+        return self.warehouse.loads(name).keys() - self.closed_loads
 
     def _packets(self, table: Table) -> DataFrame:
-        return self.pending.where(one_of("table_name", [table.name])).select("packet_id")
+        return self.pending.where(f"table_name = {literal(table.name)}").select("packet_id")

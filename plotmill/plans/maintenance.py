@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotmill.functions.cells import is_missing
 from plotmill.functions.text import one_of
 from plotmill.model import HEADER
 from plotmill.operators import visits
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized
 from plotmill.operators.ordered import OrderedGroups, after, before
 from plotmill.operators.polygons import PolygonGrid
-from plotmill.operators.row_ids import assign_ids, highest_id
+from plotmill.operators.row_ids import assign_ids
 from plotmill.operators.visits import HAS_KEY, KEY
 from plotmill.session import metadata_frame, run_together
 from plotmill.sinks.warehouse import LOAD_ID, Warehouse
@@ -42,8 +43,7 @@ _VISIT = f"struct({', '.join(VISIT_FIELDS)})"
 
 def append_numbered(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     """Append rows with a leading ``rid`` that goes on from the stored ones, in packet order."""
-    last_id = highest_id(warehouse.read(table)) if warehouse.exists(table) else 0
-    warehouse.append(table, assign_ids(rows, ["packet_id"], last_id))
+    warehouse.append(table, assign_ids(rows, ["packet_id"], warehouse.last_rid(table)))
 
 
 def append_widening(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
@@ -94,6 +94,7 @@ def replace_resent(warehouse: Warehouse, table: str, typed: DataFrame) -> None:
         .join(visits.latest_packets(known).toDF(KEY, "stored_packet"), KEY, "left")
         .where("stored_packet IS NULL OR packet_id > stored_packet")
     )
+    winners = sized(winners.select(KEY, "packet_id"))
     rows = lookup(typed, winners, [KEY, "packet_id"], "left_semi").distinct()
     warehouse.merge(table, rows, stale=winners.select(KEY))
     warehouse.append(_sends_table(table), sends.join(known, [KEY, "packet_id"], "left_anti"))
@@ -103,7 +104,7 @@ def read_with_resends(warehouse: Warehouse, table: str) -> DataFrame:
     """A table kept by ``replace_resent``, with the number of packets that each row superseded."""
     sends = warehouse.read(_sends_table(table))
     counts = sends.groupBy(KEY).agg(F.expr("count(*) - 1 AS n_superseded"))
-    return lookup(warehouse.read(table), counts, [KEY])
+    return lookup(warehouse.read(table), sized(counts), [KEY])
 
 
 def header_versions(header: DataFrame, packets: DataFrame) -> DataFrame:
@@ -166,22 +167,22 @@ def withdraw_project(
     packets = project_keys.where(one_of("projectkey", [project] if project else [])).selectExpr(
         "packet_id", "true AS withdrawn"
     )
-    lost_keys = (
+    lost_keys = checkpoint(
         lookup(warehouse.read(HEADER), packets, ["packet_id"])
         .groupBy(KEY)
         .agg(F.expr("count(withdrawn) = count(*) AS cascaded"))
-        .where("cascaded")
+        .where(f"cascaded AND NOT {is_missing(KEY)}")
     )
-    lost_keys = checkpoint(lost_keys)
+    packets, lost_keys = sized(packets), sized(lost_keys)
 
     def withdraw(table: str) -> tuple:
         marked = lookup(lookup(warehouse.read_loads(table), packets, ["packet_id"]), lost_keys, [KEY])
-        loads = marked.groupBy(LOAD_ID).agg(
+        per_load = marked.groupBy(LOAD_ID).agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(withdrawn) AS n_withdrawn"),
             F.expr("count_if(cascaded AND withdrawn IS NULL) AS n_cascaded"),
         )
-        loads = loads.collect()
+        loads = per_load.collect()
         if touched := [load[LOAD_ID] for load in loads if load.n_withdrawn or load.n_cascaded]:
             kept = marked.where(F.col(LOAD_ID).isin(touched)).where("coalesce(withdrawn, cascaded) IS NULL")
             warehouse.rewrite(table, kept.drop("withdrawn", "cascaded"), touched)

@@ -62,7 +62,7 @@ def predict_landcover(measured: DataFrame, raster: Raster, cutoff: date) -> Data
     if training is None:
         return others.selectExpr(KEY, "raster_class", "bigint(NULL) AS predicted_class")
     classes = StringIndexer(inputCol="raster_class", outputCol="label").fit(training)
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=SEED).fit(classes.transform(training))
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=SEED).fit(classes.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
     return naming.transform(forest.transform(others)).selectExpr(
         KEY, "raster_class", "bigint(predicted) AS predicted_class"

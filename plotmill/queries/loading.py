@@ -47,7 +47,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ten core tables of every packet and account for each record, by packet and table."""
     ledger = _loaded(Dataset(spark, data_dir), *CORE_TABLES).read(load.LEDGER)
-    return ledger.drop("projectkey", "loaded_at")
+    return ledger.drop("projectkey", "loaded_at", "last_rid")
 
 
 def assemble_header(spark: SparkSession, data_dir: str) -> DataFrame:

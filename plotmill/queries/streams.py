@@ -30,7 +30,7 @@ def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Height observations stored exactly once, however often and late they were repeated."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
     rows.store_distinct(data.staged_stream(HEIGHT), warehouse).awaitTermination()
-    return warehouse.read(HEIGHT.name)
+    return warehouse.read(rows.distinct_table(HEIGHT.name))
 
 
 def stream_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:

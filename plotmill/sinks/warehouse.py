@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from plotmill import storage
 from plotmill.functions.text import literal, quoted
-from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.session import metadata_frame
 
 LOAD_ID = "load_id"
@@ -107,6 +107,13 @@ class Warehouse:
         """A load id that no table has used, not even in a run that stopped."""
         return 1 + max((_number(path, LOAD_ID) for path in self._load_folders("*")), default=0)
 
+    def last_rid(self, table: str) -> int:
+        """The highest stored ``rid``, or 0. Ids grow with the loads, so only the newest are read."""
+        for load in sorted(self.loads(table), reverse=True) if self.exists(table) else []:
+            if last := self.read_loads(table, [load]).selectExpr("max(rid)").first()[0]:
+                return last
+        return 0
+
     def superseded(self, table: str) -> list[str]:
         """Folders that no longer belong to the table, and can go once their readers finish."""
         return sorted(set(self._load_folders(table)) - set(self.loads(table).values()))
@@ -164,7 +171,7 @@ class Warehouse:
             candidates &= set(search)
         touched = []
         if candidates:
-            keys = stale.distinct()
+            keys = sized(stale.distinct())
             hits = lookup(self.read_loads(table, candidates), keys, keys.columns, "left_semi")
             touched = load_ids_of(hits)
         if touched:

@@ -2,7 +2,8 @@
 
 Field data can be months late and none of it may be dropped, which rules out watermarks. State that
 would then grow with the data lives in tables rather than in executors' memory. A batch writes
-under its own id as the load id, so a batch that is replayed after a stop doubles nothing.
+under its own id as the load id, so a batch that is replayed after a stop doubles nothing. For
+the same reason a stream shares such a table with no other job.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plotmill.operators.joins import lookup, sized, union_all
+from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.keys import in_packets
 from plotmill.sinks.warehouse import LOAD_ID, Warehouse
 
 
@@ -45,20 +47,11 @@ def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int
     return warehouse.read_loads(table, [batch_id]).drop(LOAD_ID)
 
 
-def packet_range(rows: DataFrame) -> str:
-    """A condition that covers the rows' packets and lets Parquet skip the files of older ones."""
-    low, high = rows.selectExpr("min(packet_id)", "max(packet_id)").first()
-    return "false" if low is None else f"packet_id BETWEEN {low}L AND {high}L"
-
-
 def earlier_rows(warehouse: Warehouse, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """What earlier batches stored for the packets that occur in this one."""
     earlier = [load for load in warehouse.loads(table) if load < batch_id]
     rows = warehouse.read_loads(table, earlier).drop(LOAD_ID)
-    if not earlier:
-        return rows
-    packets = sized(batch.select("packet_id").distinct())
-    return lookup(rows.where(packet_range(packets)), packets, ["packet_id"], "left_semi")
+    return in_packets(rows, batch) if earlier else rows
 
 
 def store_unseen(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:

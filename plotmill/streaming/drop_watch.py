@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from plotmill.functions.text import one_of
 from plotmill.model import CORE_TABLES, PROJECTS
 from plotmill.operators.cleaning import utc_now
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized
+from plotmill.operators.keys import in_packets
 from plotmill.plans.load import LEDGER, LoadOptions, create_ledger, load_packets
 from plotmill.session import run_together
 from plotmill.sinks.warehouse import LOAD_ID, Warehouse, load_ids_of
@@ -65,15 +66,14 @@ def watch_drop_folder(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batches.store_batch(warehouse, INBOX, batch, batch_id)
-        inbox = warehouse.read_loads(INBOX).where(batches.packet_range(arrived))
-        listing = inbox.drop("file_bytes")
-        news = lookup(listing, _markers(listing), ["packet_id"], "inner")
-        news = checkpoint(news.where(f"greatest({LOAD_ID}, ready_batch) = {batch_id}"))
-        due = news.where("landed_at <= ready_at").select("packet_id", "ready_at", "ready_batch").distinct()
+        listing = in_packets(warehouse.read_loads(INBOX).drop("file_bytes"), arrived)
+        listing = checkpoint(lookup(listing, _markers(listing), ["packet_id"], "inner"))
+        # A file is dealt with in the batch that brings it or its marker, whichever comes later.
+        news = listing.where(f"greatest({LOAD_ID}, ready_batch) = {batch_id}")
+        due = sized(news.where("landed_at <= ready_at").select("packet_id", "ready_at", "ready_batch").distinct())
+        held = warehouse.read_loads(INBOX, load_ids_of(listing))
 
         def files_of(packets: DataFrame) -> DataFrame:
-            holders = load_ids_of(lookup(listing, packets, ["packet_id"], "left_semi"))
-            held = inbox.where(F.col(LOAD_ID).isin(holders))
             on_time = lookup(held, packets, ["packet_id"], "inner").where("landed_at <= ready_at")
             return on_time.select(*files.columns)
 

@@ -30,8 +30,24 @@ PLOT_LABELS = {
 }
 
 
+def distinct_table(table: str) -> str:
+    return f"{table}_distinct"
+
+
+def released_table(table: str) -> str:
+    return f"{table}_released"
+
+
+def _parents_table(table: str) -> str:
+    return f"{table}_parents"
+
+
+def _held_table(table: str) -> str:
+    return f"{table}_held"
+
+
 def store_distinct(staged: Staged, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct typed row of a stream to its table once, however late a repeat comes.
+    """Append each distinct typed row of a stream to its ``distinct_table`` once, however late a repeat comes.
 
     Check boxes stay raw, as ``<column>_raw``: what they mean depends on rows yet to come.
     """
@@ -40,33 +56,25 @@ def store_distinct(staged: Staged, warehouse: Warehouse, interval: str | None =
     rows = staged.judged(*others).selectExpr(
         "packet_id", *others, *(f"{as_text(name)} AS {name}_raw" for name in bits)
     )
-    table = staged.table.name
+    table = distinct_table(staged.table.name)
     warehouse.create(table, rows.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batches.store_unseen(warehouse, table, batch, batch_id)
 
-    return batches.start(rows, handle, warehouse, f"store_distinct_{table}", interval)
-
-
-def _parents_table(table: str) -> str:
-    return f"{table}_parents"
-
-
-def _held_table(table: str) -> str:
-    return f"{table}_held"
+    return batches.start(rows, handle, warehouse, table, interval)
 
 
 def release_with_header(
     child: Staged, header: Staged, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a child stream's raw rows to their table once their packet's header row has come.
+    """Append a child stream's raw rows to their ``released_table`` once their packet's header row has come.
 
     A stream-to-stream join with no time limit would keep every row in its state for ever. Here
     only header keys and the rows that came too early are kept.
     """
-    table = child.table.name
-    parents, held = _parents_table(table), _held_table(table)
+    name = child.table.name
+    table, parents, held = released_table(name), _parents_table(name), _held_table(name)
     header_keys = header.keys().where(HAS_KEY).select("packet_id", KEY)
     warehouse.create(table, child.raw.schema)
     warehouse.create(held, child.raw.schema)
@@ -90,7 +98,7 @@ def release_with_header(
     both = union_all(
         [child.raw.selectExpr("*", "true AS is_child"), header_keys.selectExpr("*", "false AS is_child")]
     )
-    return batches.start(both, handle, warehouse, f"release_{table}", interval)
+    return batches.start(both, handle, warehouse, table, interval)
 
 
 def waiting_rows(warehouse: Warehouse, table: str) -> DataFrame:
@@ -102,7 +110,7 @@ def release_counts(warehouse: Warehouse, table: str) -> DataFrame:
     """Per packet and key, how many rows were released and how many still wait."""
     rows = union_all(
         [
-            warehouse.read(table).selectExpr("packet_id", KEY, "true AS is_released"),
+            warehouse.read(released_table(table)).selectExpr("packet_id", KEY, "true AS is_released"),
             waiting_rows(warehouse, table).selectExpr("packet_id", KEY, "false AS is_released"),
         ]
     )

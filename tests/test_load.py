@@ -53,7 +53,7 @@ def test_every_record_gets_one_fate(warehouse):
         (2, "dataGap", True, 1, 0, 0, 1, 0, 0, None),
         (2, "tblProject", False, 0, 0, 0, 0, 0, 0, None),
     ]
-    assert_rows(ledger, [(*row, NOON) for row in counts])
+    assert_rows(ledger.drop("last_rid"), [(*row, NOON) for row in counts])
     point = "0101000020E61000000000000000A05AC00000000000204040"
     header = [("a", "R1", -106.5, 32.25, point, "NEW", NOON, 1), ("b", None, None, None, None, "NEW", NOON, 1)]
     assert_rows(warehouse.read("dataHeader"), header)
@@ -128,6 +128,13 @@ def test_reloading_replaces_a_packet(warehouse):
     assert warehouse.read(load.QUARANTINE).isEmpty()
 
 
+def test_ids_of_deleted_rows_are_not_given_out_again(warehouse):
+    run(warehouse, {1: packet("a", 1, 2)})
+    warehouse.replace("dataGap", warehouse.read("dataGap").limit(0))
+    run(warehouse, {2: packet("b", 3)})
+    assert_rows(warehouse.read("dataGap").select("rid"), [(3,)])
+
+
 def test_a_strict_load_stores_nothing_if_a_cell_is_bad(warehouse):
     with pytest.raises(load.RejectedData, match="Packet 1, table dataGap, bad: GapEnd"):
         run(warehouse, {1: packet("a", 1, "x")}, replace(OPTIONS, strict=True))

@@ -83,8 +83,8 @@ def test_refreshed_regions_equal_a_full_relabelling(spark, warehouse):
 
 
 def test_a_stopped_withdrawal_ends_the_same(spark, warehouse, monkeypatch):
-    warehouse.append(HEADER.name, frame(spark, KEYED, [(1, "only"), (1, "shared"), (1, None), (2, "shared")]))
-    children = [(1, "shared"), (2, "only"), (2, "shared"), (2, "never"), (2, None)]
+    warehouse.append(HEADER.name, frame(spark, KEYED, [(1, "only"), (1, "shared"), (1, "NA"), (2, "shared")]))
+    children = [(1, "shared"), (2, "only"), (2, "shared"), (2, "never"), (2, "NA"), (2, None)]
     warehouse.append("child", frame(spark, KEYED, children))
     projects = frame(spark, "packet_id bigint, projectkey string", [(1, "it's"), (2, "other")])
     write = warehouse.rewrite
@@ -101,7 +101,7 @@ def test_a_stopped_withdrawal_ends_the_same(spark, warehouse, monkeypatch):
     assert_rows(warehouse.read("child"), children[2:])
     for project in ("it's", None):
         report = maintenance.withdraw_project(warehouse, projects, project, ["child"])
-        assert_rows(report, [("child", project, 3, 0, 0, 3), (HEADER.name, project, 1, 0, 0, 1)])
+        assert_rows(report, [("child", project, 4, 0, 0, 4), (HEADER.name, project, 1, 0, 0, 1)])
 
 
 def test_ingest_ledger_records_a_packet_once(spark, warehouse):

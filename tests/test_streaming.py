@@ -80,7 +80,7 @@ def test_monitors(warehouse, deliver, answer, query, source, job, table):
 
 def test_rows_are_stored_once(warehouse, deliver, answer):
     deliver(lambda data: rows.store_distinct(data.staged_stream(HEIGHT), warehouse), "data_height")
-    assert_rows(warehouse.read(HEIGHT.name), answer("stream_dedup_rows"))
+    assert_rows(warehouse.read(rows.distinct_table(HEIGHT.name)), answer("stream_dedup_rows"))
 
 
 def test_rows_wait_for_their_header(warehouse, deliver, answer):
