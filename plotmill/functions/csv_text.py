@@ -7,9 +7,14 @@ however long a cell is.
 
 from __future__ import annotations
 
+# A quoted stretch, up to but without its closing quote.
 _QUOTED = r'"(?:[^"]+|"")*+'
-_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|\r(?!\n|\z))++'
-_CELL = rf',({_QUOTED}(?:"[^,]+)?|[^,]*)"?'
+# A carriage return that ends no line is an ordinary character.
+_LONE_CR = r"\r(?!\n|\z)"
+_LINE_ENDS = r"(?:\r?\n)*+"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|{_LONE_CR})++'
+_CELL_IN_TEXT = rf'(?:{_QUOTED}"?)?+(?:[^,\r\n]+|{_LONE_CR})*+'
+_CELL_AFTER_COMMA = rf',({_QUOTED}(?:"[^,]+)?|[^,]*)"?'
 
 
 def first_record(text: str) -> str:
@@ -19,7 +24,7 @@ def first_record(text: str) -> str:
 
 def split_blocks(text: str, records_per_block: int) -> str:
     """The text as pieces of whole records; every piece but the last is full."""
-    block = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records_per_block}}}+"
+    block = f"(?:{_RECORD}{_LINE_ENDS}){{1,{records_per_block}}}+"
     return f"regexp_extract_all({text}, r'{block}', 0)"
 
 
@@ -28,9 +33,16 @@ def split_records(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
+def column_of(text: str, position: str) -> str:
+    """Every record's cell at ``position``, from 1, as written. This is far cheaper than splitting them."""
+    before_count = f"(?:(?:{_CELL_IN_TEXT},){{"
+    after_count = f"}}+({_CELL_IN_TEXT}))?+(?:{_RECORD})?+{_LINE_ENDS}"
+    return f"regexp_extract_all({text}, concat(r'{before_count}', string({position} - 1), r'{after_count}'), 1)"
+
+
 def split_cells(record: str) -> str:
     """A record's cells. A quoted cell keeps its opening quote until it meets ``unquote``."""
-    with_quotes = f"regexp_extract_all(concat(',', {record}), r'{_CELL}', 1)"
+    with_quotes = f"regexp_extract_all(concat(',', {record}), r'{_CELL_AFTER_COMMA}', 1)"
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 

@@ -47,8 +47,8 @@ def sized(summary: DataFrame, row_bytes: str | None = None) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share rows among all tasks before a step that expands them far beyond their stored size."""
     spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *key)
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *key)
 
 
 def lookup(

@@ -16,7 +16,7 @@ Equal records of a file are kept as one, with ``n_copies``.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -51,76 +51,25 @@ def slots_of(table: Table) -> dict[str, Field]:
     return slots
 
 
-def _slot_fields(tables: Sequence[Table]) -> list[Field]:
-    slots = {slot: field for table in tables for slot, field in slots_of(table).items()}
-    return [replace(field, name=slot) for slot, field in slots.items()]
-
-
-def _is_one_of(tables: Sequence[Table]) -> str:
-    return one_of("table_name", [table.name for table in tables])
-
-
 @dataclass(frozen=True)
-class Assembly:
-    """The judged ``records`` of some tables, and the ``files`` that they were looked for in."""
+class Scan:
+    """The typed ``records`` of some tables, and the ``files`` that they were looked for in."""
 
     tables: dict[str, Table]
     files: DataFrame
     records: DataFrame
-    templates: DataFrame
 
-    def typed(self, name: str) -> DataFrame:
-        """A table's records of every fate, with its required fields under their own names."""
-        slots = slots_of(self.tables[name])
-        return self.records.where(f"table_name = {literal(name)}").selectExpr(
-            "packet_id",
-            *(f"{slot} AS {quoted(field.name)}" for slot, field in slots.items()),
-            "template_key",
-            "record_no",
-            "fate",
-            "serial",
+    def field(self, name: str) -> str:
+        """SQL for the records' field of this name, which is null in tables that have none."""
+        return per_table(
+            {
+                table.name: slot
+                for table in self.tables.values()
+                for slot, field in slots_of(table).items()
+                if field.name == name
+            }
         )
 
-    def rows(self, name: str, load_time: datetime, *extra: str) -> DataFrame:
-        """A table's accepted records in dictionary order, stamped with project and load time."""
-        table = self.tables[name]
-        generated = {PROJECT_KEY: "template_key"}
-        if LONGITUDE in table.names and LATITUDE in table.names:
-            generated[GEOMETRY] = wkb.point_with_srid(LONGITUDE, LATITUDE)
-        columns = {field.name: f"CAST(NULL AS {field.stored_type})" for field in table.fields}
-        columns |= {name: value for name, value in generated.items() if name in table.rules.unread}
-        columns |= {field.name: quoted(field.name) for field in table.required}
-        selected = (f"{value} AS {quoted(column)}" for column, value in columns.items())
-        accepted = self.typed(name).where("fate = 'accepted'")
-        return cleaning.stamp_load_time(accepted.selectExpr("packet_id", *selected, *extra), load_time)
-
-    def rejects(self) -> DataFrame:
-        """Unreadable files and records that were not accepted, each with the reason."""
-
-        def as_json(table: Table) -> str:
-            pairs = (f"{literal(field.name)}, {slot}" for slot, field in slots_of(table).items())
-            return f"to_json(named_struct({', '.join(pairs)}))"
-
-        def field_names(table: Table) -> str:
-            pairs = (f"'{slot}', {literal(field.name)}" for slot, field in slots_of(table).items())
-            return f"map({', '.join(pairs)})"
-
-        typed_record = per_table({name: as_json(table) for name, table in self.tables.items()})
-        names = per_table({name: field_names(table) for name, table in self.tables.items()})
-        records = self.records.where("fate != 'accepted'").selectExpr(
-            *FILE,
-            "fate AS reason",
-            f"array_join(transform(split(bad_slots, ','), slot -> {names}[slot]), ', ') AS detail",
-            "record_no",
-            "record_key",
-            f"coalesce(raw_record, {typed_record}) AS record",
-            "n_copies",
-        )
-        files = self.files.where("problem IS NOT NULL").selectExpr(
-            *FILE, "'unreadable' AS reason", "concat(file_name, ': ', problem) AS detail"
-        )
-        return union_all([records, files])
-
     def counts(self) -> DataFrame:
         """Per packet and table with a file: whether it was readable and what became of its records."""
         files = self.files.selectExpr(*FILE, "problem IS NULL AS readable", "0L AS n_copies")
@@ -139,6 +88,58 @@ class Assembly:
             .agg(*(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()))
         )
 
+    def rejects(self) -> DataFrame:
+        """Unreadable files and records that were not accepted, each with the reason.
+
+        A bad record is given as its line of the file, any other as JSON of its typed values.
+        """
+        as_json, field_names = {}, {}
+        for name, table in self.tables.items():
+            pairs = [(slot, literal(field.name)) for slot, field in slots_of(table).items()]
+            as_json[name] = f"to_json(named_struct({', '.join(f'{field}, {slot}' for slot, field in pairs)}))"
+            field_names[name] = f"map({', '.join(f'{literal(slot)}, {field}' for slot, field in pairs)})"
+        bad_fields = f"transform(split(bad_slots, ','), slot -> {per_table(field_names)}[slot])"
+        records = self.records.where("fate != 'accepted'").selectExpr(
+            *FILE,
+            "fate AS reason",
+            f"array_join({bad_fields}, ', ') AS detail",
+            "record_no",
+            "record_key",
+            f"coalesce(raw_record, {per_table(as_json)}) AS record",
+            "n_copies",
+        )
+        files = self.files.where("problem IS NOT NULL").selectExpr(
+            *FILE, "'unreadable' AS reason", "concat(file_name, ': ', problem) AS detail"
+        )
+        return union_all([records, files])
+
+
+@dataclass(frozen=True)
+class Assembly(Scan):
+    """A scan that is stored, so that it can be taken apart by table, with the packets' ``templates``."""
+
+    templates: DataFrame
+
+    def rows(self, name: str, load_time: datetime, *extra: str) -> DataFrame:
+        """A table's accepted records in dictionary order, stamped with project and load time."""
+        table = self.tables[name]
+        generated = {PROJECT_KEY: "template_key"}
+        values = {field.name: slot for slot, field in slots_of(table).items()}
+        if LONGITUDE in values and LATITUDE in values:
+            generated[GEOMETRY] = wkb.point_with_srid(values[LONGITUDE], values[LATITUDE])
+        values |= {column: value for column, value in generated.items() if column in table.rules.unread}
+        columns = {field.name: f"CAST(NULL AS {field.stored_type})" for field in table.fields} | values
+        accepted = self.records.where(f"table_name = {literal(name)} AND fate = 'accepted'").selectExpr(
+            "packet_id", *(f"{value} AS {quoted(column)}" for column, value in columns.items()), *extra
+        )
+        return cleaning.stamp_load_time(accepted, load_time)
+
+
+def scan(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -> Scan:
+    """Type the files of ``tables`` for a report that goes over them once. Keys are not judged."""
+    blocks = _store_blocks(files, tables, scratch)
+    return Scan({table.name: table for table in tables}, _listing(blocks), _distinct_records(blocks, tables))
+
 
 def assemble(
     files: DataFrame,
@@ -161,44 +162,41 @@ def assemble(
         skip: ``packet_id`` and ``table_name`` of files to leave out. A skipped header file still
             vouches for its packet's other files.
     """
-    to_read = list(dict.fromkeys([*tables, *([header] if header else [])]))
+    to_read = list(dict.fromkeys([*tables, header] if header else tables))
     all_blocks, templates = run_together(
         files.sparkSession,
-        [
-            lambda: _store_blocks(files, to_read, scratch),
-            lambda: checkpoint(workbooks.templates(files)),
-        ],
+        [lambda: _store_blocks(files, to_read, scratch), lambda: checkpoint(workbooks.templates(files))],
     )
     blocks = all_blocks.where(_is_one_of(tables))
     if skip is not None:
-        blocks = lookup(blocks, skip, FILE, "left_anti")
+        blocks = lookup(blocks, sized(skip), FILE, "left_anti")
 
-    records = _distinct_records(blocks, tables, templates)
-    if header and (children := [table for table in tables if table.rules.is_child]):
-        records = _mark_orphans(records, _sound_keys(all_blocks, header), children)
+    template_keys = sized(templates.selectExpr("packet_id", "projectkey AS template_key"))
+    records = _distinct_records(blocks, tables, template_keys)
     if header:
-        records = _reject(records, "record_key IS NULL", "conflict")
+        records = _mark_orphans(records, tables, _sound_keys(all_blocks, header))
     records = _store_records(records, scratch)
     if unique_keys and (keyed := [table for table in tables if table.rules.is_unique]):
         contested = _mark_conflicts(records.where(_is_one_of(keyed)).drop("serial"), taken_keys)
         records = records.where(f"NOT {_is_one_of(keyed)}").unionByName(_store_records(contested, scratch))
+    return Assembly({table.name: table for table in tables}, _listing(blocks), records, templates)
 
-    listing = blocks.where("block_no = 0").select(*FILE, "file_name", "problem")
-    return Assembly({table.name: table for table in tables}, listing, records, templates)
 
+def _is_one_of(tables: Sequence[Table]) -> str:
+    return one_of("table_name", [table.name for table in tables])
 
-def _store_records(records: DataFrame, scratch: Scratch) -> DataFrame:
-    # Sorted like this, the accepted records of a table have consecutive serials in each task.
-    ordered = records.sortWithinPartitions("table_name", "fate", "packet_id", "record_no")
-    return scratch.keep(with_serial(ordered), "table_name")
+
+def _slot_fields(tables: Sequence[Table]) -> list[Field]:
+    slots = {slot: field for table in tables for slot, field in slots_of(table).items()}
+    return [replace(field, name=slot) for slot, field in slots.items()]
 
 
 def _store_blocks(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
     """The files as blocks that know at which position each slot's cell stands."""
-    positions: dict[str, dict[str, str]] = {}
+    positions = defaultdict(dict)
     for table in tables:
         for slot, field in slots_of(table).items():
-            positions.setdefault(slot, {})[table.name] = csv_files.position_of(table, field.name)
+            positions[slot][table.name] = csv_files.position_of(table, field.name)
     blocks = csv_files.readable_blocks(files, tables).selectExpr(
         *FILE,
         "file_name",
@@ -210,58 +208,63 @@ def _store_blocks(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -
     return scratch.keep(blocks, "table_name", row_group_bytes=csv_files.ROW_GROUP_BYTES)
 
 
-def _raw_records(blocks: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    records = csv_files.to_records(blocks.where(_is_one_of(tables)))
-    positions = {slot.name: f"{slot.name}_position" for slot in _slot_fields(tables)}
-    return csv_files.pick_cells(records, positions)
+def _listing(blocks: DataFrame) -> DataFrame:
+    return blocks.where("block_no = 0").select(*FILE, "file_name", "problem")
 
 
-def _typed_records(blocks: DataFrame, tables: Sequence[Table], *per_packet: DataFrame) -> DataFrame:
+def _typed_records(blocks: DataFrame, tables: Sequence[Table], per_packet: DataFrame | None = None) -> DataFrame:
     """Typed records. Facts about a file are joined to its few blocks, not to its many records."""
     slots = _slot_fields(tables)
-    informed = blocks
-    for facts in per_packet:
-        informed = lookup(informed, sized(facts), ["packet_id"])
+    positions = {slot.name: f"{slot.name}_position" for slot in slots}
+    informed = blocks.where(_is_one_of(tables))
+    if per_packet is not None:
+        informed = lookup(informed, per_packet, ["packet_id"])
     if bits := cleaning.bit_columns(slots):
-        with_bits = [table for table in tables if cleaning.bit_columns(table.required)]
-        vocabulary = cleaning.bit_vocabulary(_raw_records(blocks, with_bits), bits, FILE)
-        informed = lookup(informed, sized(vocabulary), FILE)
-    return cleaning.type_cells(_raw_records(informed, tables), slots)
+        with_bits = blocks.where(_is_one_of([table for table in tables if cleaning.bit_columns(table.required)]))
+        spellings = csv_files.distinct_cells(with_bits, {slot: positions[slot] for slot in bits})
+        informed = lookup(informed, sized(cleaning.bit_vocabulary(spellings, bits, FILE)), FILE)
+    return cleaning.type_cells(csv_files.pick_cells(csv_files.to_records(informed), positions), slots)
 
 
 def _sound_keys(blocks: DataFrame, header: Table) -> DataFrame:
-    return _typed_records(blocks, [header]).selectExpr(
-        "packet_id", "explode(IF(is_sound, array(record_key), NULL)) AS record_key"
-    )
+    return _typed_records(blocks, [header]).selectExpr("packet_id", "IF(is_sound, record_key, NULL) AS record_key")
 
 
-def _distinct_records(blocks: DataFrame, tables: Sequence[Table], templates: DataFrame) -> DataFrame:
+def _distinct_records(blocks: DataFrame, tables: Sequence[Table], per_packet: DataFrame | None = None) -> DataFrame:
     """Each file's records without repeats. Bad ones keep their text for the quarantine."""
     slots = _slot_fields(tables)
-    keys = templates.selectExpr("packet_id", "projectkey AS template_key")
     bad_slots = ", ".join(f"IF({cleaning.has_bad_cell(slot)}, '{slot.name}', NULL)" for slot in slots)
-    records = _typed_records(blocks, tables, keys).selectExpr(
+    records = _typed_records(blocks, tables, per_packet).selectExpr(
+        "record_no",
         *FILE,
-        "template_key",
+        *([] if per_packet is None else per_packet.drop("packet_id").columns),
         *(slot.name for slot in slots),
         "IF(is_sound, NULL, record) AS raw_record",
         f"IF(is_sound, NULL, concat_ws(',', {bad_slots})) AS bad_slots",
-        "record_no",
     )
     return (
-        records.groupBy(*records.columns[:-1])
+        records.groupBy(*records.drop("record_no").columns)
         .agg(F.expr("min(record_no) AS record_no"), F.expr("count(*) AS n_copies"))
         .selectExpr("*", "IF(raw_record IS NULL, 'accepted', 'bad') AS fate")
     )
 
 
+def _store_records(records: DataFrame, scratch: Scratch) -> DataFrame:
+    # Sorted like this, the accepted records of a table have consecutive serials in each task.
+    ordered = records.sortWithinPartitions("table_name", "fate", "packet_id", "record_no")
+    return scratch.keep(with_serial(ordered), "table_name")
+
+
 def _reject(records: DataFrame, condition: str, fate: str) -> DataFrame:
     return records.withColumn("fate", F.expr(f"IF(fate = 'accepted' AND ({condition}), '{fate}', fate)"))
 
 
-def _mark_orphans(records: DataFrame, parents: DataFrame, children: Sequence[Table]) -> DataFrame:
-    flagged = flag_orphans(records, parents, "record_key")
-    return _reject(flagged, f"is_orphan AND {_is_one_of(children)}", "orphan").drop("is_orphan")
+def _mark_orphans(records: DataFrame, tables: Sequence[Table], parents: DataFrame) -> DataFrame:
+    """Child records without a parent are orphans; any other record without a key conflicts."""
+    if children := [table for table in tables if table.rules.is_child]:
+        flagged = flag_orphans(records, parents, "record_key")
+        records = _reject(flagged, f"is_orphan AND {_is_one_of(children)}", "orphan").drop("is_orphan")
+    return _reject(records, "record_key IS NULL", "conflict")
 
 
 def _mark_conflicts(records: DataFrame, taken_keys: DataFrame | None) -> DataFrame:

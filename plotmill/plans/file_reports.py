@@ -12,7 +12,7 @@ from plotmill.functions.text import ascii_lower, literal
 from plotmill.model import WINDOWS_1252, Table
 from plotmill.operators.joins import lookup, spread, union_all
 from plotmill.operators.ordered import MEDIAN, OrderedGroups, after, with_middle_values
-from plotmill.plans.assemble import FILE, Assembly
+from plotmill.plans.assemble import FILE, Assembly, Scan
 from plotmill.sinks.exports import read_json_lines, write_json_lines
 from plotmill.sources import csv_files
 from plotmill.sources.csv_files import per_table
@@ -66,9 +66,9 @@ def load_latency(files: DataFrame, table_names: Iterable[str], log: DataFrame) -
     )
 
 
-def nonempty_tables(files: DataFrame, assembly: Assembly) -> DataFrame:
-    """Per packet and assembled table: ``absent``, ``unreadable``, ``empty`` or ``ok``."""
-    names = ", ".join(map(literal, assembly.tables))
+def nonempty_tables(files: DataFrame, scanned: Scan) -> DataFrame:
+    """Per packet and scanned table: ``absent``, ``unreadable``, ``empty`` or ``ok``."""
+    names = ", ".join(map(literal, scanned.tables))
     expected = (
         files.select("packet_id").distinct().selectExpr("*", f"explode(array({names})) AS table_name")
     )
@@ -78,7 +78,7 @@ def nonempty_tables(files: DataFrame, assembly: Assembly) -> DataFrame:
         WHEN rows_loaded = 0 THEN 'empty'
         ELSE 'ok'
     END"""
-    return expected.join(assembly.counts(), FILE, "left").selectExpr(
+    return expected.join(scanned.counts(), FILE, "left").selectExpr(
         *FILE, f"{outcome} AS outcome", "coalesce(rows_loaded, 0) AS n_rows"
     )
 

@@ -95,11 +95,10 @@ def load_packets(
         if reload:
             closed_loads -= set(load_ids_of(ledger.join(pending, FILE, "left_semi")))
         else:
-            listed = ledger.select(*FILE)
-            pending = checkpoint(pending.join(listed, FILE, "left_anti"))
+            pending = checkpoint(pending.join(ledger, FILE, "left_anti"))
             if pending.isEmpty():
                 return warehouse.read(LEDGER)
-            files = in_packets(files, pending)
+            files, listed = in_packets(files, pending), ledger.select(*FILE).join(pending, "packet_id", "left_semi")
 
     run = _Run(warehouse, warehouse.next_load_id(), options.load_time, pending, closed_loads)
     taken_keys = run.stored_keys(tables) if options.unique_keys else None
@@ -167,13 +166,15 @@ class _Run:
         return dict(per_table_name.agg(F.expr("coalesce(max(last_rid), 0)")).collect())
 
     def _store_table(self, assembly: Assembly, table: Table, runs: Sequence[Row], after: int | None) -> None:
-        schema = table_schema(table).add("packet_id", "long")
+        rows = assembly.rows(table.name, self.load_time, "serial")
+        rows = rows.drop("serial") if after is None else ids_from_serials(rows, after, runs)
+        # The packet, and any stamp that the dictionary does not list, follow the declared columns.
+        declared = table_schema(table)
+        schema = StructType([*declared, *rows.drop(*declared.names).schema])
         if not self.warehouse.create(table.name, schema):
             self.warehouse.add_columns(table.name, schema)
         if not runs and not self._open_loads(table.name):
             return
-        rows = assembly.rows(table.name, self.load_time, "serial")
-        rows = rows.drop("serial") if after is None else ids_from_serials(rows, after, runs)
         # Projects are told apart by their exact key, so cleaning it could make two of them one.
         rows = sanitize_text(rows, keep=[PROJECT_KEY] if table.name == PROJECTS else [])
         self._put(table.name, rows, self._packets(table))

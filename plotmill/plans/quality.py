@@ -135,7 +135,7 @@ def null_counts(mandatory: Sequence[tuple[Staged, Sequence[str]]]) -> DataFrame:
 
 
 def rows_outside_domain(staged: Staged, dictionary: Dictionary) -> DataFrame:
-    """Rows with a cell of the wrong type or over its length: the ``record`` and its ``violations``."""
+    """Rows with a cell of the wrong type or over its length: the ``record`` as JSON and its ``violations``."""
     declared = dictionary[staged.table.name].fields
     fields = [
         replace(field, name=field.name.lower())
@@ -162,7 +162,7 @@ def rows_outside_domain(staged: Staged, dictionary: Dictionary) -> DataFrame:
         .selectExpr(
             staged.name_column,
             "packet_id",
-            f"map({record}) AS record",
+            f"to_json(named_struct({record})) AS record",
             f"array_compact(array({violations})) AS violations",
         )
     )

@@ -21,6 +21,10 @@ USER_COLUMNS = ("firstname", "lastname", "country", "username", "password", "ema
 WAITING_FILES = "waiting_files"
 REFUSED_FIELDS = "refused_fields"
 
+# The two directions of drift: a name that only the dictionary has, or only the warehouse.
+ONLY_DECLARED = "sch_missing_in_pg"
+ONLY_STORED = "pg_missing_in_sch"
+
 # Parquet has no geometry type and enforces no NOT NULL, so column comments record both.
 REQUIRED_NOTE = "required"
 GEOMETRY_NOTE = "geometry as hexadecimal well-known binary"
@@ -92,6 +96,6 @@ def schema_drift(warehouse: Warehouse, dictionary: Dictionary, names: Sequence[s
         .selectExpr(
             "table_name",
             "field_name",
-            "IF(is_declared, 'sch_missing_in_pg', 'pg_missing_in_sch') AS direction",
+            f"IF(is_declared, '{ONLY_DECLARED}', '{ONLY_STORED}') AS direction",
         )
     )

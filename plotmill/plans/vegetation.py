@@ -22,7 +22,8 @@ from plotmill.operators.ordered import (
 )
 from plotmill.operators.polygons import PolygonGrid, in_layer
 from plotmill.operators.visits import HAS_KEY, KEY
-from plotmill.plans.assemble import Assembly
+from plotmill.plans.assemble import Scan
+from plotmill.sources.csv_files import per_table
 
 # The layers in which a pin touches plants; the remaining one is the soil surface.
 PLANT_LAYERS = ("TopCanopy", "Lower1", "Lower2", "Lower3")
@@ -43,13 +44,7 @@ GAP_CLASSES = {
 ECOREGION_LEVELS = ("na_l1name", "na_l2name", "us_l3name", "us_l4name")
 
 INVENTORY = "dataSpeciesInventory"
-# The tables that name species, and where.
-SPECIES_SOURCES = {
-    INVENTORY: "Species",
-    "geoSpecies": "Species",
-    "dataHeight": "Species",
-    "dataLPI": f"IF({IS_PLANT}, Code, NULL)",
-}
+SPECIES_TABLES = (INVENTORY, "geoSpecies", "dataHeight", "dataLPI")
 
 _IS_PIN = "(reckey IS NOT NULL AND pointnbr IS NOT NULL)"
 _SEND = [KEY, "packet_id"]
@@ -221,24 +216,25 @@ def revisit_change(measured: DataFrame) -> DataFrame:
     )
 
 
-def species_lists(assembly: Assembly) -> DataFrame:
+def species_lists(scanned: Scan) -> DataFrame:
     """Per packet and visit, the species that any method found and how many the inventory missed."""
-    sightings = union_all(
-        assembly.typed(table)
-        .where(f"fate = 'accepted' AND {HAS_KEY}")
-        .selectExpr("packet_id", KEY, f"{species} AS species", f"{1 << number} AS method")
-        for number, (table, species) in enumerate(SPECIES_SOURCES.items())
-    )
-    in_inventory = f"methods & {1 << list(SPECIES_SOURCES).index(INVENTORY)} != 0"
-    return (
-        sightings.where("species IS NOT NULL")
-        .groupBy("packet_id", KEY, "species")
-        .agg(F.expr("bit_or(method) AS methods"))
-        .groupBy("packet_id", KEY)
-        .agg(
-            F.expr("count(*) AS n_species"),
-            F.expr(f"count_if({in_inventory}) AS n_inventory"),
-            F.expr(f"count_if(NOT {in_inventory}) AS n_overlooked"),
-            F.expr("bit_count(bit_or(methods)) AS n_methods"),
+    method_bits = {table: 1 << number for number, table in enumerate(SPECIES_TABLES)}
+    sightings = (
+        scanned.records.selectExpr("*", *(f"{scanned.field(name)} AS {name}" for name in ("Species", "Layer", "Code")))
+        .selectExpr(
+            "packet_id",
+            f"record_key AS {KEY}",
+            f"IF({IS_PLANT}, code, species) AS species",
+            f"IF(fate = 'accepted', {per_table(method_bits)}, 0) AS method",
         )
+        .groupBy("packet_id", KEY, "species")
+        .agg(F.expr(f"bit_or(IF({HAS_KEY} AND species IS NOT NULL, method, 0)) AS methods"))
+        .where("methods != 0")
+    )
+    in_inventory = f"methods & {method_bits[INVENTORY]} != 0"
+    return sightings.groupBy("packet_id", KEY).agg(
+        F.expr("count(*) AS n_species"),
+        F.expr(f"count_if({in_inventory}) AS n_inventory"),
+        F.expr(f"count_if(NOT {in_inventory}) AS n_overlooked"),
+        F.expr("bit_count(bit_or(methods)) AS n_methods"),
     )

@@ -8,7 +8,7 @@ from plotmill.model import CORE_TABLES, HEADER, INDICATORS, LOAD_TIME, PROJECT_K
 from plotmill.operators.cleaning import lower_case_names
 from plotmill.operators.points import with_plain_geometry
 from plotmill.plans import audit, enrich, file_reports, load, projects, replicate, setup, staging, vegetation
-from plotmill.plans.assemble import Assembly, assemble
+from plotmill.plans.assemble import Scan, assemble, scan
 from plotmill.queries import RUN_TIME
 from plotmill.sinks.jdbc import Database
 from plotmill.sinks.warehouse import Warehouse
@@ -17,8 +17,8 @@ from plotmill.sources.staged import MEASURES
 from plotmill.storage import Scratch
 
 
-def _assembly(data: Dataset, *names: str) -> Assembly:
-    return assemble(data.read("drop_files"), data.dictionary().usable(names), Scratch(data.spark))
+def _scanned(data: Dataset, *names: str) -> Scan:
+    return scan(data.read("drop_files"), data.dictionary().usable(names), Scratch(data.spark))
 
 
 def _loaded(data: Dataset, *names: str, **checks: bool) -> Warehouse:
@@ -33,7 +33,8 @@ def assemble_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Orphans stay and text is unchanged. Unreadable files and bad records go to a quarantine table.
     """
-    assembly = _assembly(Dataset(spark, data_dir), name)
+    data = Dataset(spark, data_dir)
+    assembly = assemble(data.read("drop_files"), data.dictionary().usable([name]), Scratch(spark))
     Warehouse.fresh(spark).append(load.QUARANTINE, assembly.rejects())
     return lower_case_names(assembly.rows(name, RUN_TIME))
 
@@ -134,12 +135,12 @@ def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def nonempty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: for every packet, which core tables assemble to at least one row."""
     data = Dataset(spark, data_dir)
-    return file_reports.nonempty_tables(data.read("drop_files"), _assembly(data, *CORE_TABLES))
+    return file_reports.nonempty_tables(data.read("drop_files"), _scanned(data, *CORE_TABLES))
 
 
 def species_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per packet and visit, the species in four methods' files and those the inventory missed."""
-    return vegetation.species_lists(_assembly(Dataset(spark, data_dir), *vegetation.SPECIES_SOURCES))
+    return vegetation.species_lists(_scanned(Dataset(spark, data_dir), *vegetation.SPECIES_TABLES))
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

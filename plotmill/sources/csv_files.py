@@ -23,7 +23,7 @@ RECORDS_PER_BLOCK = 250
 ROW_GROUP_BYTES = 2**20
 
 
-def per_table(choices: Mapping[str, str]) -> str:
+def per_table(choices: Mapping[str, str | int]) -> str:
     """SQL that picks an expression by the row's ``table_name``; null for any other table."""
     cases = " ".join(f"WHEN {literal(name)} THEN {choice}" for name, choice in choices.items())
     return f"CASE table_name {cases} END"
@@ -107,3 +107,17 @@ def pick_cells(records: DataFrame, positions: Mapping[str, str]) -> DataFrame:
         for name, position in positions.items()
     )
     return records.selectExpr("*", *picked)
+
+
+def distinct_cells(blocks: DataFrame, positions: Mapping[str, str]) -> DataFrame:
+    """Per name, a column of the different cells that a block has at its position, heading included.
+
+    The columns are listed side by side, so cells that share a row have nothing to do with each other.
+    """
+
+    def listed(position: str) -> str:
+        written = f"array_distinct({csv_text.column_of('block', position)})"
+        return f"coalesce(flatten(transform({written}, written -> {csv_text.values_of('written')})), array())"
+
+    lists, names = ", ".join(map(listed, positions.values())), ", ".join(map(quoted, positions))
+    return blocks.selectExpr("*", f"inline(arrays_zip({lists})) AS ({names})")

@@ -135,6 +135,17 @@ def test_ids_of_deleted_rows_are_not_given_out_again(warehouse):
     assert_rows(warehouse.read("dataGap").select("rid"), [(3,)])
 
 
+def test_any_dictionary_table_loads_and_can_gain_a_field(spark, warehouse):
+    fields = [Field("PrimaryKey"), Field("Taken at", "timestamp"), Field("Odd.Name", "real")]
+    options = load.LoadOptions(["photos"], NOON, drop_orphans=False)
+    for n_fields in (2, 3):
+        files = drop(spark, {n_fields: {"photos.csv": "Odd.Name,PrimaryKey,Taken at\n0.5,a,2023-05-01T12:00:00"}})
+        load.load_packets(files, Dictionary.of(Table.standard("photos", *fields[:n_fields])), warehouse, options)
+    stored = warehouse.read("photos")
+    assert stored.columns == ["rid", "PrimaryKey", "Taken at", "packet_id", "ProjectKey", "DateLoadedInDb", "Odd.Name"]
+    assert_rows(stored, [(1, "a", NOON, 2, None, NOON, None), (2, "a", NOON, 3, None, NOON, 0.5)])
+
+
 def test_a_strict_load_stores_nothing_if_a_cell_is_bad(warehouse):
     with pytest.raises(load.RejectedData, match="Packet 1, table dataGap, bad: GapEnd"):
         run(warehouse, {1: packet("a", 1, "x")}, replace(OPTIONS, strict=True))

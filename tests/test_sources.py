@@ -47,6 +47,12 @@ def test_random_files_are_read_back_cell_for_cell(spark):
         packets[packet] = {"dataGap.csv": content.rstrip("\r\n") if packet % 3 else content}
     assert_rows(parsed(spark, packets), expected)
 
+    blocks = csv_files.readable_blocks(drop(spark, packets), TABLES)
+    listed = csv_files.distinct_cells(blocks, {"a": "1", "b": "2", "c": "3"}).select(*"abc").collect()
+    for column, heading in enumerate(GAP_LINE.strip().split(",")):
+        wanted = {heading, *(row[2 + column] for row in expected)}
+        assert {row[column] for row in listed} - {None} == wanted - {None}
+
 
 def test_long_cut_and_unusual_cells(spark):
     long = 'x"\n,' * 200_000
