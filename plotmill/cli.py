@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plotmill.model import CORE_TABLES
 from plotmill.operators.cleaning import utc_now
@@ -51,7 +52,8 @@ def _load(run: Invocation) -> DataFrame:
     if args.reload:
         files = files.where(files.packet_id.isin(args.reload))
     ledger = load.load_packets(files, run.dictionary(), run.warehouse(), options, reload=bool(args.reload))
-    return ledger.drop("packet_id").groupBy("table_name").sum().orderBy("table_name")
+    totals = (F.sum(name).alias(name) for name in ledger.columns if name.startswith("rows_"))
+    return ledger.groupBy("table_name").agg(*totals).orderBy("table_name")
 
 
 def _watch(run: Invocation) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from plotmill.functions.text import one_of, quoted
+from plotmill.functions.text import quoted
 from plotmill.model import Table
 from plotmill.session import metadata_frame
 from plotmill.sinks.warehouse import Warehouse
@@ -67,16 +67,12 @@ def daily_setup(warehouse: Warehouse, dictionary: Dictionary, files: DataFrame)
     """
     warehouse.replace(REFUSED_FIELDS, create_tables(warehouse, dictionary))
     warehouse.replace(WAITING_FILES, manifest(files, dictionary))
-    return (
-        warehouse.columns()
-        .where(one_of("table_name", [*dictionary, USERS]))
-        .selectExpr(
-            "table_name",
-            "column_no",
-            "column_name",
-            f"IF(comment = '{GEOMETRY_NOTE}', 'geometry', data_type) AS column_type",
-            f"comment <=> '{REQUIRED_NOTE}' AS is_required",
-        )
+    return warehouse.columns([*dictionary, USERS]).selectExpr(
+        "table_name",
+        "column_no",
+        "column_name",
+        f"IF(comment = '{GEOMETRY_NOTE}', 'geometry', data_type) AS column_type",
+        f"comment <=> '{REQUIRED_NOTE}' AS is_required",
     )
 
 
@@ -84,15 +80,13 @@ def schema_drift(warehouse: Warehouse, dictionary: Dictionary, names: Sequence[s
     """Column names of the given tables that only the dictionary, or only the warehouse, has."""
     declared = metadata_frame(
         warehouse.spark,
-        [(table.name, name, True) for table in dictionary.values() for name in table.names],
+        [(name, field, True) for name in names if name in dictionary for field in dictionary[name].names],
         "table_name string, field_name string, is_declared boolean",
     )
-    stored = warehouse.columns().selectExpr(
-        "table_name", "column_name AS field_name", "true AS is_stored"
-    )
+    stored = warehouse.columns(names).selectExpr("table_name", "column_name AS field_name", "true AS is_stored")
     return (
         declared.join(stored, ["table_name", "field_name"], "full")
-        .where(f"{one_of('table_name', names)} AND (is_declared IS NULL OR is_stored IS NULL)")
+        .where("is_declared IS NULL OR is_stored IS NULL")
         .selectExpr(
             "table_name",
             "field_name",

@@ -196,23 +196,15 @@ class Warehouse:
             self._register(table, schema)
         self._publish(table, written, moved=earlier.keys() & written.keys())
 
-    def columns(self) -> DataFrame:
-        """Every column of every table in the catalog, with table names as they were given."""
-        listed = []
-        for entry in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect():
-            if entry.isTemporary:
-                continue
-            properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(entry.tableName)}")
-            name = dict(properties.collect()).get("plotmill.name", entry.tableName)
-            listed += [
-                (name, number, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
-                for number, field in enumerate(self.schema(name), start=1)
-            ]
-        return metadata_frame(
-            self.spark,
-            listed,
-            "table_name string, column_no int, column_name string, data_type string, comment string",
+    def columns(self, tables: Iterable[str]) -> DataFrame:
+        """The catalog's listing of the columns of those of the tables that exist."""
+        listed = (
+            (table, number, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
+            for table in filter(self.exists, tables)
+            for number, field in enumerate(self.schema(table), start=1)
         )
+        ddl = "table_name string, column_no int, column_name string, data_type string, comment string"
+        return metadata_frame(self.spark, listed, ddl)
 
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table.lower()}"
@@ -221,12 +213,10 @@ class Warehouse:
         return storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*/{LOAD_ID}=*")
 
     def _register(self, table: str, schema: StructType) -> None:
-        # The catalog lower-cases table names, so the given spelling is kept as a property.
+        storage.make_folder(self.spark, self._folder(table))
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)}
-            ({schema.toNullable().toDDL()}, {LOAD_ID} bigint)
-            USING parquet PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder(table))}
-            TBLPROPERTIES ('plotmill.name' = {literal(table)})"""
+            f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toNullable().toDDL()}, {LOAD_ID} bigint)
+            USING parquet PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder(table))}"""
         )
         self._attached.add(table)
 

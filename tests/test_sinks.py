@@ -27,7 +27,8 @@ def test_appends_go_by_name_and_a_repeated_load_replaces_itself(spark, warehouse
     warehouse.append("myTable", pairs(spark, ("lost", 0)), load_id=5)
     warehouse.append("myTable", pairs(spark, ("b", 2)).select("N", "key"), load_id=5)
     assert_table(warehouse, "myTable", [("a", 1), ("b", 2)])
-    assert_rows(warehouse.columns(), [("myTable", 1, "Key", "string", None), ("myTable", 2, "n", "int", None)])
+    listed = warehouse.columns(["myTable", "absent"])
+    assert_rows(listed, [("myTable", 1, "Key", "string", None), ("myTable", 2, "n", "int", None)])
     with pytest.raises(ValueError, match="no column named other"):
         warehouse.append("myTable", frame(spark, "other int", [(1,)]))
 
@@ -66,6 +67,7 @@ def test_an_empty_catalog_finds_the_tables_with_their_added_columns(spark, wareh
     assert warehouse.add_columns("t", wider.schema) == []
     warehouse.append("t", wider.repartition(5))
     reopened = Warehouse(spark.newSession(), f"{warehouse.database}_again", warehouse.location)
+    assert_rows(reopened.columns(["t"]).select("column_name"), [("Key",), ("n",), ("day",)])
     assert_table(reopened, "t", [("a", 1, None), ("b", None, date(1492, 10, 12))])
 
 

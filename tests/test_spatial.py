@@ -97,7 +97,7 @@ def test_enrichment_keeps_rows_and_replaces_labels(spark, warehouse):
         spark, [(2, "mlra", "wide", [box(0, 0, 9, 9)]), (1, "mlra", "too long", [box(0, 0, 2, 2)])]
     )
     assert not enrich.enrich_warehouse(warehouse, overlapping, small_raster(spark))
-    assert warehouse.columns().isEmpty()
+    assert spark.catalog.listTables(warehouse.database) == []
 
     header = [
         {"primarykey": key, "longitude_nad83": x, "latitude_nad83": "1"}
