@@ -27,8 +27,8 @@ def serial_runs(stored: DataFrame, *group: str) -> list[Row]:
     )
 
 
-def ids_from_serials(stored: DataFrame, after: int, runs: Iterable[Row] | None = None) -> DataFrame:
-    """Turn ``serial`` into a leading ``rid`` that runs from ``after + 1`` without gaps.
+def ids_from_serials(stored: DataFrame, after: int, runs: Iterable[Row] | None = None, name: str = "rid") -> DataFrame:
+    """Turn ``serial`` into a leading id column that runs from ``after + 1`` without gaps.
 
     The serials of each partition must be consecutive. Since the rows are stored, a retried task
     hands out the same ids again.
@@ -38,7 +38,7 @@ def ids_from_serials(stored: DataFrame, after: int, runs: Iterable[Row] | None =
         shifts[run.partition] = next_id - run.first_serial
         next_id += run.n_rows
     by_partition = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts) + 1))
-    return stored.selectExpr(f"serial + array({by_partition})[{_PARTITION}] AS rid", "*").drop("serial")
+    return stored.selectExpr(f"serial + array({by_partition})[{_PARTITION}] AS {name}", "*").drop("serial")
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:

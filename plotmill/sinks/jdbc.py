@@ -1,8 +1,12 @@
-"""Appending to, and reading from, a table of a relational database."""
+"""Appending to, and reading from, a table of a relational database.
+
+Rows go in by column name, in chunks. A chunk is one task and one transaction, and the chunks are
+sent in *waves* of one per connection, so that a large cluster cannot swamp the database.
+"""
 
 from __future__ import annotations
 
-import uuid
+import math
 from contextlib import closing
 from dataclasses import dataclass, field
 
@@ -14,11 +18,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from plotmill import storage
 from plotmill.operators.cleaning import sanitize_text
-from plotmill.operators.row_ids import ids_from_serials, with_serial
+from plotmill.operators.row_ids import ids_from_serials, serial_runs, with_serial
 from plotmill.sinks.exports import CHUNK_ROWS
 
 URL_SETTING = "spark.plotmill.jdbc.url"
 
+# How often a wave is tried before its failure is raised.
+ATTEMPTS = 3
+
 # Column types in standard SQL. Only text that must be indexed has a portable type.
 _COLUMN_TYPES = {
     "boolean": "BOOLEAN",
@@ -55,25 +62,24 @@ class Database:
     """A database that every executor can reach at ``url``, over ``connections`` at a time."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_type: str = "TEXT"
 
     @classmethod
     def configured(cls, spark: SparkSession, url: str | None = None) -> Database:
-        """The database at ``url`` or in the session's settings, or else an embedded stand-in.
+        """The database at ``url`` or in the session's settings, or else a new embedded one.
 
-        The stand-in lives in this process's memory, so a cluster has to name a real database.
+        Only this process can see an embedded database, so a cluster has to name a real one.
         """
         if url := url or spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not storage.is_single_machine(spark):
+        folder = storage.absolute(spark, storage.new_folder(spark, "database"))
+        if not (storage.is_single_machine(spark) and folder.startswith("file:")):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         # Without this, Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return cls(spark, url, connections=4)
+        return cls(spark, f"jdbc:derby:{folder.removeprefix('file:')};create=true")
 
     def create_table(self, table: str, schema: StructType, key: str = "rid", parent: Link | None = None) -> bool:
         """Create the table, with ``key`` as its primary key, unless it exists. Say whether it was."""
@@ -95,31 +101,28 @@ class Database:
             connection.createStatement().executeUpdate(f"CREATE TABLE {_identifier(table)} ({', '.join(parts)})")
         return True
 
-    def append(self, table: str, rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> None:
-        """Append sanitized rows under new ``rid`` values, creating the table if it is absent."""
-        self.create_table(table, with_rid(rows.schema))
-        stored = storage.checkpoint(with_serial(sanitize_text(rows)))
-        _, last_id = self._bounds(table, "rid")
-        self.send(table, ids_from_serials(stored, last_id), chunk_rows=chunk_rows)
+    def append(self, table: str, rows: DataFrame, key: str | None = None, chunk_rows: int = CHUNK_ROWS) -> None:
+        """Append sanitized rows, committing ``chunk_rows`` at a time. A chunk that fails is raised.
 
-    def send(
-        self, table: str, rows: DataFrame, key: str = "rid", chunk_rows: int = CHUNK_ROWS, attempts: int = 3
-    ) -> None:
-        """Insert rows that have their primary ``key`` by column name, ``chunk_rows`` at a time.
-
-        Each task commits its chunks together or not at all. A task that is lost just after its
-        commit runs again and is refused by the primary key; the next attempt then sends only what
-        is still absent. A failure that outlasts all ``attempts`` is raised.
+        ``key`` names the rows' own primary key. Without one they get the table's next ``rid``
+        values, and the table is created if it is absent.
         """
-        for attempts_left in reversed(range(attempts)):
-            writer = rows.repartition(self.connections, key).sortWithinPartitions(key).write
-            try:
-                writer.option("batchsize", chunk_rows).jdbc(self.url, _identifier(table), "append", self.properties)
-                return
-            except (Py4JJavaError, PySparkException):
-                if not attempts_left:
-                    raise
-                rows = self.absent(table, rows, key)
+        stored = storage.checkpoint(with_serial(sanitize_text(rows)))
+        runs = serial_runs(stored)
+        numbered = ids_from_serials(stored, -1, runs, name="_place")
+        if key is None:
+            self.create_table(table, with_rid(rows.schema))
+            key, (_, last_rid) = "rid", self._bounds(table, "rid")
+            numbered = numbered.selectExpr("*", f"_place + {last_rid + 1} AS rid")
+
+        wave_rows = chunk_rows * self.connections
+        chunked = numbered.selectExpr(
+            "*", f"_place div {wave_rows} AS wave_no", f"int(_place % {wave_rows} div {chunk_rows}) AS chunk_no"
+        )
+        with storage.Scratch(self.spark) as scratch:
+            waves = scratch.keep(chunked.drop("_place"), "wave_no")
+            for wave_no in range(math.ceil(sum(run.n_rows for run in runs) / wave_rows)):
+                self._send(table, waves.where(f"wave_no = {wave_no}").drop("wave_no"), key)
 
     def absent(self, table: str, rows: DataFrame, key: str = "rid") -> DataFrame:
         """Those of the rows whose key the table does not hold at this moment."""
@@ -140,6 +143,22 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def _send(self, table: str, wave: DataFrame, key: str) -> None:
+        """Insert one wave.
+
+        A task that is lost just after its commit runs again and is refused by the primary key.
+        The next attempt then sends only what is still absent.
+        """
+        for attempts_left in reversed(range(ATTEMPTS)):
+            writer = wave.repartitionById(self.connections, "chunk_no").drop("chunk_no").write
+            try:
+                writer.option("batchsize", CHUNK_ROWS).jdbc(self.url, _identifier(table), "append", self.properties)
+                return
+            except (Py4JJavaError, PySparkException):
+                if not attempts_left:
+                    raise
+                wave = self.absent(table, wave, key)
+
     def _connect(self):
         properties = self.spark._jvm.java.util.Properties()
         properties.putAll(self.properties)

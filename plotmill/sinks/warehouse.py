@@ -83,6 +83,8 @@ class Warehouse:
         if not self.exists(table):
             raise LookupError(f"There is no table {self.name_of(table)}.")
         fields = self.spark.table(self.name_of(table)).schema
+        if LOAD_ID not in fields.names:
+            raise ValueError(f"{self.name_of(table)} is not partitioned by {LOAD_ID}, so it is no warehouse table.")
         return StructType([field for field in fields if field.name != LOAD_ID])
 
     def add_columns(self, table: str, schema: StructType) -> list[str]:
@@ -99,9 +101,7 @@ class Warehouse:
         markers = storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*/_SUCCESS")
         finished = {_number(path, "write_no") for path in markers}
         folders = sorted(self._load_folders(table), key=lambda path: _number(path, "write_no"))
-        return {
-            _number(path, LOAD_ID): path for path in folders if _number(path, "write_no") in finished
-        }
+        return {_number(path, LOAD_ID): path for path in folders if _number(path, "write_no") in finished}
 
     def next_load_id(self) -> int:
         """A load id that no table has used, not even in a run that stopped."""
@@ -109,7 +109,9 @@ class Warehouse:
 
     def last_rid(self, table: str) -> int:
         """The highest stored ``rid``, or 0. Ids grow with the loads, so only the newest are read."""
-        for load in sorted(self.loads(table), reverse=True) if self.exists(table) else []:
+        if not self.exists(table):
+            return 0
+        for load in sorted(self.loads(table), reverse=True):
             if last := self.read_loads(table, [load]).selectExpr("max(rid)").first()[0]:
                 return last
         return 0
@@ -224,14 +226,10 @@ class Warehouse:
         if not loads:
             return
         alter = f"ALTER TABLE {self.name_of(table)}"
-        partitions = " ".join(
-            f"PARTITION ({LOAD_ID} = {load}) LOCATION {literal(path)}" for load, path in loads.items()
-        )
+        partitions = " ".join(f"PARTITION ({LOAD_ID} = {load}) LOCATION {literal(loads[load])}" for load in loads)
         self.spark.sql(f"{alter} ADD IF NOT EXISTS {partitions}")
         for load in moved:
-            self.spark.sql(
-                f"{alter} PARTITION ({LOAD_ID} = {load}) SET LOCATION {literal(loads[load])}"
-            )
+            self.spark.sql(f"{alter} PARTITION ({LOAD_ID} = {load}) SET LOCATION {literal(loads[load])}")
 
 
 def load_ids_of(rows: DataFrame) -> list[int]:

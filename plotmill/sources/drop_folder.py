@@ -19,6 +19,9 @@ FILE_SCHEMA = "packet_id bigint, file_name string, landed_at timestamp_ntz, file
 
 READY_MARKER = "ready.ok"
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 64 * 2**30
+
 # Office programs leave lock files beside whatever a sender had open.
 IS_LOCK = "(startswith(file_name, '~$') OR endswith(file_name, '.ldb'))"
 IS_WORKBOOK = f"(endswith(file_name, '.xlsx') AND NOT {IS_LOCK})"
@@ -57,9 +60,9 @@ def read_folders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
-    """A stream reader that, unlike the default one, also takes files dated over a week back."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    """A reader of bounded batches that, unlike the default one, also takes files dated over a week back."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").option(*limit)
 
 
 def stream_folders(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

@@ -17,10 +17,10 @@ from plotmill.operators.visits import HAS_KEY, KEY
 from plotmill.session import metadata_frame, run_together
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.staged import Staged
-from plotmill.storage import Scratch
 from plotmill.streaming import batches
 
 LABELLED_PLOTS = "labelled_plots"
+LABEL_GRID = "label_grid"
 
 # The labels that a plot gets on arrival: the map layer and attribute that each comes from.
 PLOT_LABELS = {
@@ -123,8 +123,9 @@ def label_plots(
     header: Staged, polygons: DataFrame, raster: Raster, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each header row with the regions and land cover of its point. No state is needed."""
-    grid = PolygonGrid.of(polygons, [attribute for _, attribute in PLOT_LABELS.values()])
-    grid = grid.stored(Scratch(warehouse.spark))
+    # The grid is built once per start, and kept where it lasts for as long as the stream runs.
+    warehouse.replace(LABEL_GRID, PolygonGrid.of(polygons, [name for _, name in PLOT_LABELS.values()]).cells)
+    grid = PolygonGrid(warehouse.read(LABEL_GRID))
     typed = header.typed(KEY, "longitude_nad83", "latitude_nad83")
 
     def labelled(rows: DataFrame) -> DataFrame:

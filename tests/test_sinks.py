@@ -1,5 +1,6 @@
 """The warehouse, the relational database and the text exports."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -107,7 +108,7 @@ def test_database_appends_by_name_and_continues_its_ids(spark):
     values = [("a\tb", moment, n) for n in range(25)] + [(None,) * 3]
     rows = frame(spark, "note string, at timestamp_ntz, n smallint", values)
     assert database.create_table("myRows", with_rid(rows.select("n", "at", "note").schema))
-    database.append("myRows", rows, chunk_rows=4)
+    database.append("myRows", rows, chunk_rows=2)
     database.append("myRows", rows)
     stored = database.read("myRows")
     assert_rows(stored.drop("rid"), 2 * ([(n, moment, "ab") for n in range(25)] + [(None,) * 3]))
@@ -117,13 +118,15 @@ def test_database_appends_by_name_and_continues_its_ids(spark):
 def test_rows_committed_by_a_lost_task_are_not_doubled(spark):
     database, rows = Database.configured(spark), spark.range(1, 40).toDF("rid")
     database.create_table("t", rows.schema)
-    database.send("t", rows.where("rid < 3"))
-    database.send("t", rows)
+    database.append("t", rows.where("rid < 3"), key="rid")
+    database.append("t", rows, key="rid")
     assert_rows(database.read("t"), zip(range(1, 40)))
 
 
-def test_a_chunk_that_the_database_refuses_fails_the_job(spark):
-    database, rows = Database.configured(spark), frame(spark, "rid bigint", [(1,), (None,)])
+def test_a_refused_chunk_fails_the_job_and_earlier_chunks_stay(spark):
+    database = replace(Database.configured(spark), connections=1)
+    rows = frame(spark, "rid bigint", zip([1, 2, 3, 4, 5, None, 7]))
     database.create_table("t", rows.schema)
     with pytest.raises(Py4JJavaError, match="NULL"):
-        database.send("t", rows)
+        database.append("t", rows, key="rid", chunk_rows=2)
+    assert_rows(database.read("t"), zip([1, 2, 3, 4]))
