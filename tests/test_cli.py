@@ -58,3 +58,16 @@ def test_watch_loads_the_ready_folders(spark, tables, drop_folder):
 def test_query_writes_its_result(spark, tables, tmp_path):
     main(["query", "check_not_null", tables, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8
+
+
+def test_setup_drift_and_dictionary_history(spark, tables, tmp_path):
+    archive = ["--drop-folder", f"{tables}/drop_files.parquet", "--archive"]
+    dictionary = ["--dictionary", f"{tables}/data_dictionary.parquet"]
+    commands = {"setup": archive + dictionary, "drift": dictionary, "publish": archive, "restore": archive}
+    # A database name per command stands in for a new process, whose catalog starts empty.
+    for name, inputs in commands.items():
+        target = ["--database", f"for_{name}", "--location", str(tmp_path / "warehouse")]
+        main([name, *inputs, *target, "--output", str(tmp_path / name)])
+    assert_rows(spark.read.parquet(str(tmp_path / "drift")).select("field_name").distinct(), [("rid",)])
+    published, restored = (spark.read.parquet(str(tmp_path / name)) for name in ("publish", "restore"))
+    assert published.count() > 0 and published.exceptAll(restored).isEmpty()
