@@ -13,6 +13,7 @@ may remove. One job at a time may write to a table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -63,8 +64,8 @@ class Warehouse:
             last = max((_number(path, "write_no") for path in loads.values()), default=0)
             pending = {load: path for load, path in loads.items() if _number(path, "write_no") == last}
             self._publish(table, pending, moved=pending)
-        elif any(storage.list_paths(self.spark, f"{path}/*.parquet") for path in loads.values()):
-            self._register(table, self.spark.read.parquet(*loads.values(), mergeSchema=True).schema)
+        elif notes := storage.list_paths(self.spark, f"{self._folder(table)}/_columns_*.json"):
+            self._register(table, StructType.fromJson(json.loads(storage.read_note(self.spark, max(notes)))))
             self._publish(table, loads)
         else:
             return False
@@ -89,11 +90,12 @@ class Warehouse:
 
     def add_columns(self, table: str, schema: StructType) -> list[str]:
         """Add the columns that the table lacks. Stored rows are not rewritten; they read null."""
-        present = {name.lower() for name in self.schema(table).names}
+        stored = self.schema(table)
+        present = {name.lower() for name in stored.names}
         absent = StructType([field for field in schema if field.name.lower() not in present])
         if absent.names:
-            columns = absent.toNullable().toDDL()
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({columns})")
+            self._note_columns(table, StructType([*stored, *absent]))
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({absent.toNullable().toDDL()})")
         return absent.names
 
     def loads(self, table: str) -> dict[int, str]:
@@ -214,8 +216,12 @@ class Warehouse:
     def _load_folders(self, table: str) -> list[str]:
         return storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*/{LOAD_ID}=*")
 
+    def _note_columns(self, table: str, schema: StructType) -> None:
+        """Keep the columns beside the data, for an empty catalog. They only grow, so the widest note wins."""
+        storage.write_note(self.spark, f"{self._folder(table)}/_columns_{len(schema):06}.json", schema.json())
+
     def _register(self, table: str, schema: StructType) -> None:
-        storage.make_folder(self.spark, self._folder(table))
+        self._note_columns(table, schema)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toNullable().toDDL()}, {LOAD_ID} bigint)
             USING parquet PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder(table))}"""

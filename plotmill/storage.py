@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, unless it exists. It appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        draft = location.suffix(f".{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as stream:
+            stream.write(text.encode())
+        file_system.rename(draft, location)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
