@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plotmill.session import configured
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -33,6 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, unless it exists. It appears whole or not at all."""
     file_system, location = _resolve(spark, path)
@@ -95,7 +105,7 @@ class Scratch:
         """Write ``rows`` as Parquet and read them back, so later steps can prune them."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         writer = rows.write.option("parquet.block.size", row_group_bytes)
-        writer.parquet(path, partitionBy=list(partition_by))
+        writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
@@ -104,3 +114,14 @@ class Scratch:
     def __exit__(self, *_) -> None:
         file_system, location = _resolve(self._spark, self._folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def phases(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for a job that stores each phase's result before it starts the next.
+
+    A stored phase is never computed again, so its shuffle files are released as soon as it ends.
+    The job then needs local disk for its largest phase, not for the sum of them.
+    """
+    with Scratch(spark) as scratch, configured(spark, {_DROP_FINISHED_SHUFFLES: "true"}):
+        yield scratch
