@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotmill.operators.joins import lookup
+from plotmill.session import ship_package
 from plotmill.storage import checkpoint
 
 # How many links a task holds in memory at a time.
@@ -49,7 +50,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return checkpoint(final) if relabellings else final
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to a forest in memory, where ``root`` has the lowest node of each node's tree."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = root[left[apart]], root[right[apart]], root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract(links: DataFrame, seed: int) -> DataFrame:
+    ship_package(links.sparkSession)
     limit = LINKS_PER_MERGE
 
     def merge(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -59,12 +71,7 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
         ranks[ends.indices.to_numpy()] = np.concatenate([rank_a.to_numpy(), rank_b.to_numpy()])
         by_rank = np.argsort(ranks)
         left, right = np.argsort(by_rank)[ends.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(ranks))
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
+        root = unite(np.arange(len(ranks)), left, right)
         nodes = ends.dictionary.take(by_rank)
         return pa.record_batch([nodes, nodes.take(root), ranks[by_rank][root]], ["node", "root", "rank"])
 
