@@ -100,19 +100,34 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._kept: dict[DataFrame, str] = {}
+
+    def new_path(self) -> str:
+        """An unused path that goes when the job ends."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def keep(self, rows: DataFrame, *partition_by: str, row_group_bytes: int = 2**27) -> DataFrame:
         """Write ``rows`` as Parquet and read them back, so later steps can prune them."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         writer = rows.write.option("parquet.block.size", row_group_bytes)
         writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
-        return self._spark.read.schema(rows.schema).parquet(path)
+        kept = self._spark.read.schema(rows.schema).parquet(path)
+        self._kept[kept] = path
+        return kept
+
+    def discard(self, *kept: DataFrame) -> None:
+        """Free the space of results of ``keep`` that no later step reads."""
+        for rows in kept:
+            self._remove(self._kept.pop(rows))
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, location = _resolve(self._spark, self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = _resolve(self._spark, own_path)
         file_system.delete(location, True)
 
 
