@@ -44,17 +44,23 @@ def similar_pairs(rows: DataFrame, key: str, members: Sequence[str], threshold:
     copies = lookup(signed, distinct, ["signature"]).select("representative", "id")
 
     last_band = _N_HASHES // _BAND_WIDTH - 1
-    bands = distinct.selectExpr(
-        "representative",
-        f"""explode(transform(sequence(0, {last_band}), band ->
-            xxhash64(band, slice(signature, band * {_BAND_WIDTH} + 1, {_BAND_WIDTH})))) AS bucket""",
+    buckets = f"""transform(sequence(0, {last_band}), band ->
+        xxhash64(band, slice(signature, band * {_BAND_WIDTH} + 1, {_BAND_WIDTH})))"""
+    bands = distinct.selectExpr("representative", f"posexplode({buckets}) AS (band, bucket)")
+    shared = bands.groupBy("bucket").count().where("count > 1")
+    # Each set takes along its earlier shared buckets, so that a pair comes from its first one only.
+    bands = (
+        lookup(bands, shared, ["bucket"], "left_semi")
+        .groupBy("representative")
+        .agg(F.expr("array_sort(collect_list(struct(band, bucket))).bucket AS buckets"))
+        .selectExpr("*", "posexplode(buckets) AS (n_earlier, bucket)")
+        .selectExpr("representative", "bucket", "slice(buckets, 1, n_earlier) AS earlier")
     )
     candidates = (
-        bands.toDF("first", "bucket")
-        .join(bands.toDF("second", "bucket"), "bucket")
-        .where("first < second")
+        bands.toDF("first", "bucket", "before_first")
+        .join(bands.toDF("second", "bucket", "before_second"), "bucket")
+        .where("first < second AND NOT arrays_overlap(before_first, before_second)")
         .select("first", "second")
-        .distinct()
     )
     agreeing = "size(array_remove(zip_with(one, other, (p, q) -> p = q), false))"
     near = (

@@ -1,69 +1,60 @@
-"""Finding the keys that lie within two edits of a mistyped one."""
+"""Finding the keys that lie within two edits of a mistyped one.
 
-from __future__ import annotations
+Two keys that are ``n`` edits apart become equal once each loses at most ``n`` characters. So a key's
+*signatures* are what is left of it after such deletions, and only keys that share one are compared.
+Keys that meet are thus truly alike, however many others follow the same pattern.
+"""
 
-from itertools import combinations, product
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plotmill.functions.text import ascii_upper
-from plotmill.operators.joins import lookup, spread
+from plotmill.operators.joins import lookup, spread, union_all
+from plotmill.storage import checkpoint
 
 MAX_EDITS = 2
 
-# Up to this many candidates, trying each is cheaper than building signatures.
-DIRECT_LIMIT = 512
-_SEGMENTS = 12
-
-
-def near_matches(typos: DataFrame, candidates: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
-    """Every ``typo`` and ``candidate`` of one ``packet_id`` at most two edits apart.
-
-    The edit ``distance`` ignores outer spaces and ASCII case. Both inputs must be distinct. In a
-    large packet keys meet only if they share a signature, which misses no match.
-    """
-    sizes = candidates.groupBy("packet_id").agg(F.expr(f"count(*) > {direct_limit} AS is_large"))
-    steps = range(-MAX_EDITS, MAX_EDITS + 1)
-    growths = [pair for pair in product(steps, steps) if sum(map(abs, pair)) <= MAX_EDITS]
+# A longer key is signed by this many characters from either end, which an edit shifts by one at most.
+_END_LENGTH = 32
 
-    def signed(keys: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-        folded = keys.selectExpr("packet_id", column, f"{ascii_upper(f'trim({column})')} AS folded")
-        rows = _with_signatures(spread(lookup(folded, sizes, ["packet_id"], "inner"), column), growths)
-        return rows.selectExpr("packet_id", "signature", column, f"folded AS folded_{column}")
 
-    distance = f"levenshtein(folded_typo, folded_candidate, {MAX_EDITS})"
-    return (
-        signed(typos, "typo", growths)
-        # Spark's size estimate overlooks the signatures, and might have them broadcast.
-        .join(signed(candidates, "candidate", [(0, 0)]).hint("merge"), ["signature", "packet_id"])
-        .selectExpr("packet_id", "typo", "candidate", f"{distance} AS distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+def nearest_matches(typos: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Of ``near_matches``, those at each typo's least distance. Only typos without a match look further."""
+    found = []
+    for n_edits in range(1, MAX_EDITS + 1):
+        found.append(checkpoint(near_matches(typos, candidates, n_edits)))
+        typos = typos.join(found[-1], ["packet_id", "typo"], "left_anti")
+    matches = union_all(found)
+    least = matches.groupBy("packet_id", "typo").min("distance").toDF("packet_id", "typo", "distance")
+    return lookup(matches, least, least.columns, "left_semi")
 
 
-def _with_signatures(keys: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """One row per signature of each key; all keys of a small packet share the signature 0.
+def near_matches(typos: DataFrame, candidates: DataFrame, n_edits: int = MAX_EDITS) -> DataFrame:
+    """Every ``typo`` and ``candidate`` of one ``packet_id`` at most ``n_edits`` apart.
 
-    Two edits touch at most two of a candidate's segments, ``i`` and ``j``, so the rest of it
-    stands unchanged in the typo. A signature is the hash of that rest. The typo tries every way
-    in which the two segments may have grown or shrunk.
+    The edit ``distance`` ignores outer spaces and ASCII case.
     """
-
-    def rows(pairs) -> str:
-        return f"array({', '.join(f'struct({first}, {second})' for first, second in pairs)})"
-
-    def cut(segment: str) -> str:
-        return f"int(({segment}) * size div {_SEGMENTS})"
-
-    head = f"left(folded, {cut('i')})"
-    middle = f"substring(folded, {cut('i + 1')} + grow_i + 1, {cut('j')} - {cut('i + 1')})"
-    tail = f"right(folded, size - {cut('j + 1')})"
-    segments = rows(combinations(range(_SEGMENTS), 2))
-    return (
-        keys.selectExpr("*", f"inline_outer(IF(is_large, {rows(growths)}, NULL)) AS (grow_i, grow_j)")
-        .selectExpr("*", "length(folded) - grow_i - grow_j AS size")
-        .selectExpr("*", f"inline_outer(IF(is_large, {segments}, NULL)) AS (i, j)")
-        .selectExpr("*", f"IF(is_large, xxhash64(size, i, j, {head}, {middle}, {tail}), 0) AS signature")
+    distance = f"levenshtein(folded_typo, folded_candidate, {n_edits}) AS distance"
+    met = meetings(typos, candidates, n_edits)
+    return met.selectExpr("packet_id", "typo", "candidate", distance).where("distance >= 0").distinct()
+
+
+def meetings(typos: DataFrame, candidates: DataFrame, n_edits: int) -> DataFrame:
+    """A row for each signature that a typo shares with a candidate of its packet."""
+    wanted = lookup(candidates, typos.select("packet_id").distinct(), ["packet_id"], "left_semi")
+    # Spark's size estimate overlooks the signatures, and might have them broadcast.
+    return _signed(typos, "typo", n_edits).join(_signed(wanted, "candidate", n_edits).hint("merge"), ["signature", "packet_id"])
+
+
+def _signed(keys: DataFrame, column: str, n_edits: int) -> DataFrame:
+    ends = f"IF(length(folded) > {2 * _END_LENGTH}, concat(left(folded, {_END_LENGTH}), right(folded, {_END_LENGTH})), folded)"
+    remainders = f"array({ends})"
+    for _ in range(n_edits):
+        # The place after the last character deletes nothing.
+        shortened = "transform(sequence(1, length(rest) + 1), place -> overlay(rest, '', place, 1))"
+        remainders = f"array_distinct(flatten(transform({remainders}, rest -> {shortened})))"
+    folded = spread(keys, column).selectExpr("packet_id", column, f"{ascii_upper(f'trim({column})')} AS folded")
+    return folded.selectExpr(
+        "packet_id", column, f"folded AS folded_{column}", f"explode(transform({remainders}, rest -> xxhash64(rest))) AS signature"
     )

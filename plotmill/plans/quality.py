@@ -18,11 +18,12 @@ from plotmill.operators import cleaning
 from plotmill.operators.cleaning import has_bad_cell, raw_column
 from plotmill.operators.joins import union_all
 from plotmill.operators.keys import drop_orphans, flag_orphans, only_orphans
-from plotmill.operators.near_keys import near_matches
+from plotmill.operators.near_keys import nearest_matches
 from plotmill.operators.visits import HAS_KEY, KEY
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dictionary import Dictionary
 from plotmill.sources.staged import Staged, project_keys
+from plotmill.storage import checkpoint
 
 INGEST_LEDGER = "ingest_ledger"
 DOMAIN_QUARANTINE = "domain_quarantine"
@@ -52,17 +53,13 @@ def suggest_keys(children: Sequence[Staged], header: Staged) -> DataFrame:
     key = ["packet_id", KEY]
     parents = header.keys().where(HAS_KEY).select(*key).distinct()
     used = union_all(child.keys() for child in children).where(HAS_KEY).select(*key).distinct()
-    orphans = used.join(parents, key, "left_anti")
+    orphans = checkpoint(used.join(parents, key, "left_anti"))
     closest = (
-        near_matches(orphans.toDF("packet_id", "typo"), parents.toDF("packet_id", "candidate"))
-        .groupBy("packet_id", "typo", "distance")
-        .agg(F.expr("min(candidate) AS suggested_key"), F.expr("count(*) AS n_tied"))
+        nearest_matches(orphans.toDF("packet_id", "typo"), parents.toDF("packet_id", "candidate"))
         .groupBy("packet_id", F.expr(f"typo AS {KEY}"))
-        .agg(F.expr("min(struct(distance, suggested_key, n_tied)) AS best"))
-    )
-    return orphans.join(closest, key, "left").selectExpr(
-        *key, "best.suggested_key", "best.distance", "coalesce(best.n_tied, 0) AS n_tied"
+        .agg(F.expr("min(candidate) AS suggested_key"), F.expr("min(distance) AS distance"), F.expr("count(*) AS n_tied"))
     )
+    return orphans.join(closest, key, "left").fillna({"n_tied": 0})
 
 
 def repeated_keys(tables: Sequence[Staged]) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations, product
 
 from plotmill.operators import components
 from plotmill.operators.minhash import similar_pairs
-from plotmill.operators.near_keys import near_matches
+from plotmill.operators.near_keys import meetings, near_matches, nearest_matches
 from plotmill.plans.geography import group_into_sites
 from tests import plain
 from tests.support import assert_rows, components_of, frame
@@ -48,16 +48,30 @@ def test_signatures_miss_no_key_within_two_edits(spark):
             key = key[:place] + rng.choice(["", "A", "B", "é"]) + key[place + rng.randint(0, 1) :]
         return key
 
-    keys = {"".join(rng.choices("AB🌱", k=rng.choice([1, 2, 3, 5, 11, 12, 13, 22, 40]))) for _ in range(90)}
+    keys = {"".join(rng.choices("AB🌱", k=rng.choice([1, 2, 3, 5, 11, 12, 13, 22, 40, 63, 65, 90]))) for _ in range(90)}
     typos = {mistyped(key) for key in sorted(keys) for _ in range(4)}
     distances = ((typo, key, plain.edit_distance(typo, key)) for typo, key in product(typos, keys))
     expected = [(1, f" {typo.lower()}", key, distance) for typo, key, distance in distances if distance <= 2]
     given = frame(spark, "packet_id bigint, typo string", [(1, f" {typo.lower()}") for typo in typos] + [(2, "A")])
     candidates = frame(spark, "packet_id bigint, candidate string", product([1, 3], keys))
-    assert_rows(near_matches(given, candidates, direct_limit=0), expected)
     assert_rows(near_matches(given, candidates), expected)
 
 
+def test_counter_keys_meet_only_their_neighbours(spark):
+    def keys(n_keys):
+        numbered = spark.range(n_keys).selectExpr("1L AS packet_id", "format_string('NV-ELKO-PLOT%05d2021-06-15', id)")
+        is_orphan = "pmod(hash(id), 5) = 0"
+        return numbered.where(is_orphan).toDF("packet_id", "typo"), numbered.where(f"NOT {is_orphan}").toDF("packet_id", "candidate")
+
+    fewer, more = (meetings(*keys(n_keys), 1).count() for n_keys in (2500, 5000))
+    assert more < 2.5 * fewer and more < 1000 * 4000 / 40
+
+    typos, candidates = keys(2500)
+    every_pair = typos.join(candidates, "packet_id").selectExpr("*", "levenshtein(typo, candidate) AS distance")
+    ranked = every_pair.selectExpr("*", "rank() OVER (PARTITION BY typo ORDER BY distance) AS place")
+    assert_rows(nearest_matches(typos, candidates), ranked.where("place = 1").drop("place").collect())
+
+
 def test_copies_and_near_copies_are_paired(spark):
     sets = {1: range(100), 2: range(100), 3: range(100), 4: range(8, 108), 5: range(60, 160), 6: [900], 7: [900] * 2}
     rows = [(key, member, None) for key, members in sets.items() for member in members] + [(8, None, 900)]
