@@ -34,18 +34,16 @@ def link_nearby(points: DataFrame, metres: float) -> DataFrame:
     ``x`` and ``y`` are longitude and latitude in degrees; distances are along great circles.
     """
     radius = _REACH / (2 * math.sin(metres / (2 * EARTH_RADIUS_M)))
-    placed = checkpoint(
-        points.selectExpr(
-            "*",
-            f"{radius!r}D * cos(radians(y)) * cos(radians(x)) AS u",
-            f"{radius!r}D * cos(radians(y)) * sin(radians(x)) AS v",
-            f"{radius!r}D * sin(radians(y)) AS w",
-        ).selectExpr("*", f"{_box(0)} AS cell")
-    )
+    # Positions are rounded to about the precision of a double on this sphere. A part of the last level
+    # then holds a single position, so that level leaves no doubt.
+    n_levels = math.ceil(math.log(2**52 / radius, _PARTS_PER_SIDE))
+    directions = ("cos(radians(y)) * cos(radians(x))", "cos(radians(y)) * sin(radians(x))", "sin(radians(y))")
+    steps = f"{_PARTS_PER_SIDE**n_levels}D"
+    positions = (f"rint({radius!r}D * {direction} * {steps}) / {steps} AS {axis}" for axis, direction in zip(_AXES, directions))
+    placed = checkpoint(points.selectExpr("*", *positions).selectExpr("*", f"{_box(0)} AS cell"))
 
     links, in_play, pairs = [], placed, _neighbouring_cells(placed)
-    # By the last level a part is as small as a double can resolve.
-    for level in range(math.ceil(math.log(2**52 / radius, _PARTS_PER_SIDE))):
+    for level in range(n_levels):
         compared = checkpoint(_compare(pairs, _summarize(in_play, level)))
         links.append(compared.where("is_linked").select("a", "b"))
         if compared.where("size(doubts) > 0").isEmpty():

@@ -6,7 +6,7 @@ so a visit's own label never has a say in its estimate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -26,22 +26,26 @@ SEED = 7
 
 COVERS = ("baresoilcover", "totalfoliarcover", "shrubcover", "grasscover")
 
-# What each feature can physically be, in percent, centimetres and metres. A typing slip far
-# outside would otherwise dominate a fit, so it counts as absent.
+FEATURES = (*COVERS, "meanheight", "elevation")
+
+# What each feature can physically be, in percent, centimetres and metres. Given as ``limits``, these
+# make a typing slip far outside count as absent instead of dominating a fit.
 PLAUSIBLE = {**dict.fromkeys(COVERS, (0, 100)), "meanheight": (0, 9998), "elevation": (-500, 9000)}
 
+Limits = Mapping[str, tuple[float, float]]
+
 
 def _split(
-    visits: DataFrame, label: str, features: Sequence[str], cutoff: date
+    visits: DataFrame, label: str, features: Sequence[str], cutoff: date, limits: Limits | None
 ) -> tuple[DataFrame | None, DataFrame]:
     """Training visits, or None if there are none, and the others, both with ``features``.
 
-    An absent value is replaced by the training mean and marked by a feature of its own.
+    An absent value is replaced by the training mean and marked by a feature of its own. Heights and
+    elevations have no upper bound, so they enter as logarithms.
     """
-    values = (
-        f"IF({name} BETWEEN {PLAUSIBLE[name][0]} AND {PLAUSIBLE[name][1]}, double({name}), NULL) AS {name}"
-        for name in features
-    )
+    tests = {name: f"{name} BETWEEN {low} AND {high}" for name, (low, high) in (limits or {}).items()}
+    scaled = {name: f"double({name})" if name in COVERS else f"sign({name}) * log1p(abs(double({name})))" for name in features}
+    values = (f"IF({tests.get(name, 'true')}, {value}, NULL) AS {name}" for name, value in scaled.items())
     is_training = f"coalesce({label} IS NOT NULL AND datevisited < DATE '{cutoff}', false)"
     rows = checkpoint(visits.selectExpr(KEY, label, *values, f"{is_training} AS is_training"))
     n_training, *means = (
@@ -55,10 +59,10 @@ def _split(
     return rows.where("is_training") if n_training else None, rows.where("NOT is_training")
 
 
-def predict_landcover(measured: DataFrame, raster: Raster, cutoff: date) -> DataFrame:
+def predict_landcover(measured: DataFrame, raster: Raster, cutoff: date, limits: Limits | None = None) -> DataFrame:
     """The raster's class beside a random forest's guess from field indicators and elevation."""
     visits = raster.sample(measured).withColumnRenamed("class_value", "raster_class")
-    training, others = _split(visits, "raster_class", list(PLAUSIBLE), cutoff)
+    training, others = _split(visits, "raster_class", FEATURES, cutoff, limits)
     if training is None:
         return others.selectExpr(KEY, "raster_class", "bigint(NULL) AS predicted_class")
     classes = StringIndexer(inputCol="raster_class", outputCol="label").fit(training)
@@ -69,14 +73,14 @@ def predict_landcover(measured: DataFrame, raster: Raster, cutoff: date) -> Data
     )
 
 
-def impute_bare_soil(measured: DataFrame, cutoff: date) -> DataFrame:
+def impute_bare_soil(measured: DataFrame, cutoff: date, limits: Limits | None = None) -> DataFrame:
     """The reported bare soil beside a ridge regression's estimate from the other indicators."""
-    features = [name for name in PLAUSIBLE if name != "baresoilcover"]
-    training, others = _split(measured.withColumnRenamed("baresoilcover", "reported"), "reported", features, cutoff)
+    features = [name for name in FEATURES if name != "baresoilcover"]
+    visits = measured.withColumnRenamed("baresoilcover", "reported")
+    training, others = _split(visits, "reported", features, cutoff, limits)
     if training is None:
         return others.selectExpr(KEY, "reported", "double(NULL) AS estimated")
-    training = training.selectExpr("features", "least(greatest(reported, 0), 100) AS label")
-    model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+    model = LinearRegression(labelCol="reported", solver="normal", regParam=0.01).fit(training)
     return model.transform(others).selectExpr(KEY, "reported", "least(greatest(prediction, 0), 100) AS estimated")
 
 
