@@ -5,22 +5,26 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotmill.model import CORE_TABLES
 from plotmill.operators.cleaning import utc_now
-from plotmill.plans import dictionary_history, enrich, load, maintenance, replicate, setup
+from plotmill.plans import dictionary_history, enrich, folders, load, maintenance, migration, replicate, setup
 from plotmill.queries.catalog import QUERIES
 from plotmill.session import build_session
 from plotmill.sinks.jdbc import Database
-from plotmill.sinks.warehouse import Warehouse
+from plotmill.sinks.warehouse import TARGET_FILE_BYTES, Warehouse
 from plotmill.sources import drop_folder
 from plotmill.sources.dataset import Dataset
 from plotmill.sources.dictionary import Dictionary, read_dictionary
 from plotmill.streaming.drop_watch import watch_drop_folder
 
+# The table in which a load of real folders says what became of each file.
+FILE_OUTCOMES = "file_outcomes"
+
 
 class Invocation:
     """The parsed arguments, and the inputs and outputs that they name."""
@@ -30,8 +34,13 @@ class Invocation:
         self.args = args
 
     def files(self) -> DataFrame:
-        read = drop_folder.read_archive if self.args.archive else drop_folder.read_folders
-        return read(self.spark, self.args.drop_folder)
+        if self.args.archive:
+            return drop_folder.read_archive(self.spark, self.args.drop_folder)
+        return folders.packet_files(self.listing)
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        return folders.register_folders(self.args.drop_folder, self.warehouse())
 
     def dictionary(self) -> Dictionary:
         return read_dictionary(self.spark, self.args.dictionary, self.args.which)
@@ -46,27 +55,33 @@ def _setup(run: Invocation) -> DataFrame:
 
 
 def _load(run: Invocation) -> DataFrame:
-    """Load the files that have not been loaded yet, and total the ledger."""
+    """Load the files that are new, changed or deleted, and total the ledger."""
     args, files = run.args, run.files()
-    options = load.LoadOptions(args.tables, args.load_time or utc_now(), strict=args.strict)
+    options = load.LoadOptions(args.tables, args.load_time or utc_now(), strict=args.strict, prune=args.prune)
     if args.reload:
         files = files.where(files.packet_id.isin(args.reload))
     ledger = load.load_packets(files, run.dictionary(), run.warehouse(), options, reload=bool(args.reload))
-    totals = (F.sum(name).alias(name) for name in ledger.columns if name.startswith("rows_"))
+    if not args.archive:
+        warehouse = run.warehouse()
+        warehouse.replace(FILE_OUTCOMES, folders.account_for_files(run.listing, warehouse, args.tables))
+        counts = warehouse.read(FILE_OUTCOMES).groupBy("outcome").count().collect()
+        print(f"Files, as listed in {FILE_OUTCOMES}:", ", ".join(f"{n} {outcome}" for outcome, n in sorted(counts)) or "none")
+    totals = (F.sum(name).alias(name) for name in load.COUNTS)
     return ledger.groupBy("table_name").agg(*totals).orderBy("table_name")
 
 
 def _watch(run: Invocation) -> None:
     """Load each packet when its ready marker lands."""
-    stream = drop_folder.stream_archive if run.args.archive else drop_folder.stream_folders
-    files = stream(run.spark, run.args.drop_folder, run.args.max_files)
-    watch_drop_folder(files, run.dictionary(), run.warehouse(), interval=run.args.every).awaitTermination()
+    args = run.args
+    watching = watch_drop_folder(args.drop_folder, run.dictionary(), run.warehouse(), interval=args.every, archive=args.archive)
+    watching.awaitTermination()
 
 
 def _enrich(run: Invocation) -> None:
     """Label the stored indicators with their regions and land cover."""
     maps = Dataset(run.spark, run.args.maps)
-    if not enrich.enrich_warehouse(run.warehouse(), maps.read("gis_polygons"), maps.raster()):
+    polygons = maps.read("gis_polygons")
+    if enrich.enrich_warehouse(run.warehouse(), polygons, maps.raster(), after_load=run.args.after_load) is None:
         print("There are no indicators to label.")
 
 
@@ -92,11 +107,25 @@ def _withdraw(run: Invocation) -> DataFrame:
         table.name for table in run.dictionary().values() if table.rules.is_child and load.is_loaded(warehouse, table)
     ]
     project_keys = warehouse.read(load.LEDGER).select("packet_id", "projectkey").distinct()
+    warehouse.delete(load.KEY_CLAIMS, project_keys.where(project_keys.projectkey == run.args.project).select("packet_id"))
     return maintenance.withdraw_project(warehouse, project_keys, run.args.project, children)
 
 
+def _migrate(run: Invocation) -> DataFrame:
+    """Give the stored tables the dictionary's names, order and types."""
+    return migration.migrate(run.warehouse(), run.dictionary())
+
+
+def _compact(run: Invocation) -> None:
+    """Merge the small files of stored tables."""
+    warehouse = run.warehouse()
+    for table in run.args.tables:
+        if warehouse.compact(table, run.args.target_mb * 2**20):
+            print(f"Compacted {table}. These folders can now be removed:", *warehouse.superseded(table), sep="\n")
+
+
 def _replicate(run: Invocation) -> None:
-    """Append the rows that a relational database lacks, header first."""
+    """Make a relational database equal to the warehouse, sending only what differs."""
     database = Database(run.spark, run.args.url, connections=run.args.connections)
     replicate.copy_to_database(run.warehouse(), database, run.dictionary().usable(run.args.tables))
 
@@ -108,7 +137,7 @@ def _query(run: Invocation) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     files, dictionary, warehouse, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    files.add_argument("--drop-folder", required=True, help="folder with one numbered folder per packet")
+    files.add_argument("--drop-folder", required=True, help="folder with one folder per packet")
     files.add_argument("--archive", action="store_true", help="the drop folder is a Parquet table of files")
     dictionary.add_argument("--dictionary", required=True, help="workbook, folder of workbooks or Parquet table")
     dictionary.add_argument("--which", type=int, default=0, help="which of a folder's workbooks to use, from 0")
@@ -131,10 +160,14 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--load-time", type=datetime.fromisoformat, help="default: now, in UTC")
     loading.add_argument("--strict", action="store_true", help="fail on bad data instead of setting it aside")
     loading.add_argument("--reload", nargs="+", type=int, metavar="PACKET", help="load these packets afresh")
+    loading.add_argument("--prune", action="store_true", help="remove the rows of packets that the folder no longer has")
     watching = command(_watch, files, dictionary, warehouse)
     watching.add_argument("--every", help="e.g. '5 minutes'; default: stop when all present files are handled")
-    watching.add_argument("--max-files", type=int, help="most files per batch")
-    command(_enrich, warehouse).add_argument("--maps", required=True, help="data folder with polygons and raster")
+    enriching = command(_enrich, warehouse)
+    enriching.add_argument("--maps", required=True, help="data folder with polygons and raster")
+    enriching.add_argument("--after-load", type=int, metavar="ID", help="label only the loads after this one")
+    command(_migrate, dictionary, warehouse)
+    command(_compact, warehouse, tables).add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20)
     command(_drift, dictionary, warehouse, tables)
     command(_publish, files, warehouse)
     command(_restore, files, warehouse)

@@ -1,4 +1,4 @@
-"""Cutting CSV text into blocks, records and cells.
+"""Cutting CSV text into records and cells.
 
 A quote opens a quoted cell only at the start of a cell, and an unclosed one runs to the end of
 the file. Every repeated group is possessive, so matching takes linear time and constant stack
@@ -11,32 +11,21 @@ from __future__ import annotations
 _QUOTED = r'"(?:[^"]+|"")*+'
 # A carriage return that ends no line is an ordinary character.
 _LONE_CR = r"\r(?!\n|\z)"
-_LINE_ENDS = r"(?:\r?\n)*+"
-_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|{_LONE_CR})++'
+LINE_ENDS = r"(?:\r?\n)*+"
+RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}"?|"|{_LONE_CR})++'
 _CELL_IN_TEXT = rf'(?:{_QUOTED}"?)?+(?:[^,\r\n]+|{_LONE_CR})*+'
 _CELL_AFTER_COMMA = rf',({_QUOTED}(?:"[^,]+)?|[^,]*)"?'
 
 
-def first_record(text: str) -> str:
-    """The first line that isn't empty, or null if there is none."""
-    return f"regexp_substr({text}, r'{_RECORD}')"
-
-
-def split_blocks(text: str, records_per_block: int) -> str:
-    """The text as pieces of whole records; every piece but the last is full."""
-    block = f"(?:{_RECORD}{_LINE_ENDS}){{1,{records_per_block}}}+"
-    return f"regexp_extract_all({text}, r'{block}', 0)"
-
-
 def split_records(text: str) -> str:
     """The records of the text, without line ends. Empty lines are not records."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    return f"regexp_extract_all({text}, r'{RECORD}', 0)"
 
 
 def column_of(text: str, position: str) -> str:
     """Every record's cell at ``position``, from 1, as written. This is far cheaper than splitting them."""
     before_count = f"(?:(?:{_CELL_IN_TEXT},){{"
-    after_count = f"}}+({_CELL_IN_TEXT}))?+(?:{_RECORD})?+{_LINE_ENDS}"
+    after_count = f"}}+({_CELL_IN_TEXT}))?+(?:{RECORD})?+{LINE_ENDS}"
     return f"regexp_extract_all({text}, concat(r'{before_count}', string({position} - 1), r'{after_count}'), 1)"
 
 

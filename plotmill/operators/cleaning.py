@@ -88,13 +88,13 @@ def distinct_sound_rows(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return count_copies(typed, columns).where("n_copies > 0").drop("n_rows")
 
 
-def sanitize_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Delete backslashes, line breaks and tabs from every text column not listed in ``keep``."""
+def sanitize_text(rows: DataFrame) -> DataFrame:
+    """Delete backslashes, line breaks and tabs from every text column."""
     return rows.withColumns(
         {
             name: F.expr(strip_control(quoted(name)))
             for name, data_type in rows.dtypes
-            if data_type == "string" and name not in keep
+            if data_type == "string"
         }
     )
 

@@ -17,9 +17,12 @@ KEY = "primarykey"
 HAS_KEY = f"{KEY} IS NOT NULL"
 
 
+def _names(rows: DataFrame) -> list[str]:
+    return [quoted(name) for name in rows.columns if name.lower() not in ("packet_id", KEY)]
+
+
 def _values(rows: DataFrame) -> str:
-    names = [name for name in rows.columns if name.lower() not in ("packet_id", KEY)]
-    return ", ".join(map(quoted, names))
+    return ", ".join(_names(rows))
 
 
 def latest_packets(rows: DataFrame) -> DataFrame:
@@ -39,20 +42,36 @@ def latest_row(rows: DataFrame) -> DataFrame:
 
 
 def settled(typed: DataFrame) -> DataFrame:
-    """The current row of each key that has exactly one."""
-    # Complementing the packet id reverses its order, so both extremes come from the highest packet.
-    row = f"struct({_values(typed)}) AS row"
-    extremes = (
+    """The current row of each key that has exactly one.
+
+    Rows are compared by a digest of 124 bits and each column is aggregated on its own, so only the
+    columns that a query goes on to use are shuffled.
+    """
+    # A hash skips nulls, so without the flags a value could pass for its neighbour's.
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in _names(typed))
+    digests = [f"CAST(xxhash64({half}, {parts}) >>> 2 AS decimal(19)) AS _half_{half}" for half in (0, 1)]
+    # With the packet id in the leading digits, both extremes of a digest come from the highest packet.
+    leading = f"CAST(packet_id AS decimal(19)) * {2**62}BD"
+    agreements = [f"max({leading} + _half_{half}) + max({leading} - _half_{half}) = 2 * max({leading})" for half in (0, 1)]
+    return (
         typed.where(HAS_KEY)
+        .selectExpr("*", *digests)
         .groupBy(KEY)
         .agg(
-            F.expr(f"max(struct(packet_id, {row})) AS greatest"),
-            F.expr(f"min(struct(~packet_id, {row})) AS least"),
+            F.expr(f"{' AND '.join(agreements)} AS _agrees"),
+            F.expr("max(packet_id) AS packet_id"),
+            *(F.expr(f"max_by({name}, packet_id) AS {name}") for name in _names(typed)),
         )
+        .where("_agrees")
+        .drop("_agrees")
     )
-    return extremes.where("greatest.row = least.row").select(
-        KEY, "greatest.packet_id", "greatest.row.*"
-    )
+
+
+def flag_first_loaded(stored: DataFrame, key: str = KEY) -> DataFrame:
+    """Add ``is_first``: of the loaded rows with its key, this one is from the lowest packet and record."""
+    place = "struct(packet_id, record_no)"
+    firsts = stored.groupBy(key).agg(F.expr(f"min({place}) AS _first"))
+    return lookup(stored, firsts, [key]).selectExpr("* EXCEPT (_first)", f"_first <=> {place} AS is_first")
 
 
 def offers(typed: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotmill.functions import wkb
-from plotmill.functions.text import literal, one_of, quoted
+from plotmill.functions.text import literal, one_of, quoted, strip_control
 from plotmill.model import GEOMETRY, LATITUDE, LONGITUDE, PROJECT_KEY, Field, Table
 from plotmill.operators import cleaning
 from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.operators.keys import flag_orphans
 from plotmill.operators.row_ids import with_serial
 from plotmill.session import run_together
+from plotmill.sinks.warehouse import clustered
 from plotmill.sources import csv_files, workbooks
 from plotmill.sources.csv_files import per_table
 from plotmill.storage import Scratch, checkpoint
@@ -70,8 +71,11 @@ class Scan:
             }
         )
 
-    def counts(self) -> DataFrame:
-        """Per packet and table with a file: whether it was readable and what became of its records."""
+    def counts(self, details: DataFrame | None = None) -> DataFrame:
+        """Per packet and table with a file: whether it was readable and what became of its records.
+
+        ``details`` has further columns for some packets and tables.
+        """
         files = self.files.selectExpr(*FILE, "problem IS NULL AS readable", "0L AS n_copies")
         tallies = {
             "readable": "bool_and(readable)",
@@ -82,11 +86,18 @@ class Scan:
             "rows_conflict": "count_if(fate = 'conflict')",
             "rows_loaded": "count_if(fate = 'accepted')",
         }
-        return (
-            union_all([files, self.records.select(*FILE, "n_copies", "fate")])
-            .groupBy(*FILE)
-            .agg(*(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()))
-        )
+        rows = [files, self.records.select(*FILE, "n_copies", "fate")]
+        if details is not None:
+            rows.append(details)
+            tallies |= {name: f"max({name})" for name in details.drop(*FILE).columns}
+        totals = union_all(rows).groupBy(*FILE).agg(*(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()))
+        return totals.where("readable IS NOT NULL")
+
+    def claims(self) -> DataFrame:
+        """The records that contended for a unique key, and whether each ``won`` it."""
+        keyed = _is_one_of([table for table in self.tables.values() if table.rules.is_unique])
+        contenders = self.records.where(f"{keyed} AND fate IN ('accepted', 'conflict') AND record_key IS NOT NULL")
+        return contenders.selectExpr(*FILE, "record_key", "fate = 'accepted' AS won")
 
     def rejects(self) -> DataFrame:
         """Unreadable files and records that were not accepted, each with the reason.
@@ -147,8 +158,9 @@ def assemble(
     scratch: Scratch,
     header: Table | None = None,
     unique_keys: bool = False,
-    taken_keys: DataFrame | None = None,
-    skip: DataFrame | None = None,
+    clean_keys_first: bool = False,
+    rivals: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> Assembly:
     """Read, type and judge the files of ``tables`` in every packet.
 
@@ -158,9 +170,11 @@ def assemble(
         scratch: Where the result is kept; it is valid for as long as that folder is.
         header: The parent table. Without it, orphans and records without a key are accepted.
         unique_keys: Whether tables that allow a key once are checked for conflicts.
-        taken_keys: ``table_name`` and ``record_key`` of keys that earlier loads have stored.
-        skip: ``packet_id`` and ``table_name`` of files to leave out. A skipped header file still
-            vouches for its packet's other files.
+        clean_keys_first: Whether those keys lose their control characters before that check.
+        rivals: ``table_name``, ``record_key`` and ``rank`` of other files' claims to such keys. A
+            claim beats the packets whose id is above its rank.
+        only: ``packet_id`` and ``table_name`` of the files to take. A header file that is left out
+            still vouches for its packet's other files.
     """
     to_read = list(dict.fromkeys([*tables, header] if header else tables))
     all_blocks, templates = run_together(
@@ -168,16 +182,21 @@ def assemble(
         [lambda: _store_blocks(files, to_read, scratch), lambda: checkpoint(workbooks.templates(files))],
     )
     blocks = all_blocks.where(_is_one_of(tables))
-    if skip is not None:
-        blocks = lookup(blocks, sized(skip), FILE, "left_anti")
+    if only is not None:
+        blocks = lookup(blocks, sized(only), FILE, "left_semi")
 
     template_keys = sized(templates.selectExpr("packet_id", "projectkey AS template_key"))
     records = _distinct_records(blocks, tables, template_keys)
     if header:
         records = _mark_orphans(records, tables, _sound_keys(all_blocks, header))
+        # Rows that may be stored are kept by packet, so that a correction touches few files.
+        records = clustered(records, "packet_id")
     records = _store_records(records, scratch)
     if unique_keys and (keyed := [table for table in tables if table.rules.is_unique]):
-        contested = _mark_conflicts(records.where(_is_one_of(keyed)).drop("serial"), taken_keys)
+        contested = records.where(_is_one_of(keyed)).drop("serial")
+        if clean_keys_first:
+            contested = contested.withColumn("record_key", F.expr(strip_control("record_key")))
+        contested = _mark_conflicts(contested, rivals)
         records = records.where(f"NOT {_is_one_of(keyed)}").unionByName(_store_records(contested, scratch))
     return Assembly({table.name: table for table in tables}, _listing(blocks), records, templates)
 
@@ -201,7 +220,7 @@ def _store_blocks(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -
         *FILE,
         "file_name",
         "problem",
-        "block_no",
+        "first_record",
         "block",
         *(f"{per_table(choices)} AS {slot}_position" for slot, choices in positions.items()),
     )
@@ -209,7 +228,7 @@ def _store_blocks(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -
 
 
 def _listing(blocks: DataFrame) -> DataFrame:
-    return blocks.where("block_no = 0").select(*FILE, "file_name", "problem")
+    return blocks.where("first_record = 0").select(*FILE, "file_name", "problem")
 
 
 def _typed_records(blocks: DataFrame, tables: Sequence[Table], per_packet: DataFrame | None = None) -> DataFrame:
@@ -267,10 +286,11 @@ def _mark_orphans(records: DataFrame, tables: Sequence[Table], parents: DataFram
     return _reject(records, "record_key IS NULL", "conflict")
 
 
-def _mark_conflicts(records: DataFrame, taken_keys: DataFrame | None) -> DataFrame:
-    """A free key goes to its first record in the lowest packet; the others conflict."""
+def _mark_conflicts(records: DataFrame, rivals: DataFrame | None) -> DataFrame:
+    """A key goes to its first record in the lowest packet, unless a rival outranks that; the others conflict."""
     key, place = ["table_name", "record_key"], "struct(packet_id, record_no)"
-    winners = records.where("fate = 'accepted'").groupBy(*key).agg(F.expr(f"min({place}) AS winner"))
-    if taken_keys is not None:
-        winners = winners.join(taken_keys, key, "left_anti")
+    bids = records.where("fate = 'accepted'").select(*key, "packet_id", "record_no")
+    if rivals is not None:
+        bids = bids.union(rivals.where("rank IS NOT NULL").selectExpr(*key, "rank", "0L"))
+    winners = bids.groupBy(*key).agg(F.expr(f"min({place}) AS winner"))
     return _reject(lookup(records, winners, key), f"NOT winner <=> {place}", "conflict").drop("winner")

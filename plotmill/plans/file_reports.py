@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotmill.functions import cells, csv_text, encodings
+from plotmill.functions import cells, csv_text
 from plotmill.functions.text import ascii_lower, literal
-from plotmill.model import WINDOWS_1252, Table
+from plotmill.model import UTF_8, WINDOWS_1252, Table
 from plotmill.operators.joins import lookup, spread, union_all
 from plotmill.operators.ordered import MEDIAN, OrderedGroups, after, with_middle_values
 from plotmill.plans.assemble import FILE, Assembly, Scan
 from plotmill.sinks.exports import read_json_lines, write_json_lines
-from plotmill.sources import csv_files
+from plotmill.sources import csv_chunks, csv_files, file_access
 from plotmill.sources.csv_files import per_table
 from plotmill.sources.drop_folder import table_files
 
 # A header file with no more columns than this is taken to be cut short.
 NARROW_HEADER_COLUMNS = 8
 
+_ASCII = bytes(range(128))
+_REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]*")
+
 
 def files_to_load(files: DataFrame, table_names: Iterable[str], log: DataFrame) -> DataFrame:
     """Table files that are ``new``, ``unfinished`` or ``changed`` since their last load."""
@@ -108,11 +112,9 @@ def column_drift(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     absent = f"""transform(
         filter(array_except(required, column_names), field -> NOT exists(column_names, name -> {alike})),
         field -> {finding("field", "'absent'", "string(NULL)")})"""
-    unmarked = table_files(files, [table.name for table in tables]).withColumn(
-        "file_bytes", F.expr(encodings.without_bom("file_bytes"))
-    )
+    named = table_files(files, [table.name for table in tables])
     return (
-        csv_files.with_text(unmarked, csv_files.expected_encoding(tables))
+        csv_files.with_column_names(named, csv_files.expected_encoding(tables))
         .selectExpr(
             "*",
             f"{per_table({table.name: names(table.fields) for table in tables})} AS fields",
@@ -124,23 +126,35 @@ def column_drift(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def audit_encodings(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Per table file, the encoding it should have and the one that its bytes suggest."""
+    chunk_bytes = file_access.CHUNK_BYTES
+
+    def examine(content: file_access.Content, file: dict) -> Iterator[tuple]:
+        def border(offset: int) -> int:
+            return offset and offset + _REST_OF_CHARACTER.match(content[offset : offset + 3]).end()
+
+        for offset in [file["offset"]] if "offset" in file else range(0, len(content) + 1, chunk_bytes):
+            chunk = content[border(offset) : border(offset + chunk_bytes)]
+            yield len(chunk.translate(None, _ASCII)), *(csv_chunks.is_valid(chunk, name) for name in (UTF_8, WINDOWS_1252))
+
+    named = table_files(files, [table.name for table in tables])
+    chunks = named if file_access.is_archive(named) else file_access.in_chunks(named, chunk_bytes)
+    detected = f"""CASE
+        WHEN sum(n_high) = 0 THEN 'ascii'
+        WHEN every(is_utf_8) THEN '{UTF_8}'
+        WHEN every(is_windows_1252) THEN '{WINDOWS_1252}'
+        ELSE 'unknown'
+    END"""
     return (
-        table_files(files, [table.name for table in tables])
-        .selectExpr("*", f"{encodings.count_high_bytes('file_bytes')} AS n_high_bytes")
-        .selectExpr(
-            "packet_id",
-            "file_name",
-            f"{csv_files.expected_encoding(tables)} AS expected",
-            f"{encodings.detect('file_bytes', 'n_high_bytes')} AS detected",
-            "n_high_bytes",
-        )
+        file_access.map_files(chunks, examine, "n_high bigint, is_utf_8 boolean, is_windows_1252 boolean")
+        .groupBy("packet_id", "file_name", F.expr(f"{csv_files.expected_encoding(tables)} AS expected"))
+        .agg(F.expr(f"{detected} AS detected"), F.expr("sum(n_high) AS n_high_bytes"))
         .selectExpr("*", "detected NOT IN ('ascii', expected) AS is_suspect")
     )
 
 
 def infer_types(files: DataFrame, table: Table) -> DataFrame:
     """The type that each column of each readable file would get from its content alone."""
-    blocks = spread(csv_files.readable_blocks(files, [table]), "packet_id", "block_no")
+    blocks = spread(csv_files.readable_blocks(files, [table]), "packet_id", "first_record")
     # The first line stays in, as record 0, so that a file without records still has its columns.
     columns = csv_files.to_records(blocks, with_first_line=True).selectExpr(
         "packet_id", "record_no", "cells", "posexplode(column_names) AS (position, column_name)"
@@ -175,8 +189,7 @@ def gate_on_width(files: DataFrame, file_name: str, json_folder: str) -> DataFra
     as record 0, so that a file without records keeps its columns.
     """
     chosen = files.where(f"file_name = {literal(file_name)}")
-    decoded = csv_files.with_text(chosen, literal(WINDOWS_1252))
-    blocks = spread(csv_files.to_blocks(decoded), "packet_id", "block_no")
+    blocks = spread(csv_files.to_blocks(chosen, literal(WINDOWS_1252)), "packet_id", "first_record")
     cell = cells.as_text(csv_text.unquote("get(cells, i)"))
     records = csv_files.to_records(blocks, with_first_line=True).selectExpr(
         "packet_id",

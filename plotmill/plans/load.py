@@ -1,42 +1,55 @@
-"""Loading packets into the warehouse, exactly once.
+"""Loading packets into the warehouse, and keeping it equal to one load of the folder as it now is.
 
-A run stores the header first, then the other tables and the quarantine, and the ledger last. A
-file in the ledger is complete and is never read again. Any other file is loaded from scratch, in
-place of whatever rows a stopped run left of it, so a load can always simply be run again.
+A run takes the files that are new, changed or deleted since their entry in the ledger. It stores
+the header first, then the other tables and the quarantine, and the ledger last, each in place of
+whatever those files had stored before. So a load that stopped can always simply be run again.
+
+A unique key belongs to the lowest packet that claims it. When a change takes a key from an unchanged
+file or leaves one to it, that file is loaded again too.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plotmill.functions.text import literal, quoted
-from plotmill.model import CORE_TABLES, HEADER, PROJECT_KEY, PROJECTS, Table
+from plotmill.functions.text import literal, one_of, quoted
+from plotmill.model import CORE_TABLES, HEADER, LOAD_TIME, PROJECTS, Table
 from plotmill.operators.cleaning import sanitize_text, timestamp_of, utc_now
-from plotmill.operators.joins import lookup, union_all
+from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.operators.keys import in_packets
 from plotmill.operators.row_ids import ids_from_serials, serial_runs
+from plotmill.plans import cross_check
 from plotmill.plans.assemble import FILE, Assembly, assemble
 from plotmill.plans.setup import table_schema
 from plotmill.session import run_together
-from plotmill.sinks.warehouse import Warehouse, load_ids_of
+from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.csv_files import per_table
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import table_files
+from plotmill.sources.drop_folder import STEM
+from plotmill.sources.file_access import is_archive
 from plotmill.storage import Scratch, checkpoint
 
 LEDGER = "load_ledger"
 QUARANTINE = "quarantine"
+KEY_CLAIMS = "key_claims"
+SEEN_FILES = "seen_files"
+BOOKKEEPING_TABLES = (LEDGER, QUARANTINE, KEY_CLAIMS, SEEN_FILES)
+
+COUNTS = ("rows_read", "rows_bad", "rows_duplicate", "rows_orphan", "rows_conflict", "rows_loaded")
 
-_LEDGER_SCHEMA = """packet_id bigint, table_name string, readable boolean, rows_read bigint,
-    rows_bad bigint, rows_duplicate bigint, rows_orphan bigint, rows_conflict bigint,
-    rows_loaded bigint, projectkey string, loaded_at timestamp_ntz, last_rid bigint"""
+_LEDGER_SCHEMA = f"""packet_id bigint, table_name string, readable boolean, {" bigint, ".join(COUNTS)} bigint,
+    projectkey string, loaded_at timestamp_ntz, last_rid bigint,
+    landed_at timestamp_ntz, size_bytes bigint, version bigint"""
+
+_LOG = logging.getLogger(__name__)
 
 
 class RejectedData(Exception):
@@ -52,14 +65,18 @@ class LoadOptions:
         load_time: Stamped on every stored row and ledger entry.
         drop_orphans: Set aside records whose key is on no sound header record of their packet.
         unique_keys: Store a key once in the header, the indicators and the projects.
-        strict: Store nothing, and fail, if a file is unreadable or a record is bad.
+        clean_keys_first: Judge those keys as they will be stored, without control characters.
+        strict: Store no record, and fail, if a file is unreadable or a record is bad.
+        prune: Take a packet that the folder no longer has for deleted, not for cleared away.
     """
 
     tables: Sequence[str] = CORE_TABLES
     load_time: datetime = field(default_factory=utc_now)
     drop_orphans: bool = True
     unique_keys: bool = True
+    clean_keys_first: bool = False
     strict: bool = False
+    prune: bool = False
 
 
 def create_ledger(warehouse: Warehouse) -> None:
@@ -78,35 +95,32 @@ def load_packets(
     options: LoadOptions | None = None,
     reload: bool = False,
 ) -> DataFrame:
-    """Load the drop folder's files that the ledger doesn't list, and return the whole ledger.
+    """Bring the warehouse up to date with the packets in ``files``, and return the whole ledger.
 
-    With ``reload``, listed files are loaded again too, in place of their earlier rows.
+    ``files`` has all files of each of its packets. Visits whose rows come out as before keep their
+    ``rid`` and load time. An archive records deletions, so where it lacks a file that was seen
+    before, or has an older version, it is out of date and that packet is left alone. With ``reload``
+    every offered file is loaded as it is, whatever the ledger says.
     """
     options = options or LoadOptions()
     tables = dictionary.usable(options.tables)
     needs_header = options.drop_orphans and any(table.name != PROJECTS for table in tables)
     header = dictionary.usable([HEADER])[0] if needs_header else None
-
     create_ledger(warehouse)
-    pending = table_files(files, options.tables).select(*FILE).distinct()
-    listed, closed_loads = None, set(warehouse.loads(LEDGER))
-    if closed_loads:
-        ledger = warehouse.read_loads(LEDGER)
-        if reload:
-            closed_loads -= set(load_ids_of(ledger.join(pending, FILE, "left_semi")))
-        else:
-            pending = checkpoint(pending.join(ledger, FILE, "left_anti"))
-            if pending.isEmpty():
-                return warehouse.read(LEDGER)
-            files, listed = in_packets(files, pending), ledger.select(*FILE).join(pending, "packet_id", "left_semi")
-
-    run = _Run(warehouse, warehouse.next_load_id(), options.load_time, pending, closed_loads)
-    taken_keys = run.stored_keys(tables) if options.unique_keys else None
-    with Scratch(warehouse.spark) as scratch:
-        assembly = assemble(files, tables, scratch, header, options.unique_keys, taken_keys, listed)
-        if options.strict:
-            _fail_on_bad_data(assembly)
-        run.store(assembly)
+    run = _Run(files, tables, header, warehouse, options, reload)
+
+    if not any(map(warehouse.parts, [SEEN_FILES, LEDGER, *options.tables])):
+        run.load(None)
+        return warehouse.read(LEDGER)
+
+    ledger = warehouse.read(LEDGER).where(one_of("table_name", options.tables))
+    listed = ledger.join(run.offered, "packet_id", "left_semi")
+    if options.prune:
+        listed = listed.union(ledger.join(files.select("packet_id"), "packet_id", "left_anti"))
+    run.load(checkpoint(cross_check.changed_files(run.offered, listed, reload)))
+    if options.unique_keys and warehouse.parts(KEY_CLAIMS):
+        misjudged = cross_check.misjudged_files(run.claims())
+        run.load(checkpoint(misjudged.join(run.offered.where("version IS NOT NULL"), FILE, "left_semi")))
     return warehouse.read(LEDGER)
 
 
@@ -115,75 +129,127 @@ def _fail_on_bad_data(assembly: Assembly) -> None:
         raise RejectedData(f"Packet {fault.packet_id}, table {fault.table_name}, {fault.reason}: {fault.detail}")
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Run:
-    """One load of the ``pending`` files. The ``closed_loads`` are known to hold none of their rows."""
-
+    files: DataFrame
+    tables: Sequence[Table]
+    header: Table | None
     warehouse: Warehouse
-    load_id: int
-    load_time: datetime
-    pending: DataFrame
-    closed_loads: set[int]
-
-    def stored_keys(self, tables: Sequence[Table]) -> DataFrame | None:
-        """The keys that other packets hold in the tables that allow a key once."""
-        taken = [
-            lookup(self.warehouse.read(table.name), self._packets(table), ["packet_id"], "left_anti").selectExpr(
-                f"{literal(table.name)} AS table_name", f"{quoted(table.rules.key)} AS record_key"
-            )
-            for table in tables
-            if table.rules.is_unique and is_loaded(self.warehouse, table)
-        ]
-        return union_all(taken) if taken else None
-
-    def store(self, assembly: Assembly) -> None:
+    options: LoadOptions
+    reload: bool
+
+    @cached_property
+    def offered(self) -> DataFrame:
+        """The versions of the files on offer, without packets that are out of date."""
+        offered = checkpoint(cross_check.offered_versions(self.files, self.options.tables))
+        if self.reload or not is_archive(self.files) or not self.warehouse.parts(SEEN_FILES):
+            return offered
+        seen = self.warehouse.read(SEEN_FILES)
+        outdated = checkpoint(cross_check.outdated_packets(offered, seen, self.options.tables))
+        if outdated.isEmpty():
+            return offered
+        _LOG.warning("%d packets are left alone, as later versions of them have been loaded.", outdated.count())
+        return checkpoint(offered.join(outdated, "packet_id", "left_anti"))
+
+    def claims(self) -> DataFrame:
+        return cross_check.ranked_claims(self.warehouse.read(KEY_CLAIMS), self.offered)
+
+    def load(self, pending: DataFrame | None) -> None:
+        """Load the ``pending`` packets and tables, or, into an empty warehouse, everything."""
+        files, rivals, stale = self.files, None, None
+        if pending is not None:
+            if pending.isEmpty():
+                return
+            settled = self.offered.join(pending, "packet_id", "left_semi").join(pending, FILE, "left_anti")
+            unread = settled.where(f"version IS NOT NULL AND table_name != '{HEADER}'").select(*FILE)
+            named = in_packets(files, pending).withColumn("table_name", F.expr(STEM))
+            files = lookup(named, sized(unread), FILE, "left_anti").drop("table_name")
+            if self.warehouse.parts(KEY_CLAIMS):
+                rivals = lookup(self.claims(), pending, FILE, "left_anti")
+            stale = pending if self._may_be_stored(pending) else None
+        if is_archive(files):
+            files = files.where("file_bytes IS NOT NULL")
+
+        options = self.options
+        with Scratch(self.warehouse.spark) as scratch:
+            checks = self.header, options.unique_keys, options.clean_keys_first, rivals
+            jobs = [partial(assemble, files, self.tables, scratch, *checks, only=pending), partial(self._note_seen, pending)]
+            assembly, _ = run_together(self.warehouse.spark, jobs)
+            if options.strict:
+                _fail_on_bad_data(assembly)
+            self._store(assembly, stale)
+
+    def _may_be_stored(self, pending: DataFrame) -> bool:
+        """Files are noted as seen before any row is stored, so the tables aren't searched for new packets."""
+        if not self.warehouse.parts(SEEN_FILES):
+            return True
+        return not self.warehouse.read(SEEN_FILES).join(pending, "packet_id", "left_semi").isEmpty()
+
+    def _note_seen(self, pending: DataFrame | None) -> None:
+        offered = self.offered if pending is None else self.offered.join(pending, "packet_id", "left_semi")
+        seen = offered.selectExpr("packet_id", "inline(files)")
+        self.warehouse.merge(SEEN_FILES, seen, seen.select("packet_id", "file_name"))
+
+    def _store(self, assembly: Assembly, stale: DataFrame | None) -> None:
         """Write the header, then the other tables, and only then the ledger."""
         runs = serial_runs(assembly.records.where("fate = 'accepted'"), "table_name")
         issued = self._issued_ids()
-        writes, last_rids = {}, {}
-        for name, table in assembly.tables.items():
-            own_runs = [run for run in runs if run.table_name == name]
-            after = max(issued.get(name, 0), self.warehouse.last_rid(name)) if table.rules.is_child else None
-            last_rids[name] = "0L" if after is None else f"{after + sum(run.n_rows for run in own_runs)}L"
-            writes[name] = partial(self._store_table, assembly, table, own_runs, after)
-
-        if HEADER in writes:
-            writes.pop(HEADER)()
-        quarantine = partial(self._put, QUARANTINE, assembly.rejects(), self.pending)
-        run_together(self.warehouse.spark, [quarantine, *writes.values()])
-        entries = (
-            assembly.counts()
-            .join(assembly.templates.select("packet_id", "projectkey"), "packet_id", "left")
-            .withColumns({"loaded_at": timestamp_of(self.load_time), "last_rid": F.expr(per_table(last_rids))})
-        )
-        self._put(LEDGER, entries, self.pending)
+
+        def store_table(table: Table) -> int:
+            own_runs = [run for run in runs if run.table_name == table.name]
+            after = max(issued.get(table.name, 0), self.warehouse.last_rid(table.name)) if table.rules.is_child else None
+            self._store_table(assembly, table, own_runs, after, stale)
+            return 0 if after is None else after + sum(run.n_rows for run in own_runs)
+
+        last_rids = {table.name: store_table(table) for table in self.tables if table.name == HEADER}
+        others = {table.name: partial(store_table, table) for table in self.tables if table.name != HEADER}
+        side_tables = [partial(self.warehouse.merge, QUARANTINE, assembly.rejects(), stale)]
+        if self.options.unique_keys and any(table.rules.is_unique for table in self.tables):
+            side_tables.append(partial(self.warehouse.merge, KEY_CLAIMS, assembly.claims(), stale))
+        last_rids |= zip(others, run_together(self.warehouse.spark, [*others.values(), *side_tables]))
+
+        versions = self.offered.where("version IS NOT NULL").drop("files")
+        entries = assembly.counts(versions).join(assembly.templates.select("packet_id", "projectkey"), "packet_id", "left")
+        stamps = {"loaded_at": timestamp_of(self.options.load_time), "last_rid": F.expr(per_table(last_rids))}
+        self.warehouse.merge(LEDGER, entries.withColumns(stamps), stale)
 
     def _issued_ids(self) -> dict[str, int]:
         """Per table, the last ``rid`` that a load gave out. Its row may have been deleted since."""
-        if not self.warehouse.loads(LEDGER):
+        if not self.warehouse.parts(LEDGER):
             return {}
         per_table_name = self.warehouse.read(LEDGER).groupBy("table_name")
         return dict(per_table_name.agg(F.expr("coalesce(max(last_rid), 0)")).collect())
 
-    def _store_table(self, assembly: Assembly, table: Table, runs: Sequence[Row], after: int | None) -> None:
-        rows = assembly.rows(table.name, self.load_time, "serial")
-        rows = rows.drop("serial") if after is None else ids_from_serials(rows, after, runs)
+    def _store_table(
+        self, assembly: Assembly, table: Table, runs: Sequence[Row], after: int | None, stale: DataFrame | None
+    ) -> None:
+        # Cleaning can make two unique keys one. The record's number then tells which came first.
+        rows = assembly.rows(table.name, self.options.load_time, "serial", *["record_no"] * table.rules.is_unique)
+        rows = sanitize_text(rows.drop("serial") if after is None else ids_from_serials(rows, after, runs))
         # The packet, and any stamp that the dictionary does not list, follow the declared columns.
         declared = table_schema(table)
         schema = StructType([*declared, *rows.drop(*declared.names).schema])
         if not self.warehouse.create(table.name, schema):
             self.warehouse.add_columns(table.name, schema)
-        if not runs and not self._open_loads(table.name):
-            return
-        # Projects are told apart by their exact key, so cleaning it could make two of them one.
-        rows = sanitize_text(rows, keep=[PROJECT_KEY] if table.name == PROJECTS else [])
-        self._put(table.name, rows, self._packets(table))
-
-    def _put(self, name: str, rows: DataFrame, stale: DataFrame) -> None:
-        self.warehouse.merge(name, rows, stale, self.load_id, search=self._open_loads(name))
-
-    def _open_loads(self, name: str) -> set[int]:
-        return self.warehouse.loads(name).keys() - self.closed_loads
 
-    def _packets(self, table: Table) -> DataFrame:
-        return self.pending.where(f"table_name = {literal(table.name)}").select("packet_id")
+        if stale is not None and self.warehouse.parts(table.name):
+            packets = stale.where(f"table_name = {literal(table.name)}")
+            stored, visit = in_packets(self.warehouse.read(table.name), packets), ["packet_id", table.rules.key]
+            changed = checkpoint(_changed_visits(stored, rows, visit, schema))
+            if not changed.isEmpty():
+                rows = lookup(rows, sized(changed), visit, "left_semi", nulls_match=True)
+                self.warehouse.merge(table.name, rows, changed)
+        elif runs:
+            self.warehouse.append(table.name, rows)
+
+
+def _changed_visits(stored: DataFrame, rows: DataFrame, visit: Sequence[str], schema: StructType) -> DataFrame:
+    """The visits whose stored rows and new rows differ, going by the sum of the rows' hashes."""
+    values = ", ".join(
+        f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})"
+        for column in schema
+        if column.name not in ("rid", LOAD_TIME)
+    )
+    hashed = f"CAST(xxhash64(to_json(struct({values}))) AS decimal(20))"
+    signed = (side.selectExpr(*visit, f"{sign}{hashed} AS _hash") for side, sign in ((stored, "-"), (rows, "+")))
+    return union_all(signed).groupBy(*visit).agg(F.sum("_hash").alias("_hash")).where("_hash != 0").drop("_hash")

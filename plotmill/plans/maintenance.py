@@ -21,10 +21,11 @@ from plotmill.operators.polygons import PolygonGrid
 from plotmill.operators.row_ids import assign_ids
 from plotmill.operators.visits import HAS_KEY, KEY
 from plotmill.session import metadata_frame, run_together
-from plotmill.sinks.warehouse import LOAD_ID, Warehouse
+from plotmill.sinks.warehouse import PART_NO, Part, Warehouse, clustered
 from plotmill.storage import checkpoint
 
 HEADER_QUARANTINE = "header_quarantine"
+MERGED_PACKETS = "header_packets"
 HEADER_HISTORY = "header_history"
 REGIONS = "visit_regions"
 
@@ -57,8 +58,13 @@ def upsert_headers(warehouse: Warehouse, header: DataFrame) -> DataFrame:
     """Merge typed header rows into the stored header; return the ``outcome`` per offered key.
 
     The highest packet that is of one mind about a key replaces the whole stored row. Rows without
-    a key, and rows that contradict another of their packet, go to the quarantine.
+    a key, and rows that contradict another of their packet, go to the quarantine. A packet is merged
+    once: replaying it later offers nothing, so it can't undo a correction.
     """
+    packets = header.select("packet_id").distinct()
+    if warehouse.parts(MERGED_PACKETS):
+        packets = sized(packets.join(warehouse.read(MERGED_PACKETS), "packet_id", "left_anti"))
+        header = lookup(header, packets, ["packet_id"], "left_semi")
     offers = checkpoint(visits.offers(header).select(KEY, "packet_id", *VISIT_FIELDS))
     refused = lookup(header, offers.select(KEY, "packet_id"), [KEY, "packet_id"], "left_anti")
     refused = refused.selectExpr("*", f"IF({HAS_KEY}, 'conflict', 'no key') AS reason")
@@ -69,10 +75,11 @@ def upsert_headers(warehouse: Warehouse, header: DataFrame) -> DataFrame:
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.merge(HEADER_QUARANTINE, refused, header.select("packet_id")),
+            lambda: warehouse.merge(HEADER_QUARANTINE, refused, packets),
             lambda: warehouse.merge(HEADER, incoming, incoming.select(KEY)),
         ],
     )
+    warehouse.append(MERGED_PACKETS, packets)
     outcome = f"IF(stored IS NULL, 'inserted', IF(stored = {_VISIT}, 'unchanged', 'updated'))"
     return incoming.join(stored, KEY, "left").selectExpr(KEY, f"{outcome} AS outcome")
 
@@ -96,7 +103,7 @@ def replace_resent(warehouse: Warehouse, table: str, typed: DataFrame) -> None:
     )
     winners = sized(winners.select(KEY, "packet_id"))
     rows = lookup(typed, winners, [KEY, "packet_id"], "left_semi").distinct()
-    warehouse.merge(table, rows, stale=winners.select(KEY))
+    warehouse.merge(table, clustered(rows, KEY), stale=winners.select(KEY))
     warehouse.append(_sends_table(table), sends.join(known, [KEY, "packet_id"], "left_anti"))
 
 
@@ -176,17 +183,15 @@ def withdraw_project(
     packets, lost_keys = sized(packets), sized(lost_keys)
 
     def withdraw(table: str) -> tuple:
-        marked = lookup(lookup(warehouse.read_loads(table), packets, ["packet_id"]), lost_keys, [KEY])
-        per_load = marked.groupBy(LOAD_ID).agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(withdrawn) AS n_withdrawn"),
-            F.expr("count_if(cascaded AND withdrawn IS NULL) AS n_cascaded"),
-        )
-        loads = per_load.collect()
-        if touched := [load[LOAD_ID] for load in loads if load.n_withdrawn or load.n_cascaded]:
-            kept = marked.where(F.col(LOAD_ID).isin(touched)).where("coalesce(withdrawn, cascaded) IS NULL")
-            warehouse.rewrite(table, kept.drop("withdrawn", "cascaded"), touched)
-        totals = (sum(load[name] for load in loads) for name in ("n_rows", "n_withdrawn", "n_cascaded"))
+        def marked(parts: Sequence[Part] | None = None) -> DataFrame:
+            return lookup(lookup(warehouse.read_parts(table, parts), packets, ["packet_id"]), lost_keys, [KEY])
+
+        goes = "coalesce(withdrawn, cascaded, false)"
+        *totals, numbers = marked().selectExpr(
+            "count(*)", "count(withdrawn)", "count_if(cascaded AND withdrawn IS NULL)", f"collect_set(IF({goes}, {PART_NO}, NULL))"
+        ).first()
+        if touched := [part for part in warehouse.parts(table) if part.part_no in set(numbers)]:
+            warehouse.rewrite(table, marked(touched).where(f"NOT {goes}").drop("withdrawn", "cascaded"), touched)
         return table, project, *totals, warehouse.read(table).count()
 
     report = run_together(warehouse.spark, [partial(withdraw, table) for table in children])

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotmill.functions.text import strip_control
 from plotmill.model import HEADER, PROJECTS
 from plotmill.operators.components import connected_components
 from plotmill.operators.joins import lookup, union_all
 from plotmill.operators.ordered import OrderedGroups, before, overall
 from plotmill.operators.polygons import PolygonGrid, in_layer
 from plotmill.operators.visits import HAS_KEY, KEY
-from plotmill.plans.load import LEDGER, QUARANTINE
+from plotmill.plans.load import KEY_CLAIMS, LEDGER
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.storage import checkpoint
 
@@ -26,20 +27,16 @@ def busiest_project(project_keys: DataFrame) -> str | None:
 def stored_projects(warehouse: Warehouse) -> DataFrame:
     """The loaded projects, with how many packets sent each and whether any of its plots is sound."""
     projects = warehouse.read(PROJECTS)
-    repeats = (
-        warehouse.read(QUARANTINE)
-        .where(f"table_name = '{PROJECTS}' AND reason = 'conflict'")
-        .selectExpr("record_key AS ProjectKey", "packet_id")
-    )
     senders = (
-        union_all([projects.select("ProjectKey", "packet_id"), repeats])
-        .groupBy("ProjectKey")
+        warehouse.read(KEY_CLAIMS)
+        .where(f"table_name = '{PROJECTS}'")
+        .groupBy(F.expr(f"{strip_control('record_key')} AS ProjectKey"))
         .agg(F.expr("count(DISTINCT packet_id) AS n_packets"))
     )
     with_plots = (
         warehouse.read(LEDGER)
         .where(f"table_name = '{HEADER}' AND rows_read > rows_bad")
-        .selectExpr("projectkey", "true AS has_header")
+        .selectExpr(f"{strip_control('projectkey')} AS projectkey", "true AS has_header")
         .distinct()
     )
     return (

@@ -29,18 +29,24 @@ ONLY_STORED = "pg_missing_in_sch"
 REQUIRED_NOTE = "required"
 GEOMETRY_NOTE = "geometry as hexadecimal well-known binary"
 
+# Several dictionary types share a column type, so a column's metadata says which it was declared as.
+DECLARED_TYPE = "declared_type"
+
 
 def table_schema(table: Table) -> StructType:
     """The stored columns of a dictionary table. A child table is keyed by a leading ``rid``."""
     columns = [f"rid bigint COMMENT '{REQUIRED_NOTE}'"] if table.rules.is_child else []
     for field in table.fields:
-        column = f"{quoted(field.name)} {field.stored_type}"
+        column = f"{quoted(field.name)} {field.stored_type if field.is_known else 'string'}"
         if field.is_geometry:
             column += f" COMMENT '{GEOMETRY_NOTE}'"
         elif field.name == table.rules.key and not table.rules.is_child:
             column += f" COMMENT '{REQUIRED_NOTE}'"
         columns.append(column)
-    return StructType.fromDDL(", ".join(columns))
+    schema = StructType.fromDDL(", ".join(columns))
+    for field in table.fields:
+        schema[field.name].metadata[DECLARED_TYPE] = field.data_type
+    return schema
 
 
 def create_tables(warehouse: Warehouse, dictionary: Dictionary) -> DataFrame:

@@ -5,105 +5,141 @@ Unlike a load, staging keeps every record and every column that a sender include
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotmill.functions import csv_text
 from plotmill.functions.cells import as_text
-from plotmill.functions.text import literal, quoted
+from plotmill.functions.text import literal, one_of, quoted
 from plotmill.operators.joins import union_all
-from plotmill.session import metadata_frame, run_together
-from plotmill.sinks.warehouse import Warehouse
+from plotmill.session import run_together
+from plotmill.sinks.warehouse import TARGET_FILE_BYTES, Warehouse
 from plotmill.sources import csv_files
 from plotmill.sources.dictionary import Dictionary
-from plotmill.storage import Scratch
+from plotmill.storage import Scratch, checkpoint
 
-# Column names come from the files, so a garbled first line must not be able to flood the plan.
-MAX_COLUMNS = 20_000
+STAGED_FILES = "staged_files"
 
-_OWN_COLUMNS = ("packet_id", "load_id", "write_no", "")
-_SUMMARY = "table_name string, column_name string, n_files bigint, n_rows bigint, n_filled bigint"
+# Names come from the files, so a garbled first line must not be able to flood the plan. Once a table
+# has this many columns, the cells under any further names go into one map column.
+MAX_COLUMNS = 500
+OTHER_CELLS = "other_cells"
+
+# Even a little data is divided into this many ranges of packets.
+MIN_RANGES = 4
+
+_OWN_COLUMNS = ("packet_id", OTHER_CELLS, "load_id", "part_no", "write_no", "")
 
 
 @dataclass(frozen=True)
 class StagedTable:
-    """What the next step needs: a table's folders, and how many new files named each column."""
+    """What the next step needs: a table's folders, and the senders' names that are columns there."""
 
     name: str
     folders: Sequence[str]
-    files_per_column: Mapping[str, int]
+    columns: Sequence[str]
 
 
 def stored_name(column: str) -> str:
     """A sender's column name, set apart from the columns that staging adds."""
-    return f"sender:{column}" if column.removeprefix("sender:") in _OWN_COLUMNS else column
+    return f"sender:{column}" if column.startswith("sender:") or column in _OWN_COLUMNS else column
 
 
 def stage_tables(files: DataFrame, dictionary: Dictionary, staging: Warehouse) -> list[StagedTable]:
     """Combine each table's readable files, matching columns by lower-cased name.
 
-    A table's files are divided by ranges of ``packet_id``, so reading one packet skips the rest.
-    A packet that was staged before has its rows replaced, and no other packet's.
+    A table's parts are ranges of ``packet_id``. A packet that was staged before loses its earlier
+    rows in every table, and only the ranges that held some are rewritten.
     """
     spark = staging.spark
     blocks = (
         csv_files.readable_blocks(files, list(dictionary.values()))
+        .where("problem IS NULL")
         .withColumn("column_names", F.expr("transform(column_names, name -> lower(name))"))
-        .select("packet_id", "table_name", "problem", "column_names", "block_no", "block")
+        .select("packet_id", "table_name", "column_names", "first_record", "block")
     )
+    packets = checkpoint(files.select("packet_id").distinct())
     with Scratch(spark) as scratch:
         blocks = scratch.keep(blocks, "table_name", row_group_bytes=csv_files.ROW_GROUP_BYTES)
-        blocks = blocks.where("problem IS NULL")
+        listed = blocks.where("first_record = 0").selectExpr(
+            "packet_id", "table_name", "explode(array_distinct(column_names)) AS column_name"
+        )
+        sizes = dict(blocks.groupBy("table_name").agg(F.expr("sum(octet_length(block))")).collect())
+        names = _commonest_names(listed)
         jobs = (
-            partial(_stage_table, staging, name, blocks.where(f"table_name = {literal(name)}"), columns)
-            for name, columns in _count_columns(blocks).items()
+            partial(_stage_table, staging, name, blocks, names.get(name, []), sizes.get(name, 0), packets)
+            for name in dictionary
+            if name in names or staging.exists(name)
         )
-        return run_together(spark, jobs)
+        staged = run_together(spark, jobs)
+        staging.merge(STAGED_FILES, listed, packets)
+        return staged
 
 
-def _count_columns(blocks: DataFrame) -> dict[str, dict[str, int]]:
-    named = blocks.where("block_no = 0").selectExpr(
-        "table_name", "explode(array_distinct(column_names)) AS column_name"
-    )
-    counts = named.groupBy("table_name", "column_name").count().take(MAX_COLUMNS + 1)
-    if len(counts) > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} different columns.")
-    by_table: dict[str, dict[str, int]] = {}
-    for table, column, n_files in sorted(counts):
-        by_table.setdefault(table, {})[column] = n_files
-    return by_table
+def _commonest_names(listed: DataFrame) -> dict[str, list[str]]:
+    """Per table, up to ``MAX_COLUMNS`` names, from the one that most files have."""
+    place = "row_number() OVER (PARTITION BY table_name ORDER BY count DESC, column_name) AS place"
+    commonest = listed.groupBy("table_name", "column_name").count().selectExpr("*", place).where(f"place <= {MAX_COLUMNS}")
+    in_order = F.expr("array_sort(collect_list(struct(place, column_name))).column_name")
+    return dict(commonest.groupBy("table_name").agg(in_order).collect())
 
 
 def _stage_table(
-    staging: Warehouse, name: str, blocks: DataFrame, columns: Mapping[str, int]
+    staging: Warehouse, name: str, blocks: DataFrame, names: Sequence[str], n_bytes: int, packets: DataFrame
 ) -> StagedTable:
+    stored = staging.schema(name).names if staging.exists(name) else []
+    known = [column.removeprefix("sender:") for column in stored if column not in _OWN_COLUMNS]
+    columns = list(dict.fromkeys([*known, *names]))[:MAX_COLUMNS]
     cells = {f"cell_{number}": column for number, column in enumerate(columns)}
     positions = {cell: f"array_position(column_names, {literal(column)})" for cell, column in cells.items()}
-    by_packet = blocks.repartitionByRange("packet_id", "block_no").sortWithinPartitions("packet_id")
-    rows = csv_files.pick_cells(csv_files.to_records(by_packet), positions).selectExpr(
-        "packet_id", *(f"{as_text(cell)} AS {quoted(stored_name(column))}" for cell, column in cells.items())
+    values = [f"{as_text(cell)} AS {quoted(stored_name(column))}" for cell, column in cells.items()]
+
+    by_packet = (
+        blocks.where(f"table_name = {literal(name)}")
+        .repartitionByRange(MIN_RANGES + n_bytes // TARGET_FILE_BYTES, "packet_id", "first_record")
+        .sortWithinPartitions("packet_id")
     )
+    if len(columns) == MAX_COLUMNS:
+        by_packet = _with_other_names(by_packet, columns)
+        cell = as_text(csv_text.unquote("get(cells, other.place)"))
+        values.append(f"map_from_arrays(others.name, transform(others, other -> {cell})) AS {OTHER_CELLS}")
+    rows = csv_files.pick_cells(csv_files.to_records(by_packet), positions).selectExpr("packet_id", *values)
     if not staging.create(name, rows.schema):
         staging.add_columns(name, rows.schema)
-    staging.merge(name, rows, stale=blocks.select("packet_id"))
-    return StagedTable(name, list(staging.loads(name).values()), columns)
-
-
-def summarize_staged(spark: SparkSession, tables: Sequence[StagedTable]) -> DataFrame:
-    """Read staged tables from their folders and count each column's rows and filled cells."""
+    staging.merge(name, rows, packets)
+    return StagedTable(name, [staging.folder_of(name, part) for part in staging.parts(name)], columns)
+
+
+def _with_other_names(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``others``: each name that is not among ``columns``, with the first place where it stands."""
+    in_order = "array_sort(transform(column_names, (name, place) -> struct(name, place)))"
+    is_other = f"NOT get(named, n - 1).name <=> each.name AND NOT {one_of('each.name', columns)}"
+    return (
+        blocks.selectExpr("*", f"explode(array({in_order})) AS named")
+        .selectExpr("*", f"filter(named, (each, n) -> {is_other}) AS others")
+        .drop("named")
+    )
 
-    def summary(table: StagedTable) -> DataFrame:
-        stored = {column: quoted(stored_name(column)) for column in table.files_per_column}
-        schema = ", ".join(f"{name} string" for name in stored.values())
-        counts = ", ".join(
-            f"struct({literal(table.name)}, {literal(column)}, {n_files}L, count(*), count({stored[column]}))"
-            for column, n_files in table.files_per_column.items()
-        )
-        rows = spark.read.schema(schema).parquet(*table.folders)
-        return rows.selectExpr(f"inline(array({counts}))").toDF(*empty.columns)
 
-    empty = metadata_frame(spark, [], _SUMMARY)
-    return union_all([empty, *map(summary, tables)])
+def summarize_staged(staging: Warehouse, tables: Sequence[StagedTable]) -> DataFrame:
+    """Read staged tables from their folders and count each column's files, rows and filled cells."""
+
+    def filled(table: StagedTable) -> DataFrame:
+        """Per column, its filled cells, and under a null name the table's rows."""
+        stored = {literal(column): quoted(stored_name(column)) for column in table.columns}
+        schema = ", ".join([*(f"{name} string" for name in stored.values()), f"{OTHER_CELLS} map<string, string>"])
+        rows = staging.spark.read.schema(schema).parquet(*table.folders)
+        counts = ", ".join(f"struct({column}, count({name}))" for column, name in (stored | {"NULL": "*"}).items())
+        others = rows.select(F.explode(OTHER_CELLS)).groupBy("key").agg(F.count("value"))
+        both = rows.selectExpr(f"inline(array({counts}))").union(others).toDF("column_name", "n_filled")
+        return both.withColumn("table_name", F.lit(table.name))
+
+    key = ["table_name", "column_name"]
+    named = staging.read(STAGED_FILES).groupBy(*key).agg(F.expr("count(*) AS n_files"))
+    counts = checkpoint(union_all([named.limit(0).toDF(*key, "n_filled"), *map(filled, tables)]))
+    sizes = counts.where("column_name IS NULL").selectExpr("table_name", "n_filled AS n_rows")
+    return named.join(sizes, "table_name").join(counts, key)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.queries import (
     cleaning,
+    database,
     dictionary,
     estimates,
     exports,
@@ -23,6 +24,7 @@ from plotmill.queries import (
 
 _MODULES = (
     loading,
+    database,
     files,
     dictionary,
     cleaning,

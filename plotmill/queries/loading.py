@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.model import CORE_TABLES, HEADER, INDICATORS, LOAD_TIME, PROJECT_KEY, PROJECTS
 from plotmill.operators.cleaning import lower_case_names
 from plotmill.operators.points import with_plain_geometry
-from plotmill.plans import audit, enrich, file_reports, load, projects, replicate, setup, staging, vegetation
-from plotmill.plans.assemble import Scan, assemble, scan
+from plotmill.plans import audit, enrich, file_reports, load, projects, setup, staging, vegetation
+from plotmill.plans.assemble import FILE, Scan, assemble, scan
 from plotmill.queries import RUN_TIME
-from plotmill.sinks.jdbc import Database
+from plotmill.session import run_together
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dataset import Dataset
 from plotmill.sources.staged import MEASURES
-from plotmill.storage import Scratch
+from plotmill.storage import Scratch, checkpoint
 
 
-def _scanned(data: Dataset, *names: str) -> Scan:
-    return scan(data.read("drop_files"), data.dictionary().usable(names), Scratch(data.spark))
+def _report_on(data: Dataset, names: Sequence[str], report: Callable[[Scan], DataFrame]) -> DataFrame:
+    with Scratch(data.spark) as scratch:
+        return checkpoint(report(scan(data.read("drop_files"), data.dictionary().usable(names), scratch)))
 
 
 def _loaded(data: Dataset, *names: str, **checks: bool) -> Warehouse:
@@ -34,9 +38,16 @@ def assemble_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Orphans stay and text is unchanged. Unreadable files and bad records go to a quarantine table.
     """
     data = Dataset(spark, data_dir)
-    assembly = assemble(data.read("drop_files"), data.dictionary().usable([name]), Scratch(spark))
-    Warehouse.fresh(spark).append(load.QUARANTINE, assembly.rejects())
-    return lower_case_names(assembly.rows(name, RUN_TIME))
+    with Scratch(spark) as scratch:
+        assembly = assemble(data.read("drop_files"), data.dictionary().usable([name]), scratch)
+        rows, _ = run_together(
+            spark,
+            [
+                lambda: checkpoint(lower_case_names(assembly.rows(name, RUN_TIME))),
+                lambda: Warehouse.fresh(spark).append(load.QUARANTINE, assembly.rejects()),
+            ],
+        )
+    return rows
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,7 +59,24 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ten core tables of every packet and account for each record, by packet and table."""
     ledger = _loaded(Dataset(spark, data_dir), *CORE_TABLES).read(load.LEDGER)
-    return ledger.drop("projectkey", "loaded_at", "last_rid")
+    return ledger.select(*FILE, "readable", *load.COUNTS)
+
+
+def reload_corrected_packet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all packets, then their corrections, and count per packet and table the rows that went and came."""
+    data = Dataset(spark, data_dir)
+    warehouse, dictionary = _loaded(data, *CORE_TABLES), data.dictionary()
+    before = {name: warehouse.read(name) for name in (*CORE_TABLES, load.LEDGER)}
+    ledger = load.load_packets(data.corrected_folder(), dictionary, warehouse, load.LoadOptions(load_time=RUN_TIME))
+    after = {name: warehouse.read(name) for name in CORE_TABLES}
+    quarantined = "rows_bad + rows_orphan + rows_conflict AS rows_quarantined"
+    return (
+        ledger.selectExpr(*FILE, "readable", "rows_read", quarantined)
+        .join(before[load.LEDGER].select(*FILE), FILE, "full")
+        .join(audit.compare_rows(dictionary.usable(CORE_TABLES), before, after), FILE, "left")
+        .fillna(0)
+        .fillna(False)
+    )
 
 
 def assemble_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +123,7 @@ def load_dust_deposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project stored once, with how many packets sent it and whether it has any plot."""
-    stored = projects.stored_projects(_loaded(Dataset(spark, data_dir), HEADER, PROJECTS))
+    stored = projects.stored_projects(_loaded(Dataset(spark, data_dir), HEADER, PROJECTS, clean_keys_first=True))
     return stored.select(
         "projectkey", "packet_id", "projectname", "curator", "startdate", "n_packets", "has_header", "dateloadedindb"
     )
@@ -110,20 +138,13 @@ def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return lower_case_names(warehouse.read(INDICATORS).select(*columns))
 
 
-def load_into_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Load headers and gaps, copy them to a database that enforces their keys, and read the gaps back."""
-    data, database = Dataset(spark, data_dir), Database.configured(spark, url)
-    names = [HEADER, "dataGap"]
-    replicate.copy_to_database(_loaded(data, *names), database, data.dictionary().usable(names))
-    return lower_case_names(database.read("dataGap"))
-
-
 def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the full load: per project and table, what would be set aside and why."""
     data = Dataset(spark, data_dir)
     tables = data.dictionary().usable(CORE_TABLES)
-    assembly = assemble(data.read("drop_files"), tables, Scratch(spark), header=tables[0], unique_keys=True)
-    return file_reports.rejections_by_project(assembly)
+    with Scratch(spark) as scratch:
+        assembly = assemble(data.read("drop_files"), tables, scratch, header=tables[0], unique_keys=True)
+        return checkpoint(file_reports.rejections_by_project(assembly))
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +156,12 @@ def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def nonempty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: for every packet, which core tables assemble to at least one row."""
     data = Dataset(spark, data_dir)
-    return file_reports.nonempty_tables(data.read("drop_files"), _scanned(data, *CORE_TABLES))
+    return _report_on(data, CORE_TABLES, partial(file_reports.nonempty_tables, data.read("drop_files")))
 
 
 def species_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per packet and visit, the species in four methods' files and those the inventory missed."""
-    return vegetation.species_lists(_scanned(Dataset(spark, data_dir), *vegetation.SPECIES_TABLES))
+    return _report_on(Dataset(spark, data_dir), vegetation.SPECIES_TABLES, vegetation.species_lists)
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +172,5 @@ def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every table's files as raw cells, then count each column from the stored folders."""
-    data = Dataset(spark, data_dir)
-    staged = staging.stage_tables(data.read("drop_files"), data.dictionary(), Warehouse.fresh(spark))
-    return staging.summarize_staged(spark, staged)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    return staging.summarize_staged(warehouse, staging.stage_tables(data.read("drop_files"), data.dictionary(), warehouse))

@@ -12,7 +12,7 @@ from plotmill.operators.polygons import PolygonGrid
 from plotmill.operators.visits import settled
 from plotmill.plans import maintenance, projects
 from plotmill.session import run_together
-from plotmill.sinks.warehouse import Warehouse
+from plotmill.sinks.warehouse import Warehouse, clustered
 from plotmill.sources.dataset import Dataset
 from plotmill.sources.staged import CHILD_TABLES, GAP, HEADER, HEIGHT, split_by_receipt
 from plotmill.storage import Scratch
@@ -71,7 +71,8 @@ def refresh_region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdraw_project(spark: SparkSession, data_dir: str, project: str | None = None) -> DataFrame:
     """Store the five tables, remove a project (by default the busiest), and count what went."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    run_together(spark, [partial(warehouse.append, staged.table.name, staged.raw) for staged in data.all_staged()])
+    stored = {staged.table.name: clustered(staged.raw, "packet_id") for staged in data.all_staged()}
+    run_together(spark, [partial(warehouse.append, name, rows) for name, rows in stored.items()])
     project = project or projects.busiest_project(data.project_keys())
     children = [table.name for table in CHILD_TABLES]
     return maintenance.withdraw_project(warehouse, data.project_keys(), project, children)

@@ -35,8 +35,7 @@ def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [partial(warehouse.append, table.name, data.staged(table).typed()) for table in (HEADER, INDICATORS)],
     )
-    enrich.enrich_warehouse(warehouse, data.read("gis_polygons"), data.raster())
-    labelled = enrich.with_landcover(warehouse.read(INDICATORS.name), data.raster())
+    labelled = enrich.enrich_warehouse(warehouse, data.read("gis_polygons"), data.raster())
     return lower_case_names(
         labelled.selectExpr("packet_id", "primarykey", *MEASURES, *enrich.REGION_LABELS, "class_name AS landcover")
     )

@@ -1,13 +1,16 @@
-"""Appending to, and reading from, a table of a relational database.
+"""Changing, and reading, tables of a relational database.
 
-Rows go in by column name, in chunks. A chunk is one task and one transaction, and the chunks are
-sent in *waves* of one per connection, so that a large cluster cannot swamp the database.
+One Spark job sends all rows of a change to a transit table, over a bounded number of connections so
+that a large cluster cannot swamp the database. The database then applies them from there by column
+name, committing chunk after chunk. So the number of Spark jobs does not grow with the rows, and a
+task that runs twice never touches the real table.
 """
 
 from __future__ import annotations
 
-import math
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -18,12 +21,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from plotmill import storage
 from plotmill.operators.cleaning import sanitize_text
-from plotmill.operators.row_ids import ids_from_serials, serial_runs, with_serial
 from plotmill.sinks.exports import CHUNK_ROWS
 
 URL_SETTING = "spark.plotmill.jdbc.url"
 
-# How often a wave is tried before its failure is raised.
+# How often the rows are sent before a failure is raised.
 ATTEMPTS = 3
 
 # Column types in standard SQL. Only text that must be indexed has a portable type.
@@ -37,7 +39,12 @@ _COLUMN_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
-_KEY_TEXT_TYPE = "VARCHAR(1000)"
+_KEY_TEXT_TYPE = "VARCHAR(2000)"
+_POINT_TYPE = "geometry(Point, 4326)"
+
+# Derby ignores trailing spaces when it compares. There, a text key is enforced on a generated twin
+# column that ends in a mark.
+_TWIN, _END_MARK = "_exact", "|"
 
 
 def _identifier(name: str) -> str:
@@ -50,11 +57,16 @@ def with_rid(schema: StructType) -> StructType:
 
 
 @dataclass(frozen=True)
-class Link:
-    """A foreign key: ``column`` holds primary keys of ``table``."""
+class Constraints:
+    """A table's primary ``key`` and ``unique`` columns, and the columns that hold ``points``.
+
+    ``parent`` pairs a column with the table whose primary keys it holds.
+    """
 
-    column: str
-    table: str
+    key: str = "rid"
+    unique: Sequence[str] = ()
+    parent: tuple[str, str] | None = None
+    points: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -81,95 +93,185 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:{folder.removeprefix('file:')};create=true")
 
-    def create_table(self, table: str, schema: StructType, key: str = "rid", parent: Link | None = None) -> bool:
-        """Create the table, with ``key`` as its primary key, unless it exists. Say whether it was."""
-        text_type = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        indexed = [key, parent.column] if parent else [key]
-
-        def definition(column: StructField) -> str:
-            types = _COLUMN_TYPES | {"string": _KEY_TEXT_TYPE if column.name in indexed else text_type}
-            return f"{_identifier(column.name)} {types[column.dataType.simpleString()]}"
-
-        parts = [*map(definition, schema), f"PRIMARY KEY ({_identifier(key)})"]
-        if parent:
-            parts.append(f"FOREIGN KEY ({_identifier(parent.column)}) REFERENCES {_identifier(parent.table)}")
-        with closing(self._connect()) as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-            while found.next():
-                if found.getString("TABLE_NAME") == table:
-                    return False
-            connection.createStatement().executeUpdate(f"CREATE TABLE {_identifier(table)} ({', '.join(parts)})")
-        return True
+    def table_definition(self, table: str, schema: StructType, rules: Constraints = Constraints()) -> str:
+        """The statement that creates the table. PostgreSQL needs PostGIS for points; elsewhere they are text."""
+        indexed = {rules.key, *rules.unique, *(rules.parent or ())[:1]}
+        enforced = {name: _identifier(self._enforced(schema, name)) for name in schema.names if name in indexed}
+        parts = [self._column_definition(column, column.name in indexed, column.name in rules.points) for column in schema]
+        parts += [
+            f"{twin} GENERATED ALWAYS AS ({_identifier(name)} || '{_END_MARK}')"
+            for name, twin in enforced.items()
+            if twin != _identifier(name)
+        ]
+        parts += [f"PRIMARY KEY ({enforced[rules.key]})", *(f"UNIQUE ({enforced[name]})" for name in rules.unique)]
+        if rules.parent:
+            parts.append(f"FOREIGN KEY ({enforced[rules.parent[0]]}) REFERENCES {_identifier(rules.parent[1])}")
+        return f"CREATE TABLE {_identifier(table)} ({', '.join(parts)})"
+
+    def create_table(self, table: str, schema: StructType, rules: Constraints = Constraints()) -> bool:
+        """Create the table and say so, or add to it the columns that it lacks."""
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            listed, present = connection.getMetaData().getColumns(None, connection.getSchema(), table, None), set()
+            while listed.next():
+                if listed.getString("TABLE_NAME") == table:
+                    present.add(listed.getString("COLUMN_NAME"))
+            if not present:
+                statement.executeUpdate(self.table_definition(table, schema, rules))
+                return True
+            for column in (column for column in schema if column.name not in present):
+                statement.executeUpdate(f"ALTER TABLE {_identifier(table)} ADD COLUMN {self._column_definition(column)}")
+            return False
 
     def append(self, table: str, rows: DataFrame, key: str | None = None, chunk_rows: int = CHUNK_ROWS) -> None:
         """Append sanitized rows, committing ``chunk_rows`` at a time. A chunk that fails is raised.
 
-        ``key`` names the rows' own primary key. Without one they get the table's next ``rid``
-        values, and the table is created if it is absent.
+        ``key`` names the rows' own primary key, and those that the table has are skipped. Without
+        one they get the table's next ``rid`` values, and the table is created if it is absent.
         """
-        stored = storage.checkpoint(with_serial(sanitize_text(rows)))
-        runs = serial_runs(stored)
-        numbered = ids_from_serials(stored, -1, runs, name="_place")
+        target, columns = _identifier(table), ", ".join(map(_identifier, rows.columns))
         if key is None:
             self.create_table(table, with_rid(rows.schema))
-            key, (_, last_rid) = "rid", self._bounds(table, "rid")
-            numbered = numbered.selectExpr("*", f"_place + {last_rid + 1} AS rid")
-
-        wave_rows = chunk_rows * self.connections
-        chunked = numbered.selectExpr(
-            "*", f"_place div {wave_rows} AS wave_no", f"int(_place % {wave_rows} div {chunk_rows}) AS chunk_no"
-        )
-        with storage.Scratch(self.spark) as scratch:
-            waves = scratch.keep(chunked.drop("_place"), "wave_no")
-            for wave_no in range(math.ceil(sum(run.n_rows for run in runs) / wave_rows)):
-                self._send(table, waves.where(f"wave_no = {wave_no}").drop("wave_no"), key)
-
-    def absent(self, table: str, rows: DataFrame, key: str = "rid") -> DataFrame:
-        """Those of the rows whose key the table does not hold at this moment."""
-        if key == "rid":
-            stored = self.read(table).where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
-        else:
-            stored = self.read(table, split_by="packet_id")
-        return storage.checkpoint(rows.join(stored.select(key), key, "left_anti"))
+            next_rid = self._bounds(table, "rid")[1] + 1
+        with self._in_transit(table, rows, key, chunk_rows) as transit:
+            for first, last in transit.chunks:
+                source = f"{columns} FROM {transit.name} WHERE {transit.among(first, last)}"
+                if key is None:
+                    transit.run(f'INSERT INTO {target} ("rid", {columns}) SELECT "row_no" + ({next_rid - first}), {source}')
+                    next_rid += last - first + 1
+                else:
+                    absent = f"NOT EXISTS (SELECT 1 FROM {target} WHERE {transit.same_key(target)})"
+                    transit.run(f"INSERT INTO {target} ({columns}) SELECT {source} AND {absent}")
+
+    def update(self, table: str, rows: DataFrame, key: str, chunk_rows: int = CHUNK_ROWS) -> None:
+        """Overwrite the rows' other columns in place, by primary key, so that references to them stay valid."""
+        target, columns = _identifier(table), [_identifier(name) for name in rows.columns if name != key]
+        with self._in_transit(table, rows, key, chunk_rows) as transit:
+            own_row = f"FROM {transit.name} WHERE {transit.same_key(target)}"
+            values = ", ".join(f"{column} = (SELECT {column} {own_row})" for column in columns)
+            for chunk in transit.chunks:
+                transit.run(f"UPDATE {target} SET {values} WHERE {transit.has_key(*chunk)}")
+
+    def delete(self, table: str, keys: DataFrame, chunk_rows: int = CHUNK_ROWS) -> None:
+        """Delete the rows whose primary key is in the one column of ``keys``."""
+        with self._in_transit(table, keys, keys.columns[0], chunk_rows) as transit:
+            for chunk in transit.chunks:
+                transit.run(f"DELETE FROM {_identifier(table)} WHERE {transit.has_key(*chunk)}")
 
     def read(self, table: str, split_by: str = "rid") -> DataFrame:
         """The whole table, read in parallel by ranges of an integer column."""
         low, high = self._bounds(table, split_by)
-        return self._reader(
-            dbtable=_identifier(table),
-            partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
+        rows = (
+            self.spark.read.format("jdbc")
+            .options(**self._settings, url=self.url, dbtable=_identifier(table))
+            .options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            .load(preferTimestampNTZ=True, fetchsize=CHUNK_ROWS)
         )
-
-    def _send(self, table: str, wave: DataFrame, key: str) -> None:
-        """Insert one wave.
-
-        A task that is lost just after its commit runs again and is refused by the primary key.
-        The next attempt then sends only what is still absent.
-        """
+        return rows.drop(*(name + _TWIN for name in rows.columns if self._is_derby))
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    @property
+    def _is_postgres(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
+    @property
+    def _settings(self) -> dict[str, str]:
+        """PostgreSQL takes a point's hexadecimal text for a geometry only if it is sent untyped."""
+        return ({"stringtype": "unspecified"} if self._is_postgres else {}) | self.properties
+
+    def _enforced(self, schema: StructType, name: str) -> str:
+        """The column on which a constraint for ``name`` stands."""
+        return name + _TWIN if self._is_derby and schema[name].dataType.simpleString() == "string" else name
+
+    def _column_definition(self, column: StructField, is_indexed: bool = False, is_point: bool = False) -> str:
+        if is_point and self._is_postgres:
+            return f"{_identifier(column.name)} {_POINT_TYPE}"
+        text_type = _KEY_TEXT_TYPE if is_indexed else "CLOB" if self._is_derby else "TEXT"
+        return f"{_identifier(column.name)} {(_COLUMN_TYPES | {'string': text_type})[column.dataType.simpleString()]}"
+
+    @contextmanager
+    def _in_transit(self, table: str, rows: DataFrame, key: str | None, chunk_rows: int) -> Iterator[_Transit]:
+        """Hold the sanitized rows in a new table with the column types of ``table``, and drop it afterwards."""
+        rows, name = sanitize_text(rows), f"transit_{uuid.uuid4().hex}"
+        enforced = key and self._enforced(rows.schema, key)
+        if enforced != key:
+            rows = rows.withColumn(enforced, F.concat(rows[key], F.lit(_END_MARK)))
+        with closing(self._connect()) as connection:
+            transit = _Transit(connection, _identifier(name), enforced and _identifier(enforced), chunk_rows)
+            columns = ", ".join(['CAST(0 AS BIGINT) AS "row_no"', *map(_identifier, rows.columns)])
+            transit.run(f"CREATE TABLE {transit.name} AS SELECT {columns} FROM {_identifier(table)} WITH NO DATA")
+            try:
+                for number, column in enumerate(filter(None, ['"row_no"', transit.key])):
+                    transit.run(f"CREATE UNIQUE INDEX {_identifier(f'{name}_{number}')} ON {transit.name} ({column})")
+                shared = rows.repartition(self.connections)
+                ordered = shared.sortWithinPartitions(shared[key].asc_nulls_last()) if key else shared
+                self._send(ordered.withColumn("row_no", F.monotonically_increasing_id()), transit)
+                yield transit
+            finally:
+                transit.run(f"DROP TABLE {transit.name}")
+
+    def _send(self, rows: DataFrame, transit: _Transit) -> None:
+        """A task that is lost just after its commit runs again and is refused. Then all is sent afresh."""
         for attempts_left in reversed(range(ATTEMPTS)):
-            writer = wave.repartitionById(self.connections, "chunk_no").drop("chunk_no").write
             try:
-                writer.option("batchsize", CHUNK_ROWS).jdbc(self.url, _identifier(table), "append", self.properties)
+                rows.write.option("batchsize", CHUNK_ROWS).jdbc(self.url, transit.name, "append", self._settings)
                 return
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
-                wave = self.absent(table, wave, key)
+                transit.run(f"DELETE FROM {transit.name}")
 
     def _connect(self):
         properties = self.spark._jvm.java.util.Properties()
-        properties.putAll(self.properties)
+        properties.putAll(self._settings)
         return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
     def _bounds(self, table: str, column: str) -> tuple[int, int]:
-        name = _identifier(column)
-        query = f"SELECT min({name}) AS low, max({name}) AS high FROM {_identifier(table)}"
-        low, high = self._reader(query=query).first()
-        return low or 0, high or 0
-
-    def _reader(self, **options) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self.properties)
-        return reader.load(url=self.url, preferTimestampNTZ=True, fetchsize=CHUNK_ROWS, **options)
+        with closing(self._connect()) as connection:
+            ends = (f"SELECT {end}({_identifier(column)}) FROM {_identifier(table)}" for end in ("min", "max"))
+            low, high = (_single_value(connection, query) or 0 for query in ends)
+        return low, high
+
+
+@dataclass(frozen=True)
+class _Transit:
+    """A table of rows on their way. Their ``row_no`` is consecutive within what one task sent."""
+
+    connection: object
+    name: str
+    key: str | None
+    chunk_rows: int
+
+    @property
+    def chunks(self) -> Iterator[tuple[int, int]]:
+        """The first and the last ``row_no`` of each chunk."""
+        last = -1
+        while (first := self._row_no("min", f'"row_no" > {last}')) is not None:
+            last = self._row_no("max", self.among(first, first + self.chunk_rows - 1))
+            yield first, last
+
+    def run(self, change: str) -> None:
+        """Execute a statement as a transaction of its own."""
+        with closing(self.connection.createStatement()) as statement:
+            statement.executeUpdate(change)
+
+    def among(self, first: int, last: int) -> str:
+        return f'"row_no" BETWEEN {first} AND {last}'
+
+    def same_key(self, target: str) -> str:
+        return f"{self.name}.{self.key} = {target}.{self.key}"
+
+    def has_key(self, first: int, last: int) -> str:
+        return f"{self.key} IN (SELECT {self.key} FROM {self.name} WHERE {self.among(first, last)})"
+
+    def _row_no(self, end: str, condition: str) -> int | None:
+        return _single_value(self.connection, f'SELECT {end}("row_no") FROM {self.name} WHERE {condition}')
+
+
+def _single_value(connection, query: str):
+    with closing(connection.createStatement()) as statement:
+        result = statement.executeQuery(query)
+        result.next()
+        return result.getObject(1)

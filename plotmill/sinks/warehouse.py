@@ -1,20 +1,22 @@
-"""The warehouse: a catalog database of Parquet tables, partitioned by load.
+"""The warehouse: a catalog database of Parquet tables, each divided into parts of bounded size.
 
 Parquet tables have no UPDATE, DELETE or MERGE, and overwriting one in place loses it if the job
-dies. So every change goes to a new folder, and the affected partitions are then pointed at it::
+dies. So a change writes new folders in place of the parts that it touches::
 
-    <location>/<table>/write_no=<n>/load_id=<id>/part-*.parquet
+    <location>/<table>/write_no=<n>/load_id=<id>/part_no=<k>/part-*.parquet
 
-A write counts once Spark has left its ``_SUCCESS`` marker, and a load's latest write wins. Each
-change is therefore all or nothing, running readers keep their files, and a session whose catalog
-is empty finds the tables again. Nothing is deleted here; ``superseded`` lists what an operator
-may remove. One job at a time may write to a table.
+and then leaves a note that lists the table's columns and parts. The latest note is the table. Each
+change is therefore all or nothing, running readers keep their files, no job has to list old folders,
+and a session whose catalog is empty finds the tables again. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,37 @@ from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.session import metadata_frame
 
 LOAD_ID = "load_id"
+PART_NO = "part_no"
+
+# A part has rows of one task only, and at most two to the power of this many.
+PART_ROW_BITS = 22
+
+TARGET_FILE_BYTES = 128 * 2**20
+
+# A part's number has that of its write in the bits from here on.
+_WRITE_SHIFT = 36
+
+
+class Part(NamedTuple):
+    """A folder of a table. One that compaction made has the size that it aimed at in ``packed_for``."""
+
+    load_id: int
+    part_no: int
+    n_files: int
+    n_bytes: int
+    packed_for: int = 0
+
+
+@dataclass(frozen=True)
+class _Note:
+    number: int
+    schema: StructType
+    parts: tuple[Part, ...] = ()
+    last_load: int = 0
 
 
 def _number(path: str, label: str) -> int:
-    return int(path.rpartition(f"/{label}=")[2].partition("/")[0])
+    return int(path.rpartition(f"{label}=")[2].partition("/")[0])
 
 
 class Warehouse:
@@ -42,7 +71,8 @@ class Warehouse:
         placed = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placed}")
         self.location = location or unquote(spark.catalog.getDatabase(database).locationUri)
-        self._attached: set[str] = set()
+        self._notes: dict[str, _Note] = {}
+        self._own_folders = storage.OwnFolders(spark)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -55,94 +85,80 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. On first use its catalog entry is brought up to date."""
-        if table in self._attached:
-            return True
-        loads = self.loads(table)
-        if self.spark.catalog.tableExists(self.name_of(table)):
-            # Only the last write can have stopped between storing its files and publishing them.
-            last = max((_number(path, "write_no") for path in loads.values()), default=0)
-            pending = {load: path for load, path in loads.items() if _number(path, "write_no") == last}
-            self._publish(table, pending, moved=pending)
-        elif notes := storage.list_paths(self.spark, f"{self._folder(table)}/_columns_*.json"):
-            self._register(table, StructType.fromJson(json.loads(storage.read_note(self.spark, max(notes)))))
-            self._publish(table, loads)
-        else:
-            return False
-        self._attached.add(table)
-        return True
+        return self._note(table) is not None or self.spark.catalog.tableExists(self.name_of(table))
 
     def create(self, table: str, schema: StructType) -> bool:
         """Create an empty table unless it exists, and say whether it was created."""
         if self.exists(table):
             return False
-        self._register(table, schema)
+        self._commit(table, None, _Note(1, schema.toNullable()))
         return True
 
     def schema(self, table: str) -> StructType:
-        """The table's columns as the catalog has them, without the partition column."""
-        if not self.exists(table):
-            raise LookupError(f"There is no table {self.name_of(table)}.")
-        fields = self.spark.table(self.name_of(table)).schema
-        if LOAD_ID not in fields.names:
-            raise ValueError(f"{self.name_of(table)} is not partitioned by {LOAD_ID}, so it is no warehouse table.")
-        return StructType([field for field in fields if field.name != LOAD_ID])
+        """The table's columns, without the two that it is partitioned by."""
+        if note := self._note(table):
+            return StructType([*note.schema])
+        if self.exists(table):
+            raise ValueError(f"{self.name_of(table)} was not created by this library.")
+        raise LookupError(f"There is no table {self.name_of(table)}.")
 
     def add_columns(self, table: str, schema: StructType) -> list[str]:
         """Add the columns that the table lacks. Stored rows are not rewritten; they read null."""
-        stored = self.schema(table)
-        present = {name.lower() for name in stored.names}
-        absent = StructType([field for field in schema if field.name.lower() not in present])
-        if absent.names:
-            self._note_columns(table, StructType([*stored, *absent]))
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({absent.toNullable().toDDL()})")
-        return absent.names
-
-    def loads(self, table: str) -> dict[int, str]:
-        """The folder that now holds each of the table's loads."""
-        markers = storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*/_SUCCESS")
-        finished = {_number(path, "write_no") for path in markers}
-        folders = sorted(self._load_folders(table), key=lambda path: _number(path, "write_no"))
-        return {_number(path, LOAD_ID): path for path in folders if _number(path, "write_no") in finished}
-
-    def next_load_id(self) -> int:
-        """A load id that no table has used, not even in a run that stopped."""
-        return 1 + max((_number(path, LOAD_ID) for path in self._load_folders("*")), default=0)
+        present, note = {name.lower() for name in self.schema(table).names}, self._note(table)
+        if absent := [field for field in schema.toNullable() if field.name.lower() not in present]:
+            self._commit(table, note, replace(note, number=note.number + 1, schema=StructType([*note.schema, *absent])))
+        return [field.name for field in absent]
+
+    def parts(self, table: str) -> tuple[Part, ...]:
+        """The parts that now hold the table's rows. An empty or absent table has none."""
+        note = self._note(table)
+        return note.parts if note else ()
+
+    def parts_of(self, table: str, rows: DataFrame) -> list[Part]:
+        """The parts that some rows of ``read_parts`` come from."""
+        numbers = {number for (number,) in rows.select(PART_NO).distinct().collect()}
+        return [part for part in self.parts(table) if part.part_no in numbers]
+
+    def folder_of(self, table: str, part: Part) -> str:
+        write = f"{self._folder(table)}/write_no={part.part_no >> _WRITE_SHIFT}"
+        return f"{write}/{LOAD_ID}={part.load_id}/{PART_NO}={part.part_no}"
+
+    def next_load_id(self, table: str) -> int:
+        note = self._note(table)
+        return 1 + (note.last_load if note else 0)
 
     def last_rid(self, table: str) -> int:
         """The highest stored ``rid``, or 0. Ids grow with the loads, so only the newest are read."""
-        if not self.exists(table):
-            return 0
-        for load in sorted(self.loads(table), reverse=True):
-            if last := self.read_loads(table, [load]).selectExpr("max(rid)").first()[0]:
+        parts = self.parts(table)
+        for load in sorted({part.load_id for part in parts}, reverse=True):
+            newest = self.read_parts(table, [part for part in parts if part.load_id == load])
+            if last := newest.selectExpr("max(rid)").first()[0]:
                 return last
         return 0
 
     def superseded(self, table: str) -> list[str]:
         """Folders that no longer belong to the table, and can go once their readers finish."""
-        return sorted(set(self._load_folders(table)) - set(self.loads(table).values()))
+        folders = storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*/{LOAD_ID}=*/{PART_NO}=*")
+        return sorted(set(folders) - {self.folder_of(table, part) for part in self.parts(table)})
 
     def read(self, table: str) -> DataFrame:
         """The table's rows as they are now; later writes don't change the DataFrame."""
-        return self.read_loads(table).drop(LOAD_ID)
-
-    def read_loads(self, table: str, load_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given loads, or of all, with their ``load_id``."""
-        schema = self.schema(table).add(LOAD_ID, "long")
-        loads = self.loads(table)
-        wanted = loads.keys() if load_ids is None else loads.keys() & set(load_ids)
-        if not wanted:
-            return self.spark.table(self.name_of(table)).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder(table))
-        return reader.parquet(*(loads[load] for load in sorted(wanted))).drop("write_no")
+        return self.read_parts(table).drop(LOAD_ID, PART_NO)
+
+    def read_parts(self, table: str, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all, with their ``load_id`` and ``part_no``."""
+        reader = self.spark.read.schema(self.schema(table).add(LOAD_ID, "long").add(PART_NO, "long"))
+        folders = [self.folder_of(table, part) for part in (self.parts(table) if parts is None else parts)]
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self._folder(table)).parquet(*folders).drop("write_no")
 
     def append(self, table: str, rows: DataFrame, load_id: int | None = None) -> None:
         """Store rows by column name as one load, creating the table from them if it is absent.
 
         Repeating a ``load_id`` replaces that load, which makes a retried append harmless.
         """
-        load_id = self.next_load_id() if load_id is None else load_id
-        self.rewrite(table, rows.selectExpr("*", f"{load_id}L AS {LOAD_ID}"), [load_id])
+        self.merge(table, rows, None, load_id)
 
     def save_new(self, table: str, rows: DataFrame) -> None:
         """Store rows as a new table. If the table exists, fail and leave it untouched."""
@@ -152,95 +168,170 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if it is absent."""
-        load_ids = sorted(self.loads(table)) or [self.next_load_id()]
-        self.rewrite(table, rows.selectExpr("*", f"{load_ids[-1]}L AS {LOAD_ID}"), load_ids)
-
-    def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        stale: DataFrame,
-        load_id: int | None = None,
-        search: Iterable[int] | None = None,
+        self.rewrite(table, rows.selectExpr("*", f"{self.next_load_id(table)}L AS {LOAD_ID}"), self.parts(table))
+
+    def merge(self, table: str, rows: DataFrame, stale: DataFrame | None, load_id: int | None = None) -> None:
+        """In one step, drop the stored rows whose key is in ``stale`` and add ``rows`` as one load.
+
+        The columns of ``stale`` are the key, and nulls are equal. Only parts that hold such a key are rewritten, so it
+        pays to store rows that are ``clustered`` by it.
+        """
+        load_id = self.next_load_id(table) if load_id is None else load_id
+        frames = [rows.selectExpr("*", f"{load_id}L AS {LOAD_ID}")]
+        replaced = [part for part in self.parts(table) if part.load_id == load_id]
+        others = [part for part in self.parts(table) if part.load_id != load_id]
+        if others and stale is not None:
+            touched, survivors = self._without(table, others, stale)
+            frames, replaced = [*frames, survivors], [*replaced, *touched]
+        self.rewrite(table, union_all(frames), replaced)
+
+    def delete(self, table: str, stale: DataFrame) -> None:
+        """Drop the stored rows whose key is in ``stale``."""
+        if self.parts(table):
+            touched, survivors = self._without(table, self.parts(table), stale)
+            if touched:
+                self.rewrite(table, survivors, touched)
+
+    def rewrite(
+        self, table: str, rows: DataFrame, replaced: Iterable[Part], schema: StructType | None = None, packed_for: int = 0
     ) -> None:
-        """In one step, drop the stored rows whose key is in ``stale`` and add ``rows``.
+        """Store ``rows``, which carry their ``load_id``, in place of the ``replaced`` parts.
 
-        The columns of ``stale`` are the key. Only loads that hold such a key are rewritten, and
-        ``search`` can narrow down which loads are examined for one.
+        With a ``schema``, the table takes on those columns in the same step.
         """
-        load_id = self.next_load_id() if load_id is None else load_id
-        parts = [rows.selectExpr("*", f"{load_id}L AS {LOAD_ID}")]
-        candidates = self.loads(table).keys() - {load_id}
-        if search is not None:
-            candidates &= set(search)
-        touched = []
-        if candidates:
-            keys = sized(stale.distinct())
-            hits = lookup(self.read_loads(table, candidates), keys, keys.columns, "left_semi")
-            touched = load_ids_of(hits)
-        if touched:
-            parts.append(lookup(self.read_loads(table, touched), keys, keys.columns, "left_anti"))
-        self.rewrite(table, union_all(parts), [load_id, *touched])
-
-    def rewrite(self, table: str, rows: DataFrame, load_ids: Sequence[int]) -> None:
-        """Make ``rows``, which carry their ``load_id``, the content of the listed loads."""
-        schema = self.schema(table) if self.exists(table) else rows.drop(LOAD_ID).schema
-        conformed = _conform(rows, StructType([*schema]).add(LOAD_ID, "long"))
-        earlier = self.loads(table)
-        taken = storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*")
-        write_no = 1 + max((_number(path, "write_no") for path in taken), default=0)
-        folder = f"{self._folder(table)}/write_no={write_no}"
-        written = {load: f"{folder}/{LOAD_ID}={load}" for load in load_ids}
-        # A load that ends up without rows still needs a folder to take its old one's place.
-        for path in written.values():
-            storage.make_folder(self.spark, path)
-        writer = conformed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="append", partitionBy=LOAD_ID)
-        if table not in self._attached:
-            self._register(table, schema)
-        self._publish(table, written, moved=earlier.keys() & written.keys())
+        if schema is None:
+            schema = self.schema(table) if self.exists(table) else rows.drop(LOAD_ID, PART_NO).schema
+        earlier = self._note(table)
+        note = earlier or _Note(0, schema)
+        # A write that stopped leaves a folder behind, whose number is not used again.
+        folders = (f"{self._folder(table)}/write_no={number}" for number in count(note.number + 1))
+        folder = next(folder for folder in folders if not storage.exists(self.spark, folder))
+        in_write = "spark_partition_id()" if packed_for else f"(monotonically_increasing_id() >> {PART_ROW_BITS})"
+        conformed = _conform(rows.drop(PART_NO), StructType([*schema]).add(LOAD_ID, "long"))
+        numbered = conformed.selectExpr("*", f"{_number(folder, 'write_no') << _WRITE_SHIFT}L + {in_write} AS {PART_NO}")
+        self._own_folders.write(numbered, folder, [LOAD_ID, PART_NO])
+
+        written = [
+            Part(_number(path, LOAD_ID), _number(path, PART_NO), len(sizes), sum(sizes), packed_for)
+            for path, sizes in storage.file_sizes(self.spark, f"{folder}/{LOAD_ID}=*/{PART_NO}=*/part-*").items()
+        ]
+        gone = set(replaced)
+        parts = (*(part for part in note.parts if part not in gone), *written)
+        last_load = max([note.last_load, *(part.load_id for part in written)])
+        self._commit(table, earlier, _Note(note.number + 1, schema.toNullable(), parts, last_load))
+
+    def pack(self, table: str, parts: Sequence[Part], target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite some parts as files of about ``target_bytes``, all in the latest of their loads.
+
+        Files are divided by ranges of ``packet_id``, if there is one, so later merges stay narrow.
+        """
+        n_files = max(1, round(sum(part.n_bytes for part in parts) / target_bytes))
+        rows = self.read_parts(table, parts)
+        if "packet_id" in rows.columns:
+            order = ["packet_id", "rid" if "rid" in rows.columns else PART_NO]
+            rows = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        else:
+            rows = rows.repartition(n_files)
+        latest = f"{max(part.load_id for part in parts)}L AS {LOAD_ID}"
+        self.rewrite(table, rows.drop(LOAD_ID).selectExpr("*", latest), parts, packed_for=target_bytes)
+
+    def compact(self, table: str, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+        """Merge the files of under half ``target_bytes``, changing no row, and say whether any were.
+
+        Replaced files are removed if this object wrote them, which ends DataFrames read before.
+        Those of other runs may still have readers, and stay among the ``superseded``.
+        """
+        small = [part for part in self.parts(table) if 2 * part.n_bytes < target_bytes * part.n_files]
+        if sum(part.n_files for part in small) < 2 or all(part.packed_for >= target_bytes for part in small):
+            return False
+        self.pack(table, small, target_bytes)
+        for part in small:
+            self._own_folders.remove_if_own(self.folder_of(table, part))
+        return True
 
     def columns(self, tables: Iterable[str]) -> DataFrame:
         """The catalog's listing of the columns of those of the tables that exist."""
         listed = (
             (table, number, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
             for table in filter(self.exists, tables)
-            for number, field in enumerate(self.schema(table), start=1)
+            for number, field in enumerate(self._catalog_schema(table), start=1)
         )
         ddl = "table_name string, column_no int, column_name string, data_type string, comment string"
         return metadata_frame(self.spark, listed, ddl)
 
+    def _without(self, table: str, parts: Sequence[Part], stale: DataFrame) -> tuple[list[Part], DataFrame]:
+        """Those of the parts that hold a stale key, and their other rows."""
+        keys = sized(stale.distinct())
+        touched = self.parts_of(table, lookup(self.read_parts(table, parts), keys, keys.columns, "left_semi", nulls_match=True))
+        return touched, lookup(self.read_parts(table, touched), keys, keys.columns, "left_anti", nulls_match=True)
+
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table.lower()}"
 
-    def _load_folders(self, table: str) -> list[str]:
-        return storage.list_paths(self.spark, f"{self._folder(table)}/write_no=*/{LOAD_ID}=*")
-
-    def _note_columns(self, table: str, schema: StructType) -> None:
-        """Keep the columns beside the data, for an empty catalog. They only grow, so the widest note wins."""
-        storage.write_note(self.spark, f"{self._folder(table)}/_columns_{len(schema):06}.json", schema.json())
-
-    def _register(self, table: str, schema: StructType) -> None:
-        self._note_columns(table, schema)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toNullable().toDDL()}, {LOAD_ID} bigint)
-            USING parquet PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder(table))}"""
+    def _note_path(self, table: str, number: int | str) -> str:
+        return f"{self._folder(table)}/_notes/{number}.json"
+
+    def _note(self, table: str) -> _Note | None:
+        """The table's latest note. When it is new to this object, the catalog is brought in line."""
+        known = self._notes.get(table.lower())
+        if not storage.exists(self.spark, self._note_path(table, known.number + 1 if known else 1)):
+            return known
+        paths = storage.list_paths(self.spark, self._note_path(table, "*"))
+        number = max(int(path.rpartition("/")[2].removesuffix(".json")) for path in paths)
+        stored = json.loads(storage.read_note(self.spark, self._note_path(table, number)))
+        parts = tuple(Part(*part) for part in stored["parts"])
+        note = _Note(number, StructType.fromJson(stored["schema"]), parts, stored["last_load"])
+        self._publish(table, self._as_published(table), note)
+        self._notes[table.lower()] = note
+        return note
+
+    def _commit(self, table: str, earlier: _Note | None, note: _Note) -> None:
+        stored = {"schema": note.schema.jsonValue(), "parts": note.parts, "last_load": note.last_load}
+        storage.write_note(self.spark, self._note_path(table, note.number), json.dumps(stored))
+        self._publish(table, earlier, note)
+        self._notes[table.lower()] = note
+
+    def _catalog_schema(self, table: str) -> StructType:
+        return self.spark.table(self.name_of(table)).drop(LOAD_ID, PART_NO).schema
+
+    def _as_published(self, table: str) -> _Note | None:
+        if not self.spark.catalog.tableExists(self.name_of(table)):
+            return None
+        if self.spark.catalog.getTable(self.name_of(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name_of(table)} was not created by this library.")
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+        parts = tuple(Part(_number(name, LOAD_ID), _number(name, PART_NO), 0, 0) for (name,) in listed)
+        return _Note(0, self._catalog_schema(table), parts)
+
+    def _publish(self, table: str, earlier: _Note | None, note: _Note) -> None:
+        """Make the catalog's entry, which only points at files, follow the note."""
+        name = self.name_of(table)
+        if earlier and earlier.schema.simpleString() != note.schema.simpleString():
+            n_known = len(earlier.schema)
+            if earlier.schema.simpleString() == note.schema[:n_known].simpleString():
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({note.schema[n_known:].toDDL()})")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                earlier = None
+        if earlier is None:
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {name} ({note.schema.toDDL()}, {LOAD_ID} bigint, {PART_NO} bigint)
+                USING parquet PARTITIONED BY ({LOAD_ID}, {PART_NO}) LOCATION {literal(self._folder(table))}"""
+            )
+        before, after = (
+            {f"PARTITION ({LOAD_ID} = {part.load_id}, {PART_NO} = {part.part_no})": part for part in parts}
+            for parts in (earlier.parts if earlier else (), note.parts)
         )
-        self._attached.add(table)
-
-    def _publish(self, table: str, loads: Mapping[int, str], moved: Iterable[int] = ()) -> None:
-        if not loads:
-            return
-        alter = f"ALTER TABLE {self.name_of(table)}"
-        partitions = " ".join(f"PARTITION ({LOAD_ID} = {load}) LOCATION {literal(loads[load])}" for load in loads)
-        self.spark.sql(f"{alter} ADD IF NOT EXISTS {partitions}")
-        for load in moved:
-            self.spark.sql(f"{alter} PARTITION ({LOAD_ID} = {load}) SET LOCATION {literal(loads[load])}")
+        if added := after.keys() - before.keys():
+            placed = " ".join(f"{each} LOCATION {literal(self.folder_of(table, after[each]))}" for each in added)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {placed}")
+        if dropped := before.keys() - after.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
 
 
-def load_ids_of(rows: DataFrame) -> list[int]:
-    """The loads that the rows come from: one number per past run at most."""
-    return [row[LOAD_ID] for row in rows.select(LOAD_ID).distinct().collect()]
+def clustered(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring each key's rows into one task, and so into one part. Spark splits a key that is too large."""
+    return rows.hint("rebalance", *key)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

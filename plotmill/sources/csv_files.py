@@ -8,16 +8,18 @@ then be parsed by many tasks, and files of any layout share one plan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plotmill.functions import csv_text, encodings
+from plotmill.functions import csv_text
 from plotmill.functions.text import literal, quoted
 from plotmill.model import Table
+from plotmill.operators.joins import spread, union_all
+from plotmill.sources import csv_chunks, file_access
 from plotmill.sources.drop_folder import flag_repeated_stems, table_files
-
-RECORDS_PER_BLOCK = 250
+from plotmill.sources.file_access import Content
 
 # Stored blocks are shared out among tasks by row group, and they are costly to parse.
 ROW_GROUP_BYTES = 2**20
@@ -41,20 +43,64 @@ def position_of(table: Table, field_name: str) -> str:
     return f"coalesce({', '.join([*preferred, found[-1]])})"
 
 
-def with_text(files: DataFrame, encoding: str) -> DataFrame:
-    """Add each file's decoded ``text`` and the ``column_names`` in its first line."""
-    names = csv_text.values_of("first_line")
-    return (
-        files.selectExpr("*", f"{encodings.decode('file_bytes', encoding)} AS text")
-        .selectExpr("*", f"{csv_text.first_record('text')} AS first_line")
-        .selectExpr("*", f"coalesce({names}, array()) AS column_names")
-        .drop("first_line")
+def with_column_names(files: DataFrame, encoding: str) -> DataFrame:
+    """Add the ``column_names`` in each file's first line, past any byte-order mark. Nothing else is parsed."""
+
+    def read(content: Content, file: dict) -> list[tuple]:
+        return [(csv_chunks.first_record(content, file["encoding"], skip_any_mark=True),)]
+
+    return _name_columns(file_access.map_files(files.withColumn("encoding", F.expr(encoding)), read, "first_line string"))
+
+
+def to_blocks(files: DataFrame, encoding: str) -> DataFrame:
+    """One row per ``block`` of each file, with the file's ``column_names`` and any ``fault`` in its bytes.
+
+    ``first_record`` is the number of the block's first record. Every file has a block with number
+    0, if only as a null. A real file of more than one chunk is read by several tasks.
+    """
+    chunk_bytes = file_access.CHUNK_BYTES
+
+    def cut(content: Content, file: dict) -> Iterator[tuple]:
+        spans = [csv_chunks.Range(**file["span"])] if file.get("span") else None
+        first_line = csv_chunks.first_record(content, file["encoding"])
+        for span in spans or csv_chunks.ranges_of(content, chunk_bytes, file["encoding"]):
+            for block in list(csv_chunks.blocks_in(content, span, file["encoding"])) or [(0, None)]:
+                yield span.fault, first_line, *block
+
+    files = files.withColumn("encoding", F.expr(encoding))
+    if not file_access.is_archive(files):
+        is_large = f"size_bytes > {chunk_bytes}"
+        spans = union_all([files.where(f"NOT {is_large}"), _with_spans(files.where(is_large), chunk_bytes)])
+        files = spread(spans, "path", "span.start")
+    blocks = file_access.map_files(files, cut, "fault string, first_line string, first_record bigint, block string")
+    return _name_columns(blocks).drop("span")
+
+
+def _with_spans(files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """One row for each ``span`` of whole records of each real file."""
+
+    def survey(content: Content, chunk: dict) -> list[tuple]:
+        return [csv_chunks.survey(content, chunk["offset"], chunk_bytes, chunk["encoding"])]
+
+    def divide(file: dict) -> Iterator[tuple]:
+        surveys = ((each["is_valid"], each["readings"]) for each in file["surveys"])
+        return zip(csv_chunks.ranges_from(surveys, file["size_bytes"], chunk_bytes, file["encoding"]))
+
+    surveyed = (
+        file_access.map_files(file_access.in_chunks(files, chunk_bytes), survey, csv_chunks.SURVEY)
+        .groupBy(files.columns)
+        .agg(F.expr("array_sort(collect_list(struct(offset, is_valid, readings))) AS surveys"))
     )
+    return file_access.map_rows(surveyed, divide, f"span struct<{csv_chunks.RANGE}>", consumed=["surveys"])
+
+
+def _name_columns(rows: DataFrame) -> DataFrame:
+    names = f"coalesce({csv_text.values_of('first_line')}, array()) AS column_names"
+    return rows.selectExpr("* EXCEPT (first_line, encoding)", names)
 
 
-def inspect_files(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The decoded files of the tables, with the ``problem`` that makes a file unreadable, if any."""
-    encoding = expected_encoding(tables)
+def readable_blocks(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The blocks of the tables' files. An unreadable file has one null block and a ``problem``."""
 
     def absent_fields(table: Table) -> str:
         required = ", ".join(literal(field.name) for field in table.required)
@@ -63,40 +109,25 @@ def inspect_files(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
             present = f"transform({present}, c -> IF(c = {literal(alias)}, {literal(name)}, c))"
         return f"array_join(array_except(array({required}), {present}), ', ')"
 
-    named = flag_repeated_stems(table_files(files, [table.name for table in tables]), "table_name")
+    named = table_files(files, [table.name for table in tables])
     absent = per_table({table.name: absent_fields(table) for table in tables})
-    problem = f"""CASE
-        WHEN stem_repeated THEN 'the packet has several files for this table'
-        WHEN NOT {encodings.is_valid("file_bytes", encoding)} THEN concat('not valid ', {encoding})
-        ELSE concat('lacks ', nullif({absent}, ''))
-    END"""
-    inspected = with_text(named, encoding).selectExpr("*", f"{problem} AS problem")
-    return inspected.drop("file_bytes", "stem_repeated")
-
-
-def to_blocks(files: DataFrame, text: str = "text") -> DataFrame:
-    """One row per ``block`` of a file's text. Every file has ``block_no`` 0, if only as a null."""
-    blocks = csv_text.split_blocks(text, RECORDS_PER_BLOCK)
-    exploded = files.selectExpr("*", f"posexplode_outer({blocks}) AS (block_no, block)")
-    return exploded.drop("text", "file_bytes").fillna({"block_no": 0})
-
-
-def readable_blocks(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The blocks of the tables' files. An unreadable file has one null block and a ``problem``."""
-    return to_blocks(inspect_files(files, tables), "IF(problem IS NULL, text, NULL)")
+    problem = f"""IF(stem_repeated, 'the packet has several files for this table',
+        coalesce(fault, concat('lacks ', nullif({absent}, ''))))"""
+    return (
+        flag_repeated_stems(to_blocks(named, expected_encoding(tables)), named, "table_name")
+        .selectExpr("*", f"explode(array({problem})) AS problem")
+        .where("problem IS NULL OR first_record = 0")
+        .selectExpr("* EXCEPT (block, fault, stem_repeated)", "IF(problem IS NULL, block, NULL) AS block")
+    )
 
 
 def to_records(blocks: DataFrame, with_first_line: bool = False) -> DataFrame:
     """One row per ``record``, with its split ``cells``. The first line has ``record_no`` 0."""
     return (
         blocks.selectExpr("*", f"posexplode({csv_text.split_records('block')}) AS (line, record)")
-        .selectExpr(
-            "*",
-            f"block_no * {RECORDS_PER_BLOCK}L + line AS record_no",
-            f"{csv_text.split_cells('record')} AS cells",
-        )
+        .selectExpr("*", "first_record + line AS record_no", f"{csv_text.split_cells('record')} AS cells")
         .where("true" if with_first_line else "record_no > 0")
-        .drop("block", "block_no", "line")
+        .drop("block", "first_record", "line")
     )
 
 

@@ -8,10 +8,9 @@ from plotmill.model import Table
 from plotmill.operators import visits
 from plotmill.operators.points import with_header_point
 from plotmill.operators.raster import Raster
-from plotmill.session import apply_defaults
 from plotmill.sources import staged
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import FILE_SCHEMA, file_stream
+from plotmill.sources.drop_folder import FILE_SCHEMA, stream_parquet, with_corrections
 from plotmill.sources.staged import Staged
 
 STAGED_FILES = {
@@ -24,6 +23,7 @@ STAGED_FILES = {
 
 SCHEMAS = {
     "drop_files": FILE_SCHEMA,
+    "corrected_files": FILE_SCHEMA,
     "ingest_log": """packet_id bigint, table_name string, logged_at timestamp_ntz, status string,
         reason string""",
     "data_dictionary": """edition int, row_no int, table_name string, field_name string,
@@ -46,7 +46,7 @@ class Dataset:
     """Tables stored as ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
@@ -54,9 +54,11 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
-        # A stream needs a folder or a glob; this glob matches a single file as well.
-        path = f"{self.folder}/{{{name}.parquet}}"
-        return file_stream(self.spark, SCHEMAS[name]).parquet(path)
+        return stream_parquet(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+
+    def corrected_folder(self) -> DataFrame:
+        """The drop folder after all that senders changed or deleted in it."""
+        return with_corrections(self.read("drop_files"), self.read("corrected_files"))
 
     def staged(self, table: Table) -> Staged:
         return Staged(table, self.read(STAGED_FILES[table]))

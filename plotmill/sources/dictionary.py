@@ -14,7 +14,7 @@ from plotmill.model import DATA_TYPES, Field, Table
 from plotmill.sources import workbooks
 from plotmill.storage import list_paths
 
-# The dictionary becomes column lists in query plans, so it has to fit in memory.
+# An edition becomes column lists in query plans, so it has to fit in memory.
 MAX_ROWS = 100_000
 
 # The dictionary's columns, and their headings in a workbook.
@@ -71,15 +71,14 @@ class Dictionary(dict[str, Table]):
     @classmethod
     def from_rows(cls, rows: DataFrame, edition: int | None = None) -> Dictionary:
         """Read one edition, by default the highest, from dictionary rows."""
-        entries = _cleaned(rows).orderBy("edition", "row_no").take(MAX_ROWS + 1)
+        wanted = rows if edition is None else rows.where(f"edition = {edition}")
+        highest = wanted.selectExpr("max(edition)").scalar()
+        entries = _cleaned(wanted).where(F.col("edition") == highest).orderBy("row_no").take(MAX_ROWS + 1)
         if len(entries) > MAX_ROWS:
-            raise ValueError(f"The dictionary has more than {MAX_ROWS} rows.")
-        wanted = entries[-1].edition if entries and edition is None else edition
+            raise ValueError(f"The edition has more than {MAX_ROWS} rows.")
         fields: dict[str, dict[str, Field]] = defaultdict(dict)
         for entry in entries:
-            if entry.edition == wanted:
-                field = Field(entry.field_name, entry.data_type, entry.field_length)
-                fields[entry.table_name][field.name] = field
+            fields[entry.table_name][entry.field_name] = Field(entry.field_name, entry.data_type, entry.field_length)
         return cls.of(*(Table.standard(name, *listed.values()) for name, listed in fields.items()))
 
     def usable(self, names: Iterable[str]) -> list[Table]:

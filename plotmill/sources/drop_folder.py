@@ -1,7 +1,8 @@
 """The drop folder: one sub-folder of files per packet.
 
-Every job sees it as a DataFrame of ``FILE_SCHEMA``. That comes either from real folders or from
-a Parquet archive of them, which is the better home for millions of small files.
+Every job sees it as a DataFrame with a row per file. That comes either from a listing of real
+folders, or from a Parquet archive of them, which is the better home for millions of small files.
+An archive has ``FILE_SCHEMA``, where null bytes record that the sender deleted the file.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from plotmill.functions.text import one_of
-from plotmill.operators.joins import lookup, sized
+from plotmill.operators.joins import lookup, sized, union_all
+from plotmill.sources import file_access
 
 FILE_SCHEMA = "packet_id bigint, file_name string, landed_at timestamp_ntz, file_bytes binary"
 
@@ -35,40 +36,36 @@ FILE_KIND = f"""CASE
     ELSE 'other'
 END"""
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _as_files(listing: DataFrame) -> DataFrame:
-    # A filter on what comes from _metadata is applied to the listing, so other files stay unread.
-    folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    since_epoch = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    return listing.selectExpr(
-        f"try_cast({folder_name} AS bigint) AS packet_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS landed_at",
-        "content AS file_bytes",
-    ).where("packet_id IS NOT NULL")
+# A folder whose name is a number below this may have it as its packet id. Others get ids from here on.
+FIRST_NAMED_PACKET = 10**18
 
 
 def read_folders(spark: SparkSession, path: str) -> DataFrame:
-    """The files of every ``<path>/<packet id>/`` folder. Other folders are ignored.
+    """Every file below ``path``, whatever its name or size. No file is opened for this.
 
-    Spark's file source shows no file that is empty or whose name starts with ``_`` or ``.``, and
-    it fails on one of more than 2 GB.
+    The root and each ``folder`` directly in it is a packet; the root's name is empty. ``file_path``
+    goes on from there, and a file in a further sub-folder ``is_nested`` and belongs to no packet.
+    ``packet_id`` is the folder's name if that is a number, and else null until a warehouse gives one.
     """
-    return _as_files(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
-
-
-def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
-    """A reader of bounded batches that, unlike the default one, also takes files dated over a week back."""
-    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").option(*limit)
+    is_number = rf"folder RLIKE r'\A(0|[1-9][0-9]*)\z' AND try_cast(folder AS bigint) < {FIRST_NAMED_PACKET}"
+    return file_access.list_files(spark, path).selectExpr(
+        "IF(contains(relative_path, '/'), substring_index(relative_path, '/', 1), '') AS folder",
+        "substring(relative_path, instr(relative_path, '/') + 1) AS file_path",
+        "contains(file_path, '/') AS is_nested",
+        f"IF({is_number}, try_cast(folder AS bigint), NULL) AS packet_id",
+        "file_path AS file_name",
+        "landed_at",
+        "size_bytes",
+        "path",
+    )
 
 
-def stream_folders(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The files of packet folders as they land, at most ``max_files`` per batch."""
-    reader = file_stream(spark, _LISTING_SCHEMA, max_files)
-    return _as_files(reader.load(path, "binaryFile", recursiveFileLookup=True))
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder as a stream of bounded batches, files dated over a week back included."""
+    # A stream needs a folder or a glob; this glob matches a single file as well.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=BATCH_BYTES)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -76,9 +73,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMA).parquet(path)
 
 
-def stream_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """An archive as its Parquet files are added, at most ``max_files`` of them per batch."""
-    return file_stream(spark, FILE_SCHEMA, max_files).parquet(path)
+def stream_archive(spark: SparkSession, path: str) -> DataFrame:
+    """An archive as its Parquet files are added."""
+    return stream_parquet(spark, path, FILE_SCHEMA)
+
+
+def with_corrections(files: DataFrame, corrections: DataFrame) -> DataFrame:
+    """An archive with the latest version of each file in two archives. A tie goes to ``files``."""
+    version = ["packet_id", "file_name", "landed_at"]
+    newer = sized(
+        union_all([files.selectExpr(*version, "true AS is_first"), corrections.selectExpr(*version, "false AS is_first")])
+        .groupBy("packet_id", "file_name")
+        .agg(F.expr("max(struct(landed_at, is_first)) AS latest"))
+        .where("NOT latest.is_first")
+        .select("packet_id", "file_name", "latest.landed_at")
+    )
+    return union_all([lookup(files, newer, version[:2], "left_anti"), lookup(corrections, newer, version, "left_semi")])
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -92,21 +102,21 @@ def table_files(files: DataFrame, table_names: Iterable[str]) -> DataFrame:
     return named.withColumnRenamed("stem", "table_name")
 
 
-def flag_repeated_stems(files: DataFrame, stem: str) -> DataFrame:
-    """Add ``stem_repeated``: another file of the packet has the same value in column ``stem``."""
+def flag_repeated_stems(rows: DataFrame, files: DataFrame, stem: str) -> DataFrame:
+    """Add ``stem_repeated``: the row's packet has several ``files`` with its value in column ``stem``."""
     repeated = files.groupBy("packet_id", stem).agg(F.expr("count(*) > 1 AS stem_repeated"))
-    flagged = lookup(files, sized(repeated.where("stem_repeated")), ["packet_id", stem])
+    flagged = lookup(rows, sized(repeated.where("stem_repeated")), ["packet_id", stem])
     return flagged.fillna({"stem_repeated": False})
 
 
 def manifest(files: DataFrame, table_names: Iterable[str]) -> DataFrame:
     """One row per data file: its size, whether it stands for a table, and whether it is alone."""
-    listed = data_files(files).selectExpr(
+    listed = data_files(file_access.with_size(files)).selectExpr(
         "packet_id",
         "file_name",
         "stem",
-        "bigint(length(file_bytes)) AS size_bytes",
+        "size_bytes",
         "landed_at",
         f"{one_of('stem', table_names)} AS is_table",
     )
-    return flag_repeated_stems(listed, "stem")
+    return flag_repeated_stems(listed, listed, "stem")

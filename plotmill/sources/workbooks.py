@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plotmill.functions.cells import as_text
 from plotmill.functions.text import literal
-from plotmill.sources import xlsx
+from plotmill.session import ship_package
+from plotmill.sources import file_access, xlsx
 from plotmill.sources.drop_folder import IS_WORKBOOK
 
 TEMPLATE_FILE = "project_template.xlsx"
 
-# Sending the reader along with its tasks spares executors an installation of this package.
-cloudpickle.register_pickle_by_value(xlsx)
 
+def scan_workbooks(files: DataFrame, last_row: int | None = None) -> DataFrame:
+    """Open every workbook. Take the result apart with ``cells_of``, ``opened`` and ``unopened``.
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
-    """Open every workbook. Take the result apart with ``cells_of``, ``opened`` and ``unopened``."""
-    books = files.where(IS_WORKBOOK).select("packet_id", "file_name", "file_bytes")
-    return books.mapInArrow(xlsx.read_batches, from_arrow_schema(xlsx.CELL_SCHEMA))
+    Cells below ``last_row`` are left out, but damage there still keeps a workbook from opening.
+    """
+    ship_package(files.sparkSession)
+    books = file_access.with_bytes(files.where(IS_WORKBOOK)).select("packet_id", "file_name", "file_bytes")
+    read = partial(xlsx.read_batches, last_row=last_row)
+    return books.where("file_bytes IS NOT NULL").mapInArrow(read, from_arrow_schema(xlsx.CELL_SCHEMA))
 
 
 def cells_of(scanned: DataFrame) -> DataFrame:
@@ -57,9 +60,9 @@ def sheet_rows(cells: DataFrame, headings: Mapping[str, str]) -> DataFrame:
 
 def templates(files: DataFrame) -> DataFrame:
     """Per packet, the project on the first row of its template; later rows never count."""
-    scanned = scan_workbooks(files.where(f"file_name = '{TEMPLATE_FILE}'"))
+    scanned = scan_workbooks(files.where(f"file_name = '{TEMPLATE_FILE}'"), last_row=2)
     headings = {name: name for name in ("project_key", "project_name", "curator")}
-    return sheet_rows(scanned.where("row_no = 2"), headings).selectExpr(
+    return sheet_rows(cells_of(scanned), headings).selectExpr(
         "packet_id",
         f"{as_text('project_key.cell_text')} AS projectkey",
         "project_name.cell_text AS project_name",

@@ -100,10 +100,10 @@ def sheet_cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
                     yield row_no, column_no, text, kind == "n"
 
 
-def file_rows(packet_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
+def file_rows(packet_id: int, file_name: str, content: bytes, last_row: int | None = None) -> Iterator[tuple]:
     """One row without a position that says whether the file opened, then its cells below row 1."""
     try:
-        cells, problem = list(sheet_cells(content)), None
+        cells, problem = [cell for cell in sheet_cells(content) if cell[0] <= (last_row or _MAX_ROWS)], None
     except _OPEN_ERRORS as error:
         cells, problem = [], f"{type(error).__name__}: {error}"
     yield packet_id, file_name, None, None, None, None, None, problem
@@ -113,8 +113,8 @@ def file_rows(packet_id: int, file_name: str, content: bytes) -> Iterator[tuple]
             yield packet_id, file_name, row, column, headings.get(column), text, is_number, None
 
 
-def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_batches(batches: Iterator[pa.RecordBatch], last_row: int | None = None) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``packet_id``, ``file_name`` and content into batches of ``CELL_SCHEMA``."""
     files = ([value.as_py() for value in file] for batch in batches for file in zip(*batch.columns))
-    for rows in batched((row for file in files for row in file_rows(*file)), _BATCH_ROWS):
+    for rows in batched((row for file in files for row in file_rows(*file, last_row)), _BATCH_ROWS):
         yield pa.record_batch(list(zip(*rows)), schema=CELL_SCHEMA)

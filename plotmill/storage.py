@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,9 +33,18 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+    return file_system.exists(location)
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, list[int]]:
+    """The sizes of the files that match a glob, by folder."""
+    file_system, location = _resolve(spark, pattern)
+    sizes = defaultdict(list)
+    for status in file_system.globStatus(location) or []:
+        sizes[status.getPath().toString().rpartition("/")[0]].append(status.getLen())
+    return sizes
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -44,13 +54,13 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, unless it exists. It appears whole or not at all."""
+    """Write a small, new text file. It appears whole or not at all."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        draft = location.suffix(f".{uuid.uuid4().hex}")
-        with closing(file_system.create(draft)) as stream:
-            stream.write(text.encode())
-        file_system.rename(draft, location)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another job has written {path}.")
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -91,6 +101,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class OwnFolders:
+    """Writes new folders and remembers them, so that nothing else can be removed through it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: list[str] = []
+
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+        self._written.append(f"{folder}/")
+
+    def remove_if_own(self, path: str) -> None:
+        if path.startswith(tuple(self._written)):
+            file_system, location = _resolve(self._spark, path)
+            file_system.delete(location, True)
+
+
 class Scratch:
     """A new folder for the intermediate tables of one job.
 

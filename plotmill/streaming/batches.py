@@ -8,6 +8,7 @@ the same reason a stream shares such a table with no other job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,42 +17,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plotmill.operators.joins import lookup, union_all
 from plotmill.operators.keys import in_packets
-from plotmill.sinks.warehouse import LOAD_ID, Warehouse
+from plotmill.sinks.warehouse import LOAD_ID, PART_NO, TARGET_FILE_BYTES, Warehouse
+
+# How many small parts a table may gather before they are merged.
+MAX_SMALL_PARTS = 16
 
 
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
-    job: str,
+    job: str | None,
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to ``handle`` every ``interval``, or without one until the input runs out.
 
-    The checkpoint lies beside the tables, as the batch ids in it are theirs.
+    The checkpoint lies beside the tables, as the batch ids in it are theirs. Without a ``job`` name
+    the stream starts afresh each time.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{job}")
+        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{job or uuid.uuid4().hex}")
         .trigger(**trigger)
         .start()
     )
 
 
+def tidy(warehouse: Warehouse, table: str, batch_id: int | None = None) -> None:
+    """Merge the small parts that finished batches have left, so that no batch has ever more to list."""
+    finished = [part for part in warehouse.parts(table) if batch_id is None or part.load_id < batch_id]
+    small = [part for part in finished if part.n_bytes < TARGET_FILE_BYTES // 8]
+    if len(small) > MAX_SMALL_PARTS:
+        warehouse.pack(table, small)
+
+
 def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's rows and return them as stored, so that later steps don't recompute them."""
+    tidy(warehouse, table, batch_id)
     warehouse.append(table, rows, batch_id)
-    return warehouse.read_loads(table, [batch_id]).drop(LOAD_ID)
+    return rows_of(warehouse, table, range(batch_id, batch_id + 1))
+
+
+def rows_of(warehouse: Warehouse, table: str, batch_ids: range) -> DataFrame:
+    """What some batches stored. Tidying counts rows to the latest batch that they were merged with."""
+    parts = [part for part in warehouse.parts(table) if part.load_id in batch_ids]
+    return warehouse.read_parts(table, parts).drop(LOAD_ID, PART_NO)
 
 
 def earlier_rows(warehouse: Warehouse, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """What earlier batches stored for the packets that occur in this one."""
-    earlier = [load for load in warehouse.loads(table) if load < batch_id]
-    rows = warehouse.read_loads(table, earlier).drop(LOAD_ID)
-    return in_packets(rows, batch) if earlier else rows
+    rows = rows_of(warehouse, table, range(batch_id))
+    return in_packets(rows, batch) if batch_id else rows
 
 
 def store_unseen(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -73,13 +90,16 @@ def fold(
     partials: DataFrame,
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
+    batch_id: int | None = None,
 ) -> None:
-    """Replace the stored rows of the batch's keys by ``combine`` over them and ``partials``."""
-    loads = warehouse.loads(table)
-    if batch_id in loads:
+    """Replace the stored rows of the batch's keys by ``combine`` over them and ``partials``.
+
+    Without a ``batch_id``, folding the same rows in twice must do no harm.
+    """
+    if any(part.load_id == batch_id for part in warehouse.parts(table)):
         return
+    tidy(warehouse, table, batch_id)
     keys = partials.select(*key).distinct()
-    if loads:
-        partials = partials.unionByName(lookup(warehouse.read(table), keys, key, "left_semi"))
+    if warehouse.parts(table):
+        partials = partials.unionByName(lookup(warehouse.read(table), keys, key, "left_semi", nulls_match=True))
     warehouse.merge(table, combine(partials), keys, batch_id)

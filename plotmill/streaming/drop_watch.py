@@ -1,4 +1,8 @@
-"""Watching the drop folder and loading each packet once its sender has marked it complete."""
+"""Watching the drop folder and loading each packet once its sender has marked it complete.
+
+Files wait where they landed; nothing keeps a copy of them. A batch only says where to look, and the
+warehouse remembers what has been done, so a batch may be replayed and come in any order.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +12,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from plotmill.functions.text import one_of
 from plotmill.model import CORE_TABLES, PROJECTS
 from plotmill.operators.cleaning import utc_now
 from plotmill.operators.joins import lookup, sized
 from plotmill.operators.keys import in_packets
-from plotmill.plans.load import LEDGER, LoadOptions, create_ledger, load_packets
+from plotmill.plans.folders import packet_files, register_folders
+from plotmill.plans.load import BOOKKEEPING_TABLES, LEDGER, LoadOptions, create_ledger, load_packets
 from plotmill.session import run_together
-from plotmill.sinks.warehouse import LOAD_ID, Warehouse, load_ids_of
+from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources import workbooks
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import READY_MARKER, STEM
+from plotmill.sources.drop_folder import READY_MARKER, read_archive, stream_archive
 from plotmill.storage import checkpoint
 from plotmill.streaming import batches
 
-INBOX = "inbox"
+READY_PACKETS = "ready_packets"
 LATE_FILES = "late_files"
 TEMPLATE_PROJECTS = "template_projects"
 
@@ -31,69 +36,73 @@ TEMPLATE_PROJECTS = "template_projects"
 WATCHED_TABLES = tuple(name for name in CORE_TABLES if name != PROJECTS)
 
 
-def _markers(inbox: DataFrame) -> DataFrame:
-    return (
-        inbox.where(f"file_name = '{READY_MARKER}'")
-        .groupBy("packet_id")
-        .agg(F.expr("min(landed_at) AS ready_at"), F.expr(f"min({LOAD_ID}) AS ready_batch"))
-    )
-
-
-def _first_per_project(templates: DataFrame) -> DataFrame:
-    first = F.expr("min_by(struct(packet_id, project_name, curator), packet_id) AS first")
-    return templates.groupBy("projectkey").agg(first).select("projectkey", "first.*")
-
-
 def watch_drop_folder(
-    files: DataFrame,
+    path: str,
     dictionary: Dictionary,
     warehouse: Warehouse,
     load_time: datetime | None = None,
     interval: str | None = None,
     tables: Sequence[str] = WATCHED_TABLES,
+    archive: bool = False,
 ) -> StreamingQuery:
-    """Load each packet in a stream of files when its ready marker arrives.
+    """Load each packet below ``path``, or in the ``archive`` there, when its ready marker arrives.
 
-    Files wait in an inbox table until then. Those that landed after the marker are listed in a
-    side table and never loaded. If a file that landed in time is *delivered* after the marker,
-    its packet is loaded afresh, so the order of the stream makes no difference.
+    Files that landed after the marker are listed in a side table and not loaded. If a file that
+    landed in time shows up later, or the marker is written anew, the packet is brought up to date.
     """
+    spark = warehouse.spark
     dictionary.usable(tables)
-    is_needed = f"file_name = '{workbooks.TEMPLATE_FILE}' OR {one_of(STEM, tables)}"
-    files = files.withColumn("file_bytes", F.expr(f"IF({is_needed}, file_bytes, NULL)"))
-    warehouse.create(INBOX, files.schema)
     create_ledger(warehouse)
+    warehouse.create(READY_PACKETS, StructType.fromDDL("packet_id bigint, ready_at timestamp_ntz, version bigint"))
+
+    def handle(batch: DataFrame, _: int) -> None:
+        files = in_packets(read_archive(spark, path), batch) if archive else packet_files(register_folders(path, warehouse))
+        _load_ready(files, dictionary, warehouse, LoadOptions(tables, load_time or utc_now(), unique_keys=False))
+
+    if archive:
+        return batches.start(stream_archive(spark, path).select("packet_id"), handle, warehouse, "watch_drop_folder", interval)
+    # Spark's file stream would miss an empty marker, so real folders are listed on each tick of a clock.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return batches.start(ticks, handle, warehouse, None, interval)
+
+
+def _load_ready(files: DataFrame, dictionary: Dictionary, warehouse: Warehouse, options: LoadOptions) -> None:
+    described = ", ".join(name for name in ("file_name", "landed_at", "size_bytes") if name in files.columns)
+    due = checkpoint(
+        files.groupBy("packet_id")
+        .agg(
+            F.expr(f"min(IF(file_name = '{READY_MARKER}', landed_at, NULL)) AS ready_at"),
+            F.expr(f"bit_xor(xxhash64({described})) AS version"),
+        )
+        .where("ready_at IS NOT NULL")
+        .join(warehouse.read(READY_PACKETS), ["packet_id", "version"], "left_anti")
+    )
+    if due.isEmpty():
+        return
+    marked = lookup(files, sized(due.drop("version")), ["packet_id"], "inner")
+    on_time = marked.where("landed_at <= ready_at").drop("ready_at")
+    late = marked.where("landed_at > ready_at").select("packet_id", "file_name", "landed_at", "ready_at")
+
+    def register() -> None:
+        projects = checkpoint(workbooks.templates(on_time).where("projectkey IS NOT NULL"))
+        batches.fold(warehouse, TEMPLATE_PROJECTS, projects, ["projectkey"], _first_per_project)
+
+    run_together(
+        warehouse.spark,
+        [
+            lambda: load_packets(on_time, dictionary, warehouse, options),
+            lambda: warehouse.merge(LATE_FILES, late, due.select("packet_id")),
+            register,
+        ],
+    )
+    warehouse.merge(READY_PACKETS, due, due.select("packet_id"))
+    for table in (*options.tables, *BOOKKEEPING_TABLES, LATE_FILES, READY_PACKETS):
+        batches.tidy(warehouse, table)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batches.store_batch(warehouse, INBOX, batch, batch_id)
-        listing = in_packets(warehouse.read_loads(INBOX).drop("file_bytes"), arrived)
-        listing = checkpoint(lookup(listing, _markers(listing), ["packet_id"], "inner"))
-        # A file is dealt with in the batch that brings it or its marker, whichever comes later.
-        news = listing.where(f"greatest({LOAD_ID}, ready_batch) = {batch_id}")
-        due = sized(news.where("landed_at <= ready_at").select("packet_id", "ready_at", "ready_batch").distinct())
-        held = warehouse.read_loads(INBOX, load_ids_of(listing))
-
-        def files_of(packets: DataFrame) -> DataFrame:
-            on_time = lookup(held, packets, ["packet_id"], "inner").where("landed_at <= ready_at")
-            return on_time.select(*files.columns)
-
-        def load() -> None:
-            options = LoadOptions(tables, load_time or utc_now(), unique_keys=False)
-            for (was_ready,) in due.selectExpr(f"ready_batch < {batch_id}").distinct().collect():
-                packets = due.where(f"(ready_batch < {batch_id}) = {was_ready}")
-                load_packets(files_of(packets), dictionary, warehouse, options, reload=was_ready)
-
-        def register() -> None:
-            projects = checkpoint(workbooks.templates(files_of(due)).where("projectkey IS NOT NULL"))
-            batches.fold(warehouse, TEMPLATE_PROJECTS, projects, ["projectkey"], _first_per_project, batch_id)
-
-        def list_late() -> None:
-            late = news.where("landed_at > ready_at").drop(LOAD_ID, "ready_batch")
-            warehouse.append(LATE_FILES, late, batch_id)
-
-        run_together(batch.sparkSession, [load, register, list_late])
 
-    return batches.start(files, handle, warehouse, "watch_drop_folder", interval)
+def _first_per_project(templates: DataFrame) -> DataFrame:
+    first = F.expr("min_by(struct(packet_id, project_name, curator), packet_id) AS first")
+    return templates.groupBy("projectkey").agg(first).select("projectkey", "first.*")
 
 
 def watched_loads(warehouse: Warehouse) -> DataFrame:
@@ -101,6 +110,6 @@ def watched_loads(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.read(LEDGER)
         .where("readable")
-        .join(_markers(warehouse.read_loads(INBOX)), "packet_id")
+        .join(warehouse.read(READY_PACKETS).drop("version"), "packet_id")
         .select("packet_id", "table_name", "projectkey", "ready_at", "rows_read", "rows_loaded")
     )

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plotmill.functions.text import literal, one_of
 from plotmill.operators.joins import union_all
+from plotmill.session import run_together
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.drop_folder import FILE_KIND, READY_MARKER
 from plotmill.sources.staged import packet_projects
-from plotmill.storage import checkpoint
 from plotmill.streaming import batches
 
 PROJECT_REGISTRY = "project_registry"
@@ -29,28 +29,30 @@ STATUSES = ("started", "failed", "loaded")
 def register_projects(packets: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep one row per project, from its lowest packet, and set aside packets that name none.
 
-    The state is a row per project and has no watermark, so a key is never forgotten.
+    The registry itself is the state, so a key is never forgotten and nothing else accumulates.
     """
-    first = "struct(packet_id AS first_packet_id, received_at AS registered_at, project_name, curator)"
-    # Each keyless packet is a group of its own, which lets one query feed both tables.
-    registrations = (
-        packet_projects(packets)
-        .groupBy("projectkey", F.expr("nvl2(projectkey, NULL, packet_id) AS keyless_packet"))
-        .agg(F.expr(f"min_by({first}, packet_id) AS first"), F.expr("count(*) - 1 AS n_repeats"))
-        .select("projectkey", "first.*", "n_repeats")
+    offers = packet_projects(packets).selectExpr(
+        "projectkey", "packet_id AS first_packet_id", "received_at AS registered_at", "project_name", "curator", "0L AS n_repeats"
     )
-    warehouse.create(PROJECT_REGISTRY, registrations.schema)
+    warehouse.create(PROJECT_REGISTRY, offers.schema)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = "min_by(struct(first_packet_id, registered_at, project_name, curator), first_packet_id) AS first"
+        merged = rows.groupBy("projectkey").agg(F.expr(first), F.expr("sum(n_repeats + 1) - 1 AS n_repeats"))
+        return merged.select("projectkey", "first.*", "n_repeats")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        projects = changed.where("projectkey IS NOT NULL")
-        keyless = changed.where("projectkey IS NULL").selectExpr(
-            "first_packet_id AS packet_id", "registered_at AS received_at"
+        projects = batch.where("projectkey IS NOT NULL")
+        keyless = batch.where("projectkey IS NULL").selectExpr("first_packet_id AS packet_id", "registered_at AS received_at")
+        run_together(
+            batch.sparkSession,
+            [
+                lambda: batches.fold(warehouse, PROJECT_REGISTRY, projects, ["projectkey"], earliest, batch_id),
+                lambda: batches.store_batch(warehouse, KEYLESS_PACKETS, keyless, batch_id),
+            ],
         )
-        warehouse.merge(PROJECT_REGISTRY, projects, projects.select("projectkey"), batch_id)
-        warehouse.append(KEYLESS_PACKETS, keyless, batch_id)
 
-    return batches.start(registrations, handle, warehouse, "register_projects", interval, "update")
+    return batches.start(offers, handle, warehouse, "register_projects", interval)
 
 
 def count_arrivals(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -71,7 +71,7 @@ def release_with_header(
     """Append a child stream's raw rows to their ``released_table`` once their packet's header row has come.
 
     A stream-to-stream join with no time limit would keep every row in its state for ever. Here
-    only header keys and the rows that came too early are kept.
+    only header keys and the rows that still wait for one are kept.
     """
     name = child.table.name
     table, parents, held = released_table(name), _parents_table(name), _held_table(name)
@@ -81,6 +81,9 @@ def release_with_header(
     warehouse.create(parents, header_keys.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch before can no longer be replayed, so the rows that it released need not be held.
+        released_keys = batches.rows_of(warehouse, parents, range(batch_id - 1, batch_id))
+        warehouse.delete(held, released_keys)
         rows = batch.where("is_child").drop("is_child")
         offered = batch.where("NOT is_child").select("packet_id", KEY)
         new_keys = batches.store_unseen(warehouse, parents, offered, batch_id)
@@ -90,8 +93,8 @@ def release_with_header(
         run_together(
             batch.sparkSession,
             [
-                lambda: warehouse.append(table, drop_orphans(rows, known).unionByName(freed), batch_id),
-                lambda: warehouse.append(held, only_orphans(rows, known), batch_id),
+                lambda: batches.store_batch(warehouse, table, drop_orphans(rows, known).unionByName(freed), batch_id),
+                lambda: batches.store_batch(warehouse, held, only_orphans(rows, known), batch_id),
             ],
         )
 
@@ -133,7 +136,7 @@ def label_plots(
         return located.selectExpr(*rows.columns, *PLOT_LABELS, "class_name AS landcover")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(LABELLED_PLOTS, labelled(batch), batch_id)
+        batches.store_batch(warehouse, LABELLED_PLOTS, labelled(batch), batch_id)
 
     warehouse.create(LABELLED_PLOTS, labelled(metadata_frame(warehouse.spark, [], typed.schema.toDDL())).schema)
     return batches.start(typed, handle, warehouse, "label_plots", interval)

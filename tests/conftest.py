@@ -31,9 +31,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def samples() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(samples) -> str:
     """The sample tables. ``TEST_TABLES`` picks another sub-folder of ``TEST_DATA_DIR``."""
-    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01")))
+    return str(samples / os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

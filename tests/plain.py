@@ -150,12 +150,20 @@ def first_sheet(content: bytes) -> dict[tuple[int, int], tuple[str, bool]] | Non
     return cells
 
 
+KEYED_TABLES = ("dataHeader", "geoIndicators", "tblProject")
+
+
 class PlainFolder:
     """A data folder's drop files, dictionary and maps."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, corrected: bool = False):
         self.folder = folder
         self.files = {(row["packet_id"], row["file_name"]): row for row in self.read("drop_files")}
+        for row in self.read("corrected_files") if corrected else ():
+            known = self.files.setdefault((row["packet_id"], row["file_name"]), row)
+            if row["landed_at"] > known["landed_at"]:
+                known.update(row)
+        self.files = {name: row for name, row in self.files.items() if row["file_bytes"] is not None}
         entries = sorted(self.read("data_dictionary"), key=lambda row: (row["edition"], row["row_no"]))
         self.fields: dict[str, dict[str, str]] = {}
         for row in entries:
@@ -216,6 +224,26 @@ class PlainFolder:
         parents = {row[0] for row in self.distinct("dataHeader", packet)} - {None}
         return [row for row in self.distinct(table, packet) if row[0] in parents]
 
+    @cache
+    def stored(self, table: str, order=None) -> dict[int, list[dict]]:
+        """What one load stores of each packet: the required fields and the project key, cleaned."""
+        taken, found = {None}, {}
+        for packet in sorted(self.records(table), key=order):
+            found[packet] = []
+            for row in (self.distinct if table in ("dataHeader", "tblProject") else self.with_parent)(table, packet):
+                if table not in KEYED_TABLES or row[0] not in taken:
+                    values = {"ProjectKey": self.template_key(packet)} | dict(zip(self.required(table), row))
+                    found[packet].append(dict(zip(values, sanitized(values.values()))))
+                    taken.add(row[0])
+        return found
+
+    @cache
+    def copied(self, table: str) -> list[dict]:
+        """The stored rows in order, without those whose unique key an earlier one has."""
+        rows = [row for rows in self.stored(table).values() for row in rows]
+        key = "ProjectKey" if table == "tblProject" else "PrimaryKey"
+        return list({row[key]: row for row in reversed(rows)}.values()) if table in KEYED_TABLES else rows
+
     def sheet_rows(self, packet: int, name: str) -> dict[int, dict[str, tuple[str, bool]]]:
         """A workbook's cells below the headings, by row and heading."""
         cells = first_sheet(self.content(packet, name)) if (packet, name) in self.files else None

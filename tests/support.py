@@ -5,10 +5,13 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from xml.sax.saxutils import escape
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.model import Field, Table
@@ -77,6 +80,12 @@ def drop(spark: SparkSession, packets: Mapping[int, Mapping[str, str | bytes]])
     return frame(spark, FILE_SCHEMA, files)
 
 
+def write_files(root: Path, files: Mapping[str, str | bytes]) -> None:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(as_bytes(content))
+
+
 def zipped_sheet(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook with this XML in its first sheet, which is deliberately its second part."""
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -116,6 +125,21 @@ def template(project_key: str) -> dict[str, bytes]:
     return {"project_template.xlsx": workbook(["curator", "project_key"], ["Ana", project_key])}
 
 
+@contextmanager
+def stopping_at(target: object, method: str, table: str) -> Iterator[None]:
+    """Expect the block to die when it calls ``method`` of ``target`` for ``table``."""
+    original = getattr(target, method)
+
+    def stop(name, *rest, **more):
+        if name == table:
+            raise ConnectionError
+        return original(name, *rest, **more)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setitem(vars(target), method, stop)
+        yield
+
+
 def components_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """Each node's connected set, found by merging sets link by link."""
     sets = {node: {node} for node in nodes}

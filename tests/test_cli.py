@@ -8,14 +8,16 @@ import pytest
 
 from plotmill.cli import main
 from plotmill.plans import enrich, load
+from plotmill.plans.replicate import ROW_HASH
+from plotmill.sinks.jdbc import Database
 from plotmill.sinks.warehouse import Warehouse
 from tests import plain
 from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
-def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def tables(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,7 @@ def drop_folder(tables, tmp_path_factory) -> str:
     return str(root)
 
 
-def test_load_enrich_and_withdraw(spark, tables, drop_folder, tmp_path):
+def test_load_enrich_withdraw_and_replicate(spark, tables, drop_folder, tmp_path):
     target = ["--database", "from_cli", "--location", str(tmp_path / "my warehouse")]
     dictionary = ["--dictionary", f"{tables}/data_dictionary.parquet"]
     main(["load", "--drop-folder", drop_folder, *dictionary, *target, "--tables", "dataHeader", "geoIndicators"])
@@ -47,6 +49,11 @@ def test_load_enrich_and_withdraw(spark, tables, drop_folder, tmp_path):
     main(["withdraw", project, *dictionary, *target])
     assert_rows(warehouse.read("geoIndicators"), remaining)
 
+    database = Database.configured(spark)
+    main(["compact", *target])
+    main(["replicate", "--url", database.url, *dictionary, *target])
+    assert_rows(database.read("geoIndicators").drop(ROW_HASH), remaining)
+
 
 def test_watch_loads_the_ready_folders(spark, tables, drop_folder):
     dictionary = f"{tables}/data_dictionary.parquet"

@@ -7,11 +7,22 @@ import pytest
 
 from plotmill.model import Field, Table
 from plotmill.plans import audit, dictionary_history, load, setup, staging
-from plotmill.plans.replicate import copy_to_database
+from plotmill.plans.replicate import copy_to_database, read_copy
 from plotmill.sinks.jdbc import Database
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dictionary import Dictionary
-from tests.support import GAP_LINE, HEADER_LINE, NOON, SMALL_DICTIONARY, assert_rows, drop, frame, template, workbook
+from tests.support import (
+    GAP_LINE,
+    HEADER_LINE,
+    NOON,
+    SMALL_DICTIONARY,
+    assert_rows,
+    drop,
+    frame,
+    stopping_at,
+    template,
+    workbook,
+)
 
 OPTIONS = load.LoadOptions(["dataHeader", "dataGap"], NOON)
 
@@ -53,13 +64,13 @@ def test_every_record_gets_one_fate(warehouse):
         (2, "dataGap", True, 1, 0, 0, 1, 0, 0, None),
         (2, "tblProject", False, 0, 0, 0, 0, 0, 0, None),
     ]
-    assert_rows(ledger.drop("last_rid"), [(*row, NOON) for row in counts])
+    assert_rows(ledger.drop("last_rid", "landed_at", "size_bytes", "version"), [(*row, NOON) for row in counts])
     point = "0101000020E61000000000000000A05AC00000000000204040"
-    header = [("a", "R1", -106.5, 32.25, point, "NEW", NOON, 1), ("b", None, None, None, None, "NEW", NOON, 1)]
+    header = [("a", "R1", -106.5, 32.25, point, "NEW", NOON, 1, 1), ("b", None, None, None, None, "NEW", NOON, 1, 4)]
     assert_rows(warehouse.read("dataHeader"), header)
     assert_rows(warehouse.read("dataGap").drop("rid"), [("a", 3, 0, "NEW", NOON, 1), ("b", 6, None, "NEW", NOON, 1)])
-    assert_rows(warehouse.read("tblProject"), [("OWN", "first", NOON, 1)])
-    assert warehouse.loads("dataSoilStability") == {}
+    assert_rows(warehouse.read("tblProject"), [("OWN", "first", NOON, 1, 1)])
+    assert not warehouse.parts("dataSoilStability")
     rejected_gaps = warehouse.read(load.QUARANTINE).where("table_name = 'dataGap' AND packet_id = 1")
     assert_rows(
         rejected_gaps.select("record_no", "reason", "detail", "record"),
@@ -77,10 +88,10 @@ def test_later_loads_add_only_what_is_new_also_to_the_database(spark, warehouse)
     setup.daily_setup(warehouse, SMALL_DICTIONARY, drop(spark, packets))
     run(warehouse, packets)
     copy_to_database(warehouse, database, tables)
-    folders = warehouse.loads("dataGap")
+    folders = warehouse.parts("dataGap")
     run(warehouse, packets)
     setup.daily_setup(warehouse, SMALL_DICTIONARY, drop(spark, packets))
-    assert warehouse.loads("dataGap") == folders
+    assert warehouse.parts("dataGap") == folders
 
     header_only = {"dataHeader.csv": HEADER_LINE + "b"}
     run(warehouse, packets | {3: packet("a", 3), 9: header_only})
@@ -88,26 +99,18 @@ def test_later_loads_add_only_what_is_new_also_to_the_database(spark, warehouse)
     ledger = run(reopened, packets | {9: packet("b", 4)})
     copy_to_database(warehouse, database, tables)
     assert ledger.count() == 6
-    assert_rows(reopened.read("dataHeader").select("PrimaryKey", "packet_id"), [("a", 5), ("b", 9)])
+    assert_rows(reopened.read("dataHeader").select("PrimaryKey", "packet_id"), [("a", 3), ("b", 9)])
     assert_rows(reopened.read("dataGap").select("rid", "GapEnd"), [(n, n) for n in (1, 2, 3, 4)])
-    assert_rows(database.read("dataGap"), reopened.read("dataGap").collect())
+    assert_rows(read_copy(database, tables[1]), reopened.read("dataGap").collect())
 
 
 @pytest.mark.parametrize("stop_at", ["dataGap", load.LEDGER])
-def test_a_stopped_load_is_finished_by_the_next(warehouse, monkeypatch, stop_at):
+def test_a_stopped_load_is_finished_by_the_next(warehouse, stop_at):
     packets = {1: packet("a", 1)}
     run(warehouse, packets)
-    finished = warehouse.loads("dataGap")
+    finished = warehouse.parts("dataGap")
     packets[2] = packet("b", 2, "x")
-    write = warehouse.rewrite
-
-    def stop(table, *rest):
-        if table == stop_at:
-            raise ConnectionError
-        write(table, *rest)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(warehouse, "rewrite", stop)
+    with stopping_at(warehouse, "rewrite", stop_at):
         run(warehouse, packets)
     assert_rows(warehouse.read(load.LEDGER).select("packet_id"), [(1,), (1,)])
 
@@ -117,7 +120,7 @@ def test_a_stopped_load_is_finished_by_the_next(warehouse, monkeypatch, stop_at)
     assert_rows(warehouse.read("dataGap").select("GapEnd"), [(1,), (2,), (3,)])
     assert warehouse.read("dataGap").select("rid").distinct().count() == 3
     assert warehouse.read(load.QUARANTINE).count() == 1
-    assert finished.items() <= warehouse.loads("dataGap").items()
+    assert set(finished) <= set(warehouse.parts("dataGap"))
 
 
 def test_reloading_replaces_a_packet(warehouse):
@@ -149,7 +152,7 @@ def test_any_dictionary_table_loads_and_can_gain_a_field(spark, warehouse):
 def test_a_strict_load_stores_nothing_if_a_cell_is_bad(warehouse):
     with pytest.raises(load.RejectedData, match="Packet 1, table dataGap, bad: GapEnd"):
         run(warehouse, {1: packet("a", 1, "x")}, replace(OPTIONS, strict=True))
-    assert warehouse.loads("dataHeader") == warehouse.loads(load.LEDGER) == {}
+    assert warehouse.parts("dataHeader") == warehouse.parts(load.LEDGER) == ()
 
 
 def test_audit_counts_the_rows_that_break_each_constraint(spark, warehouse):
@@ -190,17 +193,36 @@ def test_drift_compares_names_with_their_case(spark, warehouse):
     )
 
 
-def test_staging_a_packet_again_replaces_only_its_rows(spark, warehouse):
-    def stage(files: dict):
-        packets = {number: {"dataGap.csv": content} for number, content in files.items()}
-        return staging.stage_tables(drop(spark, packets), SMALL_DICTIONARY, warehouse)
+def stage_gaps(warehouse, files: dict):
+    packets = {number: {"dataGap.csv": content} for number, content in files.items()}
+    return staging.stage_tables(drop(warehouse.spark, packets), SMALL_DICTIONARY, warehouse)
+
+
+def test_an_unreadable_file_takes_back_its_packets_rows_and_other_ranges_stay(warehouse):
+    stage_gaps(warehouse, {number: GAP_LINE + "a" for number in range(8)})
+    before = set(warehouse.parts("dataGap"))
+    summary = staging.summarize_staged(warehouse, stage_gaps(warehouse, {0: "PrimaryKey\nb"}))
+    assert ("dataGap", "primarykey", 7, 7, 7) in summary.collect()
+    assert len(before) == staging.MIN_RANGES and len(before - set(warehouse.parts("dataGap"))) == 1
+    assert staging.summarize_staged(warehouse, stage_gaps(warehouse, dict.fromkeys(range(8), ""))).isEmpty()
+
+
+def test_a_garbled_first_line_neither_stops_staging_nor_loses_a_cell(warehouse, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_COLUMNS", 4)
+    garbled = GAP_LINE.strip() + "".join(f",c{number}" for number in range(30_000)) + ",C9\nb,1,," + "x," * 10 + "NA"
+    summary = staging.summarize_staged(warehouse, stage_gaps(warehouse, {1: GAP_LINE + "a,2", 2: garbled}))
+    filled = [("primarykey", 2, 2, 2), ("gapend", 2, 2, 2), *((f"c{number}", 1, 2, 1) for number in range(10))]
+    assert_rows(summary.where("n_filled > 0").drop("table_name"), filled)
+    assert summary.count() == 30_003
+
 
-    stage({1: GAP_LINE + "a,1,NA\na,1", 2: GAP_LINE + "old", 3: GAP_LINE + "emptied"})
-    [table] = stage({2: "GAPEND,a.b `c`,Packet_ID," + GAP_LINE + "first,odd,77,b,second,Y", 3: GAP_LINE})
+def test_staging_a_packet_again_replaces_only_its_rows(warehouse):
+    stage_gaps(warehouse, {1: GAP_LINE + "a,1,NA\na,1", 2: GAP_LINE + "old", 3: GAP_LINE + "emptied"})
+    [table] = stage_gaps(warehouse, {2: "GAPEND,a.b `c`,Packet_ID," + GAP_LINE + "first,odd,77,b,second,Y", 3: GAP_LINE})
     stored = warehouse.read("dataGap")
     assert stored.columns == ["packet_id", "gapend", "perennials", "primarykey", "a.b `c`", "sender:packet_id"]
     assert_rows(stored, [(1, "1", None, "a", None, None)] * 2 + [(2, "first", "Y", "b", "odd", "77")])
-    assert ("dataGap", "a.b `c`", 1, 3, 1) in staging.summarize_staged(spark, [table]).collect()
+    assert ("dataGap", "a.b `c`", 1, 3, 1) in staging.summarize_staged(warehouse, [table]).collect()
 
 
 def test_each_dictionary_version_is_stored_once(spark, warehouse):

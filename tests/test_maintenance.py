@@ -9,7 +9,7 @@ from plotmill.plans import maintenance, quality
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dataset import SCHEMAS
 from plotmill.sources.staged import HEADER
-from tests.support import NOON, assert_rows, box, frame, polygon_frame, staged
+from tests.support import NOON, assert_rows, box, frame, polygon_frame, staged, stopping_at
 
 KEYED = "packet_id bigint, primarykey string"
 
@@ -32,7 +32,8 @@ def test_upsert_replaces_whole_rows_and_quarantines_contradictions(spark, wareho
     outcomes = maintenance.upsert_headers(warehouse, later.typed())
     again = maintenance.upsert_headers(warehouse, later.typed())
     assert_rows(outcomes, [("a", "updated"), ("b", "unchanged"), ("d", "inserted")])
-    assert_rows(again.select("outcome").distinct(), [("unchanged",)])
+    replayed = maintenance.upsert_headers(warehouse, header(spark, (1, "a", "x"), (1, "b", "x"), (1, "c", "x")).typed())
+    assert again.isEmpty() and replayed.isEmpty()
     stored = warehouse.read(HEADER.name).select("primarykey", "packet_id", "notes")
     assert_rows(stored, [("a", 2, None), ("b", 2, "x"), ("c", 1, "x"), ("d", 2, "x")])
     refused = warehouse.read(maintenance.HEADER_QUARANTINE).select("notes", "reason")
@@ -82,20 +83,12 @@ def test_refreshed_regions_equal_a_full_relabelling(spark, warehouse):
     assert_rows(warehouse.read(maintenance.REGIONS), from_scratch.read(maintenance.REGIONS).collect())
 
 
-def test_a_stopped_withdrawal_ends_the_same(spark, warehouse, monkeypatch):
+def test_a_stopped_withdrawal_ends_the_same(spark, warehouse):
     warehouse.append(HEADER.name, frame(spark, KEYED, [(1, "only"), (1, "shared"), (1, "NA"), (2, "shared")]))
     children = [(1, "shared"), (2, "only"), (2, "shared"), (2, "never"), (2, "NA"), (2, None)]
     warehouse.append("child", frame(spark, KEYED, children))
     projects = frame(spark, "packet_id bigint, projectkey string", [(1, "it's"), (2, "other")])
-    write = warehouse.rewrite
-
-    def stop(table, *rest):
-        if table == HEADER.name:
-            raise ConnectionError
-        write(table, *rest)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(warehouse, "rewrite", stop)
+    with stopping_at(warehouse, "rewrite", HEADER.name):
         maintenance.withdraw_project(warehouse, projects, "it's", ["child"])
     maintenance.withdraw_project(warehouse, projects, "it's", ["child"])
     assert_rows(warehouse.read("child"), children[2:])

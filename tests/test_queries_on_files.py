@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 
 from plotmill.model import CORE_TABLES
-from plotmill.queries import RUN_TIME, dictionary, files, loading, streams
+from plotmill.plans.enrich import REGION_LABELS
+from plotmill.queries import RUN_TIME, database, dictionary, files, loading, streams
 from tests import plain
+from tests.plain import KEYED_TABLES
 from tests.support import assert_rows
 
-KEYED_TABLES = ("dataHeader", "geoIndicators", "tblProject")
-
 
 @pytest.fixture(scope="module")
 def folder(data_dir) -> plain.PlainFolder:
@@ -95,11 +95,11 @@ def test_load_dust_deposition(spark, data_dir, folder):
 def test_load_projects(spark, data_dir, folder):
     sent = defaultdict(list)
     for packet in folder.records("tblProject"):
-        for key, *values in folder.distinct("tblProject", packet):
-            sent[key].append((packet, *plain.sanitized(values)))
-    with_plots = {
+        for key, *values in map(plain.sanitized, folder.distinct("tblProject", packet)):
+            sent[key].append((packet, *values))
+    with_plots = plain.sanitized(
         folder.template_key(packet) for packet in folder.records("dataHeader") if folder.distinct("dataHeader", packet)
-    }
+    )
     expected = [
         (key, *rows[0], len({row[0] for row in rows}), key in with_plots, RUN_TIME)
         for key, rows in sent.items()
@@ -123,11 +123,72 @@ def test_load_into_database(spark, data_dir, folder):
         for packet in folder.records("dataGap")
         for row in folder.with_parent("dataGap", packet)
     ]
-    stored = loading.load_into_database(spark, data_dir)
+    stored = database.load_into_database(spark, data_dir)
     assert_rows(stored.drop("rid"), expected)
     assert_numbered_from_one(stored)
 
 
+def test_reload_corrected_packet(spark, data_dir, folder):
+    corrected, expected = plain.PlainFolder(data_dir, corrected=True), []
+    for table in CORE_TABLES:
+        for packet in {packet for each in (folder, corrected) for packet, _ in each.table_files(table)}:
+            before, after = (
+                Counter(tuple(row.values()) for row in each.stored(table).get(packet, [])) for each in (folder, corrected)
+            )
+            records = corrected.records(table).get(packet, [])
+            n_quarantined = records.count(None) + len(corrected.distinct(table, packet)) - after.total()
+            counts = (rows.total() for rows in (before, before - after, after - before, after))
+            expected.append((packet, table, packet in corrected.records(table), len(records), n_quarantined, *counts))
+    assert_rows(loading.reload_corrected_packet(spark, data_dir), expected)
+
+
+def labelled_indicators(folder) -> dict[str, dict]:
+    points = {row["PrimaryKey"]: (row["Longitude_NAD83"], row["Latitude_NAD83"]) for row in folder.copied("dataHeader")}
+    return {
+        row["PrimaryKey"]: row
+        | dict(zip(REGION_LABELS, folder.region_labels([points[row["PrimaryKey"]]])))
+        | {"Name": (folder.landcover(row["wkb_geometry"]) or {}).get("class_name")}
+        for row in folder.copied("geoIndicators")
+    }
+
+
+def test_publish_to_database(spark, data_dir, folder):
+    indicators = list(labelled_indicators(folder).values())
+    tables = {table: (folder.fields[table], folder.copied(table)) for table in CORE_TABLES}
+    tables["geoIndicators"] = folder.fields["geoIndicators"] | dict.fromkeys(REGION_LABELS, "text"), indicators
+    classified = [row for row in indicators if folder.landcover(row["wkb_geometry"])]
+    tables["modis_values"] = {"PrimaryKey": "text", "Name": "text"}, classified
+
+    def value(row, name):
+        if name == "wkb_geometry" and name not in row:
+            return plain.point_wkb(row["Longitude_NAD83"], row["Latitude_NAD83"])[0]
+        return RUN_TIME if name == "DateLoadedInDb" else row.get(name)
+
+    expected = []
+    for table, (fields, rows) in tables.items():
+        for name, kind in fields.items():
+            filled = [value(row, name) for row in rows if value(row, name) is not None]
+            n_chars = sum(map(len, filled)) if kind in ("text", "varchar") else None
+            expected.append((table, name, len(rows), len(filled), len(set(filled)), n_chars))
+    assert_rows(database.publish_to_database(spark, data_dir), expected)
+
+
+def test_sync_database(spark, data_dir):
+    folder = plain.PlainFolder(data_dir, corrected=True)
+    indicators, projects = labelled_indicators(folder), {row["ProjectKey"] for row in folder.copied("tblProject")}
+    counts = Counter(row["PrimaryKey"] for table in {*CORE_TABLES} - {*KEYED_TABLES} for row in folder.copied(table))
+    expected = [
+        (
+            *map(row.get, ("PrimaryKey", "ProjectKey", "Longitude_NAD83", "Latitude_NAD83")),
+            row["ProjectKey"] in projects,
+            counts[row["PrimaryKey"]],
+            *map(indicators.get(row["PrimaryKey"], {}).get, ("TotalFoliarCover", *REGION_LABELS, "Name")),
+        )
+        for row in folder.copied("dataHeader")
+    ]
+    assert_rows(database.sync_database(spark, data_dir), expected)
+
+
 def test_rejection_report(spark, data_dir, folder):
     expected = Counter()
     for table in CORE_TABLES:

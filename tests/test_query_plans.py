@@ -5,7 +5,10 @@ import re
 import pytest
 
 from plotmill.queries.catalog import QUERIES
-from plotmill.sources.drop_folder import read_folders, table_files
+from plotmill.sources.csv_files import readable_blocks
+from plotmill.sources.drop_folder import read_folders
+from plotmill.storage import checkpoint, list_paths, shared_folder
+from tests.support import SMALL_DICTIONARY
 
 
 def plan_of(rows) -> str:
@@ -21,7 +24,6 @@ def plan_of(rows) -> str:
         "landcover_by_region",
         "raster_sample",
         "orphan_key_suggestions",
-        "infer_csv_types",
         "species_cover",
         "review_sample",
     ],
@@ -47,6 +49,18 @@ def test_files_of_other_tables_are_not_opened(spark, tmp_path):
     (tmp_path / "1").mkdir()
     for name in ("dataGap.csv", "video.mp4"):
         (tmp_path / "1" / name).write_text("x")
-    files = table_files(read_folders(spark, str(tmp_path)), ["dataGap"])
+    files = checkpoint(read_folders(spark, str(tmp_path)))
     (tmp_path / "1" / "video.mp4").unlink()
-    assert [row.file_name for row in files.collect()] == ["dataGap.csv"]
+    assert [row.file_name for row in readable_blocks(files, [SMALL_DICTIONARY["dataGap"]]).collect()] == ["dataGap.csv"]
+
+
+def test_python_only_cuts_files_into_blocks(spark, data_dir):
+    plan = plan_of(QUERIES["infer_csv_types"](spark, data_dir))
+    assert re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|Python|MapIn", plan) == ["MapIn"]
+
+
+@pytest.mark.parametrize("name", ["nonempty_report", "assemble_header"])
+def test_a_finished_query_leaves_no_copy_of_its_input(spark, samples, name):
+    before = list_paths(spark, f"{shared_folder(spark)}/scratch-*")
+    result = QUERIES[name](spark, str(samples / "sf0.001"))
+    assert list_paths(spark, f"{shared_folder(spark)}/scratch-*") == before and result.count() > 0

@@ -7,8 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from plotmill.sinks import exports
-from plotmill.sinks.jdbc import Database, with_rid
-from plotmill.sinks.warehouse import Warehouse
+from plotmill.sinks.jdbc import Constraints, Database, with_rid
+from plotmill.sinks.warehouse import Warehouse, clustered
 from plotmill.storage import Scratch, list_paths, shared_folder
 from tests.support import assert_rows, frame
 
@@ -20,7 +20,7 @@ def pairs(spark, *rows):
 def assert_table(warehouse, table, expected):
     """The library and plain SQL over the catalog both see these rows."""
     assert_rows(warehouse.read(table), expected)
-    assert_rows(warehouse.spark.table(warehouse.name_of(table)).drop("load_id"), expected)
+    assert_rows(warehouse.spark.table(warehouse.name_of(table)).drop("load_id", "part_no"), expected)
 
 
 def test_appends_go_by_name_and_a_repeated_load_replaces_itself(spark, warehouse):
@@ -37,13 +37,35 @@ def test_appends_go_by_name_and_a_repeated_load_replaces_itself(spark, warehouse
 def test_merge_rewrites_only_the_loads_that_it_touches(spark, warehouse):
     for rows in ([("a", 1), (None, 1)], [("b", 1)], [("c", 1)]):
         warehouse.append("t", pairs(spark, *rows))
-    folders, earlier = warehouse.loads("t"), warehouse.read("t")
+    folders, earlier = [warehouse.folder_of("t", part) for part in warehouse.parts("t")], warehouse.read("t")
     warehouse.merge("t", pairs(spark, ("a", 2)), stale=frame(spark, "Key string", ["a", "a", "b"]))
     assert_table(warehouse, "t", [("a", 2), (None, 1), ("c", 1)])
-    assert warehouse.superseded("t") == [folders[1], folders[2]]
+    assert warehouse.superseded("t") == folders[:2]
     assert earlier.count() == 4
 
 
+def test_correcting_one_key_of_a_large_load_leaves_its_other_files_alone(spark, warehouse, many_tasks):
+    warehouse.append("t", clustered(spark.range(40_000).selectExpr("string(id % 400) AS Key", "1 AS n"), "Key"))
+    before = set(warehouse.read("t").inputFiles())
+    warehouse.merge("t", pairs(spark, ("7", 5)), stale=frame(spark, "Key string", ["7"]))
+    assert len(before) == 8 and len(before - set(warehouse.read("t").inputFiles())) == 1
+    assert_rows(spark.table(warehouse.name_of("t")).selectExpr("count(*)", "sum(n)"), [(39_901, 39_905)])
+
+
+def test_compaction_removes_only_its_own_runs_files(spark, warehouse):
+    def load(target, first):
+        target.append("t", spark.range(first, first + 4, 1, 2).selectExpr("id AS rid", "id % 3 AS packet_id"))
+
+    load(warehouse, 1)
+    earlier_run = [warehouse.folder_of("t", part) for part in warehouse.parts("t")]
+    reopened = Warehouse(spark, warehouse.database)
+    load(reopened, 5)
+    assert reopened.compact("t") and not reopened.compact("t")
+    assert len(reopened.read("t").inputFiles()) == 1 and reopened.superseded("t") == earlier_run
+    load(reopened, reopened.last_rid("t") + 1)
+    assert_table(warehouse, "t", [(n, n % 3) for n in range(1, 13)])
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, warehouse):
     warehouse.append("t", pairs(spark, ("a", 1)))
     failing = spark.range(0, 4, 1, 4).selectExpr("'a' AS Key", "IF(id = 3, raise_error('lost'), 1) AS n")
@@ -125,8 +147,27 @@ def test_rows_committed_by_a_lost_task_are_not_doubled(spark):
 
 def test_a_refused_chunk_fails_the_job_and_earlier_chunks_stay(spark):
     database = replace(Database.configured(spark), connections=1)
-    rows = frame(spark, "rid bigint", zip([1, 2, 3, 4, 5, None, 7]))
-    database.create_table("t", rows.schema)
-    with pytest.raises(Py4JJavaError, match="NULL"):
+    rows = frame(spark, "rid bigint, n int", enumerate([1, 2, 3, 4, 5, 1, 7], 1))
+    database.create_table("t", rows.schema, Constraints(unique=["n"]))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.append("t", rows, key="rid", chunk_rows=2)
-    assert_rows(database.read("t"), zip([1, 2, 3, 4]))
+    assert_rows(database.read("t").select("rid"), zip([1, 2, 3, 4]))
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_rows(spark):
+    database, context, n_jobs = Database.configured(spark), spark.sparkContext, []
+    for n_rows in (5, 500):
+        context.setJobGroup(f"append {n_rows}", "")
+        database.append("t", spark.range(n_rows), chunk_rows=5)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(f"append {n_rows}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert n_jobs[0] == n_jobs[1] and database.read("t").count() == 505
+
+
+def test_postgres_gets_points_and_constraints(spark):
+    schema = frame(spark, "rid bigint, Key string, shape string, Notes string, w float", []).schema
+    rules = Constraints(unique=["Key"], parent=("Key", "visits"), points=["shape"])
+    assert Database(spark, "jdbc:postgresql://db.invalid/plots").table_definition("t", schema, rules) == (
+        'CREATE TABLE "t" ("rid" BIGINT, "Key" VARCHAR(2000), "shape" geometry(Point, 4326), "Notes" TEXT, "w" REAL, '
+        'PRIMARY KEY ("rid"), UNIQUE ("Key"), FOREIGN KEY ("Key") REFERENCES "visits")'
+    )

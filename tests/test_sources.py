@@ -5,12 +5,15 @@ import random
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from plotmill.model import Field
+from plotmill.model import UTF_8, Field
 from plotmill.plans import file_reports
-from plotmill.sources import csv_files, drop_folder, workbooks
+from plotmill.sources import csv_chunks, csv_files, dictionary, drop_folder, file_access, workbooks
 from plotmill.sources.dataset import SCHEMAS
 from plotmill.sources.dictionary import Dictionary, read_dictionary
+from tests import plain
 from tests.support import (
     GAP_LINE,
     HEADER_LINE,
@@ -19,6 +22,7 @@ from tests.support import (
     drop,
     frame,
     workbook,
+    write_files,
     zipped_sheet,
 )
 
@@ -40,7 +44,7 @@ def test_random_files_are_read_back_cell_for_cell(spark):
     packets, expected = {}, []
     for packet in range(6):
         content = "\n" * (packet % 2) + GAP_LINE
-        for record_no in range(1, 3 * csv_files.RECORDS_PER_BLOCK):
+        for record_no in range(1, 3 * csv_chunks.RECORDS_PER_BLOCK):
             cells = ["".join(rng.choices('a é€",\r\n\\\t', k=rng.randrange(4))) for _ in range(rng.randint(1, 4))]
             content += ",".join(map(spelled, cells)) + rng.choice(["\n", "\r\n", "\n\r\n\n"])
             expected.append((packet, record_no, *[*cells, None, None][:3]))
@@ -78,7 +82,7 @@ def test_unreadable_files_say_why(spark):
         3: {"dataGap.csv": "PRIMARYKEY,GapEnd\n", "dataSoilStability.csv": ""},
         4: {"dataHeader": HEADER_LINE.replace("SiteID", "SiteId"), "~$dataHeader.csv": "", "dataHeader.ldb": ""},
     }
-    problems = csv_files.inspect_files(drop(spark, packets), TABLES).select("packet_id", "problem")
+    problems = csv_files.readable_blocks(drop(spark, packets), TABLES).select("packet_id", "problem")
     expected = [
         *[(1, "the packet has several files for this table")] * 2,
         (2, "not valid windows-1252"),
@@ -96,15 +100,61 @@ def test_width_gate_counts_columns_without_records(spark, tmp_path):
     assert_rows(verdicts, [(1, 8, 0, "inaccurate"), (2, 9, 1, "accurate"), (3, 0, 0, "inaccurate")])
 
 
-def test_packet_folders_are_read_as_files(spark, tmp_path):
-    names = ["7/dataGap (1) a+b%20.csv", "7/~$lock.xlsx", "8/ready.ok", "notes/readme.txt"]
-    for name in names:
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(b"\x00\xff")
+def test_every_file_of_a_real_folder_is_listed(spark, tmp_path):
+    expected = {
+        "17/ready.ok": ("17", "ready.ok", False, 17, 0),
+        "17/dataLPI.csv": ("17", "dataLPI.csv", False, 17, 0),
+        "17/_notes.txt": ("17", "_notes.txt", False, 17, 1),
+        "17/.dataGap (1) a+b%20:*.csv": ("17", ".dataGap (1) a+b%20:*.csv", False, 17, 2),
+        "17/2023/dataGap.csv": ("17", "2023/dataGap.csv", True, 17, 3),
+        "017/dataGap.csv": ("017", "dataGap.csv", False, None, 4),
+        "Elko 2023/dataHeader.csv": ("Elko 2023", "dataHeader.csv", False, None, 5),
+        "dataHeader.csv": ("", "dataHeader.csv", False, None, 6),
+    }
+    write_files(tmp_path, {name: "x" * row[-1] for name, row in expected.items()})
+    for name in expected:
         os.utime(tmp_path / name, (0, 86_400.5))
+    listed = drop_folder.read_folders(spark, str(tmp_path))
     landed = datetime(1970, 1, 2, 0, 0, 0, 500_000)
-    expected = [(int(name[0]), name[2:], landed, b"\x00\xff") for name in names[:3]]
-    assert_rows(drop_folder.read_folders(spark, str(tmp_path)), expected)
+    columns = "folder", "file_path", "is_nested", "packet_id", "size_bytes", "landed_at"
+    assert_rows(listed.select(*columns), [(*row, landed) for row in expected.values()])
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "a", "🌱"]), max_size=40), st.integers(1, 9), st.booleans())
+def test_a_chunk_may_end_anywhere(pieces, chunk_bytes, has_mark):
+    content = ("\ufeff" * has_mark + "".join(pieces)).encode()
+    found = {}
+    for span in csv_chunks.ranges_of(content, 3 + chunk_bytes, UTF_8):
+        assert span.fault is None
+        for first_record, block in csv_chunks.blocks_in(content, span, UTF_8):
+            found.update(enumerate(plain.csv_lines(block), first_record))
+    assert found == dict(enumerate(plain.csv_lines("".join(pieces))))
+
+
+@pytest.mark.parametrize("is_real", [False, True])
+def test_files_of_many_chunks(spark, tmp_path, monkeypatch, is_real):
+    # A record has 19 bytes, so chunks of 37 end at every place in one: in the quoted line break, the
+    # CRLF and the four-byte character.
+    monkeypatch.setattr(file_access, "CHUNK_BYTES", 37)
+    content = "\ufeffNotes,PrimaryKey\r\n".encode() + b"".join(f'"🌱\n""a,b",{n:04}\r\n'.encode() for n in range(60))
+    packets = {1: {"dataSoilStability.csv": content}, 2: {"dataSoilStability.csv": content + b"\xff"}}
+    write_files(tmp_path, {f"{packet}/{name}": data for packet in packets for name, data in packets[packet].items()})
+    files = drop_folder.read_folders(spark, str(tmp_path)) if is_real else drop(spark, packets)
+
+    blocks = csv_files.readable_blocks(files, TABLES).selectExpr("*", "spark_partition_id() AS task").checkpoint()
+    cells = csv_files.pick_cells(csv_files.to_records(blocks), {"note": "1", "key": "2"})
+    assert_rows(cells.select("record_no", "note", "key"), [(n + 1, '🌱\n"a,b', f"{n:04}") for n in range(60)])
+    assert_rows(blocks.where("packet_id = 2").select("problem", "block"), [("not valid utf-8", None)])
+    assert (blocks.where("packet_id = 1").select("task").distinct().count() > 1) == is_real
+    audit = file_reports.audit_encodings(files, TABLES).select("packet_id", "detected", "n_high_bytes")
+    assert_rows(audit, [(1, "utf-8", 243), (2, "windows-1252", 244)])
+
+
+def test_a_runaway_quote_makes_its_file_unreadable(monkeypatch):
+    monkeypatch.setattr(csv_chunks, "MAX_RECORD_BYTES", 2**20)
+    [span] = csv_chunks.ranges_of(b'a\n"' + b"b\n" * 2**20, 2**18, UTF_8)
+    assert span == (0, 0, 0, "has a record of over 1 MB")
 
 
 def test_workbook_cells_keep_their_place_and_spelling(spark):
@@ -144,6 +194,12 @@ def test_repeated_field_keeps_first_place_and_last_type(spark):
         dictionary.usable(["old"])
 
 
+def test_only_the_wanted_edition_has_to_fit_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "MAX_ROWS", 2)
+    rows = frame(spark, SCHEMAS["data_dictionary"], [(n, 1, "t", f"f{n}", "text", None) for n in range(50)])
+    assert [Dictionary.from_rows(rows, edition)["t"].names for edition in (None, 7)] == [["f49"], ["f7"]]
+
+
 def test_dictionary_is_picked_among_workbooks_by_name(spark, tmp_path):
     for name in ("b_Schema", "a_Schema", "~$a_Schema"):
         book = workbook(["Length", "Field", "Table", "DataType"], [24, name, "dataGap\xa0", "Text"], [None, "note"])

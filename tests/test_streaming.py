@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plotmill import storage
 from plotmill.queries import sql
 from plotmill.sources.dataset import Dataset
-from plotmill.sources.drop_folder import FILE_SCHEMA, stream_archive
+from plotmill.sources.drop_folder import FILE_SCHEMA
 from plotmill.sources.staged import GAP, HEADER, HEIGHT
 from plotmill.streaming import batches, drop_watch, monitors, rows
-from tests.support import GAP_LINE, HEADER_LINE, NOON, SMALL_DICTIONARY, as_bytes, assert_rows, frame, template
+from tests.support import GAP_LINE, HEADER_LINE, NOON, SMALL_DICTIONARY, as_bytes, assert_rows, frame, template, write_files
 
 N_DELIVERIES = 3
 
@@ -137,8 +138,8 @@ def test_packets_load_when_ready_whatever_the_order_of_delivery(spark, warehouse
     ]
 
     def job():
-        files = stream_archive(spark, str(tmp_path))
-        return drop_watch.watch_drop_folder(files, SMALL_DICTIONARY, warehouse, tables=["dataHeader", "dataGap"])
+        tables = ["dataHeader", "dataGap"]
+        return drop_watch.watch_drop_folder(str(tmp_path), SMALL_DICTIONARY, warehouse, tables=tables, archive=True)
 
     for delivery in deliveries:
         files = frame(spark, FILE_SCHEMA, [(*file, as_bytes(content)) for *file, content in delivery])
@@ -151,3 +152,25 @@ def test_packets_load_when_ready_whatever_the_order_of_delivery(spark, warehouse
     assert_rows(warehouse.read(drop_watch.TEMPLATE_PROJECTS), [("P", 1, None, "Ana")])
     late_files = warehouse.read(drop_watch.LATE_FILES).select("packet_id", "file_name")
     assert_rows(late_files, [(1, "notes"), (2, "dataGap.bak")])
+
+
+def test_an_empty_marker_in_a_named_folder_starts_a_load(warehouse, tmp_path):
+    def watch():
+        drop_watch.watch_drop_folder(str(tmp_path), SMALL_DICTIONARY, warehouse, tables=["dataHeader"]).awaitTermination()
+        return drop_watch.watched_loads(warehouse).select("rows_loaded")
+
+    write_files(tmp_path, {"Elko 2023/dataHeader.csv": HEADER_LINE + "a"})
+    assert watch().isEmpty()
+    write_files(tmp_path, {"Elko 2023/ready.ok": ""})
+    assert_rows(watch(), [(1,)])
+    parts = warehouse.parts("dataHeader")
+    assert watch().count() == 1 and warehouse.parts("dataHeader") == parts
+
+
+def test_what_a_batch_lists_does_not_grow_with_the_batches_before_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_SMALL_PARTS", 2)
+    monkeypatch.delattr(storage, "list_paths")
+    for batch_id in range(8):
+        batches.store_unseen(warehouse, "t", frame(spark, "packet_id bigint", [(0,), (batch_id,)]), batch_id)
+        assert len(warehouse.parts("t")) <= 3
+    assert_rows(warehouse.read("t"), zip(range(8)))
