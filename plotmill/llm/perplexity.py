@@ -99,7 +99,7 @@ def with_quantiles(scored: DataFrame, keep_quantile: float) -> DataFrame:
     return lookup(binned, sized(quantiles), ["lang", "bin"], nulls_match=True).selectExpr(
         *scored.columns,
         "quantile",
-        "array('head', 'middle', 'tail')[int(quantile * 3)] AS bucket",
+        "CASE int(quantile * 3) WHEN 0 THEN 'head' WHEN 1 THEN 'middle' WHEN 2 THEN 'tail' END AS bucket",
         f"coalesce(quantile < {float(keep_quantile)}, n_words > 0) AS kept",
     )
 

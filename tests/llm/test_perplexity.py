@@ -61,7 +61,7 @@ def test_perplexities_match_the_textbook(spark, many_tasks, order):
         scored = perplexity.score(frame(spark, DOCS, rows).repartition(3), kneser_ney.train(trusted, order, scratch), order)
         found = {(row.doc_id, row.lang): row.perplexity for row in scored.collect()}
     expected = {(number, lang): models[lang].perplexity(text) if lang in models else None for number, text, lang in rows}
-    assert found == pytest.approx(expected, rel=1e-5)
+    assert found == {key: value and pytest.approx(value, rel=1e-5) for key, value in expected.items()}
 
 
 def test_each_language_has_its_own_threshold_and_ties_stay_together(spark):
