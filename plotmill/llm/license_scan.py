@@ -21,8 +21,9 @@ from plotmill.llm.license_rules import CATEGORIES, DENIAL, KEYWORDS, RULES, SENT
 
 UNKNOWN = "unknown"
 
-# A sentence ends at a stop before white space, at a line without words, and around an SPDX tag's line.
-_SENTENCE_END = r"[.!?](?=\s)|\n[^\p{L}\p{N}\n]*+\n"
+# A sentence ends at a stop before white space, unless that closes an abbreviation; at a line without
+# words; and around the line of an SPDX tag.
+_SENTENCE_END = r"[.!?](?=\s)(?<!\b(?:v|ver|inc|ltd)\.)|\n[^\p{L}\p{N}\n]*+\n"
 _TAG_LINE = r"spdx-license-identifier:[^\n]*"
 
 
