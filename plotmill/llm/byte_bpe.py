@@ -8,6 +8,7 @@ BPE. The model is serialised straight from the vocabulary; nothing is trained.
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Mapping
 from functools import cached_property
@@ -26,6 +27,17 @@ from plotmill.llm.vocabularies import Memo
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16. The vocabularies' own library splits by that version,
+# so to it they are unassigned.
+_AFTER_UNICODE_16 = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2
+    1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEW_RANGES = re.sub(r"\s*(\w+)", lambda number: chr(int(number[1], 16)), _AFTER_UNICODE_16)
+_TOO_NEW = re.compile(f"[{_NEW_RANGES[0]}-{_NEW_RANGES[-1]}](?<=[{_NEW_RANGES}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # Visible ASCII stands for itself. Other bytes move up by 256, clear of spaces and control codes.
 _TO_CHARACTER = {byte: byte if 32 < byte < 127 else byte + 256 for byte in range(256)}
 _TO_BYTE = {character: byte for byte, character in _TO_CHARACTER.items()}
@@ -73,7 +85,11 @@ class ByteBpe:
         return {"model": self.model, "ranks": self.ranks, "pattern": self.pattern}
 
     def encode(self, text: str) -> np.ndarray:
-        pre_tokens = self._splitter.findall(text, concurrent=False)
+        if _TOO_NEW.search(text):
+            matches = self._splitter.finditer(_TOO_NEW.sub(_NEVER_ASSIGNED, text))
+            pre_tokens = [text[match.start() : match.end()] for match in matches]
+        else:
+            pre_tokens = self._splitter.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pre_tokens)), "<i4")
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:

@@ -38,6 +38,12 @@ def test_encoding_matches_the_library(both, text):
     assert ours.encode(text).tolist() == theirs.encode_ordinary(text)
 
 
+def test_characters_from_all_of_unicode_are_split_alike(both):
+    ours, theirs = both
+    text = "".join(f"{chr(number)}'s" for number in [*range(0xD800), *range(0xE000, 0x40000, 7)])
+    assert ours.encode(text).tolist() == theirs.encode_ordinary(text)
+
+
 def test_odd_rows_survive_the_round_trip(spark):
     tokenizer = byte_bpe.ByteBpe.from_rank_file(vocabulary_file(queries.RANK_FILE))
     rows = [*enumerate(AWKWARD), (None, "twice"), (None, "twice"), (99, "a long text " * 500_000)]
