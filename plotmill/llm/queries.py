@@ -46,7 +46,7 @@ def line_model(spark: SparkSession, data_dir: str) -> LineCrf:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 50-word passages of earlier documents, and a digest of the rest."""
     trimmed = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
-    single_spaced = r"trim(regexp_replace(text, r'[\t-\r ](?:[\t-\r ]+|(?<! ))', ' '))"
+    single_spaced = r"trim(regexp_replace(coalesce(text, ''), r'[\t-\r ](?:[\t-\r ]+|(?<! ))', ' '))"
     return trimmed.selectExpr("doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256")
 
 
