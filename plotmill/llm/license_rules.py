@@ -27,7 +27,10 @@ _GNU = (
 )
 
 # The conditions of Creative Commons licences, their combinations and their versions.
-_CC_TERMS = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": "(?:nd|no ?deriv(?:s|atives|ative works))"}
+_CC_TERMS = {
+    "NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": "(?:nd|no ?deriv(?:s|atives|ative works))"
+}
+_CC_CATEGORIES = {"NC": "non_commercial", "SA": "copyleft", "ND": "no_derivatives"}
 _CC_KINDS = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
 _CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
 
@@ -83,12 +86,14 @@ def _one_sentence_licenses() -> list[tuple[str, str, str]]:
         found.append((family, rf"{_UNDER} (?<!\d of the |\d of the gnu ){name}(?!{between}\d)", "copyleft"))
     for terms in _CC_KINDS:
         family = "-".join(["CC-BY", *terms])
-        category = (
-            "non_commercial" if "NC" in terms else "no_derivatives" if "ND" in terms else "copyleft" if terms else "permissive"
+        category = max(map(_CC_CATEGORIES.get, terms), key=CATEGORIES.index, default="permissive")
+        name = " ".join(
+            ["(?:cc by|creative commons attribution|creativecommons org licenses by)", *map(_CC_TERMS.get, terms)]
         )
-        name = " ".join(["(?:cc by|creative commons attribution|creativecommons org licenses by)", *map(_CC_TERMS.get, terms)])
         between = f"(?: license)? {_VERSION}"
-        found += [(f"{family}-{version}", f"{name}{between}{version.replace('.', ' ')}", category) for version in _CC_VERSIONS]
+        found += [
+            (f"{family}-{version}", f"{name}{between}{version.replace('.', ' ')}", category) for version in _CC_VERSIONS
+        ]
         found.append((family, rf"{_UNDER} {name}(?!{between}\d| (?:{'|'.join(_CC_TERMS.values())})\b)", category))
     return found
 
@@ -97,7 +102,7 @@ def _one_sentence_licenses() -> list[tuple[str, str, str]]:
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_condition": r"copyright notice and this permission notice(?: \w+){0,4} shall be included in all copies",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the(?: above)? copyright notice",
@@ -122,7 +127,11 @@ SENTENCES = {
 
 # Earlier rules use up their sentences, so a long form is not also taken for the short form in it.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_acknowledgement?", "bsd_endorsement")),
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        ("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_acknowledgement?", "bsd_endorsement"),
+    ),
     Rule("BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement")),
     Rule("BSD-2-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "no_warranty")),
     Rule("MIT", "permissive", ("mit_grant", "mit_condition", "no_warranty")),

@@ -102,7 +102,9 @@ def spliced_examples(docs: DataFrame, labels: DataFrame, max_documents: int = 20
         .where("lines IS NOT NULL")
     )
     # Short of the bound the runs would seldom meet, so each also joins one of a few long examples.
-    example = F.expr(f"explode(array(pmod(xxhash64(doc_id, 1), {max_documents // 2 + 1}), -1 - pmod(hash(doc_id), 16)))")
+    example = F.expr(
+        f"explode(array(pmod(xxhash64(doc_id, 1), {max_documents // 2 + 1}), -1 - pmod(hash(doc_id), 16)))"
+    )
     return (
         runs.withColumn("example", example)
         .groupBy("example")
@@ -141,7 +143,9 @@ class _Lines:
         ids, lengths, pauses = self._words.ids, self._per_word(_CODE_POINT), self._per_word(_PAUSE)
         stutters = ids == np.roll(ids, 1)
         stutters[self._word_bounds[:-1]] = False
-        characters = [self.n_symbols, *(self._per_line(self._per_word(kind)) for kind in (_CAPITAL, _DIGIT, _PUNCTUATION))]
+        characters = [
+            self.n_symbols, *(self._per_line(self._per_word(kind)) for kind in (_CAPITAL, _DIGIT, _PUNCTUATION))
+        ]
         words = [self.n_repeat_words, *map(self._per_line, (stutters, lengths <= 3, pauses > 0))]
         return np.column_stack(
             [

@@ -89,7 +89,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of pieces in its best unigram segmentation."""
     counter = UnigramCounter.from_file(vocabulary_file(PIECE_FILE))
-    return count_tokens(read_table(spark, data_dir, "documents"), counter).select("doc_id", "lang", "source", "n_tokens")
+    return count_tokens(
+        read_table(spark, data_dir, "documents"), counter
+    ).select("doc_id", "lang", "source", "n_tokens")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the base measures, the share of its words in content lines, and whether it stays."""
     return quality_rules.judge(read_table(spark, data_dir, "documents"), line_model(spark, data_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share"
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "content_share",
     )
 
 

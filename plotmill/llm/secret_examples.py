@@ -16,10 +16,22 @@ from plotmill.llm.secret_forest import DICTIONARY
 # What may stand before a value.
 _PROSE = ("", "and then it showed ", "la valeur est ", "siehe auch den Eintrag ", "as follows.\n", "NOTE!! ", "| ")
 _CREDENTIAL = (
-    'token = "', "API_KEY=", '"client_secret": "', "password: ", "export DB_PASSWORD='", "Authorization: Bearer ",
-    "aws_secret_access_key = ", "?access_token=", 'apiKey: "', "pwd=", "AccountKey=", 'SECRET_KEY = "',
+    'token = "',
+    "API_KEY=",
+    '"client_secret": "',
+    "password: ",
+    "export DB_PASSWORD='",
+    "Authorization: Bearer ",
+    "aws_secret_access_key = ",
+    "?access_token=",
+    'apiKey: "',
+    "pwd=",
+    "AccountKey=",
+    'SECRET_KEY = "',
+)
+_DIGEST = (
+    "commit ", "sha256: ", 'checksum = "', '"integrity": "', "request_id=", 'etag: "', ";base64,", "md5 ", "uuid: "
 )
-_DIGEST = ("commit ", "sha256: ", 'checksum = "', '"integrity": "', "request_id=", 'etag: "', ";base64,", "md5 ", "uuid: ")
 _SETTING = ('name = "', "class: ", "handler=", '"type": "', "url = '", "order number: ", "return ", "import ", "note: ")
 _LOGIN = ("postgres://app:", "https://deploy:", "mongodb://admin:", "amqp://worker:")
 
@@ -29,25 +41,48 @@ _HARMLESS_PATHS = (*_PATHS, *_PATHS, "package-lock.json", "docs/setup.md", "test
 
 # Kinds of value, as SQL over random strings (hex, mixed, digits, letters), words (a, b, c) and a length n.
 _RANDOM = (
-    "left(hex, 32)", "left(hex, 40)", "upper(left(hex, 40))", "left(hex, 64)", "left(mixed, n + 8)",
-    "base64(unhex(left(hex, 64)))", r"regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')",
+    "left(hex, 32)",
+    "left(hex, 40)",
+    "upper(left(hex, 40))",
+    "left(hex, 64)",
+    "left(mixed, n + 8)",
+    "base64(unhex(left(hex, 64)))",
+    r"regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')",
 )
 _PASSWORD = ("left(mixed, n div 2)", "concat(left(mixed, 5), '!', right(mixed, n div 3))")
 _KNOWN = (
-    "concat('AKIA', upper(left(mixed, 16)))", "concat('ghp_', left(mixed, 36))", "concat('glpat-', left(mixed, 20))",
-    "concat('xoxb-', left(digits, 12), '-', left(mixed, 24))", "concat('sk_live_', left(mixed, 24))",
-    "concat('AIza', left(mixed, 35))", "concat('eyJ', left(mixed, 33), '.eyJ', reverse(mixed), '.', right(mixed, 43))",
+    "concat('AKIA', upper(left(mixed, 16)))",
+    "concat('ghp_', left(mixed, 36))",
+    "concat('glpat-', left(mixed, 20))",
+    "concat('xoxb-', left(digits, 12), '-', left(mixed, 24))",
+    "concat('sk_live_', left(mixed, 24))",
+    "concat('AIza', left(mixed, 35))",
+    "concat('eyJ', left(mixed, 33), '.eyJ', reverse(mixed), '.', right(mixed, 43))",
     r"concat('-----BEGIN PRIVATE KEY-----\n', repeat(concat(mixed, '\n'), n div 8), '-----END PRIVATE KEY-----')",
 )
 _PLACEHOLDER = (
-    "concat('your_', a, '_', b, '_here')", "upper(concat('<', a, '_', b, '>'))", "upper(concat('$', '{', a, '_', b, '}'))",
-    "repeat('x', n)", "repeat('0', n)", "repeat('*', n)", "concat(a, '.', b, '.', c)", "concat(a, initcap(b), initcap(c))",
-    "concat('ghp_', repeat('x', 36))", "concat('AKIA', repeat('X', 16))", "concat(a, b)",
+    "concat('your_', a, '_', b, '_here')",
+    "upper(concat('<', a, '_', b, '>'))",
+    "upper(concat('$', '{', a, '_', b, '}'))",
+    "repeat('x', n)",
+    "repeat('0', n)",
+    "repeat('*', n)",
+    "concat(a, '.', b, '.', c)",
+    "concat(a, initcap(b), initcap(c))",
+    "concat('ghp_', repeat('x', 36))",
+    "concat('AKIA', repeat('X', 16))",
+    "concat(a, b)",
 )
 _ORDINARY = (
-    "left(digits, 16)", "left(digits, n)", "left(letters, n)", "upper(left(letters, n))", "initcap(left(letters, n))",
-    "concat(initcap(a), initcap(b), initcap(c), left(digits, 1))", "concat('/', a, '/', left(letters, 6), '/', left(digits, 4))",
-    "concat(left(letters, 7), '-', a, '-', right(letters, 5), '-', left(digits, 4))", "upper(concat_ws('_', a, b, c))",
+    "left(digits, 16)",
+    "left(digits, n)",
+    "left(letters, n)",
+    "upper(left(letters, n))",
+    "initcap(left(letters, n))",
+    "concat(initcap(a), initcap(b), initcap(c), left(digits, 1))",
+    "concat('/', a, '/', left(letters, 6), '/', left(digits, 4))",
+    "concat(left(letters, 7), '-', a, '-', right(letters, 5), '-', left(digits, 4))",
+    "upper(concat_ws('_', a, b, c))",
 )
 
 # Whether it is a secret, what stands before it, and its kinds of value.
@@ -78,7 +113,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
             {_pick(kinds, "value")} AS value)"""
         for number, (is_secret, leads, kinds) in enumerate(_RECIPES)
     )
-    made = spark.range(n_findings).selectExpr("id", f"inline(array({let(ingredients, f'CASE id % {len(_RECIPES)} {cases} END')}))")
+    made = spark.range(n_findings).selectExpr(
+        "id", f"inline(array({let(ingredients, f'CASE id % {len(_RECIPES)} {cases} END')}))"
+    )
     return made.selectExpr(
         f"concat({_pick_text(_PROSE, 'before')}, lead) AS before",
         "value",

@@ -27,7 +27,8 @@ CANDIDATE = "|".join(
         # A value that is assigned to something, in quotes or bare.
         rf"""{_ASSIGNMENT}(?:["'][^\s"']{{8,}}+(?=["'])|(?!//)[\w+/.~!#$%^*{{}}<>-]{{8,}}+={{0,2}})""",
         # A long token that is not a plain word, with any further parts after dots.
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?![A-Z]?[a-z-]*+(?!{_TOKEN})){_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,4}}={{0,2}}",
+        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?![A-Z]?[a-z-]*+(?!{_TOKEN}))"
+        rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,4}}={{0,2}}",
     ]
 )
 

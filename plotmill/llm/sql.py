@@ -29,7 +29,8 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, word, place,
         list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE doc_id IS NOT NULL)
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WHERE doc_id IS NOT NULL
 ), windows AS (
     SELECT item_id, words[place : place + 9] AS run
     FROM (SELECT *, unnest(range(1, greatest(2, len(words) - 8))) AS place FROM texts WHERE doc_id IS NULL)

@@ -93,7 +93,9 @@ def write_warc(
     rows = members.selectExpr("string(substring(member, 1, length(member) - 1))")
     rows.write.options(lineSep="\0", maxRecordsPerFile=FILE_BYTES // segment_bytes).text(folder, compression="none")
     parts = storage.list_paths(spark, f"{folder}/part-*.txt")
-    run_together(spark, (partial(storage.rename, spark, part, f"{part.removesuffix('.txt')}.warc.gz") for part in parts))
+    run_together(
+        spark, (partial(storage.rename, spark, part, f"{part.removesuffix('.txt')}.warc.gz") for part in parts)
+    )
 
 
 def read_warc(spark: SparkSession, path: str, scratch: storage.Scratch) -> DataFrame:

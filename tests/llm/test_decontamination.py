@@ -31,7 +31,9 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, pattern_byt
     rng = random.Random(3)
 
     def text(n_words):
-        return "".join(rng.choice(["a", "A", "ab", "É", "é", "7"]) + rng.choice([" ", "_", ",\n"]) for _ in range(n_words))
+        return "".join(
+            rng.choice(["a", "A", "ab", "É", "é", "7"]) + rng.choice([" ", "_", ",\n"]) for _ in range(n_words)
+        )
 
     items = [(number, text(rng.choice([2, 3, 4, 9]))) for number in range(14)]
     items += [*items[:2], (9, text(5)), (50, None), (51, "?!"), (52, "one")]
@@ -43,7 +45,11 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, pattern_byt
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
-    items = frame(spark, "item_id string, question string, answer string", [("q", "what is 2+2", "just four"), (None, None, "fin")])
+    items = frame(
+        spark,
+        "item_id string, question string, answer string",
+        [("q", "what is 2+2", "just four"), (None, None, "fin")],
+    )
     text = "🌱 " + "filler " * 700_000 + "WHAT -- is\n(2 + 2)? Adjust four, or… just, FOUR! no fin"
     docs = with_clashing_columns(corpus(spark, [(1, text)]), "item_ids", "hit_spans", "pattern")
     found = find_contamination(docs, items, fields=["question", "answer"]).first()

@@ -35,7 +35,8 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
     expected = [
         (a, b)
         for a, b in product(range(90), range(300))
-        if cells[a] == cells[b] and 5 * np.minimum(points[a], points[b]).sum() >= 4 * np.maximum(points[a], points[b]).sum()
+        if cells[a] == cells[b]
+        and 5 * np.minimum(points[a], points[b]).sum() >= 4 * np.maximum(points[a], points[b]).sum()
     ]
     assert sorted(pair for queries, points in found for pair in zip(queries, points)) == expected
 

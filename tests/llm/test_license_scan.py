@@ -20,8 +20,12 @@ ENDORSEMENT = """ * 3. Neither the name of the holder nor the names of its contr
  *    endorse or promote products derived from this software without specific prior written permission.
 """
 AS_IS = ' * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS". */'
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software, to deal in it.\n"
-MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all\ncopies of the Software.\n"
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software, to deal in it.
+"""
+MIT_CONDITION = """The above copyright notice and this permission notice shall be included in all
+copies of the Software.
+"""
 GPL = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation; either version {} of the License, or (at your option) any later version."""

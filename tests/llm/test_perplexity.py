@@ -22,7 +22,9 @@ class TextbookModel:
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
             n = Counter(counts.values())
-            found = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[1] and n[k] else 0 for k in (1, 2, 3)]
+            found = [
+                k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[1] and n[k] else 0 for k in (1, 2, 3)
+            ]
             self.discounts[length] = [0, *(found if min(found) > 0 else kneser_ney.FALLBACK_DISCOUNTS)]
             counts = Counter(ngram[1:] for ngram in counts)
 
@@ -54,13 +56,19 @@ def test_perplexities_match_the_textbook(spark, many_tasks, order):
     vocabulary = [*models["en"].followers[()], "unseen"]
     assert sum(models["en"].probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
-    unseen = [*ODD_TEXTS, "a B c d", "ta ri " * 400_000, *texts["en"][:3], *(" ".join(prose(rng, 30)) for _ in range(20))]
+    unseen = [
+        *ODD_TEXTS, "a B c d", "ta ri " * 400_000, *texts["en"][:3], *(" ".join(prose(rng, 30)) for _ in range(20))
+    ]
     rows = [(number, text, lang) for lang in ("en", None, "xx") for number, text in enumerate(unseen)]
     trusted = frame(spark, DOCS, [(None, text, lang) for lang, own in texts.items() for text in own])
     with Scratch(spark) as scratch:
-        scored = perplexity.score(frame(spark, DOCS, rows).repartition(3), kneser_ney.train(trusted, order, scratch), order)
+        scored = perplexity.score(
+            frame(spark, DOCS, rows).repartition(3), kneser_ney.train(trusted, order, scratch), order
+        )
         found = {(row.doc_id, row.lang): row.perplexity for row in scored.collect()}
-    expected = {(number, lang): models[lang].perplexity(text) if lang in models else None for number, text, lang in rows}
+    expected = {
+        (number, lang): models[lang].perplexity(text) if lang in models else None for number, text, lang in rows
+    }
     assert found == {key: value and pytest.approx(value, rel=1e-5) for key, value in expected.items()}
 
 

@@ -21,7 +21,9 @@ def by_brute_force(text):
     counts, spelled = Counter(triples), "".join(words)
     n_repeated = len({start + n for start, triple in enumerate(triples) if counts[triple] > 1 for n in range(3)})
     failed = len(words) < 50 or 100 * n_repeated > 50 * len(words)
-    return len(words), len(spelled), sum(map(spelled.count, "#*$%&|<>")), len(lines) - len(set(lines)), n_repeated, failed
+    return len(words), len(spelled), sum(
+        map(spelled.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), n_repeated, failed
 
 
 @pytest.mark.parametrize("n_lines", [1, 2, 7])
@@ -30,7 +32,9 @@ def test_viterbi_and_marginals_agree_with_trying_every_labelling(n_lines):
     for _ in range(30):
         model, features = LineCrf(np.ones(1), 0.0, rng.normal(size=(2, 2))), rng.normal(size=(n_lines, 1))
         labellings = np.array(list(product((0, 1), repeat=n_lines)))
-        scores = np.exp([labels @ features[:, 0] + sum(model.transitions[m] for m in pairwise(labels)) for labels in labellings])
+        scores = np.exp(
+            [labels @ features[:, 0] + sum(model.transitions[m] for m in pairwise(labels)) for labels in labellings]
+        )
         assert model.decode(features) == labellings[scores.argmax()].tolist()
         emissions = np.zeros((1, 9, 2))
         emissions[0, :n_lines, 1] = features[:, 0]

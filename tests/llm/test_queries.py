@@ -46,6 +46,8 @@ def test_query_matches_sql(spark, odd_dir, query, statement):
 
 
 def test_null_and_empty_texts_have_no_tokens_and_no_words(spark, odd_dir):
-    assert_rows(queries.bpe_round_trip(spark, odd_dir).where("doc_id < 2"), [(n, 0, NO_BYTES, NO_BYTES) for n in (0, 1)])
+    assert_rows(
+        queries.bpe_round_trip(spark, odd_dir).where("doc_id < 2"), [(n, 0, NO_BYTES, NO_BYTES) for n in (0, 1)]
+    )
     judged = queries.line_quality(spark, odd_dir).where("doc_id < 2")
     assert_rows(judged, [(n, 0, 0, 0, 0, 0, True, False, 0.0) for n in (0, 1)])

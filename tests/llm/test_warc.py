@@ -29,7 +29,9 @@ def record(block: bytes, **fields) -> bytes:
 
 
 def test_chunk_framing():
-    assert http_payload(HEAD + b"3;note=x\r\na\r\n\r\nA \r\n0123456789\r\n0\r\nTrailer: t\r\n\r\n") == b"a\r\n0123456789"
+    assert http_payload(
+        HEAD + b"3;note=x\r\na\r\n\r\nA \r\n0123456789\r\n0\r\nTrailer: t\r\n\r\n"
+    ) == b"a\r\n0123456789"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n3\r\nabc") == b"3\r\nabc"
     for broken in (b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"x\r\n", b""):
         with pytest.raises(Malformed):
@@ -39,7 +41,9 @@ def test_chunk_framing():
 def test_odd_pages_come_back_from_segments_in_many_files(spark, many_tasks, tmp_path, read, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 20_000)
     long = "".join(random.Random(11).choices(["é", "\r\n\r\n", "WARC/1.1", "0\r\n", "\0", "🌱"], k=60_000))
-    responses = [(1, None), (2, ""), (3, "x" * 99), (4, "x" * 99), (5, "é" * 50), (7, long), (7, long), (None, "y" * 500)]
+    responses = [
+        (1, None), (2, ""), (3, "x" * 99), (4, "x" * 99), (5, "é" * 50), (7, long), (7, long), (None, "y" * 500)
+    ]
     revisits = [(6, "é" * 50, 5), (None, "é" * 50, 5), (8, long, 7), *((n, "é" * 50, 5) for n in range(10, 300))]
     urls = {1: None, 2: "http://a.invalid/b c\r\nWARC-Type: é"}
     pages = frame(spark, PAGES, [(n, urls.get(n, "http://a.invalid/"), html) for n, html, *_ in responses + revisits])
@@ -66,14 +70,22 @@ def test_segments_are_ordered_and_faults_are_named(tmp_path, read):
         return [
             record(parts[n], Type="response", Record_ID=name, Segment_Number=1)
             if n == 1
-            else record(parts[n], Type="continuation", Segment_Origin_ID=name, Segment_Number=n, Segment_Total_Length=n == 3 and total)
+            else record(
+                parts[n],
+                Type="continuation",
+                Segment_Origin_ID=name,
+                Segment_Number=n,
+                Segment_Total_Length=n == 3 and total,
+            )
             for n in numbers
         ]
 
-    records = segments("whole", [3, 2, 2, 1]) + segments("gap", [1, 3]) + segments("open", [1, 2]) + segments("alone", [1])
-    records += segments("headless", [2, 3]) + segments("length", [1, 2, 3], total=5)
+    records = segments("whole", [3, 2, 2, 1]) + segments("gap", [1, 3]) + segments("open", [1, 2])
+    records += segments("alone", [1]) + segments("headless", [2, 3]) + segments("length", [1, 2, 3], total=5)
     records += [record(b"", Type="revisit", Record_ID=f"again {name}", Refers_To=name) for name in ("whole", "gap")]
-    records += [record(block, Record_ID="forged", Payload_Digest="sha256:" + "0" * 64), record(block[:-9], Record_ID="torn")]
+    records += [
+        record(block, Record_ID="forged", Payload_Digest="sha256:" + "0" * 64), record(block[:-9], Record_ID="torn")
+    ]
     (tmp_path / "a.warc").write_bytes(b"".join(records[::2]) + record(block, Record_ID="cut")[:-20])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[1::2])))
     problems = {
@@ -87,7 +99,9 @@ def test_segments_are_ordered_and_faults_are_named(tmp_path, read):
         "torn": "broken chunk framing",
         None: "damaged archive: a block is cut short",
     }
-    expected = [("whole", "hello", None), ("again whole", "hello", None), *((name, None, why) for name, why in problems.items())]
+    expected = [
+        ("whole", "hello", None), ("again whole", "hello", None), *((name, None, why) for name, why in problems.items())
+    ]
     assert_rows(read(tmp_path).selectExpr("record_id", "string(payload)", "problem"), expected)
 
 
