@@ -65,7 +65,10 @@ def _load(run: Invocation) -> DataFrame:
         warehouse = run.warehouse()
         warehouse.replace(FILE_OUTCOMES, folders.account_for_files(run.listing, warehouse, args.tables))
         counts = warehouse.read(FILE_OUTCOMES).groupBy("outcome").count().collect()
-        print(f"Files, as listed in {FILE_OUTCOMES}:", ", ".join(f"{n} {outcome}" for outcome, n in sorted(counts)) or "none")
+        print(
+            f"Files, as listed in {FILE_OUTCOMES}:",
+            ", ".join(f"{n} {outcome}" for outcome, n in sorted(counts)) or "none",
+        )
     totals = (F.sum(name).alias(name) for name in load.COUNTS)
     return ledger.groupBy("table_name").agg(*totals).orderBy("table_name")
 
@@ -73,7 +76,9 @@ def _load(run: Invocation) -> DataFrame:
 def _watch(run: Invocation) -> None:
     """Load each packet when its ready marker lands."""
     args = run.args
-    watching = watch_drop_folder(args.drop_folder, run.dictionary(), run.warehouse(), interval=args.every, archive=args.archive)
+    watching = watch_drop_folder(
+        args.drop_folder, run.dictionary(), run.warehouse(), interval=args.every, archive=args.archive
+    )
     watching.awaitTermination()
 
 
@@ -107,7 +112,9 @@ def _withdraw(run: Invocation) -> DataFrame:
         table.name for table in run.dictionary().values() if table.rules.is_child and load.is_loaded(warehouse, table)
     ]
     project_keys = warehouse.read(load.LEDGER).select("packet_id", "projectkey").distinct()
-    warehouse.delete(load.KEY_CLAIMS, project_keys.where(project_keys.projectkey == run.args.project).select("packet_id"))
+    warehouse.delete(
+        load.KEY_CLAIMS, project_keys.where(project_keys.projectkey == run.args.project).select("packet_id")
+    )
     return maintenance.withdraw_project(warehouse, project_keys, run.args.project, children)
 
 
@@ -160,7 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--load-time", type=datetime.fromisoformat, help="default: now, in UTC")
     loading.add_argument("--strict", action="store_true", help="fail on bad data instead of setting it aside")
     loading.add_argument("--reload", nargs="+", type=int, metavar="PACKET", help="load these packets afresh")
-    loading.add_argument("--prune", action="store_true", help="remove the rows of packets that the folder no longer has")
+    loading.add_argument(
+        "--prune", action="store_true", help="remove the rows of packets that the folder no longer has"
+    )
     watching = command(_watch, files, dictionary, warehouse)
     watching.add_argument("--every", help="e.g. '5 minutes'; default: stop when all present files are handled")
     enriching = command(_enrich, warehouse)

@@ -33,15 +33,20 @@ def sized(summary: DataFrame, row_bytes: str | None = None) -> DataFrame:
     Spark would broadcast the summary anyway, it is computed and measured first. A summary with
     nested columns needs ``row_bytes``, SQL for the size of one row.
     """
+    return measured(summary, row_bytes)[0]
+
+
+def measured(summary: DataFrame, row_bytes: str | None = None) -> tuple[DataFrame, bool]:
+    """The ``sized`` summary, and whether it will be broadcast."""
     if _broadcast_limit(summary) < 0 or looks_small(summary):
-        return summary
+        return summary, _broadcast_limit(summary) >= 0
     summary = checkpoint(summary)
     row_bytes = row_bytes or " + ".join(
         f"8 + coalesce(octet_length({quoted(name)}), 0)" if data_type == "string" else "8"
         for name, data_type in summary.dtypes
     )
     n_bytes = summary.selectExpr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes}), 0)").first()[0]
-    return F.broadcast(summary) if n_bytes <= BROADCAST_BYTES else summary
+    return (F.broadcast(summary), True) if n_bytes <= BROADCAST_BYTES else (summary, False)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -44,17 +44,22 @@ def meetings(typos: DataFrame, candidates: DataFrame, n_edits: int) -> DataFrame
     """A row for each signature that a typo shares with a candidate of its packet."""
     wanted = lookup(candidates, typos.select("packet_id").distinct(), ["packet_id"], "left_semi")
     # Spark's size estimate overlooks the signatures, and might have them broadcast.
-    return _signed(typos, "typo", n_edits).join(_signed(wanted, "candidate", n_edits).hint("merge"), ["signature", "packet_id"])
+    return _signed(typos, "typo", n_edits).join(
+        _signed(wanted, "candidate", n_edits).hint("merge"), ["signature", "packet_id"]
+    )
 
 
 def _signed(keys: DataFrame, column: str, n_edits: int) -> DataFrame:
-    ends = f"IF(length(folded) > {2 * _END_LENGTH}, concat(left(folded, {_END_LENGTH}), right(folded, {_END_LENGTH})), folded)"
-    remainders = f"array({ends})"
+    ends = f"concat(left(folded, {_END_LENGTH}), right(folded, {_END_LENGTH}))"
+    remainders = f"array(IF(length(folded) > {2 * _END_LENGTH}, {ends}, folded))"
     for _ in range(n_edits):
         # The place after the last character deletes nothing.
         shortened = "transform(sequence(1, length(rest) + 1), place -> overlay(rest, '', place, 1))"
         remainders = f"array_distinct(flatten(transform({remainders}, rest -> {shortened})))"
     folded = spread(keys, column).selectExpr("packet_id", column, f"{ascii_upper(f'trim({column})')} AS folded")
     return folded.selectExpr(
-        "packet_id", column, f"folded AS folded_{column}", f"explode(transform({remainders}, rest -> xxhash64(rest))) AS signature"
+        "packet_id",
+        column,
+        f"folded AS folded_{column}",
+        f"explode(transform({remainders}, rest -> xxhash64(rest))) AS signature",
     )

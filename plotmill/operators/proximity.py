@@ -39,7 +39,9 @@ def link_nearby(points: DataFrame, metres: float) -> DataFrame:
     n_levels = math.ceil(math.log(2**52 / radius, _PARTS_PER_SIDE))
     directions = ("cos(radians(y)) * cos(radians(x))", "cos(radians(y)) * sin(radians(x))", "sin(radians(y))")
     steps = f"{_PARTS_PER_SIDE**n_levels}D"
-    positions = (f"rint({radius!r}D * {direction} * {steps}) / {steps} AS {axis}" for axis, direction in zip(_AXES, directions))
+    positions = (
+        f"rint({radius!r}D * {direction} * {steps}) / {steps} AS {axis}" for axis, direction in zip(_AXES, directions)
+    )
     placed = checkpoint(points.selectExpr("*", *positions).selectExpr("*", f"{_box(0)} AS cell"))
 
     links, in_play, pairs = [], placed, _neighbouring_cells(placed)

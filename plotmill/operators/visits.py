@@ -52,7 +52,9 @@ def settled(typed: DataFrame) -> DataFrame:
     digests = [f"CAST(xxhash64({half}, {parts}) >>> 2 AS decimal(19)) AS _half_{half}" for half in (0, 1)]
     # With the packet id in the leading digits, both extremes of a digest come from the highest packet.
     leading = f"CAST(packet_id AS decimal(19)) * {2**62}BD"
-    agreements = [f"max({leading} + _half_{half}) + max({leading} - _half_{half}) = 2 * max({leading})" for half in (0, 1)]
+    agreements = [
+        f"max({leading} + _half_{half}) + max({leading} - _half_{half}) = 2 * max({leading})" for half in (0, 1)
+    ]
     return (
         typed.where(HAS_KEY)
         .selectExpr("*", *digests)

@@ -28,8 +28,7 @@ from plotmill.functions import wkb
 from plotmill.functions.text import literal, one_of, quoted, strip_control
 from plotmill.model import GEOMETRY, LATITUDE, LONGITUDE, PROJECT_KEY, Field, Table
 from plotmill.operators import cleaning
-from plotmill.operators.joins import lookup, sized, union_all
-from plotmill.operators.keys import flag_orphans
+from plotmill.operators.joins import lookup, measured, sized, union_all
 from plotmill.operators.row_ids import with_serial
 from plotmill.session import run_together
 from plotmill.sinks.warehouse import clustered
@@ -188,7 +187,7 @@ def assemble(
     template_keys = sized(templates.selectExpr("packet_id", "projectkey AS template_key"))
     records = _distinct_records(blocks, tables, template_keys)
     if header:
-        records = _mark_orphans(records, tables, _sound_keys(all_blocks, header))
+        records = _mark_orphans(records, blocks, tables, _sound_keys(all_blocks, header))
         # Rows that may be stored are kept by packet, so that a correction touches few files.
         records = clustered(records, "packet_id")
     records = _store_records(records, scratch)
@@ -278,11 +277,20 @@ def _reject(records: DataFrame, condition: str, fate: str) -> DataFrame:
     return records.withColumn("fate", F.expr(f"IF(fate = 'accepted' AND ({condition}), '{fate}', fate)"))
 
 
-def _mark_orphans(records: DataFrame, tables: Sequence[Table], parents: DataFrame) -> DataFrame:
+def _mark_orphans(records: DataFrame, blocks: DataFrame, tables: Sequence[Table], parents: DataFrame) -> DataFrame:
     """Child records without a parent are orphans; any other record without a key conflicts."""
     if children := [table for table in tables if table.rules.is_child]:
-        flagged = flag_orphans(records, parents, "record_key")
-        records = _reject(flagged, f"is_orphan AND {_is_one_of(children)}", "orphan").drop("is_orphan")
+        visit = ["packet_id", "record_key"]
+        parents, are_few = measured(parents.distinct())
+        if are_few:
+            listed, is_orphan = parents, "is_listed IS NULL"
+        else:
+            # The keys without a parent are far fewer, and finding them takes only the key column.
+            used = csv_files.distinct_cells(blocks.where(_is_one_of(children)), {"record_key": "record_key_position"})
+            listed = sized(used.select(visit).distinct().join(parents, visit, "left_anti"))
+            is_orphan = "is_listed OR record_key IS NULL"
+        flagged = lookup(records, listed.withColumn("is_listed", F.lit(True)), visit)
+        records = _reject(flagged, f"({is_orphan}) AND {_is_one_of(children)}", "orphan").drop("is_listed")
     return _reject(records, "record_key IS NULL", "conflict")
 
 

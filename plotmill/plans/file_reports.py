@@ -134,7 +134,9 @@ def audit_encodings(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
         for offset in [file["offset"]] if "offset" in file else range(0, len(content) + 1, chunk_bytes):
             chunk = content[border(offset) : border(offset + chunk_bytes)]
-            yield len(chunk.translate(None, _ASCII)), *(csv_chunks.is_valid(chunk, name) for name in (UTF_8, WINDOWS_1252))
+            yield len(chunk.translate(None, _ASCII)), *(
+                csv_chunks.is_valid(chunk, name) for name in (UTF_8, WINDOWS_1252)
+            )
 
     named = table_files(files, [table.name for table in tables])
     chunks = named if file_access.is_archive(named) else file_access.in_chunks(named, chunk_bytes)

@@ -173,7 +173,9 @@ class _Run:
         options = self.options
         with Scratch(self.warehouse.spark) as scratch:
             checks = self.header, options.unique_keys, options.clean_keys_first, rivals
-            jobs = [partial(assemble, files, self.tables, scratch, *checks, only=pending), partial(self._note_seen, pending)]
+            jobs = [
+                partial(assemble, files, self.tables, scratch, *checks, only=pending), partial(self._note_seen, pending)
+            ]
             assembly, _ = run_together(self.warehouse.spark, jobs)
             if options.strict:
                 _fail_on_bad_data(assembly)
@@ -197,7 +199,9 @@ class _Run:
 
         def store_table(table: Table) -> int:
             own_runs = [run for run in runs if run.table_name == table.name]
-            after = max(issued.get(table.name, 0), self.warehouse.last_rid(table.name)) if table.rules.is_child else None
+            after = max(
+                issued.get(table.name, 0), self.warehouse.last_rid(table.name)
+            ) if table.rules.is_child else None
             self._store_table(assembly, table, own_runs, after, stale)
             return 0 if after is None else after + sum(run.n_rows for run in own_runs)
 
@@ -208,8 +212,9 @@ class _Run:
             side_tables.append(partial(self.warehouse.merge, KEY_CLAIMS, assembly.claims(), stale))
         last_rids |= zip(others, run_together(self.warehouse.spark, [*others.values(), *side_tables]))
 
-        versions = self.offered.where("version IS NOT NULL").drop("files")
-        entries = assembly.counts(versions).join(assembly.templates.select("packet_id", "projectkey"), "packet_id", "left")
+        names = ", ".join(map(literal, last_rids))
+        projects = assembly.templates.selectExpr("packet_id", "projectkey", f"explode(array({names})) AS table_name")
+        entries = assembly.counts(union_all([self.offered.drop("files"), projects]))
         stamps = {"loaded_at": timestamp_of(self.options.load_time), "last_rid": F.expr(per_table(last_rids))}
         self.warehouse.merge(LEDGER, entries.withColumns(stamps), stale)
 

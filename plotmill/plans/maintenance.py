@@ -188,7 +188,10 @@ def withdraw_project(
 
         goes = "coalesce(withdrawn, cascaded, false)"
         *totals, numbers = marked().selectExpr(
-            "count(*)", "count(withdrawn)", "count_if(cascaded AND withdrawn IS NULL)", f"collect_set(IF({goes}, {PART_NO}, NULL))"
+            "count(*)",
+            "count(withdrawn)",
+            "count_if(cascaded AND withdrawn IS NULL)",
+            f"collect_set(IF({goes}, {PART_NO}, NULL))",
         ).first()
         if touched := [part for part in warehouse.parts(table) if part.part_no in set(numbers)]:
             warehouse.rewrite(table, marked(touched).where(f"NOT {goes}").drop("withdrawn", "cascaded"), touched)

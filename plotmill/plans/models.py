@@ -44,7 +44,9 @@ def _split(
     elevations have no upper bound, so they enter as logarithms.
     """
     tests = {name: f"{name} BETWEEN {low} AND {high}" for name, (low, high) in (limits or {}).items()}
-    scaled = {name: f"double({name})" if name in COVERS else f"sign({name}) * log1p(abs(double({name})))" for name in features}
+    scaled = {
+        name: f"double({name})" if name in COVERS else f"sign({name}) * log1p(abs(double({name})))" for name in features
+    }
     values = (f"IF({tests.get(name, 'true')}, {value}, NULL) AS {name}" for name, value in scaled.items())
     is_training = f"coalesce({label} IS NOT NULL AND datevisited < DATE '{cutoff}', false)"
     rows = checkpoint(visits.selectExpr(KEY, label, *values, f"{is_training} AS is_training"))

@@ -57,7 +57,9 @@ def suggest_keys(children: Sequence[Staged], header: Staged) -> DataFrame:
     closest = (
         nearest_matches(orphans.toDF("packet_id", "typo"), parents.toDF("packet_id", "candidate"))
         .groupBy("packet_id", F.expr(f"typo AS {KEY}"))
-        .agg(F.expr("min(candidate) AS suggested_key"), F.expr("min(distance) AS distance"), F.expr("count(*) AS n_tied"))
+        .agg(
+            F.expr("min(candidate) AS suggested_key"), F.expr("min(distance) AS distance"), F.expr("count(*) AS n_tied")
+        )
     )
     return orphans.join(closest, key, "left").fillna({"n_tied": 0})
 

@@ -83,7 +83,8 @@ def stage_tables(files: DataFrame, dictionary: Dictionary, staging: Warehouse) -
 def _commonest_names(listed: DataFrame) -> dict[str, list[str]]:
     """Per table, up to ``MAX_COLUMNS`` names, from the one that most files have."""
     place = "row_number() OVER (PARTITION BY table_name ORDER BY count DESC, column_name) AS place"
-    commonest = listed.groupBy("table_name", "column_name").count().selectExpr("*", place).where(f"place <= {MAX_COLUMNS}")
+    counted = listed.groupBy("table_name", "column_name").count()
+    commonest = counted.selectExpr("*", place).where(f"place <= {MAX_COLUMNS}")
     in_order = F.expr("array_sort(collect_list(struct(place, column_name))).column_name")
     return dict(commonest.groupBy("table_name").agg(in_order).collect())
 

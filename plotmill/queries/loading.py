@@ -173,4 +173,6 @@ def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every table's files as raw cells, then count each column from the stored folders."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    return staging.summarize_staged(warehouse, staging.stage_tables(data.read("drop_files"), data.dictionary(), warehouse))
+    return staging.summarize_staged(
+        warehouse, staging.stage_tables(data.read("drop_files"), data.dictionary(), warehouse)
+    )

@@ -97,7 +97,9 @@ class Database:
         """The statement that creates the table. PostgreSQL needs PostGIS for points; elsewhere they are text."""
         indexed = {rules.key, *rules.unique, *(rules.parent or ())[:1]}
         enforced = {name: _identifier(self._enforced(schema, name)) for name in schema.names if name in indexed}
-        parts = [self._column_definition(column, column.name in indexed, column.name in rules.points) for column in schema]
+        parts = [
+            self._column_definition(column, column.name in indexed, column.name in rules.points) for column in schema
+        ]
         parts += [
             f"{twin} GENERATED ALWAYS AS ({_identifier(name)} || '{_END_MARK}')"
             for name, twin in enforced.items()
@@ -119,7 +121,9 @@ class Database:
                 statement.executeUpdate(self.table_definition(table, schema, rules))
                 return True
             for column in (column for column in schema if column.name not in present):
-                statement.executeUpdate(f"ALTER TABLE {_identifier(table)} ADD COLUMN {self._column_definition(column)}")
+                statement.executeUpdate(
+                    f"ALTER TABLE {_identifier(table)} ADD COLUMN {self._column_definition(column)}"
+                )
             return False
 
     def append(self, table: str, rows: DataFrame, key: str | None = None, chunk_rows: int = CHUNK_ROWS) -> None:
@@ -136,7 +140,9 @@ class Database:
             for first, last in transit.chunks:
                 source = f"{columns} FROM {transit.name} WHERE {transit.among(first, last)}"
                 if key is None:
-                    transit.run(f'INSERT INTO {target} ("rid", {columns}) SELECT "row_no" + ({next_rid - first}), {source}')
+                    transit.run(
+                        f'INSERT INTO {target} ("rid", {columns}) SELECT "row_no" + ({next_rid - first}), {source}'
+                    )
                     next_rid += last - first + 1
                 else:
                     absent = f"NOT EXISTS (SELECT 1 FROM {target} WHERE {transit.same_key(target)})"

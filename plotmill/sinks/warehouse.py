@@ -193,7 +193,12 @@ class Warehouse:
                 self.rewrite(table, survivors, touched)
 
     def rewrite(
-        self, table: str, rows: DataFrame, replaced: Iterable[Part], schema: StructType | None = None, packed_for: int = 0
+        self,
+        table: str,
+        rows: DataFrame,
+        replaced: Iterable[Part],
+        schema: StructType | None = None,
+        packed_for: int = 0,
     ) -> None:
         """Store ``rows``, which carry their ``load_id``, in place of the ``replaced`` parts.
 
@@ -208,7 +213,9 @@ class Warehouse:
         folder = next(folder for folder in folders if not storage.exists(self.spark, folder))
         in_write = "spark_partition_id()" if packed_for else f"(monotonically_increasing_id() >> {PART_ROW_BITS})"
         conformed = _conform(rows.drop(PART_NO), StructType([*schema]).add(LOAD_ID, "long"))
-        numbered = conformed.selectExpr("*", f"{_number(folder, 'write_no') << _WRITE_SHIFT}L + {in_write} AS {PART_NO}")
+        numbered = conformed.selectExpr(
+            "*", f"{_number(folder, 'write_no') << _WRITE_SHIFT}L + {in_write} AS {PART_NO}"
+        )
         self._own_folders.write(numbered, folder, [LOAD_ID, PART_NO])
 
         written = [
@@ -262,7 +269,9 @@ class Warehouse:
     def _without(self, table: str, parts: Sequence[Part], stale: DataFrame) -> tuple[list[Part], DataFrame]:
         """Those of the parts that hold a stale key, and their other rows."""
         keys = sized(stale.distinct())
-        touched = self.parts_of(table, lookup(self.read_parts(table, parts), keys, keys.columns, "left_semi", nulls_match=True))
+        touched = self.parts_of(
+            table, lookup(self.read_parts(table, parts), keys, keys.columns, "left_semi", nulls_match=True)
+        )
         return touched, lookup(self.read_parts(table, touched), keys, keys.columns, "left_anti", nulls_match=True)
 
     def _folder(self, table: str) -> str:

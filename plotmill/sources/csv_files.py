@@ -49,7 +49,9 @@ def with_column_names(files: DataFrame, encoding: str) -> DataFrame:
     def read(content: Content, file: dict) -> list[tuple]:
         return [(csv_chunks.first_record(content, file["encoding"], skip_any_mark=True),)]
 
-    return _name_columns(file_access.map_files(files.withColumn("encoding", F.expr(encoding)), read, "first_line string"))
+    return _name_columns(
+        file_access.map_files(files.withColumn("encoding", F.expr(encoding)), read, "first_line string")
+    )
 
 
 def to_blocks(files: DataFrame, encoding: str) -> DataFrame:

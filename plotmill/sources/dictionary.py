@@ -72,8 +72,10 @@ class Dictionary(dict[str, Table]):
     def from_rows(cls, rows: DataFrame, edition: int | None = None) -> Dictionary:
         """Read one edition, by default the highest, from dictionary rows."""
         wanted = rows if edition is None else rows.where(f"edition = {edition}")
-        highest = wanted.selectExpr("max(edition)").scalar()
-        entries = _cleaned(wanted).where(F.col("edition") == highest).orderBy("row_no").take(MAX_ROWS + 1)
+        # A dictionary is kept by hand, so one task can pick the edition.
+        by_edition = _cleaned(wanted).coalesce(1).groupBy("edition")
+        listed = by_edition.agg(F.expr(f"slice(array_sort(collect_list(struct(*))), 1, {MAX_ROWS + 1}) AS entries"))
+        entries = listed.selectExpr("max_by(entries, edition)").first()[0] or []
         if len(entries) > MAX_ROWS:
             raise ValueError(f"The edition has more than {MAX_ROWS} rows.")
         fields: dict[str, dict[str, Field]] = defaultdict(dict)

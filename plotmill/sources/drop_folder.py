@@ -82,7 +82,9 @@ def with_corrections(files: DataFrame, corrections: DataFrame) -> DataFrame:
     """An archive with the latest version of each file in two archives. A tie goes to ``files``."""
     version = ["packet_id", "file_name", "landed_at"]
     newer = sized(
-        union_all([files.selectExpr(*version, "true AS is_first"), corrections.selectExpr(*version, "false AS is_first")])
+        union_all(
+            [files.selectExpr(*version, "true AS is_first"), corrections.selectExpr(*version, "false AS is_first")]
+        )
         .groupBy("packet_id", "file_name")
         .agg(F.expr("max(struct(landed_at, is_first)) AS latest"))
         .where("NOT latest.is_first")

@@ -75,8 +75,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         return entries(entry["name"], recursive=True) if entry["size"] is None else [tuple(entry.values())]
 
     top = map_rows(spark.range(0, 1, 1, 1), lambda _: entries("", False), "name string, micros bigint, size bigint")
-    listed = map_rows(spread(top.drop("id"), "name"), files_in, "relative_path string, landed_at timestamp_ntz, size_bytes bigint")
-    return listed.selectExpr(f"concat({literal(root)}, '/', relative_path) AS path", "relative_path", "landed_at", "size_bytes")
+    listed = map_rows(
+        spread(top.drop("id"), "name"), files_in, "relative_path string, landed_at timestamp_ntz, size_bytes bigint"
+    )
+    return listed.selectExpr(
+        f"concat({literal(root)}, '/', relative_path) AS path", "relative_path", "landed_at", "size_bytes"
+    )
 
 
 def write_file(path: str, content: bytes) -> None:

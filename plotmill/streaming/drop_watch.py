@@ -56,11 +56,15 @@ def watch_drop_folder(
     warehouse.create(READY_PACKETS, StructType.fromDDL("packet_id bigint, ready_at timestamp_ntz, version bigint"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        files = in_packets(read_archive(spark, path), batch) if archive else packet_files(register_folders(path, warehouse))
+        files = in_packets(read_archive(spark, path), batch) if archive else packet_files(
+            register_folders(path, warehouse)
+        )
         _load_ready(files, dictionary, warehouse, LoadOptions(tables, load_time or utc_now(), unique_keys=False))
 
     if archive:
-        return batches.start(stream_archive(spark, path).select("packet_id"), handle, warehouse, "watch_drop_folder", interval)
+        return batches.start(
+            stream_archive(spark, path).select("packet_id"), handle, warehouse, "watch_drop_folder", interval
+        )
     # Spark's file stream would miss an empty marker, so real folders are listed on each tick of a clock.
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return batches.start(ticks, handle, warehouse, None, interval)

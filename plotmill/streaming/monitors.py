@@ -32,7 +32,12 @@ def register_projects(packets: DataFrame, warehouse: Warehouse, interval: str |
     The registry itself is the state, so a key is never forgotten and nothing else accumulates.
     """
     offers = packet_projects(packets).selectExpr(
-        "projectkey", "packet_id AS first_packet_id", "received_at AS registered_at", "project_name", "curator", "0L AS n_repeats"
+        "projectkey",
+        "packet_id AS first_packet_id",
+        "received_at AS registered_at",
+        "project_name",
+        "curator",
+        "0L AS n_repeats",
     )
     warehouse.create(PROJECT_REGISTRY, offers.schema)
 
@@ -43,7 +48,9 @@ def register_projects(packets: DataFrame, warehouse: Warehouse, interval: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         projects = batch.where("projectkey IS NOT NULL")
-        keyless = batch.where("projectkey IS NULL").selectExpr("first_packet_id AS packet_id", "registered_at AS received_at")
+        keyless = batch.where("projectkey IS NULL").selectExpr(
+            "first_packet_id AS packet_id", "registered_at AS received_at"
+        )
         run_together(
             batch.sparkSession,
             [

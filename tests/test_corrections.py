@@ -35,7 +35,9 @@ LATER = replace(OPTIONS, load_time=NOON + timedelta(days=1))
 
 
 def packet(*keys: str) -> dict:
-    return {"dataHeader.csv": HEADER_LINE + "\n".join(keys), "dataGap.csv": GAP_LINE + "".join(f"{key},1\n" for key in keys)}
+    return {
+        "dataHeader.csv": HEADER_LINE + "\n".join(keys), "dataGap.csv": GAP_LINE + "".join(f"{key},1\n" for key in keys)
+    }
 
 
 SENT = {
@@ -107,17 +109,23 @@ def test_corrections_end_as_one_load_of_the_corrected_folder(spark, warehouse, c
 def test_project_keys_are_cleaned_alike_in_every_table(spark, warehouse):
     files = drop(spark, {1: packet("a") | template("P\\Q") | {"tblProject.csv": "ProjectKey,ProjectName\nP\\Q"}})
     load.load_packets(files, SMALL_DICTIONARY, warehouse, replace(OPTIONS, tables=["dataHeader", "tblProject"]))
-    assert_rows(warehouse.read("dataHeader").join(warehouse.read("tblProject"), "ProjectKey").select("ProjectKey"), [("PQ",)])
+    assert_rows(
+        warehouse.read("dataHeader").join(warehouse.read("tblProject"), "ProjectKey").select("ProjectKey"), [("PQ",)]
+    )
 
 
 def test_named_and_flat_folders_load_and_every_file_is_accounted_for(warehouse, tmp_path):
     def run(**more):
-        return folders.load_folders(str(tmp_path), SMALL_DICTIONARY, warehouse, replace(OPTIONS, **more)).drop("size_bytes")
+        return folders.load_folders(
+            str(tmp_path), SMALL_DICTIONARY, warehouse, replace(OPTIONS, **more)
+        ).drop("size_bytes")
 
     write_files(tmp_path, {"dataHeader.csv": HEADER_LINE + "a", "17/dataGap.csv": "", "17/2023/dataGap.csv": GAP_LINE})
     write_files(tmp_path / "Elko", packet("a", "b") | {"_notes.txt": "", "ready.ok": ""})
     others = [("17", "dataGap.csv", "unreadable", 0), ("17", "2023/dataGap.csv", "nested", 0)]
-    others += [("Elko", "dataGap.csv", "loaded", 2), ("Elko", "_notes.txt", "other", 0), ("Elko", "ready.ok", "other", 0)]
+    others += [
+        ("Elko", "dataGap.csv", "loaded", 2), ("Elko", "_notes.txt", "other", 0), ("Elko", "ready.ok", "other", 0)
+    ]
     assert_rows(run(), [("", "dataHeader.csv", "loaded", 1), ("Elko", "dataHeader.csv", "loaded", 1), *others])
 
     (tmp_path / "dataHeader.csv").unlink()
@@ -128,7 +136,9 @@ def test_named_and_flat_folders_load_and_every_file_is_accounted_for(warehouse,
 
 
 def test_the_database_follows_labels_and_corrections(spark, warehouse):
-    dictionary = Dictionary.of(*SMALL_DICTIONARY.values(), Table.standard("geoIndicators", Field("PrimaryKey"), *STAMPS))
+    dictionary = Dictionary.of(
+        *SMALL_DICTIONARY.values(), Table.standard("geoIndicators", Field("PrimaryKey"), *STAMPS)
+    )
     options, database = replace(OPTIONS, tables=[*OPTIONS.tables, "geoIndicators"]), Database.configured(spark)
     tables = dictionary.usable(options.tables)
 
@@ -143,14 +153,19 @@ def test_the_database_follows_labels_and_corrections(spark, warehouse):
         copy_to_database(warehouse, database, tables)
         for table in tables:
             stored = warehouse.read(table.name)
-            assert_rows(read_copy(database, table), stored.where("record_no != 2" if table.rules.is_unique else "true").collect())
+            assert_rows(
+                read_copy(database, table),
+                stored.where("record_no != 2" if table.rules.is_unique else "true").collect(),
+            )
 
     send(("k1", 1), ("k\\1", 9), ("k1 ", 9), ("gone", 1))
     copy_and_compare()
     polygons = polygon_frame(spark, [(1, "state", "NV", [box(0, 0, 2, 2)])])
     enrich.enrich_warehouse(warehouse, polygons, labeller=enrich.by_first_loaded)
     copy_and_compare()
-    assert_rows(database.read("geoIndicators").select("PrimaryKey", "State"), [("k1", "NV"), ("k1 ", None), ("gone", "NV")])
+    assert_rows(
+        database.read("geoIndicators").select("PrimaryKey", "State"), [("k1", "NV"), ("k1 ", None), ("gone", "NV")]
+    )
 
     send(("k1", 1), ("k\\1", 9), ("k1 ", 8), ("new", 1))
     labelled = enrich.enrich_warehouse(warehouse, polygons, after_load=1)
@@ -166,13 +181,21 @@ def test_each_edition_reaches_the_database_once(spark):
     editions = frame(spark, SCHEMAS["data_dictionary"], [(1, 1, "t ", "a", "TEXT", 5), (2, 1, "t", "a", "bit", None)])
     copy_editions(editions.where("edition = 1"), database, date(2020, 1, 1))
     copy_editions(editions, database, date(2021, 1, 1))
-    expected = [(1, "t", "a", "text", 5, 1, "1", date(2020, 1, 1)), (2, "t", "a", "bit", None, 1, "2", date(2021, 1, 1))]
+    expected = [
+        (1, "t", "a", "text", 5, 1, "1", date(2020, 1, 1)), (2, "t", "a", "bit", None, 1, "2", date(2021, 1, 1))
+    ]
     assert_rows(database.read("tblSchema"), expected)
 
 
 def test_a_migration_keeps_every_row_and_sets_aside_what_does_not_fit(spark, warehouse):
     old = [Field("Gone"), Field("primarykey"), Field("Height", "numeric"), Field("Count"), Field("Dead", "integer")]
-    new = [Field("PrimaryKey"), Field("Added", "date"), Field("Count", "smallint"), Field("Height", "integer"), Field("Dead", "bit")]
+    new = [
+        Field("PrimaryKey"),
+        Field("Added", "date"),
+        Field("Count", "smallint"),
+        Field("Height", "integer"),
+        Field("Dead", "bit"),
+    ]
     schema, dictionary = setup.table_schema(Table.standard("t", *old)), Dictionary.of(Table.standard("t", *new))
     warehouse.create("t", schema)
     warehouse.append("t", spark.createDataFrame([(1, "x", "a", 3.0, "7", 1), (2, None, "a", 3.5, "70000", 2)], schema))
@@ -184,9 +207,12 @@ def test_a_migration_keeps_every_row_and_sets_aside_what_does_not_fit(spark, war
     report += [("Count", "retyped", 1, 7.0), ("Height", "retyped", 1, 3.0), ("Dead", "retyped", 1, None)]
     assert_rows(migration.migrate(warehouse, dictionary).drop("table_name", "n_rows"), report)
     stored, parts = spark.table(warehouse.name_of("t")).drop("load_id", "part_no"), warehouse.parts("t")
-    assert stored.schema.simpleString() == "struct<rid:bigint,PrimaryKey:string,Added:date,Count:smallint,Height:int,Dead:int>"
+    columns = "rid:bigint,PrimaryKey:string,Added:date,Count:smallint,Height:int,Dead:int"
+    assert stored.schema.simpleString() == f"struct<{columns}>"
     assert_rows(stored, [(1, "a", None, 7, 3, 1), (2, "a", None, None, None, None)])
     assert_rows(migration.migrate(warehouse, dictionary).select("outcome"), [("kept",)] * 5)
     assert warehouse.parts("t") == parts
-    displaced = warehouse.read(migration.displaced_table("t")).selectExpr("get_json_object(row, '$.rid')", "field_name", "value")
+    displaced = warehouse.read(migration.displaced_table("t")).selectExpr(
+        "get_json_object(row, '$.rid')", "field_name", "value"
+    )
     assert_rows(displaced, [("1", "Gone", "x"), ("2", "Height", "3.5"), ("2", "Count", "70000"), ("2", "Dead", "2")])

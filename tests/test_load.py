@@ -36,7 +36,9 @@ def run(warehouse, packets, options=OPTIONS, **more):
     return load.load_packets(drop(warehouse.spark, packets), SMALL_DICTIONARY, warehouse, options, **more)
 
 
-def test_every_record_gets_one_fate(warehouse):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1])
+def test_every_record_gets_one_fate(warehouse, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     gaps = """X,Perennials,GapEnd,PrimaryKey,ProjectKey
 1,FALSE,3,a,STALE
 2,0,3.0,a,OTHER
@@ -218,7 +220,9 @@ def test_a_garbled_first_line_neither_stops_staging_nor_loses_a_cell(warehouse,
 
 def test_staging_a_packet_again_replaces_only_its_rows(warehouse):
     stage_gaps(warehouse, {1: GAP_LINE + "a,1,NA\na,1", 2: GAP_LINE + "old", 3: GAP_LINE + "emptied"})
-    [table] = stage_gaps(warehouse, {2: "GAPEND,a.b `c`,Packet_ID," + GAP_LINE + "first,odd,77,b,second,Y", 3: GAP_LINE})
+    [table] = stage_gaps(
+        warehouse, {2: "GAPEND,a.b `c`,Packet_ID," + GAP_LINE + "first,odd,77,b,second,Y", 3: GAP_LINE}
+    )
     stored = warehouse.read("dataGap")
     assert stored.columns == ["packet_id", "gapend", "perennials", "primarykey", "a.b `c`", "sender:packet_id"]
     assert_rows(stored, [(1, "1", None, "a", None, None)] * 2 + [(2, "first", "Y", "b", "odd", "77")])

@@ -61,7 +61,8 @@ def test_counter_keys_meet_only_their_neighbours(spark):
     def keys(n_keys):
         numbered = spark.range(n_keys).selectExpr("1L AS packet_id", "format_string('NV-ELKO-PLOT%05d2021-06-15', id)")
         is_orphan = "pmod(hash(id), 5) = 0"
-        return numbered.where(is_orphan).toDF("packet_id", "typo"), numbered.where(f"NOT {is_orphan}").toDF("packet_id", "candidate")
+        orphans, parents = numbered.where(is_orphan), numbered.where(f"NOT {is_orphan}")
+        return orphans.toDF("packet_id", "typo"), parents.toDF("packet_id", "candidate")
 
     fewer, more = (meetings(*keys(n_keys), 1).count() for n_keys in (2500, 5000))
     assert more < 2.5 * fewer and more < 1000 * 4000 / 40

@@ -121,7 +121,9 @@ def test_every_file_of_a_real_folder_is_listed(spark, tmp_path):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "a", "🌱"]), max_size=40), st.integers(1, 9), st.booleans())
+@given(
+    st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "a", "🌱"]), max_size=40), st.integers(1, 9), st.booleans()
+)
 def test_a_chunk_may_end_anywhere(pieces, chunk_bytes, has_mark):
     content = ("\ufeff" * has_mark + "".join(pieces)).encode()
     found = {}

@@ -13,7 +13,17 @@ from plotmill.sources.dataset import Dataset
 from plotmill.sources.drop_folder import FILE_SCHEMA
 from plotmill.sources.staged import GAP, HEADER, HEIGHT
 from plotmill.streaming import batches, drop_watch, monitors, rows
-from tests.support import GAP_LINE, HEADER_LINE, NOON, SMALL_DICTIONARY, as_bytes, assert_rows, frame, template, write_files
+from tests.support import (
+    GAP_LINE,
+    HEADER_LINE,
+    NOON,
+    SMALL_DICTIONARY,
+    as_bytes,
+    assert_rows,
+    frame,
+    template,
+    write_files,
+)
 
 N_DELIVERIES = 3
 
@@ -156,7 +166,9 @@ def test_packets_load_when_ready_whatever_the_order_of_delivery(spark, warehouse
 
 def test_an_empty_marker_in_a_named_folder_starts_a_load(warehouse, tmp_path):
     def watch():
-        drop_watch.watch_drop_folder(str(tmp_path), SMALL_DICTIONARY, warehouse, tables=["dataHeader"]).awaitTermination()
+        drop_watch.watch_drop_folder(
+            str(tmp_path), SMALL_DICTIONARY, warehouse, tables=["dataHeader"]
+        ).awaitTermination()
         return drop_watch.watched_loads(warehouse).select("rows_loaded")
 
     write_files(tmp_path, {"Elko 2023/dataHeader.csv": HEADER_LINE + "a"})
