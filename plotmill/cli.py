@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from plotmill.model import CORE_TABLES
 from plotmill.operators.cleaning import utc_now
-from plotmill.plans import dictionary_history, enrich, folders, load, maintenance, migration, replicate, setup
+from plotmill.plans import (
+    dictionary_history,
+    enrich,
+    folders,
+    load,
+    maintenance,
+    migration,
+    packet_ids,
+    replicate,
+    setup,
+)
 from plotmill.queries.catalog import QUERIES
 from plotmill.session import build_session
 from plotmill.sinks.jdbc import Database
@@ -36,11 +46,12 @@ class Invocation:
     def files(self) -> DataFrame:
         if self.args.archive:
             return drop_folder.read_archive(self.spark, self.args.drop_folder)
-        return folders.packet_files(self.listing)
+        return packet_ids.packet_files(self.listing)
 
     @cached_property
     def listing(self) -> DataFrame:
-        return folders.register_folders(self.args.drop_folder, self.warehouse())
+        listed = drop_folder.read_folders(self.spark, self.args.drop_folder)
+        return packet_ids.register_folders(listed, self.warehouse())
 
     def dictionary(self) -> Dictionary:
         return read_dictionary(self.spark, self.args.dictionary, self.args.which)
@@ -86,7 +97,7 @@ def _enrich(run: Invocation) -> None:
     """Label the stored indicators with their regions and land cover."""
     maps = Dataset(run.spark, run.args.maps)
     polygons = maps.read("gis_polygons")
-    if enrich.enrich_warehouse(run.warehouse(), polygons, maps.raster(), after_load=run.args.after_load) is None:
+    if not enrich.enrich_warehouse(run.warehouse(), polygons, maps.raster(), after_load=run.args.after_load):
         print("There are no indicators to label.")
 
 

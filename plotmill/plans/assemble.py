@@ -160,6 +160,7 @@ def assemble(
     clean_keys_first: bool = False,
     rivals: DataFrame | None = None,
     only: DataFrame | None = None,
+    listing: DataFrame | None = None,
 ) -> Assembly:
     """Read, type and judge the files of ``tables`` in every packet.
 
@@ -174,11 +175,12 @@ def assemble(
             claim beats the packets whose id is above its rank.
         only: ``packet_id`` and ``table_name`` of the files to take. A header file that is left out
             still vouches for its packet's other files.
+        listing: ``packet_id`` and ``file_name`` of ``files``, if they are already at hand.
     """
     to_read = list(dict.fromkeys([*tables, header] if header else tables))
     all_blocks, templates = run_together(
         files.sparkSession,
-        [lambda: _store_blocks(files, to_read, scratch), lambda: checkpoint(workbooks.templates(files))],
+        [lambda: _store_blocks(files, to_read, scratch, listing), lambda: checkpoint(workbooks.templates(files))],
     )
     blocks = all_blocks.where(_is_one_of(tables))
     if only is not None:
@@ -209,13 +211,15 @@ def _slot_fields(tables: Sequence[Table]) -> list[Field]:
     return [replace(field, name=slot) for slot, field in slots.items()]
 
 
-def _store_blocks(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
+def _store_blocks(
+    files: DataFrame, tables: Sequence[Table], scratch: Scratch, listing: DataFrame | None = None
+) -> DataFrame:
     """The files as blocks that know at which position each slot's cell stands."""
     positions = defaultdict(dict)
     for table in tables:
         for slot, field in slots_of(table).items():
             positions[slot][table.name] = csv_files.position_of(table, field.name)
-    blocks = csv_files.readable_blocks(files, tables).selectExpr(
+    blocks = csv_files.readable_blocks(files, tables, listing).selectExpr(
         *FILE,
         "file_name",
         "problem",

@@ -1,4 +1,4 @@
-"""Packets in real folders of any name: giving each its id, and accounting for every file."""
+"""Loading real folders of any name, and accounting for every file in them."""
 
 from __future__ import annotations
 
@@ -6,52 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plotmill.functions.text import literal, one_of
 from plotmill.operators.joins import lookup, union_all
-from plotmill.operators.row_ids import assign_ids
 from plotmill.plans.assemble import FILE
 from plotmill.plans.load import LEDGER, LoadOptions, load_packets
+from plotmill.plans.packet_ids import packet_files, register_folders
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import FIRST_NAMED_PACKET, IS_DATA_FILE, STEM, read_folders
-from plotmill.storage import checkpoint
-
-PACKET_FOLDERS = "packet_folders"
-
-
-def register_folders(root: str, warehouse: Warehouse, numbered: bool = True) -> DataFrame:
-    """List the files below ``root``, each with the ``packet_id`` that its folder has for good.
-
-    New folders get the next ids in the order of their names, unless the name is itself a number and
-    ``numbered`` holds. The table ``packet_folders`` leads from any stored row back to its folder.
-    """
-    listing = checkpoint(read_folders(warehouse.spark, root))
-    warehouse.create(PACKET_FOLDERS, StructType.fromDDL("packet_id bigint, folder string"))
-    known = warehouse.read(PACKET_FOLDERS)
-    new = checkpoint(
-        listing.selectExpr(f"IF({numbered}, packet_id, NULL) AS packet_id", "folder")
-        .distinct()
-        .join(known, "folder", "left_anti")
-    )
-    if not new.isEmpty():
-        last = known.selectExpr(f"greatest(max(packet_id), {FIRST_NAMED_PACKET - 1})").first()[0]
-        named = assign_ids(new.where("packet_id IS NULL").select("folder"), ["folder"], last)
-        warehouse.append(PACKET_FOLDERS, union_all([new.dropna(), named.toDF("packet_id", "folder")]))
-    return checkpoint(lookup(listing.drop("packet_id"), warehouse.read(PACKET_FOLDERS), ["folder"]))
-
-
-def packet_files(listing: DataFrame) -> DataFrame:
-    """The files that lie directly in a packet's folder."""
-    return listing.where("NOT is_nested").select("packet_id", "file_name", "landed_at", "size_bytes", "path")
+from plotmill.sources.drop_folder import IS_DATA_FILE, STEM, read_folders
 
 
 def load_folders(
     root: str, dictionary: Dictionary, warehouse: Warehouse, options: LoadOptions | None = None, numbered: bool = True
 ) -> DataFrame:
     """Load the packets below ``root``, and return what became of every file there."""
-    options, listing = options or LoadOptions(), register_folders(root, warehouse, numbered)
+    options = options or LoadOptions()
+    listing = register_folders(read_folders(warehouse.spark, root), warehouse, numbered)
     load_packets(packet_files(listing), dictionary, warehouse, options)
     return account_for_files(listing, warehouse, options.tables)
 

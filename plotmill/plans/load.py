@@ -28,6 +28,7 @@ from plotmill.operators.keys import in_packets
 from plotmill.operators.row_ids import ids_from_serials, serial_runs
 from plotmill.plans import cross_check
 from plotmill.plans.assemble import FILE, Assembly, assemble
+from plotmill.plans.packet_ids import packet_files, register_folders
 from plotmill.plans.setup import table_schema
 from plotmill.session import run_together
 from plotmill.sinks.warehouse import Warehouse
@@ -107,6 +108,8 @@ def load_packets(
     needs_header = options.drop_orphans and any(table.name != PROJECTS for table in tables)
     header = dictionary.usable([HEADER])[0] if needs_header else None
     create_ledger(warehouse)
+    if "folder" in files.columns:
+        files = packet_files(register_folders(files, warehouse))
     run = _Run(files, tables, header, warehouse, options, reload)
 
     if not any(map(warehouse.parts, [SEEN_FILES, LEDGER, *options.tables])):
@@ -171,12 +174,11 @@ class _Run:
             files = files.where("file_bytes IS NOT NULL")
 
         options = self.options
+        checks = self.header, options.unique_keys, options.clean_keys_first, rivals
+        listing = self.offered.selectExpr("packet_id", "inline(files)").where("size_bytes IS NOT NULL")
         with Scratch(self.warehouse.spark) as scratch:
-            checks = self.header, options.unique_keys, options.clean_keys_first, rivals
-            jobs = [
-                partial(assemble, files, self.tables, scratch, *checks, only=pending), partial(self._note_seen, pending)
-            ]
-            assembly, _ = run_together(self.warehouse.spark, jobs)
+            assembling = partial(assemble, files, self.tables, scratch, *checks, only=pending, listing=listing)
+            assembly, _ = run_together(self.warehouse.spark, [assembling, partial(self._note_seen, pending)])
             if options.strict:
                 _fail_on_bad_data(assembly)
             self._store(assembly, stale)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotmill.operators.cleaning import lower_case_names
 from plotmill.operators.polygons import PolygonGrid, in_layer
+from plotmill.operators.row_ids import with_serial
 from plotmill.plans import enrich, geography
 from plotmill.session import run_together
 from plotmill.sinks.warehouse import Warehouse
@@ -31,11 +32,11 @@ def raster_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store header and indicators, label the indicators, and return them with their land cover."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    run_together(
-        spark,
-        [partial(warehouse.append, table.name, data.staged(table).typed()) for table in (HEADER, INDICATORS)],
-    )
-    labelled = enrich.enrich_warehouse(warehouse, data.read("gis_polygons"), data.raster())
+    header, indicators = data.header().typed(), with_serial(data.staged(INDICATORS).typed())
+    stored = {HEADER.name: header, INDICATORS.name: indicators.withColumnRenamed("serial", "rid")}
+    run_together(spark, [partial(warehouse.append, name, rows) for name, rows in stored.items()])
+    enrich.enrich_warehouse(warehouse, data.read("gis_polygons"), data.raster())
+    labelled = warehouse.read(INDICATORS.name).join(warehouse.read(enrich.LANDCOVER).drop("primarykey"), "rid", "left")
     return lower_case_names(
         labelled.selectExpr("packet_id", "primarykey", *MEASURES, *enrich.REGION_LABELS, "class_name AS landcover")
     )

@@ -14,8 +14,8 @@ from plotmill.streaming import drop_watch, monitors, rows
 def watch_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was read and loaded of each packet that its sender marked as complete."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    files = data.stream("drop_files")
-    drop_watch.watch_drop_folder(files, data.dictionary(), warehouse, RUN_TIME).awaitTermination()
+    archive = data.path_of("drop_files")
+    drop_watch.watch_drop_folder(archive, data.dictionary(), warehouse, RUN_TIME, archive=True).awaitTermination()
     return drop_watch.watched_loads(warehouse)
 
 

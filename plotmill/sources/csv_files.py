@@ -101,8 +101,11 @@ def _name_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (first_line, encoding)", names)
 
 
-def readable_blocks(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The blocks of the tables' files. An unreadable file has one null block and a ``problem``."""
+def readable_blocks(files: DataFrame, tables: Sequence[Table], listing: DataFrame | None = None) -> DataFrame:
+    """The blocks of the tables' files. An unreadable file has one null block and a ``problem``.
+
+    A ``listing`` of the files' packets and names spares a scan for repeated stems.
+    """
 
     def absent_fields(table: Table) -> str:
         required = ", ".join(literal(field.name) for field in table.required)
@@ -111,12 +114,13 @@ def readable_blocks(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
             present = f"transform({present}, c -> IF(c = {literal(alias)}, {literal(name)}, c))"
         return f"array_join(array_except(array({required}), {present}), ', ')"
 
-    named = table_files(files, [table.name for table in tables])
+    names = [table.name for table in tables]
+    named, listed = table_files(files, names), table_files(files if listing is None else listing, names)
     absent = per_table({table.name: absent_fields(table) for table in tables})
     problem = f"""IF(stem_repeated, 'the packet has several files for this table',
         coalesce(fault, concat('lacks ', nullif({absent}, ''))))"""
     return (
-        flag_repeated_stems(to_blocks(named, expected_encoding(tables)), named, "table_name")
+        flag_repeated_stems(to_blocks(named, expected_encoding(tables)), listed, "table_name")
         .selectExpr("*", f"explode(array({problem})) AS problem")
         .where("problem IS NULL OR first_record = 0")
         .selectExpr("* EXCEPT (block, fault, stem_repeated)", "IF(problem IS NULL, block, NULL) AS block")

@@ -49,12 +49,15 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path_of(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
-        return stream_parquet(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+        return stream_parquet(self.spark, self.path_of(name), SCHEMAS[name])
 
     def corrected_folder(self) -> DataFrame:
         """The drop folder after all that senders changed or deleted in it."""

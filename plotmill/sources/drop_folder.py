@@ -45,14 +45,14 @@ def read_folders(spark: SparkSession, path: str) -> DataFrame:
 
     The root and each ``folder`` directly in it is a packet; the root's name is empty. ``file_path``
     goes on from there, and a file in a further sub-folder ``is_nested`` and belongs to no packet.
-    ``packet_id`` is the folder's name if that is a number, and else null until a warehouse gives one.
+    ``packet_id`` is the folder's name if that is a number, and else a hash until a warehouse gives one.
     """
     is_number = rf"folder RLIKE r'\A(0|[1-9][0-9]*)\z' AND try_cast(folder AS bigint) < {FIRST_NAMED_PACKET}"
     return file_access.list_files(spark, path).selectExpr(
         "IF(contains(relative_path, '/'), substring_index(relative_path, '/', 1), '') AS folder",
         "substring(relative_path, instr(relative_path, '/') + 1) AS file_path",
         "contains(file_path, '/') AS is_nested",
-        f"IF({is_number}, try_cast(folder AS bigint), NULL) AS packet_id",
+        f"IF({is_number}, try_cast(folder AS bigint), {FIRST_NAMED_PACKET} + (xxhash64(folder) >>> 2)) AS packet_id",
         "file_path AS file_name",
         "landed_at",
         "size_bytes",

@@ -18,13 +18,13 @@ from plotmill.model import CORE_TABLES, PROJECTS
 from plotmill.operators.cleaning import utc_now
 from plotmill.operators.joins import lookup, sized
 from plotmill.operators.keys import in_packets
-from plotmill.plans.folders import packet_files, register_folders
 from plotmill.plans.load import BOOKKEEPING_TABLES, LEDGER, LoadOptions, create_ledger, load_packets
+from plotmill.plans.packet_ids import packet_files, register_folders
 from plotmill.session import run_together
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources import workbooks
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import READY_MARKER, read_archive, stream_archive
+from plotmill.sources.drop_folder import READY_MARKER, read_archive, read_folders, stream_archive
 from plotmill.storage import checkpoint
 from plotmill.streaming import batches
 
@@ -56,9 +56,10 @@ def watch_drop_folder(
     warehouse.create(READY_PACKETS, StructType.fromDDL("packet_id bigint, ready_at timestamp_ntz, version bigint"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        files = in_packets(read_archive(spark, path), batch) if archive else packet_files(
-            register_folders(path, warehouse)
-        )
+        if archive:
+            files = in_packets(read_archive(spark, path), batch)
+        else:
+            files = packet_files(register_folders(read_folders(spark, path), warehouse))
         _load_ready(files, dictionary, warehouse, LoadOptions(tables, load_time or utc_now(), unique_keys=False))
 
     if archive:

@@ -6,13 +6,13 @@ from datetime import date, timedelta
 import pytest
 
 from plotmill.model import Field, Table
-from plotmill.plans import enrich, folders, load, migration, setup
+from plotmill.plans import enrich, folders, load, migration, packet_ids, setup
 from plotmill.plans.replicate import copy_editions, copy_to_database, read_copy
 from plotmill.sinks.jdbc import Database
 from plotmill.sinks.warehouse import Warehouse
 from plotmill.sources.dataset import SCHEMAS
 from plotmill.sources.dictionary import Dictionary
-from plotmill.sources.drop_folder import FILE_SCHEMA, with_corrections
+from plotmill.sources.drop_folder import FILE_SCHEMA, read_folders, with_corrections
 from tests.support import (
     GAP_LINE,
     HEADER_LINE,
@@ -131,7 +131,8 @@ def test_named_and_flat_folders_load_and_every_file_is_accounted_for(warehouse,
     (tmp_path / "dataHeader.csv").unlink()
     assert_rows(run(), [("Elko", "dataHeader.csv", "loaded", 1), *others])
     assert_rows(run(prune=True), [("Elko", "dataHeader.csv", "loaded", 2), *others])
-    traced = warehouse.read("dataHeader").join(warehouse.read(folders.PACKET_FOLDERS), "packet_id")
+    load.load_packets(read_folders(warehouse.spark, str(tmp_path)), SMALL_DICTIONARY, warehouse, OPTIONS)
+    traced = warehouse.read("dataHeader").join(warehouse.read(packet_ids.PACKET_FOLDERS), "packet_id")
     assert_rows(traced.select("PrimaryKey", "folder"), [("a", "Elko"), ("b", "Elko")])
 
 
@@ -168,8 +169,10 @@ def test_the_database_follows_labels_and_corrections(spark, warehouse):
     )
 
     send(("k1", 1), ("k\\1", 9), ("k1 ", 8), ("new", 1))
-    labelled = enrich.enrich_warehouse(warehouse, polygons, after_load=1)
-    assert_rows(labelled.select("PrimaryKey", "State"), [("new", "NV")])
+    first_load = [part for part in warehouse.parts("geoIndicators") if part.load_id == 1]
+    enrich.enrich_warehouse(warehouse, polygons, after_load=1)
+    assert set(first_load) < set(warehouse.parts("geoIndicators"))
+    assert_rows(warehouse.read("geoIndicators").where("State = 'NV'").select("PrimaryKey"), [("k1",), ("new",)])
     with stopping_at(database, "append", "dataGap"):
         copy_to_database(warehouse, database, tables)
     copy_and_compare()
