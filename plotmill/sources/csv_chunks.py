@@ -1,8 +1,8 @@
 """Finding where records start in a CSV file of any size, one chunk at a time.
 
 A line either starts a record or lies inside a quoted cell, and only the lines before it tell which.
-So the lines of each chunk are *surveyed* on both assumptions, which needs no other chunk. Going
-through the surveys in order then picks the right one of each, and gives *ranges* of whole records
+So the lines of each chunk are *examined* on both assumptions, which needs no other chunk. Going
+through the summaries in order then picks the right one of each, and gives *ranges* of whole records
 that can again be read independently. No chunk is cut inside a line, so none is inside a character.
 """
 
@@ -22,7 +22,7 @@ RECORDS_PER_BLOCK = 250
 # Beyond this, a record is surely a stray quote or no CSV at all, and its file is refused.
 MAX_RECORD_BYTES = 64 * 2**20
 
-SURVEY = "is_valid boolean, readings array<array<bigint>>"
+SUMMARY = "is_valid boolean, readings array<array<bigint>>"
 RANGE = "start bigint, end bigint, first_record bigint, fault string"
 
 _RECORD = re.compile(csv_text.RECORD.replace(r"\z", r"\Z").encode())
@@ -47,7 +47,7 @@ def is_valid(data: bytes, encoding: str) -> bool:
     return True
 
 
-def survey(content: Content, offset: int, chunk_bytes: int, encoding: str) -> tuple[bool, list[list[int]]]:
+def summarize(content: Content, offset: int, chunk_bytes: int, encoding: str) -> tuple[bool, list[list[int]]]:
     """Whether the lines that start in a chunk are validly encoded, and both readings of them.
 
     A reading is the offset of the first record, the number of records, and 1 if a quote stays open.
@@ -63,10 +63,10 @@ def survey(content: Content, offset: int, chunk_bytes: int, encoding: str) -> tu
     return is_valid(lines, encoding), readings
 
 
-def ranges_from(surveys: Iterable[tuple], size: int, chunk_bytes: int, encoding: str) -> list[Range]:
-    """The ranges of a file, from the surveys of all its chunks in order. There is at least one."""
+def ranges_from(summaries: Iterable[tuple], size: int, chunk_bytes: int, encoding: str) -> list[Range]:
+    """The ranges of a file, from the summaries of all its chunks in order. There is at least one."""
     starts, firsts, n_records, in_quotes, fault = [], [], 0, 0, None
-    for valid, readings in surveys:
+    for valid, readings in summaries:
         start, count, in_quotes = readings[in_quotes]
         if count:
             starts.append(start)
@@ -82,10 +82,12 @@ def ranges_from(surveys: Iterable[tuple], size: int, chunk_bytes: int, encoding:
 def ranges_of(content: Content, chunk_bytes: int, encoding: str) -> list[Range]:
     """The ranges of a file that one task has to itself."""
     if len(content) <= chunk_bytes:
-        surveys = [(is_valid(content[:], encoding), [[_text_start(content, encoding), 1, 0]])]
+        summaries = [(is_valid(content[:], encoding), [[_text_start(content, encoding), 1, 0]])]
     else:
-        surveys = (survey(content, offset, chunk_bytes, encoding) for offset in range(0, len(content), chunk_bytes))
-    return ranges_from(surveys, len(content), chunk_bytes, encoding)
+        summaries = (
+            summarize(content, offset, chunk_bytes, encoding) for offset in range(0, len(content), chunk_bytes)
+        )
+    return ranges_from(summaries, len(content), chunk_bytes, encoding)
 
 
 def blocks_in(content: Content, span: Range, encoding: str) -> Iterator[tuple[int, str]]:

@@ -81,19 +81,19 @@ def to_blocks(files: DataFrame, encoding: str) -> DataFrame:
 def _with_spans(files: DataFrame, chunk_bytes: int) -> DataFrame:
     """One row for each ``span`` of whole records of each real file."""
 
-    def survey(content: Content, chunk: dict) -> list[tuple]:
-        return [csv_chunks.survey(content, chunk["offset"], chunk_bytes, chunk["encoding"])]
+    def summarize(content: Content, chunk: dict) -> list[tuple]:
+        return [csv_chunks.summarize(content, chunk["offset"], chunk_bytes, chunk["encoding"])]
 
     def divide(file: dict) -> Iterator[tuple]:
-        surveys = ((each["is_valid"], each["readings"]) for each in file["surveys"])
-        return zip(csv_chunks.ranges_from(surveys, file["size_bytes"], chunk_bytes, file["encoding"]))
+        summaries = ((each["is_valid"], each["readings"]) for each in file["summaries"])
+        return zip(csv_chunks.ranges_from(summaries, file["size_bytes"], chunk_bytes, file["encoding"]))
 
-    surveyed = (
-        file_access.map_files(file_access.in_chunks(files, chunk_bytes), survey, csv_chunks.SURVEY)
+    examined = (
+        file_access.map_files(file_access.in_chunks(files, chunk_bytes), summarize, csv_chunks.SUMMARY)
         .groupBy(files.columns)
-        .agg(F.expr("array_sort(collect_list(struct(offset, is_valid, readings))) AS surveys"))
+        .agg(F.expr("array_sort(collect_list(struct(offset, is_valid, readings))) AS summaries"))
     )
-    return file_access.map_rows(surveyed, divide, f"span struct<{csv_chunks.RANGE}>", consumed=["surveys"])
+    return file_access.map_rows(examined, divide, f"span struct<{csv_chunks.RANGE}>", consumed=["summaries"])
 
 
 def _name_columns(rows: DataFrame) -> DataFrame:
