@@ -83,6 +83,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading from inside a task."""
+    file_system, inside = _resolve(path)
+    return file_system.open_input_file(inside)
+
+
 def write_file(path: str, content: bytes) -> None:
     """Write a file, and any folders above it, from inside a task."""
     file_system, inside = _resolve(path)
@@ -107,8 +113,7 @@ def map_files(files: DataFrame, function: Callable[[Content, dict], Iterable[tup
     if not is_archive(files):
 
         def read(file: dict) -> Iterator[tuple]:
-            file_system, inside = _resolve(file["path"])
-            with file_system.open_input_file(inside) as stream:
+            with open_file(file["path"]) as stream:
                 yield from function(FileContent(stream, file["size_bytes"]), file)
 
         return map_rows(files, read, ddl)
