@@ -9,6 +9,7 @@ length, and only then undoes the chunked transfer framing, whose chunks run acro
 from __future__ import annotations
 
 import hashlib
+import io
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,7 @@ from plotmill.llm.batches import PIECE_BYTES, Columns, as_bytes, map_batches, ma
 from plotmill.llm.warc_records import Malformed
 from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.session import run_together
+from plotmill.sources.file_access import open_file
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -33,6 +35,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 FILE_BYTES = 256 * 2**20
 MAX_SEGMENT_BYTES = 8 * 2**20
 
+# Spark hands over a file only as one value, so a task streams any file above this size by itself.
+WHOLE_FILE_BYTES = 64 * 2**20
+
 # The columns that reading fills from a record's fields.
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -107,11 +112,13 @@ def read_warc(spark: SparkSession, path: str, scratch: storage.Scratch) -> DataF
     SHA-256 digest are wrong, the payload is null and ``problem`` says why. A damaged file gives its
     records up to the damage and one row with the problem. Repeated segments count once.
 
-    Each file is parsed by one task and must fit its memory. The result lasts as long as ``scratch``.
+    Each file is parsed by one task, record by record. The result lasts as long as ``scratch``.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     ddl = ", ".join([*(f"{name} string" for name in ("archive", *_FIELDS)), "payload binary, problem string"])
-    parsed = map_batches(files.select("path", "content"), _parse, ddl)
+    is_small = f"length <= {WHOLE_FILE_BYTES}"
+    sources = [files.where(is_small).select("path", "content"), files.where(f"NOT {is_small}").select("path")]
+    parsed = map_batches(union_all(sources), _parse, ddl)
     records = scratch.keep(parsed.withColumns({name: F.col(name).try_cast("bigint") for name in _NUMBERS}))
 
     is_segment = "segment_number IS NOT NULL"
@@ -217,7 +224,7 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     rows, n_bytes = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for fields, payload, problem in _open_archive(content.as_py()):
+            for fields, payload, problem in _open_archive(path, content.as_py()):
                 rows.append((path, *map(fields.get, _FIELDS.values()), payload, problem))
                 n_bytes += 1024 + len(payload or b"")
                 if n_bytes >= PIECE_BYTES:
@@ -227,14 +234,15 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield list(zip(*rows))
 
 
-def _open_archive(content: bytes) -> Iterator[tuple[dict, bytes | None, str | None]]:
+def _open_archive(path: str, content: bytes | None) -> Iterator[tuple[dict, bytes | None, str | None]]:
     """Records that are whole are decoded on the spot, so only segments have to be shuffled."""
     try:
-        for fields, block in warc_records.parse_archive(content):
-            if fields.get("warc-segment-number", "").isdecimal() or fields.get("warc-type") == "revisit":
-                yield fields, block, None
-            else:
-                yield fields, *_open_block(block, fields.get("content-type"), fields.get("warc-payload-digest"))
+        with open_file(path) if content is None else io.BytesIO(content) as file:
+            for fields, block in warc_records.parse_archive(file):
+                if fields.get("warc-segment-number", "").isdecimal() or fields.get("warc-type") == "revisit":
+                    yield fields, block, None
+                else:
+                    yield fields, *_open_block(block, fields.get("content-type"), fields.get("warc-payload-digest"))
     except Malformed as error:
         yield {}, None, str(error)
 

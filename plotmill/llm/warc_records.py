@@ -8,6 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 
+_BUFFER_BYTES = 2**20
 _CRLF = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -50,10 +51,10 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress(head.encode() + block + _CRLF * 2, level=1, wbits=31)
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_archive(file: io.RawIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record in a plain or gzipped archive."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(file, _BUFFER_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while version := stream.readline():

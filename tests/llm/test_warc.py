@@ -62,7 +62,9 @@ def test_odd_pages_come_back_from_segments_in_many_files(spark, many_tasks, tmp_
     assert all(zlib.decompressobj(31).decompress(content).count(b"WARC-Record-ID") == 1 for content in files)
 
 
-def test_segments_are_ordered_and_faults_are_named(tmp_path, read):
+@pytest.mark.parametrize("whole_file_bytes", [warc.WHOLE_FILE_BYTES, 0])
+def test_segments_are_ordered_and_faults_are_named(tmp_path, read, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", whole_file_bytes)
     block = HEAD + b"5\r\nhello\r\n0\r\n\r\n"
     parts = {1: block[:50], 2: block[50:54], 3: block[54:]}
 
@@ -86,7 +88,7 @@ def test_segments_are_ordered_and_faults_are_named(tmp_path, read):
     records += [
         record(block, Record_ID="forged", Payload_Digest="sha256:" + "0" * 64), record(block[:-9], Record_ID="torn")
     ]
-    (tmp_path / "a.warc").write_bytes(b"".join(records[::2]) + record(block, Record_ID="cut")[:-20])
+    (tmp_path / "a b%20.warc").write_bytes(b"".join(records[::2]) + record(block, Record_ID="cut")[:-20])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[1::2])))
     problems = {
         "gap": "segment missing or ambiguous",
