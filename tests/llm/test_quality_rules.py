@@ -21,9 +21,8 @@ def by_brute_force(text):
     counts, spelled = Counter(triples), "".join(words)
     n_repeated = len({start + n for start, triple in enumerate(triples) if counts[triple] > 1 for n in range(3)})
     failed = len(words) < 50 or 100 * n_repeated > 50 * len(words)
-    return len(words), len(spelled), sum(
-        map(spelled.count, "#*$%&|<>")
-    ), len(lines) - len(set(lines)), n_repeated, failed
+    n_symbols = sum(map(spelled.count, "#*$%&|<>"))
+    return len(words), len(spelled), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
 
 
 @pytest.mark.parametrize("n_lines", [1, 2, 7])

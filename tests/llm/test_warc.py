@@ -29,9 +29,8 @@ def record(block: bytes, **fields) -> bytes:
 
 
 def test_chunk_framing():
-    assert http_payload(
-        HEAD + b"3;note=x\r\na\r\n\r\nA \r\n0123456789\r\n0\r\nTrailer: t\r\n\r\n"
-    ) == b"a\r\n0123456789"
+    body = b"3;note=x\r\na\r\n\r\nA \r\n0123456789\r\n0\r\nTrailer: t\r\n\r\n"
+    assert http_payload(HEAD + body) == b"a\r\n0123456789"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n3\r\nabc") == b"3\r\nabc"
     for broken in (b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"x\r\n", b""):
         with pytest.raises(Malformed):
