@@ -200,10 +200,9 @@ class _Run:
         issued = self._issued_ids()
 
         def store_table(table: Table) -> int:
-            own_runs = [run for run in runs if run.table_name == table.name]
-            after = max(
-                issued.get(table.name, 0), self.warehouse.last_rid(table.name)
-            ) if table.rules.is_child else None
+            own_runs, after = [run for run in runs if run.table_name == table.name], None
+            if table.rules.is_child:
+                after = max(issued.get(table.name, 0), self.warehouse.last_rid(table.name))
             self._store_table(assembly, table, own_runs, after, stale)
             return 0 if after is None else after + sum(run.n_rows for run in own_runs)
 

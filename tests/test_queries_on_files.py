@@ -133,9 +133,8 @@ def test_reload_corrected_packet(spark, data_dir, folder):
     for table in CORE_TABLES:
         for packet in {packet for each in (folder, corrected) for packet, _ in each.table_files(table)}:
             before, after = (
-                Counter(
-                    tuple(row.values()) for row in each.stored(table).get(packet, [])
-                ) for each in (folder, corrected)
+                Counter(tuple(row.values()) for row in each.stored(table).get(packet, []))
+                for each in (folder, corrected)
             )
             records = corrected.records(table).get(packet, [])
             n_quarantined = records.count(None) + len(corrected.distinct(table, packet)) - after.total()
