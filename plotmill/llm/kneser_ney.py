@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from plotmill.llm.batches import Columns, map_pieces
 from plotmill.llm.words import Words, hash_strings
 from plotmill.operators.joins import lookup, sized, union_all
+from plotmill.session import configured
 from plotmill.storage import Scratch
 
 # The marks around a text. They hold a space, so no word equals them.
@@ -38,6 +39,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_ORDER = 8
 _ROTATION = 7
 
+# Many n-grams meet few contexts. Where those measure small enough to hash, the n-grams need no sort.
+_HASH_SMALL_PARTITIONS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def train(trusted: DataFrame, order: int, scratch: Scratch) -> DataFrame:
     """The ``weight`` of each n-gram ``key``, stored in ``scratch``. A key's rows add up.
@@ -47,6 +51,11 @@ def train(trusted: DataFrame, order: int, scratch: Scratch) -> DataFrame:
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
+    with configured(trusted.sparkSession, _HASH_SMALL_PARTITIONS):
+        return _weights(trusted, order, scratch)
+
+
+def _weights(trusted: DataFrame, order: int, scratch: Scratch) -> DataFrame:
     words = [f"w{distance}" for distance in range(order)]
     ddl = ", ".join(f"{name} bigint" for name in ["language", *words])
     counted = map_pieces(trusted.select("text", "lang"), partial(_longest_ngrams, order=order), ddl)

@@ -33,6 +33,7 @@ _LOCALLY_FREQUENT = 8
 # request in a million gets a weight that was meant for another.
 SHARD_ENTRIES = 2**20
 _PRINT_BITS = 40
+_PLACE_BITS = 63 - _PRINT_BITS
 
 # Quantiles treat perplexities within about a thousandth of each other as ties.
 _BINS_PER_NAT = 1000
@@ -195,19 +196,27 @@ def _groups(sorted_keys: np.ndarray) -> list[tuple[int, int]]:
 def _deal(keys: np.ndarray, values: np.ndarray, n_shards: int) -> tuple[list[int], list[bytes]]:
     """The shards that some keys fall in, and for each its keys' prints packed with their values."""
     shards, prints = (keys >> _PRINT_BITS) % n_shards, keys & ((1 << _PRINT_BITS) - 1)
-    order = np.argsort(shards << _PRINT_BITS | prints)
-    shards, prints, values = shards[order], prints[order], values[order]
-    groups = _groups(shards)
-    return [shards[start] for start, _ in groups], [_pack(prints[start:end], values[start:end]) for start, end in groups]
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    groups, packed = _groups(shards[order]), []
+    for start, end in groups:
+        own = order[start:end]
+        # Sorting the prints with their places in the spare bits is several times faster than argsort.
+        fits = len(own) < 1 << _PLACE_BITS
+        places = np.sort(prints[own] << _PLACE_BITS | np.arange(len(own))) % (1 << _PLACE_BITS)
+        own = own[places if fits else np.argsort(prints[own])]
+        packed.append(_pack(prints[own], values[own]))
+    return [shards[order[start]] for start, _ in groups], packed
 
 
 def _pack(ascending: np.ndarray, values: np.ndarray) -> bytes:
     """Rising integers with 32-bit values. Gaps, stored byte by byte, leave long runs of zeros."""
-    columns = np.diff(ascending, prepend=0).view(np.uint8).reshape(-1, 8), values.view(np.uint8).reshape(-1, 4)
-    return zstandard.compress(np.hstack(columns).T.tobytes(), 1)
+    planes = np.empty((12, len(values)), np.uint8)
+    planes[:8] = np.diff(ascending, prepend=0).view(np.uint8).reshape(-1, 8).T
+    planes[8:] = values.view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: bytes, value_type: type) -> tuple[np.ndarray, np.ndarray]:
-    columns = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(12, -1).T
-    gaps, values = np.frombuffer(columns[:, :8].tobytes(), np.int64), np.frombuffer(columns[:, 8:].tobytes(), value_type)
-    return np.cumsum(gaps), values
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(12, -1)
+    gaps, values = (np.stack(list(part), axis=1).ravel() for part in (planes[:8], planes[8:]))
+    return np.cumsum(gaps.view(np.int64)), values.view(value_type)
