@@ -26,12 +26,12 @@ from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.storage import checkpoint, phases
 
 # At most so many weights are broadcast. Candidates occur at least so often in some piece.
-FREQUENT_NGRAMS = 2**17
-_LOCALLY_FREQUENT = 8
+FREQUENT_NGRAMS = 2**18
+_LOCALLY_FREQUENT = 4
 
-# Weights and requests per shard. There an n-gram is known by 40 bits of its key, so about one
-# request in a million gets a weight that was meant for another.
-SHARD_ENTRIES = 2**20
+# Weights and requests per shard. There an n-gram is known by 40 bits of its key, so at most two
+# requests in a million get a weight that was meant for another.
+SHARD_ENTRIES = 2**21
 _PRINT_BITS = 40
 _PLACE_BITS = 63 - _PRINT_BITS
 
@@ -113,19 +113,20 @@ def _frequent_weights(texts: DataFrame, weights: DataFrame, order: int) -> tuple
         often = counts >= _LOCALLY_FREQUENT
         return [None, *keys[often].tolist()], np.r_[counts.sum(), counts[often]]
 
-    # The null key counts all n-grams, and so comes first.
-    top = (
+    # The null key counts all n-grams. A histogram of the others gives the cut, so no task has to rank them.
+    candidates = checkpoint(
         map_pieces(texts.select("text", "lang"), count, "key bigint, n bigint")
         .groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "key")
-        .limit(FREQUENT_NGRAMS + 1)
+        .agg(F.expr("sum(n) AS n"), F.expr("nvl2(key, floor(8 * log2(sum(n))), NULL) AS level"))
     )
-    top = checkpoint(top)
-    counts = top.selectExpr("coalesce(sum(if(key IS NULL, n, -n)), 0)").first()[0]
-    keys = top.where("key IS NOT NULL").select("key")
+    levels = candidates.groupBy("level").agg(F.count("key"), F.sum("n")).collect()
+    n_keys, n_left, lowest = 0, sum(n for level, _, n in levels if level is None), None
+    for level, n_more, n in sorted((row for row in levels if row.level is not None), reverse=True):
+        if (n_keys := n_keys + n_more) <= FREQUENT_NGRAMS:
+            n_left, lowest = n_left - n, level
+    keys = candidates.where(F.col("level") >= lowest).select("key")
     found = union_all([weights.join(F.broadcast(keys), "key"), keys]).toArrow().to_pandas()
-    return found.astype({"weight": "float64"}).groupby("key")["weight"].sum(), counts
+    return found.astype({"weight": "float64"}).groupby("key")["weight"].sum(), n_left
 
 
 def _request(batches: Iterable[pa.RecordBatch], order: int, frequent: Broadcast, n_shards: int) -> Iterator[Columns]:
