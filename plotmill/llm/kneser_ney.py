@@ -147,7 +147,9 @@ def _key_sql(columns: Sequence[str]) -> str:
 
 def _with_discount(counts: DataFrame) -> DataFrame:
     """Add each n-gram's ``discount``, estimated from how many of its language occur 1 to 4 times."""
-    estimates = ", ".join(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3))
+    estimates = ", ".join(
+        f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)
+    )
     fallback = ", ".join(f"double({discount})" for discount in FALLBACK_DISCOUNTS)
     discounts = (
         counts.groupBy("language")
