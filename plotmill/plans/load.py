@@ -213,9 +213,8 @@ class _Run:
             side_tables.append(partial(self.warehouse.merge, KEY_CLAIMS, assembly.claims(), stale))
         last_rids |= zip(others, run_together(self.warehouse.spark, [*others.values(), *side_tables]))
 
-        names = ", ".join(map(literal, last_rids))
-        projects = assembly.templates.selectExpr("packet_id", "projectkey", f"explode(array({names})) AS table_name")
-        entries = assembly.counts(union_all([self.offered.drop("files"), projects]))
+        projects = assembly.templates.select("packet_id", "projectkey")
+        entries = assembly.counts(self.offered.drop("files")).join(projects, "packet_id", "left")
         stamps = {"loaded_at": timestamp_of(self.options.load_time), "last_rid": F.expr(per_table(last_rids))}
         self.warehouse.merge(LEDGER, entries.withColumns(stamps), stale)
 
