@@ -56,9 +56,11 @@ def with_computed(
     fields = StructType.fromDDL(ddl)
     schema = to_arrow_schema(fields)
 
-    def compute(*arrays: pa.Array) -> pa.Array:
-        results = (function(*(array[rows] for array in arrays)) for rows in _bounded(arrays[0]))
-        return pa.concat_arrays([_as_batch(result, schema).to_struct_array() for result in results])
+    def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for rows in _bounded(arrays[0]):
+                yield _as_batch(function(*(array[rows] for array in arrays)), schema).to_struct_array()
 
     return with_fields(docs, F.arrow_udf(compute, fields)(*inputs), fields.names)
 
