@@ -172,7 +172,7 @@ def test_the_database_follows_labels_and_corrections(spark, warehouse):
     first_load = [part for part in warehouse.parts("geoIndicators") if part.load_id == 1]
     enrich.enrich_warehouse(warehouse, polygons, after_load=1)
     assert set(first_load) < set(warehouse.parts("geoIndicators"))
-    assert_rows(warehouse.read("geoIndicators").where("State = 'NV'").select("PrimaryKey"), [("k1",), ("new",)])
+    assert_rows(warehouse.read("geoIndicators").where("State = 'NV'").select("PrimaryKey"), zip(["k1", "k1", "new"]))
     with stopping_at(database, "append", "dataGap"):
         copy_to_database(warehouse, database, tables)
     copy_and_compare()
