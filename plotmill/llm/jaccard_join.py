@@ -45,7 +45,7 @@ from plotmill.llm.batches import (
 from plotmill.llm.count_tree import CountTree, count_vector
 from plotmill.llm.words import Words, run_hashes
 from plotmill.operators.components import connected_components, unite
-from plotmill.operators.joins import lookup
+from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.storage import checkpoint, phases
 
 # The vector that travels to the cells has one byte per group.
@@ -112,13 +112,21 @@ def similarity_classes(
 def keep_one_per_class(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first document of each class of ``similarity_classes``, with the columns of ``docs``.
 
-    Of rows that are equal in id and text, any one stays.
+    Of rows that are equal in id and text, any one stays. Those are found by their row keys, so the
+    texts of all others are shuffled only if the keys that go are too many to broadcast, and then once.
     """
-    variant = unused_name()
-    dropped = similarity_classes(docs, shingle_words, threshold).where("NOT is_first")
-    rows = docs.withColumn(variant, F.expr(f"struct(CAST(doc_id AS bigint) AS doc_id, {VARIANT} AS variant)"))
-    dropped = dropped.select(F.struct(*ROW_KEY).alias(variant)).distinct()
-    return rows.dropDuplicates([variant]).join(dropped, variant, "left_anti").drop(variant)
+    key = ["doc_id", unused_name()]
+    rows = docs.withColumn(key[1], F.expr(VARIANT))
+    surplus = checkpoint(
+        similarity_classes(docs, shingle_words, threshold)
+        .groupBy(*ROW_KEY, "is_first")
+        .count()
+        .where("NOT is_first OR count > 1")
+        .withColumnRenamed("variant", key[1])
+    )
+    single = lookup(rows, sized(surplus.select(key)), key, "left_anti", nulls_match=True)
+    repeated = lookup(rows, sized(surplus.where("is_first").select(key)), key, "left_semi", nulls_match=True)
+    return union_all([single, repeated.dropDuplicates(key)]).drop(key[1])
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

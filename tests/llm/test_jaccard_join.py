@@ -67,6 +67,11 @@ def test_ties_at_the_threshold_repeated_rows_and_null_ids(spark):
     assert_rows(kept.selectExpr("doc_id", "lower(text)"), survivors)
 
 
+def test_one_row_of_each_class_stays_without_any_broadcast(spark, many_tasks):
+    rows = [*[(2, "a b c d e")] * 300, (4, "a b c d"), (7, "x"), (None, "y"), (None, "y"), (8, None), (8, None)]
+    assert_rows(keep_one_per_class(corpus(spark, rows), 1), [(2, "a b c d e"), (7, "x"), (None, "y"), (8, None)])
+
+
 def test_empty_table(spark):
     assert keep_one_per_class(corpus(spark, [])).isEmpty()
 
