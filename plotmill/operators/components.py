@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plotmill.operators.joins import lookup
 from plotmill.session import ship_package
-from plotmill.storage import checkpoint
+from plotmill.storage import Scratch, checkpoint
 
 # How many links a task holds in memory at a time.
 LINKS_PER_MERGE = 1_000_000
@@ -28,16 +28,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes; which one is open.
     """
-    links = checkpoint(links.where("a != b").select("a", "b").distinct())
+    with Scratch(links.sparkSession) as scratch:
+        return checkpoint(_components(links, scratch))
+
+
+def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    # A table is planned by the size of its files. A checkpoint would inherit Spark's estimate for the
+    # joins before it, the product of their sides, whose number of digits triples with every pass.
+    links = scratch.keep(links.where("a != b").select("a", "b").distinct())
     relabellings = []
     for seed in count():
-        labels = checkpoint(_contract(links, seed))
+        labels = scratch.keep(_contract(links, seed))
         relabellings.append(labels)
         for end in ("a", "b"):
             renamed = labels.withColumnRenamed("node", end)
             links = lookup(links, renamed, [end]).drop(end).withColumnRenamed("component", end)
         links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = checkpoint(links.distinct())
+        links = scratch.keep(links.distinct())
         if links.isEmpty():
             break
 
@@ -47,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         final = lookup(earlier, onward, ["component"]).selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
-    return checkpoint(final) if relabellings else final
+    return final
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
