@@ -1,10 +1,49 @@
 """What a task, a Python worker or a plan has to hold does not grow with the input. All rows are made up."""
 
+import json
+import re
 import sys
+from contextlib import ExitStack
+
+import pytest
 
 from plotmill.operators import components, joins
+from plotmill.plans import maintenance
+from plotmill.session import configured
 from plotmill.storage import checkpoint
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
+
+
+@pytest.fixture
+def executions(spark, tmp_path_factory):
+    """A function that runs a job and returns the logged start of each of its queries whose plan has ``node``."""
+
+    def run(node: str, job) -> list[dict]:
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        settings.set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_bytes().splitlines())
+        starts = [event for event in events if event["Event"].endswith("SQLExecutionStart")]
+        return [event for event in starts if node in event["physicalPlanDescription"]]
+
+    return run
+
+
+def assert_writes_without_sorting(executions, job):
+    writes = executions("WriteFiles", job)
+    assert writes and not any(re.search(r"\bSort\b", write["physicalPlanDescription"]) for write in writes)
 
 
 def test_size_estimates_do_not_compound_over_passes(spark, many_tasks):
@@ -18,3 +57,24 @@ def test_an_estimate_of_thousands_of_digits_is_not_small(spark):
     for _ in range(sys.int_info.default_max_str_digits.bit_length()):
         rows = checkpoint(joins.lookup(rows, rows, ["id"]))
     assert not joins.looks_small(rows)
+
+
+def test_a_project_is_stored_and_withdrawn_without_sorting(spark, warehouse, executions):
+    def store_and_withdraw():
+        for name in ("dataHeader", "dataGap"):
+            warehouse.append(name, frame(spark, "packet_id bigint, primarykey string", [(1, "a"), (2, "b")]))
+        projects = frame(spark, "packet_id bigint, projectkey string", [(1, "gone"), (2, "kept")])
+        maintenance.withdraw_project(warehouse, projects, "gone", ["dataGap"])
+
+    assert_writes_without_sorting(executions, store_and_withdraw)
+    assert_rows(warehouse.read("dataGap"), [(2, "b")])
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second, key = ExitStack(), ExitStack(), "spark.plotmill.example"
+    for block in (first, second):
+        block.enter_context(configured(spark, {key: "on"}))
+    first.close()
+    assert spark.conf.get(key, None) == "on"
+    second.close()
+    assert spark.conf.get(key, None) is None
