@@ -6,8 +6,9 @@ import sys
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
-from plotmill.operators import components, joins
+from plotmill.operators import components, joins, row_ids
 from plotmill.plans import maintenance
 from plotmill.session import configured
 from plotmill.storage import checkpoint
@@ -46,6 +47,10 @@ def assert_writes_without_sorting(executions, job):
     assert writes and not any(re.search(r"\bSort\b", write["physicalPlanDescription"]) for write in writes)
 
 
+def largest_share(rows, task: str = "spark_partition_id()") -> int:
+    return rows.groupBy(F.expr(task)).count().agg(F.max("count")).first()[0]
+
+
 def test_size_estimates_do_not_compound_over_passes(spark, many_tasks):
     labels = components.connected_components(spark.range(400).selectExpr("id AS a", "id + 1 AS b"))
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**50
@@ -78,3 +83,16 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(key, None) == "on"
     second.close()
     assert spark.conf.get(key, None) is None
+
+
+def test_a_table_is_compacted_without_sorting(spark, warehouse, executions):
+    warehouse.append("t", spark.range(0, 40, 1, 4).selectExpr("id AS rid", "id % 3 AS packet_id"))
+    assert_writes_without_sorting(executions, lambda: warehouse.compact("t"))
+    assert_rows(warehouse.read("t"), [(n, n % 3) for n in range(40)])
+
+
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    numbered = row_ids.assign_ids(spark.range(3000), ["id"])
+    assert largest_share(numbered) < 200
+    assert_rows(numbered, [(n + 1, n) for n in range(3000)])
