@@ -20,6 +20,7 @@ from plotmill.session import run_together
 from plotmill.sinks.warehouse import TARGET_FILE_BYTES, Warehouse
 from plotmill.sources import csv_files
 from plotmill.sources.dictionary import Dictionary
+from plotmill.sources.file_access import small_batches
 from plotmill.storage import Scratch, checkpoint
 
 STAGED_FILES = "staged_files"
@@ -63,7 +64,7 @@ def stage_tables(files: DataFrame, dictionary: Dictionary, staging: Warehouse) -
         .select("packet_id", "table_name", "column_names", "first_record", "block")
     )
     packets = checkpoint(files.select("packet_id").distinct())
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, small_batches(spark):
         blocks = scratch.keep(blocks, "table_name", row_group_bytes=csv_files.ROW_GROUP_BYTES)
         listed = blocks.where("first_record = 0").selectExpr(
             "packet_id", "table_name", "explode(array_distinct(column_names)) AS column_name"

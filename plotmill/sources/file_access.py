@@ -8,6 +8,7 @@ of a real file has its ``path`` and ``size_bytes``; a row of an archive has its
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache
 
 import pyarrow as pa
@@ -19,11 +20,14 @@ from pyspark.sql.types import StructType
 from plotmill import storage
 from plotmill.functions.text import literal
 from plotmill.operators.joins import spread
-from plotmill.session import ship_package
+from plotmill.session import configured, ship_package
 
 # How much of a file is worked on, or passed between Spark and Python, at a time.
 CHUNK_BYTES = 8 * 2**20
 
+# Small files go to Python together until they come to this much.
+BATCH_BYTES = 2**20
+
 # Hadoop's names for the stores that PyArrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -51,6 +55,11 @@ def is_archive(files: DataFrame) -> bool:
     return "path" not in files.columns
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block hand files to Python by their size, not ten thousand at a time."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def with_size(files: DataFrame) -> DataFrame:
     """Add ``size_bytes`` unless it is there. It is null where an archive records a deletion."""
     return files if "size_bytes" in files.columns else files.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes")
@@ -151,7 +160,7 @@ def map_rows(
         return pa.record_batch(arrays, carried.names + added.names)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             made, n_bytes = [], 0
             for number, row in enumerate(batch.to_pylist()):
                 for values in function(row):
@@ -166,6 +175,13 @@ def map_rows(
     return rows.mapInArrow(apply, StructType([*carried, *added]))
 
 
+def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Views of about ``BATCH_BYTES``, so that a large batch is never copied into Python objects whole."""
+    for batch in batches:
+        step = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of an absolute path as Hadoop spells it, and the path within that."""
     if path.startswith("file:"):

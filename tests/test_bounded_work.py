@@ -5,14 +5,16 @@ import re
 import sys
 from contextlib import ExitStack
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plotmill.operators import components, joins, row_ids
-from plotmill.plans import maintenance
+from plotmill.plans import maintenance, staging
 from plotmill.session import configured
+from plotmill.sources import file_access
 from plotmill.storage import checkpoint
-from tests.support import assert_rows, frame
+from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame
 
 
 @pytest.fixture
@@ -47,10 +49,29 @@ def assert_writes_without_sorting(executions, job):
     assert writes and not any(re.search(r"\bSort\b", write["physicalPlanDescription"]) for write in writes)
 
 
+def assert_sends_small_batches(executions, job):
+    reads = executions("MapInArrow", job)
+    limits = {read["modifiedConfigs"].get("spark.sql.execution.arrow.maxBytesPerBatch") for read in reads}
+    assert limits == {str(file_access.BATCH_BYTES)}
+
+
 def largest_share(rows, task: str = "spark_partition_id()") -> int:
     return rows.groupBy(F.expr(task)).count().agg(F.max("count")).first()[0]
 
 
+def surveys() -> dict[int, dict[str, str]]:
+    """Packet 0 has 600 gaps and 60 others have 10. Each gap is sent twice, beside an orphan and a bad record."""
+
+    def files(packet: int) -> dict[str, str]:
+        gaps = "".join(f"k{packet},{end},1\n" for end in range(10 if packet else 600))
+        return {
+            "dataHeader.csv": f"{HEADER_LINE}k{packet},site,-110,40\n",
+            "dataGap.csv": f"{GAP_LINE}{gaps}{gaps}lost,1,1\nk{packet},x,1\n",
+        }
+
+    return {packet: files(packet) for packet in range(61)}
+
+
 def test_size_estimates_do_not_compound_over_passes(spark, many_tasks):
     labels = components.connected_components(spark.range(400).selectExpr("id AS a", "id + 1 AS b"))
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**50
@@ -96,3 +117,18 @@ def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
     numbered = row_ids.assign_ids(spark.range(3000), ["id"])
     assert largest_share(numbered) < 200
     assert_rows(numbered, [(n + 1, n) for n in range(3000)])
+
+
+def test_files_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["n_bytes"])
+
+    files = spark.range(0, 200, 1, 1).selectExpr("binary(repeat('x', 100000)) AS file_bytes")
+    with file_access.small_batches(spark):
+        assert max(files.mapInArrow(sizes, "n_bytes bigint").collect()).n_bytes < 2 * file_access.BATCH_BYTES
+
+
+def test_staging_reads_files_in_small_batches(spark, warehouse, executions):
+    files = drop(spark, surveys())
+    assert_sends_small_batches(executions, lambda: staging.stage_tables(files, SMALL_DICTIONARY, warehouse))
