@@ -34,6 +34,7 @@ from plotmill.session import run_together
 from plotmill.sinks.warehouse import clustered
 from plotmill.sources import csv_files, workbooks
 from plotmill.sources.csv_files import per_table
+from plotmill.sources.file_access import small_batches
 from plotmill.storage import Scratch, checkpoint
 
 FILE = ["packet_id", "table_name"]
@@ -178,10 +179,11 @@ def assemble(
         listing: ``packet_id`` and ``file_name`` of ``files``, if they are already at hand.
     """
     to_read = list(dict.fromkeys([*tables, header] if header else tables))
-    all_blocks, templates = run_together(
-        files.sparkSession,
-        [lambda: _store_blocks(files, to_read, scratch, listing), lambda: checkpoint(workbooks.templates(files))],
-    )
+    with small_batches(files.sparkSession):
+        all_blocks, templates = run_together(
+            files.sparkSession,
+            [lambda: _store_blocks(files, to_read, scratch, listing), lambda: checkpoint(workbooks.templates(files))],
+        )
     blocks = all_blocks.where(_is_one_of(tables))
     if only is not None:
         blocks = lookup(blocks, sized(only), FILE, "left_semi")

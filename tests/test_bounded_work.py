@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotmill.operators import components, joins, row_ids
-from plotmill.plans import maintenance, staging
+from plotmill.plans import assemble, maintenance, staging
 from plotmill.session import configured
 from plotmill.sources import file_access
-from plotmill.storage import checkpoint
+from plotmill.storage import Scratch, checkpoint
 from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame
 
 
@@ -132,3 +132,9 @@ def test_files_reach_python_a_few_at_a_time(spark):
 def test_staging_reads_files_in_small_batches(spark, warehouse, executions):
     files = drop(spark, surveys())
     assert_sends_small_batches(executions, lambda: staging.stage_tables(files, SMALL_DICTIONARY, warehouse))
+
+
+def test_assembly_reads_files_and_templates_in_small_batches(spark, executions):
+    files, tables = drop(spark, surveys()), [SMALL_DICTIONARY["dataGap"]]
+    with Scratch(spark) as scratch:
+        assert_sends_small_batches(executions, lambda: assemble.assemble(files, tables, scratch))
