@@ -138,3 +138,9 @@ def test_assembly_reads_files_and_templates_in_small_batches(spark, executions):
     files, tables = drop(spark, surveys()), [SMALL_DICTIONARY["dataGap"]]
     with Scratch(spark) as scratch:
         assert_sends_small_batches(executions, lambda: assemble.assemble(files, tables, scratch))
+
+
+def test_a_scan_reads_files_in_small_batches(spark, executions):
+    files, tables = drop(spark, surveys()), [SMALL_DICTIONARY["dataGap"]]
+    with Scratch(spark) as scratch:
+        assert_sends_small_batches(executions, lambda: assemble.scan(files, tables, scratch))
