@@ -30,8 +30,8 @@ from plotmill.model import GEOMETRY, LATITUDE, LONGITUDE, PROJECT_KEY, Field, Ta
 from plotmill.operators import cleaning
 from plotmill.operators.joins import lookup, measured, sized, union_all
 from plotmill.operators.row_ids import with_serial
+from plotmill.operators.workload import PIECE, Workload
 from plotmill.session import run_together
-from plotmill.sinks.warehouse import clustered
 from plotmill.sources import csv_files, workbooks
 from plotmill.sources.csv_files import per_table
 from plotmill.sources.file_access import small_batches
@@ -39,6 +39,9 @@ from plotmill.storage import Scratch, checkpoint
 
 FILE = ["packet_id", "table_name"]
 
+# How much text one task turns into records. Laid over the slots, they take over ten times as much.
+TEXT_BYTES_PER_TASK = 8 * 2**20
+
 
 def slots_of(table: Table) -> dict[str, Field]:
     """The table's required fields by slot."""
@@ -150,7 +153,8 @@ def scan(files: DataFrame, tables: Sequence[Table], scratch: Scratch) -> Scan:
     """Type the files of ``tables`` for a report that goes over them once. Keys are not judged."""
     with small_batches(files.sparkSession):
         blocks = _store_blocks(files, tables, scratch)
-    return Scan({table.name: table for table in tables}, _listing(blocks), _distinct_records(blocks, tables))
+    records = _distinct_records(blocks, tables, _workload(blocks))
+    return Scan({table.name: table for table in tables}, _listing(blocks), records)
 
 
 def assemble(
@@ -190,11 +194,10 @@ def assemble(
         blocks = lookup(blocks, sized(only), FILE, "left_semi")
 
     template_keys = sized(templates.selectExpr("packet_id", "projectkey AS template_key"))
-    records = _distinct_records(blocks, tables, template_keys)
+    workload = _workload(blocks)
+    records = _distinct_records(blocks, tables, workload, template_keys)
     if header:
-        records = _mark_orphans(records, blocks, tables, _sound_keys(all_blocks, header))
-        # Rows that may be stored are kept by packet, so that a correction touches few files.
-        records = clustered(records, "packet_id")
+        records = _mark_orphans(records, blocks, tables, _sound_keys(all_blocks, header), workload)
     records = _store_records(records, scratch)
     if unique_keys and (keyed := [table for table in tables if table.rules.is_unique]):
         contested = records.where(_is_one_of(keyed)).drop("serial")
@@ -237,41 +240,63 @@ def _listing(blocks: DataFrame) -> DataFrame:
     return blocks.where("first_record = 0").select(*FILE, "file_name", "problem")
 
 
-def _typed_records(blocks: DataFrame, tables: Sequence[Table], per_packet: DataFrame | None = None) -> DataFrame:
-    """Typed records. Facts about a file are joined to its few blocks, not to its many records."""
-    slots = _slot_fields(tables)
-    positions = {slot.name: f"{slot.name}_position" for slot in slots}
+def _workload(blocks: DataFrame) -> Workload:
+    return Workload.of(blocks, "octet_length(block)", TEXT_BYTES_PER_TASK)
+
+
+def _informed(blocks: DataFrame, tables: Sequence[Table], per_packet: DataFrame | None = None) -> DataFrame:
+    """The tables' blocks. Facts about a file are joined to its few blocks, not to its many records."""
     informed = blocks.where(_is_one_of(tables))
     if per_packet is not None:
         informed = lookup(informed, per_packet, ["packet_id"])
-    if bits := cleaning.bit_columns(slots):
+    if bits := cleaning.bit_columns(_slot_fields(tables)):
         with_bits = blocks.where(_is_one_of([table for table in tables if cleaning.bit_columns(table.required)]))
-        spellings = csv_files.distinct_cells(with_bits, {slot: positions[slot] for slot in bits})
+        spellings = csv_files.distinct_cells(with_bits, {slot: f"{slot}_position" for slot in bits})
         informed = lookup(informed, sized(cleaning.bit_vocabulary(spellings, bits, FILE)), FILE)
+    return informed
+
+
+def _typed_records(informed: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    slots = _slot_fields(tables)
+    positions = {slot.name: f"{slot.name}_position" for slot in slots}
     return cleaning.type_cells(csv_files.pick_cells(csv_files.to_records(informed), positions), slots)
 
 
 def _sound_keys(blocks: DataFrame, header: Table) -> DataFrame:
-    return _typed_records(blocks, [header]).selectExpr("packet_id", "IF(is_sound, record_key, NULL) AS record_key")
+    records = _typed_records(_informed(blocks, [header]), [header])
+    return records.selectExpr("packet_id", "IF(is_sound, record_key, NULL) AS record_key")
 
 
-def _distinct_records(blocks: DataFrame, tables: Sequence[Table], per_packet: DataFrame | None = None) -> DataFrame:
-    """Each file's records without repeats. Bad ones keep their text for the quarantine."""
+def _distinct_records(
+    blocks: DataFrame, tables: Sequence[Table], workload: Workload, per_packet: DataFrame | None = None
+) -> DataFrame:
+    """Each file's records without repeats. Bad ones keep their text for the quarantine.
+
+    Packets are shuffled as text and parsed where they arrive. Their records then stay together, so
+    that a correction touches few stored files.
+    """
     slots = _slot_fields(tables)
     bad_slots = ", ".join(f"IF({cleaning.has_bad_cell(slot)}, '{slot.name}', NULL)" for slot in slots)
-    records = _typed_records(blocks, tables, per_packet).selectExpr(
-        "record_no",
-        *FILE,
-        *([] if per_packet is None else per_packet.drop("packet_id").columns),
-        *(slot.name for slot in slots),
-        "IF(is_sound, NULL, record) AS raw_record",
-        f"IF(is_sound, NULL, concat_ws(',', {bad_slots})) AS bad_slots",
-    )
-    return (
-        records.groupBy(*records.drop("record_no").columns)
-        .agg(F.expr("min(record_no) AS record_no"), F.expr("count(*) AS n_copies"))
-        .selectExpr("*", "IF(raw_record IS NULL, 'accepted', 'bad') AS fate")
+    facts = [] if per_packet is None else per_packet.drop("packet_id").columns
+    values = [*FILE, *facts, *(slot.name for slot in slots)]
+
+    def parse(informed: DataFrame) -> DataFrame:
+        return _typed_records(informed, tables).selectExpr(
+            "record_no",
+            PIECE,
+            *values,
+            "IF(is_sound, NULL, record) AS raw_record",
+            f"IF(is_sound, NULL, concat_ws(',', {bad_slots})) AS bad_slots",
+        )
+
+    records = workload.group(
+        _informed(blocks, tables, per_packet),
+        key=[*values, "raw_record", "bad_slots"],
+        totals={"record_no": ("min", "record_no"), "n_copies": ("sum", "1")},
+        piece="first_record",
+        expand=parse,
     )
+    return records.selectExpr("*", "IF(raw_record IS NULL, 'accepted', 'bad') AS fate")
 
 
 def _store_records(records: DataFrame, scratch: Scratch) -> DataFrame:
@@ -284,7 +309,9 @@ def _reject(records: DataFrame, condition: str, fate: str) -> DataFrame:
     return records.withColumn("fate", F.expr(f"IF(fate = 'accepted' AND ({condition}), '{fate}', fate)"))
 
 
-def _mark_orphans(records: DataFrame, blocks: DataFrame, tables: Sequence[Table], parents: DataFrame) -> DataFrame:
+def _mark_orphans(
+    records: DataFrame, blocks: DataFrame, tables: Sequence[Table], parents: DataFrame, workload: Workload
+) -> DataFrame:
     """Child records without a parent are orphans; any other record without a key conflicts."""
     if children := [table for table in tables if table.rules.is_child]:
         visit = ["packet_id", "record_key"]
@@ -294,10 +321,12 @@ def _mark_orphans(records: DataFrame, blocks: DataFrame, tables: Sequence[Table]
         else:
             # The keys without a parent are far fewer, and finding them takes only the key column.
             used = csv_files.distinct_cells(blocks.where(_is_one_of(children)), {"record_key": "record_key_position"})
-            listed = sized(used.select(visit).distinct().join(parents, visit, "left_anti"))
+            listed, are_few = measured(used.select(visit).distinct().join(parents, visit, "left_anti"))
             is_orphan = "is_listed OR record_key IS NULL"
         flagged = lookup(records, listed.withColumn("is_listed", F.lit(True)), visit)
         records = _reject(flagged, f"({is_orphan}) AND {_is_one_of(children)}", "orphan").drop("is_listed")
+        if not are_few:
+            records = workload.deal(records, "record_no")
     return _reject(records, "record_key IS NULL", "conflict")
 
 

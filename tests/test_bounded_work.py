@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotmill.operators import components, joins, row_ids
-from plotmill.plans import assemble, maintenance, staging
+from plotmill.plans import assemble, folders, load, maintenance, staging
 from plotmill.session import configured
 from plotmill.sources import file_access
 from plotmill.storage import Scratch, checkpoint
-from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame
+from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame, write_files
 
 
 @pytest.fixture
@@ -144,3 +144,19 @@ def test_a_scan_reads_files_in_small_batches(spark, executions):
     files, tables = drop(spark, surveys()), [SMALL_DICTIONARY["dataGap"]]
     with Scratch(spark) as scratch:
         assert_sends_small_batches(executions, lambda: assemble.scan(files, tables, scratch))
+
+
+def test_more_folders_are_loaded_by_more_tasks(warehouse, tmp_path, monkeypatch):
+    def noting_runs(*arguments):
+        runs.extend(row_ids.serial_runs(*arguments))
+        return runs
+
+    runs = []
+    monkeypatch.setattr(assemble, "TEXT_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(load, "serial_runs", noting_runs)
+    for packet, files in surveys().items():
+        write_files(tmp_path / f"Survey {packet}", files)
+    outcomes = folders.load_folders(str(tmp_path), SMALL_DICTIONARY, warehouse, load.LoadOptions(["dataGap"]))
+    assert max(run.n_rows for run in runs) < 150
+    assert_rows(outcomes.where("outcome = 'loaded'").groupBy("rows_stored").count(), [(600, 1), (10, 60)])
+    assert_rows(warehouse.read("dataGap").select("rid"), [(n,) for n in range(1, 1201)])
