@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotmill.operators import components, joins, row_ids
-from plotmill.plans import assemble, folders, load, maintenance, staging
+from plotmill.plans import assemble, audit, folders, load, maintenance, staging
 from plotmill.session import configured
 from plotmill.sources import file_access
 from plotmill.storage import Scratch, checkpoint
@@ -160,3 +160,12 @@ def test_more_folders_are_loaded_by_more_tasks(warehouse, tmp_path, monkeypatch)
     assert max(run.n_rows for run in runs) < 150
     assert_rows(outcomes.where("outcome = 'loaded'").groupBy("rows_stored").count(), [(600, 1), (10, 60)])
     assert_rows(warehouse.read("dataGap").select("rid"), [(n,) for n in range(1, 1201)])
+
+
+def test_an_audit_counts_repeated_row_ids_without_a_group_for_each(spark, warehouse):
+    rids = [*range(-64, 6400), 0, 0, 63, -1, 2**63 - 1, None, None]
+    warehouse.append("dataHeader", frame(spark, "PrimaryKey string", [("a",)]))
+    warehouse.append("dataGap", frame(spark, "rid bigint, PrimaryKey string", [(rid, "a") for rid in rids]))
+    report = audit.audit_constraints(warehouse, SMALL_DICTIONARY).where("column_name = 'rid'")
+    assert_rows(report, [("dataGap", "rid", "unique", len(rids), 4)])
+    assert row_ids.id_counts(warehouse.read("dataGap")).count() == 103
