@@ -162,6 +162,22 @@ def test_more_folders_are_loaded_by_more_tasks(warehouse, tmp_path, monkeypatch)
     assert_rows(warehouse.read("dataGap").select("rid"), [(n,) for n in range(1, 1201)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_crowded_packet_is_judged_in_pieces_as_a_whole(spark, configure, monkeypatch, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(assemble, "TEXT_BYTES_PER_TASK", 1000)
+    header, gaps = SMALL_DICTIONARY["dataHeader"], SMALL_DICTIONARY["dataGap"]
+    expected = []
+    for packet in surveys():
+        n_gaps = 10 if packet else 600
+        expected += [(packet, number, 2, "accepted") for number in range(1, n_gaps + 1)]
+        expected += [(packet, 2 * n_gaps + 1, 1, "orphan"), (packet, 2 * n_gaps + 2, 1, "bad")]
+    with Scratch(spark) as scratch:
+        records = assemble.assemble(drop(spark, surveys()), [gaps], scratch, header).records
+        assert largest_share(records, "serial >> 33") < 200
+        assert_rows(records.select("packet_id", "record_no", "n_copies", "fate"), expected)
+
+
 def test_an_audit_counts_repeated_row_ids_without_a_group_for_each(spark, warehouse):
     rids = [*range(-64, 6400), 0, 0, 63, -1, 2**63 - 1, None, None]
     warehouse.append("dataHeader", frame(spark, "PrimaryKey string", [("a",)]))
