@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plotmill.operators import components, joins, row_ids
+from plotmill.operators import cleaning, components, joins, row_ids
 from plotmill.plans import assemble, audit, folders, load, maintenance, staging
 from plotmill.session import configured
 from plotmill.sources import file_access
@@ -185,3 +185,14 @@ def test_an_audit_counts_repeated_row_ids_without_a_group_for_each(spark, wareho
     report = audit.audit_constraints(warehouse, SMALL_DICTIONARY).where("column_name = 'rid'")
     assert_rows(report, [("dataGap", "rid", "unique", len(rids), 4)])
     assert row_ids.id_counts(warehouse.read("dataGap")).count() == 103
+
+
+def test_copies_are_counted_in_bounded_tasks_that_keep_a_line_together(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    distinct = [(packet, "a", "line", pin) for packet in range(200) for pin in range(10 if packet else 1000)]
+    rows = [(*row, True) for row in distinct] + [(0, None, None, None, n % 2 == 0) for n in range(1000)]
+    typed = frame(spark, "packet_id bigint, key string, line string, pin int, is_sound boolean", rows)
+    counted = checkpoint(cleaning.count_copies(typed, ["key", "line", "pin"]))
+    assert_rows(counted, [*((*row, 1, 1) for row in distinct), (0, None, None, None, 1000, 500)])
+    assert largest_share(counted) < 250
+    assert counted.where("packet_id > 0").select("packet_id", F.spark_partition_id()).distinct().count() == 199
