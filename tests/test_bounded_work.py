@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plotmill.model import Field, Table
 from plotmill.operators import cleaning, components, joins, row_ids
-from plotmill.plans import assemble, audit, folders, load, maintenance, staging
+from plotmill.plans import assemble, audit, folders, load, maintenance, migration, staging
 from plotmill.session import configured
 from plotmill.sources import file_access
+from plotmill.sources.dictionary import Dictionary
 from plotmill.storage import Scratch, checkpoint
 from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame, write_files
 
@@ -106,6 +108,13 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_a_table_is_migrated_without_sorting(spark, warehouse, executions):
+    warehouse.append("dataGap", frame(spark, "PrimaryKey string, GapEnd double", [("a", 1.0), ("b", 1.5)]))
+    edition = Dictionary.of(Table.standard("dataGap", Field("PrimaryKey"), Field("GapEnd", "integer")))
+    assert_writes_without_sorting(executions, lambda: migration.migrate(warehouse, edition))
+    assert_rows(warehouse.read("dataGap"), [("a", 1), ("b", None)])
+
+
 def test_a_table_is_compacted_without_sorting(spark, warehouse, executions):
     warehouse.append("t", spark.range(0, 40, 1, 4).selectExpr("id AS rid", "id % 3 AS packet_id"))
     assert_writes_without_sorting(executions, lambda: warehouse.compact("t"))
