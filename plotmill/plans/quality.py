@@ -39,8 +39,8 @@ def key_counts(tables: Sequence[Staged]) -> DataFrame:
 
 def loadable_rows(child: Staged, header: Staged) -> DataFrame:
     """A child table's distinct sound rows that have a header row in their packet."""
-    with_parent = drop_orphans(child.judged(), header.keys())
-    return cleaning.distinct_sound_rows(with_parent, child.table.names).drop("n_copies")
+    distinct = cleaning.distinct_sound_rows(child.judged(), child.table.names)
+    return drop_orphans(distinct.drop("n_copies"), header.keys())
 
 
 def orphan_keys(children: Sequence[Staged], header: Staged) -> DataFrame:

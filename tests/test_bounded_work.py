@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from plotmill.model import Field, Table
 from plotmill.operators import cleaning, components, joins, row_ids
-from plotmill.plans import assemble, audit, folders, load, maintenance, migration, staging
+from plotmill.plans import assemble, audit, folders, load, maintenance, migration, quality, staging
 from plotmill.session import configured
 from plotmill.sources import file_access
 from plotmill.sources.dictionary import Dictionary
+from plotmill.sources.staged import HEADER, LPI
 from plotmill.storage import Scratch, checkpoint
-from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame, write_files
+from tests.support import GAP_LINE, HEADER_LINE, SMALL_DICTIONARY, assert_rows, drop, frame, staged, write_files
 
 
 @pytest.fixture
@@ -205,3 +206,13 @@ def test_copies_are_counted_in_bounded_tasks_that_keep_a_line_together(spark, mo
     assert_rows(counted, [*((*row, 1, 1) for row in distinct), (0, None, None, None, 1000, 500)])
     assert largest_share(counted) < 250
     assert counted.where("packet_id > 0").select("packet_id", F.spark_partition_id()).distinct().count() == 199
+
+
+def test_loadable_rows_meet_many_parents_without_being_sorted(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    keys = [{"primarykey": f"k{number}"} for number in range(60)]
+    rows = quality.loadable_rows(staged(spark, LPI, [*keys, *keys, {}]), staged(spark, HEADER, keys[:50]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert_rows(rows.select("primarykey"), [key.values() for key in keys[:50]])
