@@ -31,7 +31,7 @@ from plotmill.operators import cleaning
 from plotmill.operators.joins import lookup, measured, sized, union_all
 from plotmill.operators.row_ids import with_serial
 from plotmill.operators.workload import PIECE, Workload
-from plotmill.session import run_together
+from plotmill.session import COMPILABLE_METHODS, configured, run_together
 from plotmill.sources import csv_files, workbooks
 from plotmill.sources.csv_files import per_table
 from plotmill.sources.file_access import small_batches
@@ -302,7 +302,8 @@ def _distinct_records(
 def _store_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     # Sorted like this, the accepted records of a table have consecutive serials in each task.
     ordered = records.sortWithinPartitions("table_name", "fate", "packet_id", "record_no")
-    return scratch.keep(with_serial(ordered), "table_name")
+    with configured(records.sparkSession, COMPILABLE_METHODS):
+        return scratch.keep(with_serial(ordered), "table_name")
 
 
 def _reject(records: DataFrame, condition: str, fate: str) -> DataFrame:

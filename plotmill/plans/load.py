@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from plotmill.functions.text import literal, one_of, quoted
 from plotmill.model import CORE_TABLES, HEADER, LOAD_TIME, PROJECTS, Table
-from plotmill.operators.cleaning import sanitize_text, timestamp_of, utc_now
+from plotmill.operators.cleaning import row_hash, sanitize_text, timestamp_of, utc_now
 from plotmill.operators.joins import lookup, sized, union_all
 from plotmill.operators.keys import in_packets
 from plotmill.operators.row_ids import ids_from_serials, serial_runs
@@ -250,11 +250,10 @@ class _Run:
 
 def _changed_visits(stored: DataFrame, rows: DataFrame, visit: Sequence[str], schema: StructType) -> DataFrame:
     """The visits whose stored rows and new rows differ, going by the sum of the rows' hashes."""
-    values = ", ".join(
+    hashed = row_hash(
         f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})"
         for column in schema
         if column.name not in ("rid", LOAD_TIME)
     )
-    hashed = f"CAST(xxhash64(to_json(struct({values}))) AS decimal(20))"
     signed = (side.selectExpr(*visit, f"{sign}{hashed} AS _hash") for side, sign in ((stored, "-"), (rows, "+")))
     return union_all(signed).groupBy(*visit).agg(F.sum("_hash").alias("_hash")).where("_hash != 0").drop("_hash")

@@ -216,3 +216,22 @@ def test_loadable_rows_meet_many_parents_without_being_sorted(spark, configure,
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert_rows(rows.select("primarykey"), [key.values() for key in keys[:50]])
+
+
+def test_records_are_typed_by_code_that_the_jvm_compiles_in_any_session(spark, configure, executions):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    configure({limit: "65535"})
+    files, tables = drop(spark, surveys()), [SMALL_DICTIONARY["dataGap"]]
+    with Scratch(spark) as scratch:
+        typing = executions("bad_slots", lambda: assemble.assemble(files, tables, scratch))
+    assert {query["modifiedConfigs"].get(limit) for query in typing} == {"8000"}
+    assert spark.conf.get(limit) == "65535"
+
+
+def test_changed_visits_are_found_without_turning_rows_into_text(spark):
+    ddl, kept = "visit string, a string, b string", [("same", "x", None), ("same", "y", "z"), ("doubled", "x", "y")]
+    stored = frame(spark, ddl, [*kept, ("moved", "x", None), ("cut", "xy", "z"), (None, None, None)])
+    rows = frame(spark, ddl, [("moved", None, "x"), ("cut", "x", "yz"), (None, "", None), kept[2], *reversed(kept)])
+    changed = load._changed_visits(stored, rows, ["visit"], stored.schema)
+    assert "to_json" not in changed._jdf.queryExecution().analyzed().toString()
+    assert_rows(changed, [("moved",), ("cut",), ("doubled",), (None,)])
